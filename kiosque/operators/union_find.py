@@ -1,0 +1,28 @@
+"""The task-side step of ``connected_components``: merge the edges of one partition."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each ``node`` of the (``src``, ``dst``) edges the least node they connect it to as ``root``."""
+    batches = list(batches)
+    if not batches:
+        return
+    edges = pa.Table.from_batches(batches)
+    nodes = pc.unique(pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)).sort()
+    src, dst = (pc.index_in(edges[end], nodes).to_numpy() for end in ("src", "dst"))
+
+    parent = np.arange(len(nodes))
+    while len(src):
+        np.minimum.at(parent, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        apart = parent[src] != parent[dst]
+        src, dst = parent[src[apart]], parent[dst[apart]]
+    yield pa.record_batch({"node": nodes, "root": nodes.take(parent)})
