@@ -61,6 +61,10 @@ class Field:
         """The distinct terms that a query looks for in this field."""
         return F.array_distinct((self.query_analyzer or self.analyzer)(query_text))
 
+    def stemmed(self, stemmer: Stemmer) -> Field:
+        """The same field with every term reduced to its stem."""
+        return Field(self.name, lambda text: F.transform(self.analyzer(text), stemmer), self.columns)
+
 
 # The catch-all text of an article. It is neither stemmed nor cleared of stop words.
 ALL_TEXT = Field("all_text", columns=TEXT_FIELDS)

@@ -26,9 +26,12 @@ def parse_utc(text: ColumnOrName) -> Column:
 
 def utc_literal(moment: dt.datetime) -> Column:
     """A timestamp literal; a ``moment`` without a zone is taken as UTC."""
-    if moment.tzinfo:
-        moment = moment.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(_in_utc(moment).isoformat()).cast("timestamp_ntz")
+
+
+def utc_text(moment: dt.datetime) -> str:
+    """A moment in the provider's format, to the second; one without a zone is taken as UTC."""
+    return f"{_in_utc(moment).isoformat(timespec='seconds')}Z"
 
 
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
@@ -78,3 +81,7 @@ def window_before(moment: ColumnOrName, hours: int, zone: str) -> Column:
 def folder_hours(landing_hour: ColumnOrName) -> Column:
     """The hours a landing folder covers: daily runs land in hour 0 and hourly runs in the others."""
     return F.when(as_column(landing_hour) == 0, HOURS_PER_DAY).otherwise(1)
+
+
+def _in_utc(moment: dt.datetime) -> dt.datetime:
+    return moment.astimezone(dt.timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment

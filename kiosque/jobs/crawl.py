@@ -32,12 +32,11 @@ def newest_first() -> list[Column]:
     return [F.desc("published_at"), F.desc("item_id")]
 
 
-def crawlable_items(feed: DataFrame, directory: DataFrame, window_hours: int) -> DataFrame:
-    """The French items from listed domains, each once, with the folder of the window they were published in."""
+def filed_items(items: DataFrame, window_hours: int) -> DataFrame:
+    """Selected feed items as records to land, in the folder of the window they were published in."""
     start = window_of("published", window_hours)
-    listed = from_listed_domains(select_items(feed, CRAWL_LANGUAGE), directory)
     folder = [day_of(start).alias("landing_day"), F.hour(start).alias("landing_hour")]
-    return first_deliveries(listed.select("item_id", *folder, *RECORD_COLUMNS.values()))
+    return items.select("item_id", "site_domain", *folder, *RECORD_COLUMNS.values())
 
 
 def scheduled_runs(triggers: DataFrame, window_hours: int = HOURS_PER_DAY) -> DataFrame:
@@ -61,11 +60,11 @@ def crawl_windows(
     run can be repeated.
     """
     folder = list(FOLDER_COLUMNS)
-    items = crawlable_items(feed, directory, window_hours)
+    items = filed_items(from_listed_domains(select_items(feed, CRAWL_LANGUAGE), directory), window_hours)
     if windows is not None:
         wanted = windows.select(day_of("window_start"), F.hour("window_start")).toDF(*folder).distinct()
-        items = skew_join(items, wanted, folder, "left_semi")
-    items = materialize(items)
+        items = skew_join(items.where(_on_days_of(wanted)), wanted, folder, "left_semi")
+    items = materialize(first_deliveries(items))
 
     report = audits.check_windows(items, window_hours).select(*folder, "n_records", "status")
     if windows is not None:
@@ -125,6 +124,13 @@ def merge_directory(feed: DataFrame, directory: OutletDirectory) -> DataFrame:
     return merged.withColumn("old_domain", old_domain).fillna({"outcome": "kept"})
 
 
+def _on_days_of(folders: DataFrame) -> Column:
+    """A range of publish times that covers the folders. Being on the raw text, it reaches the Parquet reader."""
+    day = F.col("landing_day").cast("string")
+    first, last = folders.agg(F.min(day), F.max(day)).first()
+    return F.col("published_at").between(first, f"{last}T23:59:59Z") if first else F.lit(False)
+
+
 def _scheduled_window(trigger_time: Column, window_hours: int) -> Column:
     # Publish times are UTC, where an hour that has ended on the schedule's clock still lies ahead.
     return window_before(trigger_time, window_hours, SCHEDULE_ZONE if window_hours == HOURS_PER_DAY else "UTC")

@@ -14,6 +14,7 @@ from kiosque.jobs.crawl import crawl_windows
 from kiosque.operators import validation
 from kiosque.operators.curation import Load, load_lines
 from kiosque.sources.landing import LandingZone
+from kiosque.sources.paths import safe_name
 from kiosque.sources.scratch import materialize
 from kiosque.sources.stores import Collection, Quarantine
 from kiosque.sources.tables import TotalsTable
@@ -69,7 +70,7 @@ def crawl_and_ingest(
 
     Started again under the same ``run`` name, the job skips a crawl that had finished.
     """
-    crawled = landing.path / "_runs" / run
+    crawled = landing.path / "_runs" / safe_name(run)
     if not crawled.exists():
         crawl_windows(feed, directory, landing)
         crawled.touch()

@@ -1,7 +1,8 @@
 """Learning to recognise entities from tagged documents.
 
-Every token is classified from its spelling and its neighbours as beginning a mention of some kind
-(``B``), lying inside one (``I``) or outside all (``O``). Windows run over one document at a time.
+A token that could be part of a name is classified, from its spelling and its neighbours, as
+beginning a mention of some kind (``B``), lying inside one (``I``) or outside all (``O``). Windows run
+over one document at a time.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiosque.functions.columns import computed_once
 from kiosque.operators.tagging import agreement
 from kiosque.session import task_count
 from kiosque.sources.scratch import materialize
@@ -27,6 +29,9 @@ _OUTSIDE = "O"
 # A word or any single other character, and the white space after it.
 _TOKEN = r"(?s)([\p{L}\p{N}\p{M}_]+|.)[\s\p{Z}]*"
 
+# Names are capitalised, and may hold up to this many other tokens in a row, as in "Aulnay-sur-Mer".
+_MAX_JOINERS = 3
+
 # Each clue combines properties of the tokens at these offsets from the one being classified.
 _CLUES = (
     (("word", 0), ("shape", 0)),
@@ -44,16 +49,17 @@ _CLUES = (
 
 def train_tagger(documents: DataFrame, iterations: int = 10) -> PipelineModel | None:
     """Fit a tagger to documents with ``doc_id``, ``body`` and ``facts``; None if no token is tagged."""
-    documents = documents.dropna(subset=["facts"])
-    tokens = _with_clues(_tokens(documents, "doc_id", "body"), "doc_id")
-    tagged = tokens.join(_character_tags(documents), ["doc_id", "start"], "left")
+    documents = _by_document(documents.dropna(subset=["facts"]), "doc_id")
+    tagged = _candidates(documents, "doc_id", "body").join(_character_tags(documents), ["doc_id", "start"], "left")
     examples = materialize(tagged.select("clues", F.coalesce("tag", F.lit(_OUTSIDE)).alias("tag")))
-    if examples.where(F.col("tag") != _OUTSIDE).isEmpty():
-        return None
     indexer = StringIndexer(inputCol="tag", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
+    if set(indexer.labels) <= {_OUTSIDE}:
+        return None
     stages = [
         HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(family="multinomial", maxIter=iterations, regParam=0.001),
+        LogisticRegression(
+            family="multinomial", maxIter=iterations, regParam=0.001, rawPredictionCol="", probabilityCol=""
+        ),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
     ]
     return Pipeline(stages=stages).fit(indexer.transform(examples))
@@ -61,28 +67,25 @@ def train_tagger(documents: DataFrame, iterations: int = 10) -> PipelineModel |
 
 def tag_texts(model: PipelineModel, documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """One row per mention that ``model`` finds: its code-point span, its kind and its text."""
-    tokens = model.transform(_with_clues(_tokens(documents, id_column, text_column), id_column))
-    inside = tokens.where(F.col("predicted") != _OUTSIDE).withColumn("fact", F.substr("predicted", F.lit(2)))
+    candidates = _candidates(_by_document(documents, id_column), id_column, text_column)
+    tokens = model.transform(candidates).select(*candidates.columns, computed_once(tag=F.col("predicted")))
 
     in_order = Window.partitionBy(id_column).orderBy("token_no")
-    continues = (
-        F.col("predicted").startswith("I")
-        & (F.lag("token_no").over(in_order) == F.col("token_no") - 1)
-    )
-    mention_no = F.count(F.when(F.col("continues"), None).otherwise(1)).over(in_order)
-    grouped = (
-        inside.withColumn("continues", continues)
-        .withColumn("mention_no", mention_no)
+    continues = F.col("tag").startswith("I") & F.lag("token_no").over(in_order).eqNullSafe(F.col("token_no") - 1)
+    mentions = (
+        tokens.where(F.col("tag") != _OUTSIDE)
+        .withColumn("begins", ~continues)
+        .withColumn("mention_no", F.count_if("begins").over(in_order))
         .groupBy(id_column, "mention_no")
         .agg(
             F.min("start").alias("span_start"),
-            F.max(F.col("start") + F.length("token")).alias("span_end"),
-            F.min_by("fact", "token_no").alias("fact"),
+            F.max("end").alias("span_end"),
+            F.substr(F.min_by("tag", "token_no"), F.lit(2)).alias("fact"),
             F.sort_array(F.collect_list(F.struct("token_no", "piece")))["piece"].alias("pieces"),
         )
     )
     text = F.left(F.array_join("pieces", ""), F.col("span_end") - F.col("span_start"))
-    return grouped.select(id_column, *SPAN, text.alias("str_val"))
+    return mentions.select(id_column, *SPAN, text.alias("str_val"))
 
 
 def span_agreement(predicted: DataFrame, documents: DataFrame) -> DataFrame:
@@ -92,48 +95,79 @@ def span_agreement(predicted: DataFrame, documents: DataFrame) -> DataFrame:
     return agreement(predicted.join(tagged, "doc_id", "left_semi").select("doc_id", *SPAN), truth)
 
 
-def _tokens(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Each ``token`` with its ``start``, and the ``piece`` of text up to the next token."""
-    texts = documents.select(id_column, text_column).repartition(task_count(documents.sparkSession), id_column)
-    found = F.arrays_zip(
-        F.regexp_extract_all(text_column, F.lit(_TOKEN), 0).alias("piece"),
-        F.regexp_extract_all(text_column, F.lit(_TOKEN), 1).alias("token"),
+def _by_document(documents: DataFrame, id_column: str) -> DataFrame:
+    """Shuffle whole documents once, so that their tokens need no shuffle of their own."""
+    return documents.repartition(task_count(documents.sparkSession), id_column)
+
+
+def _candidates(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The tokens that could be part of a name: offsets, ``clues`` and the ``piece`` up to the next token."""
+    split = documents.select(
+        id_column,
+        computed_once(
+            pieces=F.regexp_extract_all(text_column, F.lit(_TOKEN), 0),
+            tokens=F.regexp_extract_all(text_column, F.lit(_TOKEN), 1),
+        ),
+    )
+    capitalised = F.array_compact(F.transform("tokens", lambda token, i: F.when(token.rlike(r"\A\p{Lu}"), i)))
+
+    def with_joiners(token_no: Column, i: Column) -> Column:
+        following = F.get("capitalised", i + 1)
+        return F.sequence(token_no, F.when(following - token_no <= _MAX_JOINERS + 1, following - 1).otherwise(token_no))
+
+    chosen = (
+        split.select("*", computed_once(capitalised=capitalised))
+        .select("*", computed_once(chosen=F.flatten(F.transform("capitalised", with_joiners))))
+        .select("*", F.posexplode("chosen").alias("choice_no", "token_no"))
+    )
+
+    token_no, previous = F.col("token_no"), F.coalesce(F.get("chosen", F.col("choice_no") - 1), F.lit(0))
+    properties = {used: f"property_{number}" for number, used in enumerate(sorted(set().union(*_CLUES)))}
+    described = chosen.select(
+        id_column,
+        "token_no",
+        F.col("pieces")[token_no].alias("piece"),
+        F.length(F.col("tokens")[token_no]).alias("length"),
+        F.length(F.array_join(F.slice("pieces", previous + 1, token_no - previous), "")).alias("advance"),
+        *(_property(kind, offset).alias(name) for (kind, offset), name in properties.items()),
     )
-    tokens = texts.select(id_column, F.posexplode(found).alias("token_no", "found")).select(id_column, "token_no", "found.*")
     so_far = Window.partitionBy(id_column).orderBy("token_no").rowsBetween(Window.unboundedPreceding, 0)
-    return tokens.withColumn("start", (F.sum(F.length("piece")).over(so_far) - F.length("piece")).cast("int"))
+    start = F.sum("advance").over(so_far).cast("int")
+    clues = (F.concat_ws(" ", F.lit(str(i)), *(properties[used] for used in clue)) for i, clue in enumerate(_CLUES))
+    return described.withColumn("start", start).select(
+        id_column,
+        "token_no",
+        "piece",
+        "start",
+        (F.col("start") + F.col("length")).alias("end"),
+        F.array(*clues).alias("clues"),
+    )
 
 
-def _with_clues(tokens: DataFrame, id_column: str) -> DataFrame:
-    token = F.col("token")
-    shape = (
+def _property(kind: str, offset: int) -> Column:
+    token = F.coalesce(F.get("tokens", F.col("token_no") + offset), F.lit(""))
+    if kind == "word":
+        return F.lower(token)
+    if kind == "ending":
+        return F.lower(F.right(token, F.lit(3)))
+    return (
         F.when(token.rlike(r"\A\p{Ll}"), "a")
         .when(token.rlike(r"\A\p{Lu}{2}"), "AA")
         .when(token.rlike(r"\A\p{Lu}"), "Aa")
         .when(token.rlike(r"\A\p{N}"), "0")
         .otherwise(F.substring(token, 1, 1))
     )
-    described = tokens.withColumns({"word": F.lower(token), "shape": shape, "ending": F.lower(F.right(token, F.lit(3)))})
-    in_order = Window.partitionBy(id_column).orderBy("token_no")
-
-    def at(column: str, offset: int) -> Column:
-        return F.lead(column, offset, "").over(in_order) if offset else F.col(column)
-
-    clues = (
-        F.concat_ws(" ", F.lit(str(number)), *(at(column, offset) for column, offset in template))
-        for number, template in enumerate(_CLUES)
-    )
-    return described.select(*tokens.columns, F.array(*clues).alias("clues"))
 
 
 def _character_tags(documents: DataFrame) -> DataFrame:
     """The tag that a token gets if it starts at a character within a mention."""
-    spans = documents.select("doc_id", F.length("body").alias("length"), F.inline("facts")).where(
+    spans = documents.select("doc_id", F.length("body").alias("length"), "facts").select("*", F.inline("facts"))
+    valid = spans.where(
         F.col("fact").isNotNull()
         & (F.col("span_start") >= 0)
         & (F.col("span_start") < F.col("span_end"))
         & (F.col("span_end") <= F.col("length"))
     )
-    characters = spans.withColumn("start", F.explode(F.sequence("span_start", F.col("span_end") - 1)))
+    characters = valid.withColumn("start", F.explode(F.sequence("span_start", F.col("span_end") - 1)))
     tag = F.concat(F.when(F.col("start") == F.col("span_start"), "B").otherwise("I"), "fact")
     return characters.groupBy("doc_id", "start").agg(F.min(tag).alias("tag"))

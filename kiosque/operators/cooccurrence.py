@@ -111,7 +111,8 @@ class Cooccurrence:
         kept = self.terms.where(F.col("df") >= min_df).select("term", "own_weight")
         entries = F.sort_array(F.collect_list(F.struct("term", "tf", "own_weight")))
         reduced = skew_join(self._counts, kept, ["term"]).groupBy("text_no", "copies").agg(entries.alias("vector"))
-        return reduced.drop("text_no")
+        # Texts that differed only in rare terms are now copies too.
+        return reduced.groupBy("vector").agg(F.sum("copies").alias("copies"))
 
 
 def product_cells(texts: DataFrame, left: str, right: str | None = None) -> DataFrame:

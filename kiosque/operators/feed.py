@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiosque.functions.identity import site_domain
-from kiosque.functions.times import day_of, parse_utc, utc_literal
+from kiosque.functions.times import day_of, parse_utc, utc_text
 from kiosque.operators.joins import skew_join
 from kiosque.operators.ranking import number_rows
 
@@ -32,15 +32,16 @@ def select_items(
 
     Adds the timestamp ``published`` and ``site_domain``. Redeliveries stay; see ``first_deliveries``.
     """
-    published, domain = F.col("published"), F.col("site_domain")
+    domain = F.col("site_domain")
     items = feed.withColumns({"published": parse_utc("published_at"), "site_domain": site_domain("url")})
-    wanted = published.isNotNull()
+    wanted = F.col("published").isNotNull()
     if language is not None:
         wanted &= F.col("lang") == language
+    # Times in the provider's format sort as text, and a filter on the text reaches the Parquet reader.
     if start is not None:
-        wanted &= published >= utc_literal(start)
+        wanted &= F.col("published_at") >= utc_text(start)
     if end is not None:
-        wanted &= published < utc_literal(end)
+        wanted &= F.col("published_at") < utc_text(end)
     if source_ids is not None:
         wanted &= F.col("source.id").isin(list(source_ids))
     if exclude_domains:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kiosque.functions.analysis import ALL_TEXT, Field
-from kiosque.functions.columns import ColumnOrName
+from kiosque.functions.columns import ColumnOrName, computed_once
 from kiosque.functions.text import words
 from kiosque.functions.times import utc_literal
 from kiosque.operators.joins import skew_join
@@ -48,8 +48,9 @@ def query_terms(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def holding_any(documents: DataFrame, query: str, field: Field = ALL_TEXT) -> DataFrame:
-    """The documents that hold a term of a single query. This is a plain filter."""
-    return documents.where(F.arrays_overlap(field.document_terms(), field.query_terms(F.lit(query))))
+    """The documents that hold a term of a single query. Nothing is shuffled."""
+    holds = F.arrays_overlap(field.document_terms(), field.query_terms(F.lit(query)))
+    return documents.select("*", computed_once(_holds=holds)).where("_holds").drop("_holds")
 
 
 def match_any(

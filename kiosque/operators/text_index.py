@@ -1,6 +1,6 @@
 """Postings and term statistics, computed on demand or read from stored tables.
 
-Searches accept either kind of index. ``ScanIndex`` suits a batch of queries that runs once: it reads
+Searches accept any kind of index. ``ScanIndex`` suits a batch of queries that runs once: it reads
 the documents and keeps only the terms asked for. ``StoredIndex`` suits repeated searches, which then
 read only the postings of their own terms.
 """
@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kiosque.functions.analysis import ALL_TEXT, Field
+from kiosque.functions.analysis import ALL_TEXT, Field, Stemmer
 from kiosque.functions.columns import computed_once
 from kiosque.functions.scoring import idf, term_score
 from kiosque.functions.text import count_terms, locate_terms
@@ -63,13 +63,16 @@ def field_statistics(rows: DataFrame) -> DataFrame:
     )
 
 
+def term_totals(rows: DataFrame) -> DataFrame:
+    """From postings: each term's ``df`` and ``total_tf``. ``n_first`` sums to the number of documents."""
+    return rows.groupBy(*TERM_KEY).agg(
+        F.count("*").alias("df"), F.sum("tf").alias("total_tf"), F.count_if("is_first").alias("n_first")
+    )
+
+
 def term_statistics(rows: DataFrame) -> DataFrame:
     """From postings, in one pass: each term's document frequency, total count and rarity."""
-    terms = materialize(
-        rows.groupBy(*TERM_KEY).agg(
-            F.count("*").alias("df"), F.sum("tf").alias("total_tf"), F.count_if("is_first").alias("n_first")
-        )
-    )
+    terms = materialize(term_totals(rows))
     one_per_field = terms.groupBy("field_name").agg(F.sum("n_first").alias("n_documents"))
     return terms.join(F.broadcast(one_per_field), "field_name").select(
         *TERM_KEY, "df", "total_tf", idf("df", "n_documents").alias("idf")
@@ -125,6 +128,37 @@ class ScanIndex(TextIndex):
         return postings(self.documents, [self.id_column], self.fields)
 
 
+class StemmedIndex(ScanIndex):
+    """A scan index whose terms are the stems of what its ``fields`` yield.
+
+    The ``stemmer`` runs once for each distinct word rather than for each occurrence, so it may be costly.
+    """
+
+    def __init__(self, documents: DataFrame, id_column: str, fields: Sequence[Field], stemmer: Stemmer):
+        super().__init__(documents, id_column, [field.stemmed(stemmer) for field in fields])
+        self._word_postings = postings(documents, [id_column], fields)
+        self._stemmer = stemmer
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        return term_statistics(self._merge_forms(self._postings))
+
+    def _look_up(self, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+        found, statistics = super()._look_up(terms)
+        return self._merge_forms(found), statistics
+
+    @cached_property
+    def _postings(self) -> DataFrame:
+        stems = self._word_postings.select("term").distinct().withColumn("stem", self._stemmer(F.col("term")))
+        stemmed = skew_join(self._word_postings, materialize(stems), ["term"])
+        return stemmed.drop("term").withColumnRenamed("stem", "term")
+
+    def _merge_forms(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.id_column, *TERM_KEY, "field_length").agg(
+            F.sum("tf").alias("tf"), F.max("is_first").alias("is_first")
+        )
+
+
 class StoredIndex(TextIndex):
     """An index in the folder ``path``. Open it with the documents and fields it was built from."""
 

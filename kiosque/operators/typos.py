@@ -56,66 +56,87 @@ def spelling_variants(query_words: DataFrame, vocabulary: DataFrame) -> DataFram
     )
 
 
-def typo_hits(articles: DataFrame, requests: DataFrame) -> DataFrame:
-    """The articles that match every word of a request, typos allowed, with the ranking criteria.
+class TypoSearch:
+    """The articles that match every word of a request, typos allowed.
 
-    Only a query word's closest matches in an article count. ``typos`` sums their distances,
-    ``proximity`` the gaps between neighbouring query words, ``best_field`` is the most important
-    field with a match and ``n_exact`` counts the words found without a typo.
+    Only a query word's closest matches in an article count.
     """
-    distinct_words = F.array_distinct(words("query_text"))
-    query_words = requests.select(
-        "request_id", F.size(distinct_words).alias("n_words"), F.posexplode(distinct_words).alias("word_no", "query_word")
-    )
-    vocabulary = articles.select(F.explode(ALL_TEXT.document_terms()).alias("word")).distinct()
-    wanted = materialize(spelling_variants(query_words, vocabulary).join(query_words, "query_word"))
-
-    described = ["article_id", "source_name", "published_at"]
-    occurrences = field_terms(articles, described, [Field(name) for name in SEARCHED_FIELDS]).select(
-        *described,
-        (F.array_position(F.lit(list(SEARCHED_FIELDS)), F.col("field_name")) - 1).alias("field_no"),
-        F.posexplode("terms").alias("position", "word"),
-    )
 
-    # After this one shuffle every step works on the matches within a single article.
-    hit = ["request_id", "article_id"]
-    matches = skew_join(occurrences, wanted, ["word"]).repartition(*hit)
-    closest = matches.withColumn("least", F.min("distance").over(Window.partitionBy(*hit, "word_no")))
-    place = F.shiftleft("field_no", 32) + F.col("position")
-    by_word = (
-        closest.where(F.col("distance") == F.col("least"))
-        .groupBy("request_id", *described, "n_words", "word_no", "distance")
-        .agg(F.min("field_no").alias("field_no"), F.collect_list(place).alias("places"))
-        .withColumn("earlier", F.lag("places").over(Window.partitionBy(*hit).orderBy("word_no")))
-    )
-    gap = F.when(F.col("word_no") == 0, 0).otherwise(_smallest_gap(F.col("earlier"), F.col("places")))
-    return (
-        by_word.groupBy("request_id", *described, "n_words")
-        .agg(
-            F.count("*").alias("n_found"),
-            F.sum("distance").cast("int").alias("typos"),
-            F.sum(gap).cast("int").alias("proximity"),
-            F.min("field_no").cast("int").alias("best_field"),
-            F.count_if(F.col("distance") == 0).cast("int").alias("n_exact"),
+    def __init__(self, articles: DataFrame, requests: DataFrame):
+        self._articles = articles
+        distinct_words = F.array_distinct(words("query_text"))
+        query_words = requests.select(
+            "request_id",
+            F.size(distinct_words).alias("n_words"),
+            F.posexplode(distinct_words).alias("word_no", "query_word"),
+        )
+        vocabulary = articles.select(F.explode(ALL_TEXT.document_terms()).alias("word")).distinct()
+        self._wanted = materialize(spelling_variants(query_words, vocabulary).join(query_words, "query_word"))
+
+    def hits(self) -> DataFrame:
+        """All hits. ``typos`` sums the distances and ``n_exact`` counts the words found without one."""
+        described = ["article_id", "source_name", "published_at"]
+        held = self._articles.select(*described, F.explode(ALL_TEXT.document_terms()).alias("word"))
+        return (
+            skew_join(held, self._wanted, ["word"])
+            .groupBy("request_id", *described, "n_words", "word_no")
+            .agg(F.min("distance").alias("distance"))
+            .groupBy("request_id", *described, "n_words")
+            .agg(
+                F.count("*").alias("n_found"),
+                F.sum("distance").cast("int").alias("typos"),
+                F.count_if(F.col("distance") == 0).cast("int").alias("n_exact"),
+            )
+            .where(F.col("n_found") == F.col("n_words"))
+            .drop("n_found", "n_words")
         )
-        .where(F.col("n_found") == F.col("n_words"))
-        .drop("n_found", "n_words")
-    )
-
 
-def rank_typo_hits(hits: DataFrame, k: int = HITS_RETURNED) -> DataFrame:
-    """Each request's first ``k`` hits: by recency, then typos, proximity, field and exactness."""
-    order = [F.desc_nulls_last("published_at"), "typos", "proximity", "best_field", F.desc("n_exact"), "article_id"]
-    return top_k(hits, ["request_id"], order, k, "hit_rank")
+    def by_source(self) -> DataFrame:
+        """Each request's hits per outlet, and how many of them have no typo."""
+        return (
+            self.hits()
+            .dropna(subset=["source_name"])
+            .groupBy("request_id", "source_name")
+            .agg(F.count("*").alias("n_articles"), F.count_if(F.col("typos") == 0).alias("n_exact"))
+        )
 
+    def ranked(self, k: int = HITS_RETURNED) -> DataFrame:
+        """Each request's first ``k`` hits: by recency, ``typos``, ``proximity``, ``best_field`` and ``n_exact``.
+
+        Word positions are read only in the hits that recency and typos leave a chance.
+        """
+        hits = materialize(self.hits().drop("source_name"))
+        standing = F.struct("published_at", (-F.col("typos")).alias("accuracy"))
+        leading = top_k(hits, ["request_id"], [standing.desc()], k)
+        bars = leading.groupBy("request_id").agg(F.min(standing).alias("bar"))
+        contenders = skew_join(hits, bars, ["request_id"]).where(standing >= F.col("bar")).drop("bar")
+        order = [standing.desc(), "proximity", "best_field", F.desc("n_exact"), "article_id"]
+        return top_k(self._with_placement(contenders), ["request_id"], order, k, "hit_rank")
+
+    def _with_placement(self, hits: DataFrame) -> DataFrame:
+        """Add the summed gaps between neighbouring query words, and the most important field with a match."""
+        texts = hits.join(self._articles.select("article_id", *SEARCHED_FIELDS), "article_id")
+        occurrences = field_terms(texts, hits.columns, [Field(name) for name in SEARCHED_FIELDS]).select(
+            *hits.columns,
+            (F.array_position(F.lit(list(SEARCHED_FIELDS)), F.col("field_name")) - 1).alias("field_no"),
+            F.posexplode("terms").alias("position", "word"),
+        )
 
-def hits_by_source(hits: DataFrame) -> DataFrame:
-    """Each request's hits per outlet, and how many of them have no typo."""
-    return (
-        hits.dropna(subset=["source_name"])
-        .groupBy("request_id", "source_name")
-        .agg(F.count("*").alias("n_articles"), F.count_if(F.col("typos") == 0).alias("n_exact"))
-    )
+        # After this one shuffle every step works on the matches within a single article.
+        hit = ["request_id", "article_id"]
+        matches = skew_join(occurrences, self._wanted, ["request_id", "word"]).repartition(*hit)
+        place = F.shiftleft("field_no", 32) + F.col("position")
+        by_word = (
+            matches.withColumn("least", F.min("distance").over(Window.partitionBy(*hit, "word_no")))
+            .where(F.col("distance") == F.col("least"))
+            .groupBy(*hits.columns, "word_no")
+            .agg(F.min("field_no").alias("field_no"), F.collect_list(place).alias("places"))
+            .withColumn("earlier", F.lag("places").over(Window.partitionBy(*hit).orderBy("word_no")))
+        )
+        gap = F.when(F.col("word_no") == 0, 0).otherwise(_smallest_gap(F.col("earlier"), F.col("places")))
+        return by_word.groupBy(*hits.columns).agg(
+            F.sum(gap).cast("int").alias("proximity"), F.min("field_no").cast("int").alias("best_field")
+        )
 
 
 def _thirds(length: Column) -> Column:

@@ -4,3 +4,35 @@ Every plan is a function ``(spark, data_dir) -> DataFrame``. Those that write so
 ``output``, a folder that defaults to a new one in the cluster's shared folder. Beside each module,
 ``<module>_sql`` states the same results in DuckDB SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+_MODULES = (
+    "crawl",
+    "ingest",
+    "indexing",
+    "search",
+    "similarity",
+    "corpus",
+    "words",
+    "entities",
+    "streams",
+    "learning",
+)
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Every plan by name: the public functions of the plan modules."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -26,14 +26,16 @@ def week(moment: str) -> str:
 def bm25(occurrences: str) -> str:
     """Postings with ``tf``, ``df``, ``idf`` and ``score``, from one row per (id, field_name, term) occurrence."""
     return f"""(
-        WITH counts AS (SELECT id, field_name, term, count(*) AS tf FROM {occurrences} GROUP BY ALL),
-        lengths AS (SELECT id, field_name, sum(tf) AS len FROM counts GROUP BY ALL),
-        fields AS (SELECT field_name, count(*) AS n, avg(len) AS mean_len FROM lengths GROUP BY ALL),
-        terms AS (SELECT field_name, term, count(*) AS df FROM counts GROUP BY ALL)
+        WITH counts AS (
+            SELECT id, field_name, term, count(*) AS tf,
+                   sum(count(*)) OVER (PARTITION BY field_name, id) AS len,
+                   sum(count(*)) OVER (PARTITION BY field_name) AS total_len,
+                   count(DISTINCT id) OVER (PARTITION BY field_name) AS n,
+                   count(*) OVER (PARTITION BY field_name, term) AS df
+            FROM {occurrences} GROUP BY id, field_name, term)
         SELECT id, field_name, term, tf, df, ln(1 + (n - df + 0.5) / (df + 0.5)) AS idf,
-               idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len / mean_len)) AS score
-        FROM counts JOIN lengths USING (id, field_name) JOIN fields USING (field_name)
-        JOIN terms USING (field_name, term))"""
+               idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len / (total_len / n))) AS score
+        FROM counts)"""
 
 
 def components(links: str) -> str:

@@ -13,28 +13,14 @@ from kiosque.jobs.ingest import DocumentFrequencies, crawl_and_ingest, ingest, r
 from kiosque.operators.audits import compare_keys
 from kiosque.operators.curation import CURATED_COLUMNS, curate, load_lines, load_records
 from kiosque.operators.stories import link_stories
+from kiosque.plans._archives import open_collection, restore_landing
 from kiosque.schemas import FOLDER_COLUMNS, RECORD_COLUMNS
 from kiosque.sources.landing import LandingZone
 from kiosque.sources.scratch import materialize, output_folder
-from kiosque.sources.stores import Collection, Quarantine
+from kiosque.sources.stores import Quarantine
 from kiosque.sources.warehouse import read_table, read_text_table, write_table
 
 
-def open_collection(spark: SparkSession, data_dir: str, output: str) -> Collection:
-    """The collection kept below ``output``, which starts as a copy of the warehouse's indexed articles."""
-    collection = Collection(spark, f"{output}/collection")
-    if not collection.exists():
-        collection.restore(read_table(spark, data_dir, "indexed_articles"))
-    return collection
-
-
-def restore_landing(spark: SparkSession, data_dir: str, output: str) -> LandingZone:
-    """Put the warehouse's archived lines back into day and hour folders below ``output``."""
-    landing = LandingZone(spark, f"{output}/landing")
-    landing.write_lines(read_table(spark, data_dir, "landed_lines"), ["line_id"])
-    return landing
-
-
 def read_landed_files(
     spark: SparkSession, data_dir: str, output: str | None = None, day: dt.date | None = None, hour: int | None = None
 ) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiosque.functions.analysis import ALL_TEXT, BROWSE, Field
-from kiosque.operators import facets, typos
+from kiosque.functions.analysis import ALL_TEXT, BROWSE, Field, word_analyzer
+from kiosque.functions.french import light_stem
+from kiosque.operators import facets
 from kiosque.operators.corpus import corpus_texts
 from kiosque.operators.matching import count_hits, match_all, match_any, match_phrase, single_request
-from kiosque.operators.pages import SearchPages, page_fields
-from kiosque.operators.search import as_datasets, nearest, score_hits, with_stored_fields
-from kiosque.operators.text_index import ScanIndex, StoredIndex
+from kiosque.operators.pages import PAGE_BOOSTS, SearchPages, page_fields
+from kiosque.operators.search import as_datasets, best_hits, nearest, score_hits, with_stored_fields
+from kiosque.operators.text_index import ScanIndex, StemmedIndex, StoredIndex
+from kiosque.operators.typos import TypoSearch
 from kiosque.schemas import KEYWORD_FIELDS, TEXT_FIELDS
 from kiosque.sources.scratch import output_folder
 from kiosque.sources.warehouse import read_stop_words, read_table, read_text_table, write_table
@@ -38,10 +40,24 @@ def multi_field_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest(ScanIndex(articles, fields=facets.faceted_fields(read_stop_words(spark, data_dir))), requests)
 
 
-def search_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requested page of each French search, with the title boosted and the filters applied."""
+def light_stem_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best articles when words match by light French stem, so across accents and derived forms."""
+    articles, requests = _articles_and_requests(spark, data_dir)
+    analyzer = word_analyzer(read_stop_words(spark, data_dir))
+    index = StemmedIndex(articles, "article_id", [Field(name, analyzer) for name in TEXT_FIELDS], light_stem)
+    return best_hits(score_hits(index, requests, PAGE_BOOSTS), "article_id")
+
+
+def search_page(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The requested page of each French search, with the title boosted and the filters applied.
+
+    The tables ``totals`` and ``facets`` complete every page, empty ones too.
+    """
+    output = output_folder(spark, output)
     articles, requests = _articles_and_requests(spark, data_dir)
     pages = SearchPages(ScanIndex(articles, fields=page_fields(read_stop_words(spark, data_dir))), requests)
+    write_table(pages.totals, f"{output}/totals")
+    write_table(pages.facets, f"{output}/facets")
     shown = ["hit_rank", "score", "title", "source_name", "display_date", "total", "total_pages"]
     return pages.hits.select("request_id", "article_id", *shown)
 
@@ -80,21 +96,26 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typo_tolerant_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty hits per search, typos forgiven, by recency and then by how closely they match."""
-    ranked = typos.rank_typo_hits(typos.typo_hits(*_articles_and_requests(spark, data_dir)))
+    ranked = TypoSearch(*_articles_and_requests(spark, data_dir)).ranked()
     criteria = ["published_at", "typos", "proximity", "best_field", "n_exact"]
     return ranked.select("request_id", "article_id", "hit_rank", *criteria)
 
 
 def typo_search_source_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hits of the typo-tolerant search, counted by outlet."""
-    return typos.hits_by_source(typos.typo_hits(*_articles_and_requests(spark, data_dir)))
+    return TypoSearch(*_articles_and_requests(spark, data_dir)).by_source()
 
 
 def feed_keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed items that hold all words of each query, and whether the title alone does."""
-    items, requests = read_text_table(spark, data_dir, "feed_articles"), read_table(spark, data_dir, "search_requests")
-    matches = match_all(items, ["item_id"], requests, [ALL_TEXT, Field("title")])
-    return matches.groupBy("request_id", "item_id").agg(F.max(F.col("field_name") == "title").alias("in_title"))
+    items, requests = _items_and_requests(spark, data_dir)
+    return _with_title_flag(match_all(items, ["item_id"], requests, [ALL_TEXT, Field("title")]))
+
+
+def feed_phrase_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed items that hold each query as an exact phrase, and whether the title does."""
+    items, requests = _items_and_requests(spark, data_dir)
+    return _with_title_flag(match_phrase(items, ["item_id"], requests, TEXT_FIELDS))
 
 
 def nearest_texts(spark: SparkSession, data_dir: str, output: str | None = None, query: str = "machine") -> DataFrame:
@@ -112,5 +133,13 @@ def nearest_documents_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest(index, passages).withColumnRenamed("request_id", "item_id")
 
 
+def _with_title_flag(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("request_id", "item_id").agg(F.max(F.col("field_name") == "title").alias("in_title"))
+
+
+def _items_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_text_table(spark, data_dir, "feed_articles"), read_table(spark, data_dir, "search_requests")
+
+
 def _articles_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_text_table(spark, data_dir, "indexed_articles"), read_table(spark, data_dir, "search_requests")

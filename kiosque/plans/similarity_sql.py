@@ -3,14 +3,14 @@
 from kiosque.plans.common_sql import ALL_TEXT_POSTINGS, words
 
 
-def _ten_best(keywords: str, barred: str) -> str:
-    """Each seed's ten best among the ``postings``, given its (seed, term) keywords and barred (seed, id) pairs."""
+def _hits(keywords: str, barred: str) -> str:
+    """Each seed's ranked hits among the ``postings``, given its (seed, term) keywords and barred (seed, id) pairs."""
     return f"""(
         SELECT seed, id, (row_number() OVER (PARTITION BY seed ORDER BY round(sum(score), 6) DESC, id))::INT AS hit_rank,
                sum(score) AS score
         FROM (SELECT seed, term, count(*) OVER (PARTITION BY seed) AS n_keywords FROM {keywords})
         JOIN postings USING (term) ANTI JOIN {barred} USING (seed, id)
-        GROUP BY seed, id, n_keywords HAVING count(*) >= n_keywords * 3 // 10 QUALIFY hit_rank <= 10)"""
+        GROUP BY seed, id, n_keywords HAVING count(*) >= n_keywords * 3 // 10)"""
 
 
 def _example_words(kind: str) -> str:
@@ -25,10 +25,11 @@ def _grown(step: int) -> str:
         SELECT seed, term FROM members_{step - 1} JOIN postings USING (id) WHERE df >= 5 GROUP BY seed, term, idf
         QUALIFY row_number() OVER (PARTITION BY seed ORDER BY sum(tf) * idf DESC, term) <= 12)"""
     return f"""members_{step} AS MATERIALIZED (
-        FROM members_{step - 1} UNION ALL SELECT seed, id, {step} FROM {_ten_best(keywords, f"members_{step - 1}")})"""
+        FROM members_{step - 1}
+        UNION ALL SELECT seed, id, {step} FROM {_hits(keywords, f"members_{step - 1}")} WHERE hit_rank <= 10)"""
 
 
-MORE_LIKE_THIS = f"""
+_SIMILAR_TO_EXAMPLES = f"""
 WITH postings AS MATERIALIZED {ALL_TEXT_POSTINGS},
 keywords AS (
     SELECT request_id AS seed, term
@@ -39,7 +40,16 @@ keywords AS (
       AND (max_word_length = 0 OR length(term) <= max_word_length) AND NOT coalesce(list_contains(skip_words, term), false)
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY qtf * idf DESC, term) <= max_query_terms),
 barred AS (SELECT request_id AS seed, unnest(list_concat(like_ids, exclude_ids)) AS id FROM similar_requests)
-SELECT seed AS request_id, id AS article_id, hit_rank, score FROM {_ten_best("keywords", "barred")}
+SELECT seed AS request_id, id AS article_id, hit_rank, score FROM {_hits("keywords", "barred")}
+"""
+
+MORE_LIKE_THIS = f"FROM ({_SIMILAR_TO_EXAMPLES}) WHERE hit_rank <= 10"
+
+MORE_LIKE_THIS_DATASET = f"""
+SELECT request_id, article_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY published_at DESC NULLS LAST, article_id) AS seq_no,
+       published_at, score
+FROM ({_SIMILAR_TO_EXAMPLES}) JOIN indexed_articles USING (article_id)
 """
 
 MORE_LIKE_THIS_EXPANSION = f"""
@@ -57,5 +67,5 @@ keywords AS (
     SELECT id AS seed, term FROM postings WHERE df >= 5
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY tf * idf DESC, term) <= 12),
 barred AS (SELECT article_id AS seed, article_id AS id FROM indexed_articles)
-SELECT seed AS article_id, id AS related_id, hit_rank, score FROM {_ten_best("keywords", "barred")}
+SELECT seed AS article_id, id AS related_id, hit_rank, score FROM {_hits("keywords", "barred")} WHERE hit_rank <= 10
 """

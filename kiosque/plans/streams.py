@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from kiosque.operators.audits import folder_summary
-from kiosque.plans.ingest import open_collection
+from kiosque.plans._archives import open_collection
 from kiosque.schemas import FOLDER_COLUMNS
 from kiosque.sources.landing import LandingZone
 from kiosque.sources.scratch import output_folder

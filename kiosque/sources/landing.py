@@ -13,7 +13,7 @@ from kiosque.functions.columns import ColumnOrName
 from kiosque.functions.json_lines import LOSSLESS_JSON
 from kiosque.schemas import FOLDER_COLUMNS, RECORD_COLUMNS
 from kiosque.session import task_count
-from kiosque.sources.paths import StoragePath
+from kiosque.sources.paths import StoragePath, safe_name
 
 _ANY_DAY = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _FILE_IN_FOLDER = r"/(\d{4}-\d\d-\d\d/\d\d/[^/]+)\z"
@@ -59,14 +59,16 @@ class LandingZone:
         staging = self.path / "_staging" / run
         self._stage(lines, order, staging, lines_per_file)
         for staged, folder in self._staged_folders(staging):
-            target = self.path / folder
+            target, replaced = self.path / folder, self.path / "_replaced" / folder
+            if target.exists() or replaced.exists():
+                _move_as_latest(staged, staged)
             if target.exists():
-                target.move_to(self.path / "_replaced" / run / folder)
+                target.move_to(replaced / run)
             staged.move_to(target)
 
     def append_records(self, records: DataFrame, order: Sequence[ColumnOrName], batch: str) -> None:
         """Add files to the folders. A retried ``batch`` only finishes moving what it had staged."""
-        attempts = self.path / "_staging" / batch
+        attempts = self.path / "_staging" / safe_name(batch)
         complete = attempts.glob("*/_STAGED")
         staging = complete[0].parent if complete else attempts / uuid.uuid4().hex
         if not complete:
@@ -75,8 +77,7 @@ class LandingZone:
         for staged, folder in self._staged_folders(staging):
             target = self.path / folder
             if target.exists():
-                for file in staged.glob("part-*"):
-                    file.move_to(target / file.name)
+                _move_as_latest(staged, target)
             else:
                 staged.move_to(target)
 
@@ -118,6 +119,13 @@ class LandingZone:
             yield staged, f"{day}/{int(hour):02d}"
 
 
+def _move_as_latest(source: StoragePath, target: StoragePath) -> None:
+    """Move files under names that sort after those landed before, so that their lines count as later."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    for file in source.glob("part-*"):
+        file.move_to(target / file.name.replace("part-", f"part-at{stamp}-", 1))
+
+
 def _with_folder(files: DataFrame) -> DataFrame:
     file = F.regexp_extract("_metadata.file_path", _FILE_IN_FOLDER, 1)
     return files.where(file != "").select(

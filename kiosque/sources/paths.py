@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
+def safe_name(text: str) -> str:
+    """A file name for any text. Different texts get different names."""
+    return re.sub(r"[^A-Za-z0-9-]", lambda found: f"_{ord(found[0]):x}_", text)
+
+
 class StoragePath:
     """A local, HDFS or object-store path, with the few operations that Spark's readers lack."""
 

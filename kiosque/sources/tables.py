@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from kiosque.errors import SchemaError
 from kiosque.functions.json_lines import LOSSLESS_JSON
 from kiosque.operators.ranking import keep_last
-from kiosque.sources.paths import StoragePath
+from kiosque.sources.paths import StoragePath, safe_name
 
 # Keyed and summed tables fold their appended batches into a snapshot once there are this many.
 COMPACT_AFTER = 200
@@ -50,10 +50,6 @@ class Table:
     def exists(self) -> bool:
         return bool(self._commits())
 
-    def has_batch(self, batch: str) -> bool:
-        """Whether a write named ``batch`` has been committed."""
-        return any(commit.batch == batch for commit in self._commits())
-
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         snapshot, appended = self._current()
@@ -77,7 +73,7 @@ class Table:
         mismatched = sorted(set(rows.dtypes) ^ set(declared.items()))
         if mismatched:
             raise SchemaError(f"columns differ from the schema of {self.path}: {mismatched}")
-        earlier = self._commits()
+        earlier, batch = self._commits(), safe_name(batch)
         if batch and any(commit.batch == batch for commit in earlier):
             return
         commit = _Commit(f"{len(earlier):010d}", kind, uuid.uuid4().hex[:8], batch)

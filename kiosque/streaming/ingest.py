@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kiosque.jobs.crawl import crawlable_items, newest_first
+from kiosque.jobs.crawl import filed_items, newest_first
 from kiosque.operators import validation
 from kiosque.operators.audits import flag_strays
 from kiosque.operators.curation import load_lines
+from kiosque.operators.feed import CRAWL_LANGUAGE, first_deliveries, from_listed_domains, select_items
 from kiosque.schemas import FOLDER_COLUMNS
 from kiosque.sources.landing import LandingZone, with_origin
 from kiosque.sources.scratch import materialize
@@ -20,8 +21,12 @@ from kiosque.streaming.runner import StreamRun
 
 def crawl_hourly(feed: DataFrame, directory: DataFrame, landing: LandingZone, run: StreamRun) -> StreamingQuery:
     """Land each crawlable item once, in the folder of its publish hour, however late it arrives."""
-    items = crawlable_items(feed, directory, window_hours=1)
-    return run.start(items, lambda rows, batch: landing.append_records(materialize(rows), newest_first(), batch))
+
+    def land(items: DataFrame, batch: str) -> None:
+        # The state advances only as the rows are read, so they are read once even if the batch is a repeat.
+        landing.append_records(from_listed_domains(materialize(items), directory), newest_first(), batch)
+
+    return run.start(first_deliveries(filed_items(select_items(feed, CRAWL_LANGUAGE), window_hours=1)), land)
 
 
 def follow_landing(
