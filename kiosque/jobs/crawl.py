@@ -102,7 +102,8 @@ def backfill(feed: DataFrame, directory: DataFrame, landing: LandingZone, first:
     if last < first:
         raise ValueError(f"the last day, {last}, lies before the first, {first}")
     days = feed.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
-    report = crawl_windows(feed, directory, landing, days.select(F.col("day").cast("timestamp_ntz").alias("window_start")))
+    windows = days.select(F.col("day").cast("timestamp_ntz").alias("window_start"))
+    report = crawl_windows(feed, directory, landing, windows)
 
     lines = landing.read_lines((first + dt.timedelta(days=n) for n in range((last - first).days + 1)), hour=0)
     landed = audits.folder_summary(lines).drop("landing_hour")

@@ -64,7 +64,12 @@ def ingest(
 
 
 def crawl_and_ingest(
-    feed: DataFrame, directory: DataFrame, landing: LandingZone, collection: Collection, quarantine: Quarantine, run: str
+    feed: DataFrame,
+    directory: DataFrame,
+    landing: LandingZone,
+    collection: Collection,
+    quarantine: Quarantine,
+    run: str,
 ) -> IngestReport:
     """Crawl every day of the feed, then load the landed files and upsert them.
 

@@ -1,48 +1,20 @@
-"""Running a pretrained entity recogniser, such as a spaCy pipeline, inside Spark tasks."""
+"""Tagging with a pretrained entity recogniser, such as a spaCy pipeline."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
+from functools import partial
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from kiosque.models.tagger import MENTION_SCHEMA, SPAN
-
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Gives the mentions (start, end, kind) of each text, with offsets in code points.
-Recogniser = Callable[[list[str]], Iterable[Iterable[tuple[int, int, str]]]]
-
-
-def load_spacy(name: str = "fr_core_news_sm") -> Recogniser:
-    """The recogniser of a spaCy pipeline, which must be installed on the executors."""
-    try:
-        import spacy
-    except ImportError as error:
-        raise ImportError(f"tagging with {name} needs spaCy, which is not installed") from error
-    language = spacy.load(name)
-    return lambda texts: ([(e.start_char, e.end_char, e.label_) for e in doc.ents] for doc in language.pipe(texts))
+from kiosque.models.tagger import MENTION_SCHEMA
+from kiosque.tasks.recognisers import Recogniser, recognise_batches
 
 
 def tag_with_recogniser(
     load: Callable[[], Recogniser], documents: DataFrame, id_column: str, text_column: str
 ) -> DataFrame:
-    """One row per mention in each whole text. Each task calls ``load`` once and works batch by batch."""
-
-    def tag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        recognise = load()
-        for batch in batches:
-            texts = batch[text_column].tolist()
-            mentions = [
-                (document, start, end, kind, text[start:end])
-                for document, text, found in zip(batch[id_column], texts, recognise(texts), strict=True)
-                for start, end, kind in found
-            ]
-            yield pd.DataFrame(mentions, columns=[id_column, *SPAN, "str_val"])
-
-    id_type = documents.schema[id_column].dataType.simpleString()
-    return documents.select(id_column, text_column).dropna().mapInPandas(tag, f"{id_column} {id_type}, {MENTION_SCHEMA}")
+    """One row per mention in each whole text. Each task calls ``load``, such as ``load_spacy``, once."""
+    texts = documents.select(id_column, text_column).toDF("id", "text").dropna()
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, {MENTION_SCHEMA}"
+    return texts.mapInPandas(partial(recognise_batches, load=load), schema).withColumnRenamed("id", id_column)

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiosque.functions.columns import computed_once
+from kiosque.operators.sizing import task_count
 from kiosque.operators.tagging import agreement
-from kiosque.session import task_count
 from kiosque.sources.scratch import materialize
 
 SPAN = ["span_start", "span_end", "fact"]
@@ -97,7 +97,7 @@ def span_agreement(predicted: DataFrame, documents: DataFrame) -> DataFrame:
 
 def _by_document(documents: DataFrame, id_column: str) -> DataFrame:
     """Shuffle whole documents once, so that their tokens need no shuffle of their own."""
-    return documents.repartition(task_count(documents.sparkSession), id_column)
+    return documents.repartition(task_count(documents), id_column)
 
 
 def _candidates(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:

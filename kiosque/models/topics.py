@@ -20,9 +20,10 @@ FEATURES = 1 << 15
 def word_bags(articles: DataFrame, terms: Column, min_df: int = 5) -> DataFrame:
     """Each article's ``words`` that occur in at least ``min_df`` articles, sorted, with repeats."""
     counts = materialize(word_counts(articles, ["article_id"], terms))
-    kept = counts.groupBy("word").count().where(F.col("count") >= min_df).select("word")
+    kept = counts.groupBy("word").count().where(F.col("count") >= min_df)
     bag = F.sort_array(F.flatten(F.collect_list(F.array_repeat("word", F.col("tf")))))
-    return materialize(skew_join(counts, kept, ["word"], "left_semi").groupBy("article_id").agg(bag.alias("words")))
+    frequent = skew_join(counts, kept, ["word"], "left_semi", frequency="count")
+    return materialize(frequent.groupBy("article_id").agg(bag.alias("words")))
 
 
 def train_topics(bags: DataFrame, n_topics: int = 20, iterations: int = 12, seed: int = 0) -> PipelineModel | None:

@@ -8,24 +8,19 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiosque.operators.joins import skew_join
 from kiosque.operators.ranking import number_rows, top_k
+from kiosque.operators.sizing import task_count
 from kiosque.operators.vectors import word_counts
-from kiosque.session import task_count
 from kiosque.sources.scratch import materialize
-
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from kiosque.tasks.cosine import nearest_centres, nearest_residents
 
 # Words are compared in blocks of about this many, within at most this many cells of the vector space.
 WORDS_PER_BLOCK = 512
@@ -39,12 +34,13 @@ def train_word_vectors(
     distinct = texts.select(terms.alias("terms")).distinct()
     # ALS takes 32-bit ids. Texts that share a hash merely form one context.
     counts = materialize(word_counts(distinct.withColumn("text_no", F.hash("terms")), ["text_no"], F.col("terms")))
-    kept = counts.groupBy("word").count().where(F.col("count") >= min_df).select("word")
+    kept = counts.groupBy("word").count().where(F.col("count") >= min_df)
     vocabulary = materialize(number_rows(kept, ["word"], name="word_no"))
     if vocabulary.isEmpty():
         return vocabulary.select("word", F.array().cast("array<double>").alias("vector"))
 
-    blocks = task_count(texts.sparkSession)
+    cells = skew_join(counts, vocabulary, ["word"], frequency="count").withColumn("confidence", F.log1p("tf"))
+    blocks = task_count(counts)
     factorisation = ALS(
         userCol="text_no",
         itemCol="word_no",
@@ -57,7 +53,7 @@ def train_word_vectors(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(skew_join(counts, vocabulary, ["word"]).withColumn("confidence", F.log1p("tf")))
+    ).fit(cells)
 
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
     factors = factorisation.itemFactors.select(F.col("id").alias("word_no"), "features", length.alias("length"))
@@ -65,7 +61,9 @@ def train_word_vectors(
     return factors.join(vocabulary, "word_no").select("word", unit.alias("vector"))
 
 
-def nearest_words(vectors: DataFrame, k: int = 20, probes: int = 8, words_per_block: int = WORDS_PER_BLOCK) -> DataFrame:
+def nearest_words(
+    vectors: DataFrame, k: int = 20, probes: int = 8, words_per_block: int = WORDS_PER_BLOCK
+) -> DataFrame:
     """Each word's ``k`` nearest by cosine: ``neighbour``, ``word_rank`` and ``similarity``.
 
     The space is cut into cells around randomly chosen words, and a word is compared only with the
@@ -73,16 +71,13 @@ def nearest_words(vectors: DataFrame, k: int = 20, probes: int = 8, words_per_bl
     """
     n_cells = min(math.ceil(vectors.count() / words_per_block), MAX_CELLS)
     centres = np.array([row.vector for row in vectors.orderBy(F.xxhash64("word")).take(n_cells)])
-
-    @F.pandas_udf("array<int>")
-    def nearest_cells(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(np.argsort(-np.stack(batch) @ centres.T, axis=1, kind="stable")[:, :probes]))
+    nearest_cells = F.pandas_udf(lambda batch: nearest_centres(batch, centres, probes), "array<int>")
 
     placed = materialize(vectors.select("*", F.posexplode(nearest_cells("vector")).alias("closeness", "cell")))
     residents = _blocks(placed.where(F.col("closeness") == 0), "residents", words_per_block)
     visitors = _blocks(placed, "visitors", words_per_block)
-    tiles = skew_join(visitors, residents, ["cell"]).repartition(task_count(vectors.sparkSession))
-    compared = tiles.mapInPandas(partial(_closest_in_tiles, k), "word string, neighbour string, similarity double")
+    tiles = skew_join(visitors, residents, ["cell"]).repartition(task_count(placed))
+    compared = tiles.mapInPandas(partial(nearest_residents, k=k), "word string, neighbour string, similarity double")
     ranked = top_k(compared, ["word"], [F.desc("similarity"), "neighbour"], k, "word_rank")
     return ranked.select("word", "neighbour", "word_rank", "similarity")
 
@@ -96,19 +91,3 @@ def _blocks(placed: DataFrame, name: str, size: int) -> DataFrame:
         .agg(F.collect_list(F.struct("word", "vector")).alias("block"))
     )
     return packed.select("cell", F.col("block.word").alias(name), F.col("block.vector").alias(f"{name}_vectors"))
-
-
-def _closest_in_tiles(k: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for tile in batch.itertuples():
-            similarity = np.stack(tile.visitors_vectors) @ np.stack(tile.residents_vectors).T
-            # One more than k, since a word meets itself in its own cell.
-            closest = np.argsort(-similarity, axis=1)[:, : k + 1]
-            found = pd.DataFrame(
-                {
-                    "word": np.repeat(tile.visitors, closest.shape[1]),
-                    "neighbour": tile.residents[closest].ravel(),
-                    "similarity": np.take_along_axis(similarity, closest, axis=1).ravel(),
-                }
-            )
-            yield found[found.word != found.neighbour]

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from kiosque.functions.columns import computed_once
 from kiosque.functions.text import count_terms
-from kiosque.operators.joins import fits_broadcast, skew_join
+from kiosque.operators.joins import skew_join
 from kiosque.operators.ranking import top_k
+from kiosque.operators.sizing import fits_broadcast, task_count
 from kiosque.operators.vectors import word_counts
-from kiosque.session import task_count
 from kiosque.sources.scratch import materialize
 
 ASSOCIATIONS_RETURNED = 20
@@ -41,8 +41,8 @@ class Cooccurrence:
     @cached_property
     def terms(self) -> DataFrame:
         """Every ``term`` with the number of texts holding it (``df``) and its ``own_weight``."""
-        copies, tf = F.col("copies"), F.col("tf")
-        totals = self._counts.groupBy("term").agg(F.sum(copies).alias("df"), F.sum(copies * tf * tf).alias("own_weight"))
+        own_weight = F.sum(F.col("copies") * F.col("tf") * F.col("tf"))
+        totals = self._counts.groupBy("term").agg(F.sum("copies").alias("df"), own_weight.alias("own_weight"))
         return materialize(totals)
 
     def weights(self, min_df: int = 1) -> DataFrame:
@@ -108,11 +108,12 @@ class Cooccurrence:
 
     def _frequent(self, min_df: int) -> DataFrame:
         """The texts reduced to their terms found in at least ``min_df`` texts, each with its own weight."""
-        kept = self.terms.where(F.col("df") >= min_df).select("term", "own_weight")
+        kept = self.terms.where(F.col("df") >= min_df)
         entries = F.sort_array(F.collect_list(F.struct("term", "tf", "own_weight")))
-        reduced = skew_join(self._counts, kept, ["term"]).groupBy("text_no", "copies").agg(entries.alias("vector"))
+        counts = skew_join(self._counts, kept, ["term"], frequency="df")
+        reduced = counts.groupBy("text_no", "copies").agg(entries.alias("vector"))
         # Texts that differed only in rare terms are now copies too.
-        return reduced.groupBy("vector").agg(F.sum("copies").alias("copies"))
+        return materialize(reduced.groupBy("vector").agg(F.sum("copies").alias("copies")))
 
 
 def product_cells(texts: DataFrame, left: str, right: str | None = None) -> DataFrame:
@@ -136,7 +137,7 @@ def product_cells(texts: DataFrame, left: str, right: str | None = None) -> Data
             F.slice(left, F.col("row"), TILE_SIDE).alias("rows"),
             F.slice(right, F.col("column"), TILE_SIDE).alias("columns"),
         )
-        .repartition(task_count(texts.sparkSession))
+        .repartition(task_count(texts))
     )
     cells = tiles.select("*", F.posexplode("rows").alias("i", "a")).select("*", F.posexplode("columns").alias("j", "b"))
     if symmetric:

@@ -8,11 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiosque.errors import SchemaError
 from kiosque.functions.identity import surrogate_key
 from kiosque.functions.times import parse_utc
 from kiosque.operators import validation
 from kiosque.operators.ranking import keep_last
-from kiosque.schemas import FOLDER_COLUMNS, TEXT_FIELDS
+from kiosque.schemas import FOLDER_COLUMNS, RECORD_COLUMNS, TEXT_FIELDS
 from kiosque.sources.landing import record_line
 from kiosque.sources.scratch import materialize
 
@@ -63,6 +64,9 @@ def curate(records: DataFrame, order: Sequence[str] = ARCHIVE_ORDER) -> DataFram
 
 def load_records(records: DataFrame) -> Load:
     """Load the parsed records of an archive table, rejecting those with an unreadable date."""
+    undeclared = sorted(set(records.columns) - {*ARCHIVE_ORDER, *RECORD_COLUMNS.values()})
+    if undeclared:
+        raise SchemaError(f"landed records have undeclared columns: {undeclared}")
     records = records.withColumn("origin", archive_origin("record_id"))
     rejected = records.where(validation.is_unreadable_date(F.col("published_at"))).select(
         *FOLDER_COLUMNS,

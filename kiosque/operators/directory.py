@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from kiosque.functions.identity import site_domain
 from kiosque.operators.feed import CRAWL_LANGUAGE
 from kiosque.operators.joins import skew_join
-from kiosque.operators.ranking import keep_last
 
 # The provider's headline categories. Where they disagree on a domain, the later one wins.
 CATEGORIES = ("business", "entertainment", "general", "health", "science", "sports", "technology")
@@ -21,7 +20,12 @@ def last_domains(records: DataFrame, order: Sequence[str]) -> DataFrame:
     outlets = records.select(
         F.col("source.name").alias("source_name"), site_domain("url").alias("site_domain"), *order
     )
-    return keep_last(outlets.dropna(subset=["source_name", "site_domain"]), ["source_name"], order)
+    return (
+        outlets.dropna(subset=["source_name", "site_domain"])
+        .groupBy("source_name")
+        .agg(F.max(F.struct(*order, "site_domain")).alias("last"))
+        .select("source_name", "last.*")
+    )
 
 
 def headline_directory(feed: DataFrame, language: str = CRAWL_LANGUAGE, country: str = "fr") -> DataFrame:

@@ -50,10 +50,7 @@ def select_items(
 
 
 def first_deliveries(items: DataFrame) -> DataFrame:
-    """Each item once. A redelivery repeats the whole row, so any copy will do.
-
-    On a stream every id is remembered for good, because redeliveries come arbitrarily late.
-    """
+    """Each item once. A redelivery repeats the whole row, so any copy will do."""
     return items.dropDuplicates(["item_id"])
 
 

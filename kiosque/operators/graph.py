@@ -5,16 +5,12 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiosque.operators import union_find
 from kiosque.operators.joins import ROWS_PER_SHARD, skew_join
 from kiosque.sources.scratch import materialize
-
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(union_find)
+from kiosque.tasks.union_find import local_roots
 
 DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
@@ -36,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for level in count():
         owner = F.greatest(F.xxhash64(F.lit(level), "src"), F.xxhash64(F.lit(level), "dst"))
         partitioned = edges.select("src", "dst", owner.alias("owner")).hint("rebalance", "owner").drop("owner")
-        forests = partitioned.mapInArrow(union_find.local_roots, f"node {node_type}, root {node_type}")
+        forests = partitioned.mapInArrow(local_roots, f"node {node_type}, root {node_type}")
         # A node has at most one root in each partition.
         roots = materialize(forests.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
         least = F.col("roots")[0]
@@ -56,7 +52,7 @@ def with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Add the number of rows in each row's group, without gathering any group."""
     rows = materialize(rows)
     sizes = rows.groupBy(group).agg(F.count("*").alias(name))
-    return skew_join(rows, sizes, [group]).select(*rows.columns, name)
+    return skew_join(rows, sizes, [group], frequency=name).select(*rows.columns, name)
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = PAGERANK_ITERATIONS) -> DataFrame:
@@ -66,9 +62,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = PAGERANK_ITER
     over all nodes; all such nodes score alike, so one number stands for them.
     """
     edges = materialize(edges)
-    degrees = materialize(
-        edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("total"))
-    )
+    by_node = edges.groupBy(F.col("src").alias("node"))
+    degrees = materialize(by_node.agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("total")))
     n_nodes = max(nodes.count(), 1)
     n_isolated = n_nodes - degrees.count()
 

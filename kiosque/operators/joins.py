@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiosque.operators.sizing import fits_broadcast
 from kiosque.sources.scratch import materialize
 
 # A key with more rows than this is split over several tasks.
@@ -14,18 +15,15 @@ ROWS_PER_SHARD = 200_000
 MAX_SPLIT_KEYS = 1_000_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def skew_join(large: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    large: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner", frequency: str | None = None
+) -> DataFrame:
     """Join a large table with skewed keys to a ``side`` that has few rows per key.
 
     ``side`` is broadcast if its size allows. Otherwise each frequent key of ``large`` is split into
-    shards and the key's ``side`` rows are repeated for every shard. ``how`` is an inner or left join,
-    semi and anti included.
+    shards, and the key's ``side`` rows are repeated for every shard. Keys are counted for this, unless
+    the column ``frequency`` of ``side`` already tells how many rows of ``large`` have each.
+    ``how`` is an inner or left join, semi and anti included.
     """
     on = list(on)
     if fits_broadcast(side):
@@ -34,17 +32,19 @@ def skew_join(large: DataFrame, side: DataFrame, on: Sequence[str], how: str = "
     side = materialize(side)
     if fits_broadcast(side):
         return large.join(F.broadcast(side), on, how)
-    return _salted_join(large, side, on, how)
-
 
-def _salted_join(large: DataFrame, side: DataFrame, on: list[str], how: str) -> DataFrame:
     key = F.xxhash64(*on).alias("_key")
-    shards = large.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards"))
+    if frequency:
+        sizes = side.where(F.col(frequency) > ROWS_PER_SHARD).groupBy(key).agg(F.max(frequency).alias("count"))
+    else:
+        large = materialize(large)
+        sizes = large.groupBy(key).count().where(F.col("count") > ROWS_PER_SHARD)
+    shards = materialize(sizes.select("_key", F.ceil(F.col("count") / ROWS_PER_SHARD).alias("_shards")))
     # Two numbers for each of the most frequent keys. Any others still join, in one shard each.
-    frequent = materialize(shards.where(F.col("_shards") > 1).orderBy(F.desc("_shards")).limit(MAX_SPLIT_KEYS))
+    most_frequent = F.broadcast(shards.orderBy(F.desc("_shards"), "_key").limit(MAX_SPLIT_KEYS))
 
     def with_shard_count(rows: DataFrame) -> DataFrame:
-        return rows.select("*", key).join(F.broadcast(frequent), "_key", "left").fillna({"_shards": 1})
+        return rows.select("*", key).join(most_frequent, "_key", "left").fillna({"_shards": 1})
 
     shard_of_row = F.pmod(F.xxhash64(*large.columns), "_shards")
     every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_shards") - 1))

@@ -59,5 +59,6 @@ def number_rows(
     pieces = ordered.groupBy("_piece").agg(F.count("*").alias("_size"), F.min("_row").alias("_first"))
     so_far = Window.partitionBy(*(f"_piece.{group}" for group in groups)).orderBy("_piece._range")
     offset = F.sum("_size").over(so_far) - F.col("_size") - F.col("_first") + start
-    numbered = skew_join(ordered, pieces.select("_piece", offset.alias("_offset")), ["_piece"])
+    offsets = pieces.select("_piece", "_size", offset.alias("_offset"))
+    numbered = skew_join(ordered, offsets, ["_piece"], frequency="_size")
     return numbered.select(*rows.columns, (F.col("_row") + F.col("_offset")).alias(name))

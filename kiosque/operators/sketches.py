@@ -19,6 +19,9 @@ HLL_PRECISION = 14
 # A frequent-items sketch that tracks m values is off by at most this many times total / m.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# These sketches are large, so those of all tasks are first merged into this many.
+_MERGE_BRANCHES = 256
+
 
 def frequent_values(rows: DataFrame, group: str, value: str, k: int, error: float) -> DataFrame:
     """The ``k`` most frequent values of each non-null group, each ``estimate`` within ``error`` times its size.
@@ -28,8 +31,15 @@ def frequent_values(rows: DataFrame, group: str, value: str, k: int, error: floa
     """
     rows = rows.select(group, value).dropna()
     tracked = max(k, math.ceil(_FREQUENT_ITEMS_ERROR / error))
-    sketched = F.call_function("approx_top_k", F.col(value), F.lit(k), F.lit(tracked))
-    sketches = materialize(rows.groupBy(group).agg(sketched.alias("leading"), F.count("*").alias("total")))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(value), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    sketches = materialize(
+        rows.withColumn("_branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy(group, "_branch")
+        .agg(sketch.alias("sketch"), F.count("*").alias("count"))
+        .groupBy(group)
+        .agg(F.call_function("approx_top_k_estimate", merged, F.lit(k)).alias("leading"), F.sum("count").alias("total"))
+    )
 
     covered = F.aggregate("leading", F.lit(0).cast("long"), lambda total, entry: total + entry["count"])
     complete = (F.size("leading") == k) | ((covered == F.col("total")) & (F.col("total") <= tracked))

@@ -16,12 +16,12 @@ def link_stories(records: DataFrame) -> DataFrame:
     Each record is tied only to the first record of each of its two keys, so a key shared by millions
     of records yields as many links rather than all their pairs.
     """
-    by_url = F.struct(F.lit(True).alias("is_url"), F.col("url").alias("text"), F.lit("").alias("outlet"))
-    by_title = F.struct(F.lit(False).alias("is_url"), F.col("title").alias("text"), F.col("source.name").alias("outlet"))
+    by_url = F.struct(F.lit("url").alias("kind"), F.col("url").alias("text"), F.lit("").alias("name"))
+    by_title = F.struct(F.lit("title").alias("kind"), F.col("title").alias("text"), "source.name")
     keyed = records.select(F.col("record_id").alias("src"), F.explode(F.array(by_url, by_title)).alias("key"))
     keyed = keyed.where(F.col("key.text") != "")
 
     shared = keyed.groupBy("key").agg(F.min("src").alias("dst"), F.count("*").alias("n")).where(F.col("n") > 1)
-    edges = skew_join(keyed, shared.drop("n"), ["key"]).where(F.col("src") != F.col("dst"))
+    edges = skew_join(keyed, shared, ["key"], frequency="n").where(F.col("src") != F.col("dst"))
     stories = label_components(records.select("record_id"), "record_id", edges)
     return with_group_size(stories.withColumnRenamed("component", "story_id"), "story_id", "n_records")

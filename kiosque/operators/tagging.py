@@ -42,10 +42,8 @@ def nest_facts(documents: DataFrame, id_column: str, facts: DataFrame) -> DataFr
 
 def agreement(predicted: DataFrame, tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall and F1 of the distinct ``predicted`` rows against the distinct ``tagged`` ones."""
-    rows = predicted.withColumn("is_predicted", F.lit(True)).unionByName(tagged.withColumn("is_predicted", F.lit(False)))
-    sides = rows.groupBy(*predicted.columns).agg(
-        F.max("is_predicted").alias("predicted"), (~F.min("is_predicted")).alias("tagged")
-    )
+    rows = predicted.withColumn("is_tag", F.lit(False)).unionByName(tagged.withColumn("is_tag", F.lit(True)))
+    sides = rows.groupBy(*predicted.columns).agg((~F.min("is_tag")).alias("predicted"), F.max("is_tag").alias("tagged"))
     counts = sides.groupBy(*by).agg(
         F.count_if("predicted").alias("n_predicted"),
         F.count_if("tagged").alias("n_tagged"),

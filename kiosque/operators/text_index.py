@@ -102,7 +102,7 @@ class TextIndex(ABC):
         frequencies = found.groupBy(*TERM_KEY).agg(F.count("*").alias("df"))
         score = term_score(idf("df", "n_documents"), "tf", "field_length", "mean_length")
         return (
-            skew_join(found, frequencies, TERM_KEY)
+            skew_join(found, frequencies, TERM_KEY, frequency="df")
             .join(F.broadcast(one_per_field), "field_name")
             .select(self.id_column, *TERM_KEY, score.alias("score"))
         )
@@ -128,34 +128,33 @@ class ScanIndex(TextIndex):
         return postings(self.documents, [self.id_column], self.fields)
 
 
-class StemmedIndex(ScanIndex):
-    """A scan index whose terms are the stems of what its ``fields`` yield.
+class StemmedIndex(TextIndex):
+    """A view of an index of words in which each term is the stem of its words.
 
     The ``stemmer`` runs once for each distinct word rather than for each occurrence, so it may be costly.
     """
 
-    def __init__(self, documents: DataFrame, id_column: str, fields: Sequence[Field], stemmer: Stemmer):
-        super().__init__(documents, id_column, [field.stemmed(stemmer) for field in fields])
-        self._word_postings = postings(documents, [id_column], fields)
-        self._stemmer = stemmer
+    def __init__(self, words: TextIndex, stemmer: Stemmer):
+        super().__init__(words.documents, words.id_column, [field.stemmed(stemmer) for field in words.fields])
+        self._words = words
+        held = field_terms(words.documents, [], words.fields).select(F.explode("terms").alias("term"))
+        self._stems = materialize(held.groupBy("term").count().withColumn("stem", stemmer(F.col("term"))))
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return term_statistics(self._merge_forms(self._postings))
+        everything = postings(self.documents, [self.id_column], self._words.fields)
+        return term_statistics(self._by_stem(everything, self._stems))
 
     def _look_up(self, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-        found, statistics = super()._look_up(terms)
-        return self._merge_forms(found), statistics
+        forms = materialize(self._stems.join(terms.withColumnRenamed("term", "stem"), "stem"))
+        found, statistics = self._words._look_up(forms.select(*TERM_KEY))
+        return materialize(self._by_stem(found, forms.drop("field_name").distinct())), statistics
 
-    @cached_property
-    def _postings(self) -> DataFrame:
-        stems = self._word_postings.select("term").distinct().withColumn("stem", self._stemmer(F.col("term")))
-        stemmed = skew_join(self._word_postings, materialize(stems), ["term"])
-        return stemmed.drop("term").withColumnRenamed("stem", "term")
-
-    def _merge_forms(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self.id_column, *TERM_KEY, "field_length").agg(
-            F.sum("tf").alias("tf"), F.max("is_first").alias("is_first")
+    def _by_stem(self, rows: DataFrame, stems: DataFrame) -> DataFrame:
+        return (
+            skew_join(rows, stems, ["term"], frequency="count")
+            .groupBy(self.id_column, "field_name", F.col("stem").alias("term"), "field_length")
+            .agg(F.sum("tf").alias("tf"), F.max("is_first").alias("is_first"))
         )
 
 

@@ -24,7 +24,7 @@ def is_unreadable_date(text: Column) -> Column:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Parse each ``raw_line`` into a ``record`` and judge it.
+    """Parse each ``raw_line`` into a ``record`` and tell whether it passes.
 
     ``outcome`` is the first that applies of blank, malformed (not exactly one JSON object),
     unknown_field, bad_source (neither an object nor null), bad_date and accepted. ``unknown_fields``

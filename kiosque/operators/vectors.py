@@ -19,7 +19,7 @@ MIN_COUNTED_LENGTH = 2
 
 
 class CountMatrix(NamedTuple):
-    """``vocabulary`` has ``word`` and ``word_index``; ``counts`` adds the document's id and ``tf``."""
+    """``vocabulary`` has ``word``, ``df`` and ``word_index``; ``counts`` has each document's ``tf`` of them."""
 
     vocabulary: DataFrame
     counts: DataFrame
@@ -37,8 +37,9 @@ def count_matrix(documents: DataFrame, id_column: str, terms: Column) -> CountMa
     The vocabulary stays a table, so it has no size limit.
     """
     counts = materialize(word_counts(documents, [id_column], terms))
-    vocabulary = materialize(number_rows(counts.select("word").distinct(), ["word"], name="word_index"))
-    indexed = skew_join(counts, vocabulary, ["word"])
+    frequencies = materialize(counts.groupBy("word").agg(F.count("*").alias("df")))
+    vocabulary = materialize(number_rows(frequencies, ["word"], name="word_index"))
+    indexed = skew_join(counts, vocabulary, ["word"], frequency="df")
     return CountMatrix(vocabulary, indexed.select(id_column, "word", "word_index", F.col("tf").cast("long")))
 
 

@@ -12,6 +12,7 @@ from kiosque.functions.times import day_of, week_of
 from kiosque.jobs.exports import export_texts
 from kiosque.operators import corpus, sketches
 from kiosque.operators.matching import holding_any
+from kiosque.operators.text_index import field_terms
 from kiosque.operators.vectors import MIN_COUNTED_LENGTH, count_matrix, sparse_vectors
 from kiosque.schemas import TEXT_FIELDS
 from kiosque.sources.scratch import materialize, output_folder
@@ -77,9 +78,9 @@ def dataset_text_export(
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most frequent content words, each count within a ten-thousandth of all occurrences."""
     articles = read_text_table(spark, data_dir, "indexed_articles")
-    occurrences = articles.select(F.lit(ALL_TEXT.name).alias("field"), F.explode(ALL_TEXT.document_terms()).alias("word"))
+    occurrences = field_terms(articles, [], [ALL_TEXT]).select("field_name", F.explode("terms").alias("word"))
     content = occurrences.where(~F.col("word").isin(read_stop_words(spark, data_dir)))
-    leading = sketches.frequent_values(content, "field", "word", k=100, error=1e-4)
+    leading = sketches.frequent_values(content, "field_name", "word", k=100, error=1e-4)
     return leading.select("word", F.col("estimate").alias("estimated_count"))
 
 

@@ -16,7 +16,8 @@ FROM (
 """
 
 ARTICLES_PER_DAY = f"""
-SELECT published_at::DATE AS publish_date, count(*) AS n_articles FROM {CORPUS} WHERE published_at IS NOT NULL GROUP BY 1
+SELECT published_at::DATE AS publish_date, count(*) AS n_articles
+FROM {CORPUS} WHERE published_at IS NOT NULL GROUP BY 1
 """
 
 ARTICLES_PER_SOURCE = f"""
@@ -28,14 +29,16 @@ WITH lengths AS (SELECT length(full_text) AS n FROM {CORPUS}),
 bounds AS (
     SELECT if(min(n) = max(n), 0.5, 0) AS margin, min(n) - margin AS lo, max(n) + margin AS hi
     FROM lengths HAVING count(*) > 0)
-SELECT bin_no::INT AS bin_no, lo + bin_no * (hi - lo) / 10 AS lower_edge, lo + (bin_no + 1) * (hi - lo) / 10 AS upper_edge,
-       count(n) AS n_texts
+SELECT bin_no::INT AS bin_no, lo + bin_no * (hi - lo) / 10 AS lower_edge,
+       lo + (bin_no + 1) * (hi - lo) / 10 AS upper_edge, count(n) AS n_texts
 FROM (SELECT lo, hi, unnest(range(10)) AS bin_no FROM bounds)
 LEFT JOIN lengths ON 10 * (n - lo) >= bin_no * (hi - lo) AND (bin_no = 9 OR 10 * (n - lo) < (bin_no + 1) * (hi - lo))
 GROUP BY ALL
 """
 
-TERM_COUNT_MATRIX = f"SELECT record_id, word, dense_rank() OVER (ORDER BY word) - 1 AS word_index, tf FROM {CORPUS_COUNTS}"
+TERM_COUNT_MATRIX = f"""
+SELECT record_id, word, dense_rank() OVER (ORDER BY word) - 1 AS word_index, tf FROM {CORPUS_COUNTS}
+"""
 
 DATASET_COUNT_VECTORS = f"""
 WITH held AS {ARTICLE_WORDS},

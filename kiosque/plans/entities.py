@@ -75,7 +75,8 @@ def entity_components(spark: SparkSession, data_dir: str, min_shared: int = 2) -
     """Groups of names tied together, directly or through others, by repeatedly sharing documents."""
     names = _names(spark, data_dir)
     links = names.weights(min_df=min_shared).where(F.col("n_texts") >= min_shared).select("term_a", "term_b")
-    labelled = graph.label_components(names.terms.select(F.col("term").alias("str_val")), "str_val", links.toDF("src", "dst"))
+    nodes = names.terms.select(F.col("term").alias("str_val"))
+    labelled = graph.label_components(nodes, "str_val", links.toDF("src", "dst"))
     return graph.with_group_size(labelled, "component", "component_size")
 
 

@@ -35,7 +35,8 @@ predicted AS (
 tagged AS (
     SELECT DISTINCT doc_id, fact, array_to_string({words("m.str_val")}, ' ') AS str_val, true AS is_tagged
     FROM {MENTIONS} m WHERE fact IS NOT NULL AND len({words("m.str_val")}) > 0)
-SELECT fact, count(is_predicted) AS n_predicted, count(is_tagged) AS n_tagged, count(is_predicted AND is_tagged) AS n_both,
+SELECT fact, count(is_predicted) AS n_predicted, count(is_tagged) AS n_tagged,
+       count(is_predicted AND is_tagged) AS n_both,
        n_both / nullif(n_predicted, 0) AS precision_rate, n_both / nullif(n_tagged, 0) AS recall_rate
 FROM predicted FULL JOIN tagged USING (doc_id, fact, str_val) GROUP BY fact
 """
@@ -79,7 +80,8 @@ QUALIFY entity_rank <= 5
 
 ENTITY_COOCCURRENCE = f"""
 WITH shared AS MATERIALIZED {_SHARED}
-SELECT s.a AS entity_a, s.b AS entity_b, s.n_docs, s.weight, s.weight / x.weight AS a_to_b, s.weight / y.weight AS b_to_a
+SELECT s.a AS entity_a, s.b AS entity_b, s.n_docs, s.weight,
+       s.weight / x.weight AS a_to_b, s.weight / y.weight AS b_to_a
 FROM shared s JOIN shared x ON x.a = s.a AND x.b = s.a JOIN shared y ON y.a = s.b AND y.b = s.b WHERE s.a < s.b
 """
 
@@ -90,7 +92,8 @@ FROM {components(f"(FROM {_SHARED} WHERE n_docs >= 2 OR a = b)")}
 
 ENTITY_RANK = f"""
 WITH RECURSIVE links AS MATERIALIZED (
-    SELECT a, b, coalesce(if(a = b, 0, n_docs) / nullif(sum(if(a = b, 0, n_docs)) OVER (PARTITION BY a), 0), 0) AS share,
+    SELECT a, b,
+           coalesce(if(a = b, 0, n_docs) / nullif(sum(if(a = b, 0, n_docs)) OVER (PARTITION BY a), 0), 0) AS share,
            count(*) OVER (PARTITION BY b) - 1 AS n_neighbours, count(DISTINCT a) OVER () AS n
     FROM {_SHARED}),
 scores(step, str_val, score, n_neighbours) AS (

@@ -32,7 +32,9 @@ def read_landed_files(
     return records.select(*FOLDER_COLUMNS, *source, *RECORD_COLUMNS.values()).drop("source")
 
 
-def strict_schema_check(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def strict_schema_check(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """The landed lines that the collection's schema rejects, and why."""
     rejected = sort_out_lines(read_text_table(spark, data_dir, "landed_lines"), output_folder(spark, output), strict)
     return rejected.select("line_id", *FOLDER_COLUMNS, "reason", "unknown_fields")
@@ -102,7 +104,8 @@ def export_annotation_tasks(
 ) -> DataFrame:
     """Write the landed records of one day and hour, or all, as tasks for a text annotation tool."""
     records = read_table(spark, data_dir, "landed_articles")
-    tasks = export_tasks(records, f"{data_dir}/landed_articles.parquet", f"{output_folder(spark, output)}/tasks", day, hour)
+    output = output_folder(spark, output)
+    tasks = export_tasks(records, f"{data_dir}/landed_articles.parquet", f"{output}/tasks", day, hour)
     flat = tasks.select(*FOLDER_COLUMNS, "data.*")
     return flat.toDF(*FOLDER_COLUMNS, "task_text", "source_name", "published_at", "url_to_image")
 

@@ -10,6 +10,8 @@ from kiosque.plans.common_sql import (
     words,
 )
 
+_DECLARED_KEYS = "('source', 'author', 'title', 'description', 'url', 'urlToImage', 'publishedAt', 'content')"
+
 CHECKED_LINES = f"""(
     WITH parsed AS (
         SELECT *, CASE WHEN json_type(try_cast(raw_line AS JSON)) = 'OBJECT' THEN try_cast(raw_line AS JSON) END AS doc
@@ -17,7 +19,7 @@ CHECKED_LINES = f"""(
     keyed AS (
         SELECT *, doc ->> 'publishedAt' AS published_at, list_sort(list_distinct(list_filter(
             coalesce(json_keys(doc), []),
-            lambda k: k NOT IN ('source', 'author', 'title', 'description', 'url', 'urlToImage', 'publishedAt', 'content')
+            lambda k: k NOT IN {_DECLARED_KEYS}
         ))) AS unknown_fields
         FROM parsed)
     SELECT *, CASE WHEN trim(raw_line, ' ') = '' THEN 'blank'
@@ -47,7 +49,8 @@ LOAD_ARTICLES = f"SELECT * FROM {CURATED_ARTICLES}"
 INDEX_UPSERT = f"""
 SELECT *, 'kept' AS outcome FROM indexed_articles ANTI JOIN {CURATED_ARTICLES} USING (article_id)
 UNION ALL BY NAME
-SELECT * EXCLUDE (source_id), if(article_id IN (SELECT article_id FROM indexed_articles), 'replaced', 'inserted') AS outcome
+SELECT * EXCLUDE (source_id),
+       if(article_id IN (SELECT article_id FROM indexed_articles), 'replaced', 'inserted') AS outcome
 FROM {CURATED_ARTICLES}
 """
 
@@ -84,7 +87,8 @@ FROM {CURATED_ARTICLES}
 
 EXPORT_ANNOTATION_TASKS = """
 SELECT landing_day, landing_hour,
-       concat_ws(chr(10), coalesce(title, 'None'), coalesce(description, 'None'), coalesce(content, 'None')) AS task_text,
+       concat_ws(chr(10), coalesce(title, 'None'), coalesce(description, 'None'), coalesce(content, 'None'))
+           AS task_text,
        source.name AS source_name, published_at, url_to_image
 FROM landed_articles
 """

@@ -6,14 +6,14 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiosque.functions.analysis import Analyzer, word_analyzer
 from kiosque.functions.text import join_fields
 from kiosque.functions.times import utc_literal
 from kiosque.models import categories, tagger, topics
-from kiosque.models.pretrained import Recogniser, tag_with_recogniser
+from kiosque.models.pretrained import tag_with_recogniser
 from kiosque.models.storage import save_and_reload
 from kiosque.models.word_vectors import nearest_words, train_word_vectors
 from kiosque.operators.corpus import corpus_texts
@@ -24,6 +24,7 @@ from kiosque.operators.vectors import MIN_COUNTED_LENGTH
 from kiosque.schemas import TEXT_FIELDS
 from kiosque.sources.scratch import materialize, output_folder
 from kiosque.sources.warehouse import read_stop_words, read_table, read_text_table, write_table
+from kiosque.tasks.recognisers import Recogniser
 
 logger = logging.getLogger(__name__)
 
@@ -34,9 +35,9 @@ def learn_entity_tagger(
     """Learn entities from the older tagged documents and tag all others. The table ``report`` has the held-out F1."""
     output = output_folder(spark, output)
     documents = read_table(spark, data_dir, "entity_docs")
-    is_training = F.coalesce(F.col("facts").isNotNull() & (F.col("published_at") < utc_literal(train_before)), F.lit(False))
-    others = documents.where(~is_training)
-    found = materialize(_learn_and_tag(documents.where(is_training), others, "doc_id", "body", output))
+    is_older = F.col("published_at") < utc_literal(train_before)
+    training, others = _split(documents, is_older & F.col("facts").isNotNull())
+    found = materialize(_learn_and_tag(training, others, "doc_id", "body", output))
     write_table(nest_facts(others, "doc_id", found), f"{output}/documents")
     _report(tagger.span_agreement(found, others), output)
     return found
@@ -47,7 +48,7 @@ def language_model_entities(
 ) -> DataFrame:
     """Write every article with the named entities of its whole text as nested facts, and list the mentions.
 
-    ``load_model`` gives a pretrained recogniser, such as ``pretrained.load_spacy``. Without one, a
+    ``load_model`` gives a pretrained recogniser, such as ``load_spacy``. Without one, a
     tagger is first trained on the warehouse's tagged documents. Spans count code points in title,
     description and content joined by newlines.
     """
@@ -72,11 +73,12 @@ def learn_article_category(
     output = output_folder(spark, output)
     feed = read_table(spark, data_dir, "feed_articles").select("item_id", "seen_at", "category", *TEXT_FIELDS)
     items = materialize(first_deliveries(feed))
-    is_training = F.coalesce(F.col("category").isin(*CATEGORIES) & (F.col("seen_at") < utc_literal(train_before)), F.lit(False))
-    model = categories.train_classifier(items.where(is_training))
+    is_earlier = F.col("seen_at") < utc_literal(train_before)
+    training, others = _split(items, is_earlier & F.col("category").isin(*CATEGORIES))
+    model = categories.train_classifier(training)
     if model is None:
         return items.limit(0).select("item_id", F.col("category").alias("predicted_category"))
-    classified = categories.classify(save_and_reload(model, f"{output}/model"), items.where(~is_training))
+    classified = categories.classify(save_and_reload(model, f"{output}/model"), others)
     predictions = write_table(classified.select("item_id", "category", "predicted_category"), f"{output}/predictions")
     _report(categories.accuracy(predictions), output)
     return predictions.drop("category")
@@ -90,7 +92,8 @@ def learn_topics(spark: SparkSession, data_dir: str, output: str | None = None)
     model = topics.train_topics(bags)
     if model is None:
         return bags.select("article_id", F.lit(0).alias("topic"))
-    assigned = materialize(save_and_reload(model, f"{output}/model").transform(bags).select("article_id", "words", "topic"))
+    model = save_and_reload(model, f"{output}/model")
+    assigned = materialize(model.transform(bags).select("article_id", "words", "topic"))
     write_table(topics.leading_words(assigned), f"{output}/topic_words")
     return assigned.drop("words")
 
@@ -106,7 +109,13 @@ def _content_analyzer(spark: SparkSession, data_dir: str) -> Analyzer:
     return word_analyzer(read_stop_words(spark, data_dir), MIN_COUNTED_LENGTH)
 
 
-def _learn_and_tag(training: DataFrame, documents: DataFrame, id_column: str, text_column: str, output: str) -> DataFrame:
+def _split(rows: DataFrame, is_training: Column) -> tuple[DataFrame, DataFrame]:
+    return rows.where(is_training), rows.where(~is_training.eqNullSafe(True))
+
+
+def _learn_and_tag(
+    training: DataFrame, documents: DataFrame, id_column: str, text_column: str, output: str
+) -> DataFrame:
     model = tagger.train_tagger(training)
     if model is None:
         return documents.limit(0).select(id_column, F.inline(F.array().cast(f"array<struct<{tagger.MENTION_SCHEMA}>>")))

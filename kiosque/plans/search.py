@@ -44,7 +44,7 @@ def light_stem_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best articles when words match by light French stem, so across accents and derived forms."""
     articles, requests = _articles_and_requests(spark, data_dir)
     analyzer = word_analyzer(read_stop_words(spark, data_dir))
-    index = StemmedIndex(articles, "article_id", [Field(name, analyzer) for name in TEXT_FIELDS], light_stem)
+    index = StemmedIndex(ScanIndex(articles, fields=[Field(name, analyzer) for name in TEXT_FIELDS]), light_stem)
     return best_hits(score_hits(index, requests, PAGE_BOOSTS), "article_id")
 
 

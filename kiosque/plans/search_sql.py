@@ -119,7 +119,8 @@ FROM counts QUALIFY value_rank <= 10
 
 WEEKLY_PUBLISHING = f"""
 WITH dated AS (
-    SELECT article_id, source_name, {week("published_at")} AS week_start FROM indexed_articles WHERE source_name IS NOT NULL),
+    SELECT article_id, source_name, {week("published_at")} AS week_start
+    FROM indexed_articles WHERE source_name IS NOT NULL),
 calendar AS (
     SELECT source_name, unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
     FROM dated GROUP BY source_name)
@@ -171,7 +172,8 @@ TYPO_TOLERANT_SEARCH = f"""
 SELECT request_id, article_id,
        (row_number() OVER (
            PARTITION BY request_id
-           ORDER BY published_at DESC NULLS LAST, typos, proximity, best_field, n_exact DESC, article_id))::INT AS hit_rank,
+           ORDER BY published_at DESC NULLS LAST, typos, proximity, best_field, n_exact DESC, article_id
+       ))::INT AS hit_rank,
        published_at, typos, proximity, best_field, n_exact
 FROM {_TYPO_HITS} JOIN indexed_articles USING (article_id) QUALIFY hit_rank <= 20
 """

@@ -6,7 +6,8 @@ from kiosque.plans.common_sql import ALL_TEXT_POSTINGS, words
 def _hits(keywords: str, barred: str) -> str:
     """Each seed's ranked hits among the ``postings``, given its (seed, term) keywords and barred (seed, id) pairs."""
     return f"""(
-        SELECT seed, id, (row_number() OVER (PARTITION BY seed ORDER BY round(sum(score), 6) DESC, id))::INT AS hit_rank,
+        SELECT seed, id,
+               (row_number() OVER (PARTITION BY seed ORDER BY round(sum(score), 6) DESC, id))::INT AS hit_rank,
                sum(score) AS score
         FROM (SELECT seed, term, count(*) OVER (PARTITION BY seed) AS n_keywords FROM {keywords})
         JOIN postings USING (term) ANTI JOIN {barred} USING (seed, id)
@@ -37,7 +38,8 @@ keywords AS (
     JOIN (SELECT DISTINCT term, df, idf FROM postings) USING (term) JOIN similar_requests USING (request_id)
     ANTI JOIN {_example_words("unlike")} USING (request_id, term)
     WHERE qtf >= min_term_freq AND df >= min_doc_freq AND length(term) >= min_word_length
-      AND (max_word_length = 0 OR length(term) <= max_word_length) AND NOT coalesce(list_contains(skip_words, term), false)
+      AND (max_word_length = 0 OR length(term) <= max_word_length)
+      AND NOT coalesce(list_contains(skip_words, term), false)
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY qtf * idf DESC, term) <= max_query_terms),
 barred AS (SELECT request_id AS seed, unnest(list_concat(like_ids, exclude_ids)) AS id FROM similar_requests)
 SELECT seed AS request_id, id AS article_id, hit_rank, score FROM {_hits("keywords", "barred")}
@@ -55,7 +57,8 @@ FROM ({_SIMILAR_TO_EXAMPLES}) JOIN indexed_articles USING (article_id)
 MORE_LIKE_THIS_EXPANSION = f"""
 WITH postings AS MATERIALIZED {ALL_TEXT_POSTINGS},
 members_0 AS (
-    SELECT seed, id, 0 AS round_no FROM (SELECT DISTINCT request_id AS seed, unnest(like_ids) AS id FROM similar_requests)
+    SELECT seed, id, 0 AS round_no
+    FROM (SELECT DISTINCT request_id AS seed, unnest(like_ids) AS id FROM similar_requests)
     JOIN indexed_articles ON article_id = id),
 {_grown(1)}, {_grown(2)}, {_grown(3)}
 SELECT seed AS request_id, id AS article_id, round_no FROM members_3

@@ -59,13 +59,15 @@ def stream_stray_records(spark: SparkSession, data_dir: str, output: str | None
 def stream_daily_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live counts of feed items per publish date and language."""
     output, run = _open(spark, output)
-    return _catch_up(views.DailyCounts(spark, f"{output}/view"), stream_table(spark, data_dir, "feed_articles"), run)
+    view = views.DailyCounts(spark, f"{output}/view")
+    return _catch_up(view, stream_table(spark, data_dir, "feed_articles"), run)
 
 
 def stream_weekly_facets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live weekly counts per outlet while articles are added and republished."""
     output, run = _open(spark, output)
-    return _catch_up(views.WeeklyCounts(spark, f"{output}/view"), stream_table(spark, data_dir, "landed_articles"), run)
+    view = views.WeeklyCounts(spark, f"{output}/view")
+    return _catch_up(view, stream_table(spark, data_dir, "landed_articles"), run)
 
 
 def stream_search_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -78,7 +80,8 @@ def stream_search_alerts(spark: SparkSession, data_dir: str, output: str | None
 def stream_source_directory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A live directory of outlets and domains from the landed records."""
     output, run = _open(spark, output)
-    return _catch_up(views.OutletDomains(spark, f"{output}/view"), stream_table(spark, data_dir, "landed_articles"), run)
+    view = views.OutletDomains(spark, f"{output}/view")
+    return _catch_up(view, stream_table(spark, data_dir, "landed_articles"), run)
 
 
 def stream_associated_words(

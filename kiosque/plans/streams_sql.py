@@ -29,7 +29,9 @@ STREAM_STRAY_RECORDS = f"""
 SELECT record_id, landing_day, landing_hour, published AS published_at,
        CASE WHEN published IS NULL THEN 'undated' WHEN published < opening THEN 'before'
             WHEN published >= opening + to_hours(if(landing_hour = 0, 24, 1)) THEN 'after' END AS reason
-FROM (SELECT *, {parse_utc("published_at")} AS published, landing_day + to_hours(landing_hour) AS opening FROM landed_articles)
+FROM (
+    SELECT *, {parse_utc("published_at")} AS published, landing_day + to_hours(landing_hour) AS opening
+    FROM landed_articles)
 WHERE reason IS NOT NULL
 """
 

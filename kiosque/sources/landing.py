@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from kiosque.functions.columns import ColumnOrName
 from kiosque.functions.json_lines import LOSSLESS_JSON
+from kiosque.operators.sizing import task_count
 from kiosque.schemas import FOLDER_COLUMNS, RECORD_COLUMNS
-from kiosque.session import task_count
 from kiosque.sources.paths import StoragePath, safe_name
 
 _ANY_DAY = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
@@ -108,7 +108,7 @@ class LandingZone:
     ) -> None:
         """Write sorted ranges of lines, so that a busy folder is split over many tasks and files."""
         layout = [*FOLDER_COLUMNS, *order]
-        ranges = lines.repartitionByRange(min(task_count(self.spark), _MAX_FILE_NUMBER), *layout)
+        ranges = lines.repartitionByRange(min(task_count(lines), _MAX_FILE_NUMBER), *layout)
         writer = ranges.sortWithinPartitions(*layout).select(*FOLDER_COLUMNS, "raw_line").write
         writer.partitionBy(*FOLDER_COLUMNS).option("maxRecordsPerFile", lines_per_file).text(str(staging))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -41,11 +42,14 @@ class StoragePath:
         """The bytes of this file, or of all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
-    def glob(self, pattern: str) -> list[StoragePath]:
-        """The paths below this one that match ``pattern``, in order of name."""
-        matches = self._file_system.globStatus((self / pattern)._path) or []
-        locations = sorted(match.getPath().toString() for match in matches)
-        return [StoragePath(self.spark, location) for location in locations]
+    def glob(self, pattern: str, skip: int = 0) -> list[StoragePath]:
+        """The paths below this one that match ``pattern``, in order of name, less the first ``skip``."""
+        matches = self._matches(pattern)
+        return [StoragePath(self.spark, matches[i].getPath().toString()) for i in range(skip, len(matches))]
+
+    def count(self, pattern: str) -> int:
+        """The number of paths below this one that match ``pattern``."""
+        return len(self._matches(pattern))
 
     def contains(self, other: StoragePath) -> bool:
         """Whether ``other`` is this path or lies below it."""
@@ -54,13 +58,6 @@ class StoragePath:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def make_session_folder(self) -> None:
-        """Create a new folder that is removed again when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self.make_folder()
-        self._file_system.deleteOnExit(self._path)
-
     def move_to(self, target: StoragePath) -> None:
         """Rename this file or folder to ``target``, which must not exist."""
         self._file_system.mkdirs(target._path.getParent())
@@ -71,6 +68,9 @@ class StoragePath:
         """Create an empty file, which must not exist."""
         self._file_system.create(self._path, False).close()
 
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus((self / pattern)._path) or []
+
     def _qualified(self) -> str:
         return self._file_system.makeQualified(self._path).toString()
 
@@ -81,3 +81,19 @@ class StoragePath:
     @cached_property
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(StoragePath):
+    """A folder newly made below ``parent``, and the only kind of path that can be removed.
+
+    It goes when the application ends, at the latest.
+    """
+
+    def __init__(self, parent: StoragePath):
+        super().__init__(parent.spark, parent / f"kiosque-scratch-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

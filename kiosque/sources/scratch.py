@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kiosque.sources.paths import StoragePath
+from kiosque.sources.paths import StoragePath, TemporaryFolder
 from kiosque.sources.warehouse import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without it."""
@@ -31,11 +36,20 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from a written copy, which lasts until the application ends.
+    """Compute ``rows`` once and continue from a written copy, which lasts as long as the application or scope.
 
     Like a checkpoint this cuts lineage and survives lost executors. As Parquet it also gives later
     steps column pruning and a true size to choose their joins by.
     """
-    folder = shared_folder(rows.sparkSession) / f"kiosque-scratch-{uuid.uuid4().hex}"
-    folder.make_session_folder()
+    folder = TemporaryFolder(shared_folder(rows.sparkSession))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
     return write_table(rows, str(folder / "rows"))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the copies materialized within the block when it ends. For applications that run a long time."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

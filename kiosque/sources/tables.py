@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,11 @@ from kiosque.functions.json_lines import LOSSLESS_JSON
 from kiosque.operators.ranking import keep_last
 from kiosque.sources.paths import StoragePath, safe_name
 
-# Keyed and summed tables fold their appended batches into a snapshot once there are this many.
+# A table is fragmented once this many batches were appended to its last snapshot.
 COMPACT_AFTER = 200
 
 _SNAPSHOT, _APPEND = "snapshot", "append"
+_ANY_COMMIT = "[0-9]*"
 
 
 class _Commit(NamedTuple):
@@ -34,7 +36,7 @@ class _Commit(NamedTuple):
 
     @property
     def name(self) -> str:
-        return "-".join(self)
+        return ".".join(self)
 
 
 class Table:
@@ -44,11 +46,12 @@ class Table:
         self.spark = spark
         self.path = StoragePath(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._markers = self.path / "_commits"
         self._format = file_format
         self._options = LOSSLESS_JSON if file_format == "json" else {}
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return self._markers.count(_ANY_COMMIT) > 0
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
@@ -63,42 +66,52 @@ class Table:
         """Add ``rows``. A named ``batch`` is applied only once, however often it is retried."""
         self._write(rows, _APPEND, batch)
 
-    def compact(self, after: int = 1) -> None:
-        """Rewrite the table as one snapshot if at least ``after`` batches were appended to the last."""
-        if len(self._current()[1]) >= after:
-            self.replace(self.read())
+    def compact(self) -> None:
+        """Rewrite the table as one snapshot."""
+        self.replace(self.read())
+
+    def compact_if_fragmented(self) -> None:
+        _, appended = self._current()
+        if len(appended) >= COMPACT_AFTER:
+            self.compact()
+
+    def unused_folders(self) -> list[StoragePath]:
+        """The folders of superseded and unfinished writes, which may be expired once no job is using them."""
+        used = {self._folder(commit).name for commits in self._current() for commit in commits}
+        return [folder for folder in self.path.glob("commit=*") if folder.name not in used]
 
     def _write(self, rows: DataFrame, kind: str, batch: str) -> None:
         declared = {field.name: field.dataType.simpleString() for field in self.schema}
         mismatched = sorted(set(rows.dtypes) ^ set(declared.items()))
         if mismatched:
             raise SchemaError(f"columns differ from the schema of {self.path}: {mismatched}")
-        earlier, batch = self._commits(), safe_name(batch)
-        if batch and any(commit.batch == batch for commit in earlier):
+        batch = safe_name(batch)
+        if batch and self._markers.count(f"{_ANY_COMMIT}.{batch}"):
             return
-        commit = _Commit(f"{len(earlier):010d}", kind, uuid.uuid4().hex[:8], batch)
+        commit = _Commit(f"{self._markers.count(_ANY_COMMIT):010d}", kind, uuid.uuid4().hex[:8], batch or "_")
         writer = rows.select(*declared).write.format(self._format).options(**self._options)
-        writer.save(self._folder(commit))
-        (self.path / "_commits" / commit.name).touch()
+        writer.save(str(self._folder(commit)))
+        (self._markers / commit.name).touch()
 
-    def _folder(self, commit: _Commit) -> str:
-        return str(self.path / f"commit={commit.name}")
+    def _folder(self, commit: _Commit) -> StoragePath:
+        return self.path / f"commit={commit.name}"
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*marker.name.split("-", 3)) for marker in self.path.glob("_commits/[0-9]*")]
+    def _commits(self, pattern: str, skip: int = 0) -> list[_Commit]:
+        return [_Commit(*marker.name.split(".")) for marker in self._markers.glob(pattern, skip)]
 
     def _current(self) -> tuple[list[_Commit], list[_Commit]]:
         """The latest snapshot, if any, and the batches appended since."""
-        commits = self._commits()
-        snapshot = [commit for commit in commits if commit.kind == _SNAPSHOT][-1:]
-        return snapshot, commits[commits.index(snapshot[0]) + 1 :] if snapshot else commits
+        snapshot = self._commits(f"{_ANY_COMMIT}.{_SNAPSHOT}.*")[-1:]
+        later = self._commits(_ANY_COMMIT, skip=int(snapshot[0].number) + 1 if snapshot else 0)
+        # A snapshot committed between the two listings belongs to the next read.
+        return snapshot, list(takewhile(lambda commit: commit.kind == _APPEND, later))
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         schema = StructType(list(self.schema)).add("commit", "string")
         if not commits:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = self.spark.read.format(self._format).schema(schema)
-        return reader.options(basePath=str(self.path), **self._options).load([self._folder(c) for c in commits])
+        reader = self.spark.read.format(self._format).schema(schema).options(basePath=str(self.path), **self._options)
+        return reader.load([str(self._folder(commit)) for commit in commits])
 
 
 class KeyedTable(Table):
@@ -125,21 +138,18 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
         """Insert or replace ``rows``, which must hold each key at most once."""
         self.append(rows, batch)
-        self.compact(COMPACT_AFTER)
+        self.compact_if_fragmented()
 
-    def newer_than_stored(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose key has no stored row that comes later by the ``order`` columns.
+    def newer_than_stored(self, rows: DataFrame, version: str) -> DataFrame:
+        """Those of ``rows`` whose key has no stored row with a greater ``version``.
 
-        Only stored rows from the earliest of ``rows`` onwards can come later, so Parquet statistics
-        spare reading most of the table.
+        Only stored rows beyond the least version of ``rows`` matter, so Parquet statistics spare reading
+        most of the table.
         """
-        if not self.exists():
-            return rows
-        earliest = rows.agg(F.min(order[0])).first()[0]
-        recent = self.read().where(F.col(order[0]) >= F.lit(earliest))
-        rivals = recent.select(*self.keys, F.struct(*order).alias("_stored"))
-        superseded = F.coalesce(F.col("_stored") > F.struct(*order), F.lit(False))
-        return rows.join(rivals, self.keys, "left").where(~superseded).drop("_stored")
+        least = rows.agg(F.min(version)).first()[0]
+        rivals = self.read().where(F.col(version) > F.lit(least)).select(*self.keys, F.col(version).alias("_stored"))
+        is_newer = F.col("_stored").isNull() | (F.col("_stored") <= F.col(version))
+        return rows.join(rivals, self.keys, "left").where(is_newer).drop("_stored")
 
 
 class TotalsTable(Table):
@@ -158,4 +168,4 @@ class TotalsTable(Table):
     def add(self, changes: DataFrame, batch: str = "") -> None:
         """Add ``changes``, which may be negative, to the totals."""
         self.append(changes, batch)
-        self.compact(COMPACT_AFTER)
+        self.compact_if_fragmented()

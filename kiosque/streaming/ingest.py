@@ -10,23 +10,25 @@ from kiosque.jobs.crawl import filed_items, newest_first
 from kiosque.operators import validation
 from kiosque.operators.audits import flag_strays
 from kiosque.operators.curation import load_lines
-from kiosque.operators.feed import CRAWL_LANGUAGE, first_deliveries, from_listed_domains, select_items
+from kiosque.operators.feed import CRAWL_LANGUAGE, from_listed_domains, select_items
 from kiosque.schemas import FOLDER_COLUMNS
 from kiosque.sources.landing import LandingZone, with_origin
 from kiosque.sources.scratch import materialize
 from kiosque.sources.stores import Collection, Quarantine
 from kiosque.sources.tables import Table, TotalsTable
+from kiosque.streaming.deliveries import DeliveryLedger
 from kiosque.streaming.runner import StreamRun
 
 
 def crawl_hourly(feed: DataFrame, directory: DataFrame, landing: LandingZone, run: StreamRun) -> StreamingQuery:
     """Land each crawlable item once, in the folder of its publish hour, however late it arrives."""
+    ledger = DeliveryLedger(landing.spark, str(landing.path / "_deliveries"))
 
     def land(items: DataFrame, batch: str) -> None:
-        # The state advances only as the rows are read, so they are read once even if the batch is a repeat.
-        landing.append_records(from_listed_domains(materialize(items), directory), newest_first(), batch)
+        with ledger.taking_in(from_listed_domains(items, directory), batch) as fresh:
+            landing.append_records(fresh, newest_first(), batch)
 
-    return run.start(first_deliveries(filed_items(select_items(feed, CRAWL_LANGUAGE), window_hours=1)), land)
+    return run.start(filed_items(select_items(feed, CRAWL_LANGUAGE), window_hours=1), land)
 
 
 def follow_landing(
@@ -42,7 +44,7 @@ def follow_landing(
         load = load_lines(with_origin(lines))
         quarantine.upsert(load.rejected, batch)
         articles = materialize(load.articles.drop("source_id"))
-        collection.upsert(collection.newer_than_stored(articles, ["origin"]), batch)
+        collection.upsert(collection.newer_than_stored(articles, "origin"), batch)
 
     return run.start(landing.stream_lines(files_per_batch), upsert)
 

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kiosque.sources.scratch import scratch_scope
+
 # Spark names the running query here. The id is kept in the checkpoint, so it survives restarts.
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -23,15 +25,17 @@ class StreamRun:
     interval: str | None = None
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> StreamingQuery:
-        """Call ``handle(rows, batch)`` for each micro-batch.
+        """Call ``handle(rows, batch)`` with the new or changed rows of each micro-batch.
 
         After a failure Spark repeats the last micro-batch under the same ``batch`` name. Tables
         apply a named batch once, which makes the whole exactly-once.
         """
 
         def handle_named(rows: DataFrame, number: int) -> None:
-            handle(rows, f"{rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)}-{number}")
+            query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+            with scratch_scope():
+                handle(rows, f"{query_id}-{number}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        return writer.foreachBatch(handle_named).start()
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**trigger).foreachBatch(handle_named).start()

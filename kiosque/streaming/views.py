@@ -16,12 +16,13 @@ from kiosque.operators.cooccurrence import seed_weights, strongest_of_seeds
 from kiosque.operators.corpus import corpus_texts
 from kiosque.operators.curation import ARCHIVE_ORDER, article_key, curate
 from kiosque.operators.directory import last_domains
-from kiosque.operators.feed import first_deliveries, select_items
+from kiosque.operators.feed import select_items
 from kiosque.operators.joins import skew_join
 from kiosque.operators.matching import match_all
 from kiosque.operators.vectors import MIN_COUNTED_LENGTH
 from kiosque.sources.scratch import materialize
-from kiosque.sources.tables import COMPACT_AFTER, KeyedTable, Table, TotalsTable
+from kiosque.sources.tables import KeyedTable, Table, TotalsTable
+from kiosque.streaming.deliveries import DeliveryLedger
 from kiosque.streaming.runner import StreamRun
 
 _ARRIVAL = "landing_day date, landing_hour int, record_id bigint"
@@ -51,15 +52,14 @@ class DailyCounts(LiveView):
     """Feed items per publish date and language. Late items count on their own date, redeliveries never."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._counts = TotalsTable(spark, path, "publish_date date, lang string, n_articles bigint", "n_articles")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(select_items(stream).select("item_id", day_of("published").alias("publish_date"), "lang"))
+        self._ledger = DeliveryLedger(spark, f"{path}/deliveries")
+        schema = "publish_date date, lang string, n_articles bigint"
+        self._counts = TotalsTable(spark, f"{path}/counts", schema, "n_articles")
 
     def update(self, rows: DataFrame, batch: str) -> None:
-        # The state advances only as the rows are read, so they are read even if the batch is a repeat.
-        counts = materialize(rows.groupBy("publish_date", "lang").agg(F.count("*").alias("n_articles")))
-        self._counts.add(counts, batch)
+        items = select_items(rows).select("item_id", "published_at", day_of("published").alias("publish_date"), "lang")
+        with self._ledger.taking_in(items, batch) as fresh:
+            self._counts.add(fresh.groupBy("publish_date", "lang").agg(F.count("*").alias("n_articles")), batch)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -77,12 +77,16 @@ class WeeklyCounts(LiveView):
         cell = ["source_name", "week_start"]
         latest = curate(rows).withColumn("week_start", week_of("published_at"))
         arriving = materialize(latest.select("article_id", *cell, *ARCHIVE_ORDER))
-        winners = self._articles.newer_than_stored(arriving, ARCHIVE_ORDER)
-        replaced = self._articles.read().join(winners, "article_id", "left_semi")
-        moves = winners.select(*cell, F.lit(1).alias("change")).union(replaced.select(*cell, F.lit(-1)))
+        stored = skew_join(self._articles.read(), arriving.select("article_id"), ["article_id"], "left_semi")
+        arrival = F.struct(*ARCHIVE_ORDER)
+        earlier = stored.select("article_id", F.struct(*cell).alias("old_cell"), arrival.alias("old_arrival"))
+        is_later = F.col("old_arrival").isNull() | (F.col("old_arrival") < arrival)
+        winners = materialize(arriving.join(earlier, "article_id", "left").where(is_later))
+
         # The moves are worked out from the articles as they were, so the counts must be committed first.
+        moves = winners.select(*cell, F.lit(1).alias("change")).union(winners.select("old_cell.*", F.lit(-1)))
         self._counts.add(moves.dropna().groupBy(*cell).agg(F.sum("change").alias("n_articles")), batch)
-        self._articles.upsert(winners, batch)
+        self._articles.upsert(winners.select(*arriving.columns), batch)
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -99,9 +103,11 @@ class SearchAlerts(LiveView):
         items = rows.withColumns({"article_id": article_key(), "source_name": F.col("source.name")})
         matches = match_all(items, ["item_id", "article_id", "source_name"], self._requests)
         chosen = skew_join(matches, self._requests.select("request_id", "sources"), ["request_id"])
-        alerts = chosen.where(passes_choice("source_name", "sources")).select("request_id", "article_id").distinct()
-        self._alerts.append(alerts.join(self.read(), alerts.columns, "left_anti"), batch)
-        self._alerts.compact(COMPACT_AFTER)
+        alert = ["request_id", "article_id"]
+        due = materialize(chosen.where(passes_choice("source_name", "sources")).select(*alert).distinct())
+        raised = skew_join(self.read(), due, alert, "left_semi")
+        self._alerts.append(due.join(raised, alert, "left_anti"), batch)
+        self._alerts.compact_if_fragmented()
 
     def read(self) -> DataFrame:
         return self._alerts.read()
@@ -113,9 +119,12 @@ class OutletDomains(LiveView):
     def __init__(self, spark: SparkSession, path: str):
         self._outlets = KeyedTable(spark, path, f"source_name string, site_domain string, {_ARRIVAL}", ["source_name"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return last_domains(stream, ARCHIVE_ORDER)
+
     def update(self, rows: DataFrame, batch: str) -> None:
-        arriving = materialize(last_domains(rows, ARCHIVE_ORDER))
-        self._outlets.upsert(self._outlets.newer_than_stored(arriving, ARCHIVE_ORDER), batch)
+        # The stream's state advances only as the rows are read, so they are read even in a repeated batch.
+        self._outlets.upsert(materialize(rows), batch)
 
     def read(self) -> DataFrame:
         return self._outlets.read().select("source_name", "site_domain", F.col("landing_day").alias("last_day"))

@@ -1,0 +1,79 @@
+"""The task-side step of ``SimilarDocuments``: score one block of seeds against one block of candidates."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+CANDIDATE_SCHEMA = "seed long, candidate long, score double"
+
+# Seeds are worked through in batches that read about this many postings.
+POSTINGS_PER_BATCH = 200_000
+
+# Scoring one candidate costs about as much as reading this many postings.
+_LOOKUP_COST = 16
+
+
+def best_candidates(tile: pa.Table, k: int, max_df: int | None, min_hits: int) -> pa.Table:
+    """Each seed's ``k`` best candidates in the tile.
+
+    The tile has two rows per ``term_no``: one with the ``seeds`` that have it as a keyword, and one with
+    its ``df`` and its list of ``postings``. Candidates come from a seed's shorter lists, in which they
+    must occur ``min_hits`` times, and are then looked up in all. Without ``max_df`` fewer lists stay
+    unread than a candidate must be in, so none is missed; with it, the lists of commoner terms do.
+    """
+    is_list = pc.list_value_length(tile["postings"]).to_numpy() > 0
+    probes, lists = tile.filter(~is_list), tile.filter(is_list).sort_by("term_no")
+    postings = lists["postings"].combine_chunks().flatten()
+    # A last, empty list stands in for the keywords that a seed lacks in this tile.
+    sizes = np.append(pc.list_value_length(lists["postings"]).to_numpy(), 0)
+    starts = np.cumsum(sizes) - sizes
+    candidates, candidate_nos = np.unique(postings.field("profile").to_numpy(), return_inverse=True)
+    keys = np.repeat(np.arange(len(sizes)), sizes) * len(candidates) + candidate_nos
+    scores = postings.field("score").to_numpy()
+
+    seeds, required, keywords = _keyword_matrix(probes, lists["term_no"].to_numpy(), sizes)
+    if max_df is None:
+        lengths, spare = sizes[keywords], np.arange(keywords.shape[1])[::-1] < required[:, None] - 1
+        unread = spare & (lengths > _LOOKUP_COST * (lengths * ~spare).sum(axis=1, keepdims=True))
+    else:
+        unread = np.append(lists["df"].to_numpy(), 0)[keywords] > max_df
+    read_sizes = sizes[keywords] * ~unread
+    needed = np.maximum(required - unread.sum(axis=1), np.minimum(required, min_hits))
+
+    found = []
+    batch_nos = np.cumsum(read_sizes.sum(axis=1)) // POSTINGS_PER_BATCH
+    for batch in np.split(np.arange(len(seeds)), np.flatnonzero(np.diff(batch_nos)) + 1):
+        met = candidate_nos[_ranges(starts[keywords[batch]].ravel(), read_sizes[batch].ravel())]
+        meetings = np.repeat(batch, read_sizes[batch].sum(axis=1)) * len(candidates) + met
+        meetings, hits = np.unique(meetings, return_counts=True)
+        seed, candidate = np.divmod(meetings[hits >= needed[meetings // len(candidates)]], len(candidates))
+
+        wanted = keywords[seed].T * len(candidates) + candidate
+        at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+        held = keys[at] == wanted
+        score = (scores[at] * held).sum(axis=0)
+
+        order = np.flatnonzero(held.sum(axis=0) >= required[seed])
+        order = order[np.lexsort((-np.rint(score[order] * 1e6), seed[order]))]
+        best = order[np.arange(len(order)) - np.searchsorted(seed[order], seed[order]) < k]
+        found.append({"seed": seeds[seed[best]], "candidate": candidates[candidate[best]], "score": score[best]})
+    return pa.concat_tables(map(pa.table, found))
+
+
+def _keyword_matrix(probes: pa.Table, term_nos: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The seeds, how many keywords each requires, and a row of list numbers for each, shortest list first."""
+    asking = probes["seeds"].combine_chunks()
+    list_nos = np.searchsorted(term_nos, probes["term_no"].to_numpy())[pc.list_parent_indices(asking).to_numpy()]
+    profiles, required = (column.to_numpy() for column in asking.flatten().flatten())
+    order = np.lexsort((sizes[list_nos], profiles))
+    seeds, firsts, counts = np.unique(profiles[order], return_index=True, return_counts=True)
+    keywords = np.full((len(seeds), counts.max()), len(term_nos))
+    keywords[np.arange(counts.max())[::-1] < counts[:, None]] = list_nos[order]
+    return seeds, required[order[firsts]], keywords
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The integer ranges of the given starts and sizes, one after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())

@@ -1,0 +1,33 @@
+"""The task-side step of ``tag_with_recogniser``: run a pretrained model over batches of texts."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import pandas as pd
+
+# Gives the mentions (start, end, kind) of each text, with offsets in code points.
+Recogniser = Callable[[list[str]], Iterable[Iterable[tuple[int, int, str]]]]
+
+
+def load_spacy(name: str = "fr_core_news_sm") -> Recogniser:
+    """The recogniser of a spaCy pipeline, which must be installed on the executors."""
+    try:
+        import spacy
+    except ImportError as error:
+        raise ImportError(f"tagging with {name} needs spaCy, which is not installed") from error
+    language = spacy.load(name)
+    return lambda texts: ([(e.start_char, e.end_char, e.label_) for e in doc.ents] for doc in language.pipe(texts))
+
+
+def recognise_batches(batches: Iterator[pd.DataFrame], load: Callable[[], Recogniser]) -> Iterator[pd.DataFrame]:
+    """Load the model once, and turn each batch of ``id`` and ``text`` into its mentions."""
+    recognise = load()
+    for batch in batches:
+        texts = batch["text"].tolist()
+        mentions = [
+            (document, start, end, kind, text[start:end])
+            for document, text, found in zip(batch["id"], texts, recognise(texts), strict=True)
+            for start, end, kind in found
+        ]
+        yield pd.DataFrame(mentions, columns=["id", "span_start", "span_end", "fact", "str_val"])

@@ -49,9 +49,9 @@ SCHEMAS = {
 
 _WORDS = (
     "de de de la la l'école L’ÉCOLE écoles machine machines machne robot vaccin hôpital Vorzanes données doses "
-    "tribunal tribunaux projet loi prix blé cœur été новости 新闻 𝐀𝐁𝐂𝐃s ｗｅｂ 2024 a_b x <b> 🔴 None"
+    "tribunal tribunaux projet loi prix blé cœur e\u0301te\u0301 новости 新闻 𝐀𝐁𝐂𝐃s ｗｅｂ 2024 a_b x <b> 🔴 None"
 ).split() + [f"mot{number}" for number in range(60)]
-_GAPS = [" ", " ", " ", ", ", "-", " ", "\r\n", " | ", ' "', "\\", "\t", " "]
+_GAPS = [" ", " ", " ", ", ", "-", "\u00a0", "\r\n", " | ", ' "', "\\", "\t", "\u2028"]
 _OUTLETS = ["Le Phare", "Le Phare", "Le Phare", "le phare", "Le Phare ", "Écho", "", "None", None]
 _OUTLETS += [f"Journal {number}" for number in range(9)]
 _URLS = [
@@ -191,7 +191,8 @@ def odd_tables(seed=0):
         }
 
     def folder():
-        return {"landing_day": DAY + dt.timedelta(pick.choice([-4, 0, 0, 1])), "landing_hour": pick.choice([0, 0, 0, 7])}
+        day = DAY + dt.timedelta(pick.choice([-4, 0, 0, 1]))
+        return {"landing_day": day, "landing_hour": pick.choice([0, 0, 0, 7])}
 
     def line():
         fields = raw()
@@ -224,6 +225,7 @@ def odd_tables(seed=0):
     items = [feed_item(item_id) for item_id in range(150)]
     queries = [None, "", "", " ", "?!", "de la", "de la de", "machine", "MACHINE robot machine", "projet de loi"]
     queries += ["machinne", "tribunnall écolle", "l’école", "Le Phare", "dose donnée", "coeur", "𝐀𝐁𝐂𝐃", "introuvable"]
+    chosen_outlets = ["Le Phare", "Le Phare", "Journal 8", "Disparu", None]
     ids = [row["article_id"] for row in articles]
     examples = [
         {},
@@ -255,13 +257,16 @@ def odd_tables(seed=0):
             {"source_name": name, "site_domain": domain}
             for name, domain in [("Le Phare", "phare.example"), ("Ancien", "phare.example"), ("Écho", "eb.example")]
         ],
-        "gazetteer": [{"phrase": phrase, "fact": pick.choice(["ORG", "LOC", "MISC"])} for phrase in phrases * 3],
+        "gazetteer": [
+            *({"phrase": phrase, "fact": pick.choice(["ORG", "LOC", "MISC"])} for phrase in phrases * 3),
+            *({"phrase": phrase, "fact": "ORG"} for phrase in ["Vorzanes", "Vorzanes", "Machine"]),
+        ],
         "stop_words": [{"word": word} for word in ["de", "la", "l", "de"]],
         "search_requests": [
             {
                 "request_id": number,
                 "query_text": query,
-                "sources": pick.choice([None, None, [], [None], ["Le Phare", "Le Phare", "Journal 8", "Disparu", None]]),
+                "sources": pick.choice([None, None, [], [None], chosen_outlets]),
                 "date_min": pick.choice([None, None, *_MOMENTS[:5]]),
                 "date_max": pick.choice([None, None, *_MOMENTS[2:]]),
                 "sort_by": pick.choice([None, "relevance", "published_at"]),

@@ -1,4 +1,3 @@
-import datetime as dt
 import itertools
 import json
 import random
@@ -86,7 +85,7 @@ def test_keys_spell_out_missing_parts(evaluate):
 def test_words_are_lower_case_runs_of_letters_numbers_and_underscores(evaluate):
     expected = {
         "L’École, d'ÉTÉ_2": ["l", "école", "d", "été_2"],
-        "été": ["e", "te"],
+        "e\u0301te\u0301": ["e", "te"],
         "İstanbul <b>新闻</b>": ["istanbul", "b", "新闻", "b"],
         "?!": [],
         None: [],

@@ -19,8 +19,8 @@ def test_long_chains_and_hubs_are_joined_across_partitions(spark, as_if_large):
 
 def test_hops_take_the_shortest_way_through_the_least_neighbour(spark):
     groups = ["ac", "ab", "cd", "bd", "def", "fg", "xy"]
-    memberships = spark.createDataFrame([(group, node) for group in groups for node in group], "group string, node string")
-    expected = [("a", 0, None), ("b", 1, "a"), ("c", 1, "a"), ("d", 2, "b"), ("e", 3, "d"), ("f", 3, "d"), ("g", 4, "f")]
+    memberships = spark.createDataFrame([(group, node) for group in groups for node in group], ["group", "node"])
+    expected = list(zip("abcdefg", [0, 1, 1, 2, 3, 3, 4], [None, *"aabddf"]))
     assert rows(hops_from(memberships, "a")) == expected
     assert rows(hops_from(memberships, "absent")) == []
 

@@ -73,6 +73,11 @@ def test_a_strict_ingest_fails_before_touching_the_collection(load, collection,
     assert not collection.exists()
 
 
+def test_records_with_undeclared_columns_are_not_loaded(spark):
+    with pytest.raises(SchemaError, match="body"):
+        load_records(frame(spark, "landed_articles", []).withColumn("body", F.lit("x")))
+
+
 def test_the_collection_refuses_undeclared_columns(load, collection, quarantine):
     loaded = load(record(1, "a"))
     with pytest.raises(SchemaError, match="body"):
@@ -118,6 +123,7 @@ def test_any_collection_can_be_indexed_by_its_own_fields(spark, tmp_path):
     notes = [{"ref": "n1", "head": "ancienne"}, {"ref": "n1", "head": "Les écoles", "body": "l'école"}, {"ref": "n2"}]
     (tmp_path / "notes.json").write_text("\n".join(map(json.dumps, notes)))
     spec = CollectionSpec("ref string, head string, body string", "ref", ["head", "body"], language="fr")
-    terms = index_collection(spark, f"{tmp_path}/notes.json", spec, {"fr": french_analyzer(["l", "les"])}, str(tmp_path))
+    analyzers = {"fr": french_analyzer(["l", "les"])}
+    terms = index_collection(spark, f"{tmp_path}/notes.json", spec, analyzers, str(tmp_path))
     assert rows(terms) == [("fr", "écol", 1, 2)]
     assert rows(spark.read.parquet(f"{tmp_path}/documents"), "ref") == [("n1",), ("n2",)]

@@ -8,7 +8,7 @@ from kiosque.functions.analysis import Field
 from kiosque.functions.french import light_stem
 from kiosque.operators.matching import single_request
 from kiosque.operators.search import score_hits
-from kiosque.operators.text_index import StemmedIndex, StoredIndex
+from kiosque.operators.text_index import ScanIndex, StemmedIndex, StoredIndex
 from kiosque.operators.typos import spelling_variants
 from tests import brute_force
 from tests.made_up import frame
@@ -148,7 +148,7 @@ def test_stemming_the_vocabulary_scores_like_stemming_every_word(spark):
     pick = random.Random(0)
     texts = {number: pick.choices(list(stems), k=pick.randrange(6)) for number in range(30)}
     documents = spark.createDataFrame([(key, " ".join(text)) for key, text in texts.items()], "id long, text string")
-    index = StemmedIndex(documents, "id", [Field("text")], light_stem)
+    index = StemmedIndex(ScanIndex(documents, "id", [Field("text")]), light_stem)
     expected = brute_force.Bm25({key: [stems[word] for word in text] for key, text in texts.items()})
 
     hits = score_hits(index, single_request(spark, query_text="Chanter écoles chantée"))

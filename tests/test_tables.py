@@ -6,7 +6,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kiosque.errors import SchemaError
-from kiosque.sources.scratch import materialize, shared_folder
+from kiosque.sources.paths import StoragePath
+from kiosque.sources.scratch import materialize, scratch_scope, shared_folder
 from kiosque.sources.tables import KeyedTable, Table, TotalsTable
 from tests.support import rows
 
@@ -55,13 +56,14 @@ def test_the_last_upsert_of_a_key_wins_before_and_after_compaction(spark, tmp_pa
     table.compact()
     assert rows(table.read()) == expected
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    assert len(table.unused_folders()) == 3
 
 
 def test_rows_older_than_the_stored_ones_are_held_back(spark, tmp_path, pairs):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
     table.replace(pairs(("a", 5), ("b", 5), ("c", None)))
     arriving = pairs(("a", 4), ("b", 6), ("c", 1), ("d", 1))
-    assert rows(table.newer_than_stored(arriving, ["n"])) == [("b", 6), ("c", 1), ("d", 1)]
+    assert rows(table.newer_than_stored(arriving, "n")) == [("b", 6), ("c", 1), ("d", 1)]
 
 
 def test_a_named_batch_counts_once_even_after_compaction(spark, tmp_path, pairs, monkeypatch):
@@ -79,6 +81,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark, pairs):
     assert all(str(shared_folder(spark)).removeprefix("file:") in file for file in copy.inputFiles())
 
 
+def test_a_scope_removes_only_the_copies_made_within_it(spark, pairs):
+    before = materialize(pairs(("a", 1)))
+    with scratch_scope():
+        within = materialize(before).inputFiles()
+    assert not any(StoragePath(spark, file).exists() for file in within)
+    assert rows(materialize(before)) == [("a", 1)]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
