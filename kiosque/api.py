@@ -16,6 +16,7 @@ from kiosque.operators.search import HITS_RETURNED, as_datasets, score_hits
 from kiosque.operators.similarity import MAX_KEYWORDS, MIN_DOC_FREQ, more_like_this
 from kiosque.operators.text_index import ScanIndex, StoredIndex, TextIndex
 from kiosque.operators.typos import TypoSearch
+from kiosque.operators.vectors import vectorize
 from kiosque.schemas import KEYWORD_FIELDS, SIMILAR_REQUEST, TEXT_FIELDS
 
 
@@ -33,6 +34,10 @@ class Dataset:
         """The hits with ``score``, ``seq_no`` and the stored fields."""
         return as_datasets(self._hits, self._index, self._date_field, self._stored_fields).drop("request_id")
 
+    def count_vectors(self) -> tuple[DataFrame, DataFrame]:
+        """The hits as sparse word-count vectors for a model, and the vocabulary that numbers the words."""
+        return vectorize(self._index.documents.join(self._hits, "article_id", "left_semi"))
+
     def __len__(self) -> int:
         return self._hits.count()
 

@@ -20,10 +20,10 @@ from kiosque.operators.ranking import number_rows, top_k
 from kiosque.operators.sizing import task_count
 from kiosque.operators.vectors import word_counts
 from kiosque.sources.scratch import materialize
-from kiosque.tasks.cosine import nearest_centres, nearest_residents
+from kiosque.tasks.cosine import nearest_centre, nearest_residents, plan_visits
 
 # Words are compared in blocks of about this many, within at most this many cells of the vector space.
-WORDS_PER_BLOCK = 512
+WORDS_PER_BLOCK = 2048
 MAX_CELLS = 4096
 
 
@@ -61,33 +61,34 @@ def train_word_vectors(
     return factors.join(vocabulary, "word_no").select("word", unit.alias("vector"))
 
 
-def nearest_words(
-    vectors: DataFrame, k: int = 20, probes: int = 8, words_per_block: int = WORDS_PER_BLOCK
-) -> DataFrame:
-    """Each word's ``k`` nearest by cosine: ``neighbour``, ``word_rank`` and ``similarity``.
+def nearest_words(vectors: DataFrame, k: int = 20, words_per_block: int = WORDS_PER_BLOCK) -> DataFrame:
+    """Each word's ``k`` nearest by cosine, exactly: ``neighbour``, ``word_rank`` and ``similarity``.
 
-    The space is cut into cells around randomly chosen words, and a word is compared only with the
-    words of its ``probes`` nearest cells, so a neighbour across a farther border can be missed.
+    The space is cut into cells around randomly chosen words. A block of words is compared only with
+    the cells that could hold a nearer word than it has found within itself.
     """
     n_cells = min(math.ceil(vectors.count() / words_per_block), MAX_CELLS)
     centres = np.array([row.vector for row in vectors.orderBy(F.xxhash64("word")).take(n_cells)])
-    nearest_cells = F.pandas_udf(lambda batch: nearest_centres(batch, centres, probes), "array<int>")
+    cell_of = F.pandas_udf(lambda batch: nearest_centre(batch, centres), "long")
+    blocks = _pack(materialize(vectors.withColumn("cell", cell_of("vector"))), words_per_block)
 
-    placed = materialize(vectors.select("*", F.posexplode(nearest_cells("vector")).alias("closeness", "cell")))
-    residents = _blocks(placed.where(F.col("closeness") == 0), "residents", words_per_block)
-    visitors = _blocks(placed, "visitors", words_per_block)
-    tiles = skew_join(visitors, residents, ["cell"]).repartition(task_count(placed))
+    planned = blocks.mapInPandas(
+        partial(plan_visits, centres=centres, k=k), f"{blocks.schema.toDDL()}, bars array<double>, visits array<long>"
+    )
+    visitors = planned.select(F.explode("visits").alias("cell"), "words", "vectors", "bars")
+    residents = blocks.toDF("cell", "residents", "resident_vectors")
+    tiles = skew_join(visitors.repartition(task_count(blocks)), residents, ["cell"])
     compared = tiles.mapInPandas(partial(nearest_residents, k=k), "word string, neighbour string, similarity double")
     ranked = top_k(compared, ["word"], [F.desc("similarity"), "neighbour"], k, "word_rank")
     return ranked.select("word", "neighbour", "word_rank", "similarity")
 
 
-def _blocks(placed: DataFrame, name: str, size: int) -> DataFrame:
-    """Pack the words of each cell into blocks of about ``size``, however crowded the cell is."""
-    blocks_per_cell = placed.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("n_blocks"))
+def _pack(placed: DataFrame, size: int) -> DataFrame:
+    """Pack the words of each cell into sorted blocks of about ``size`` at most, however crowded the cell is."""
+    crowds = placed.groupBy("cell").count()
     packed = (
-        skew_join(placed, blocks_per_cell, ["cell"])
-        .groupBy("cell", F.pmod(F.xxhash64("word"), "n_blocks"))
-        .agg(F.collect_list(F.struct("word", "vector")).alias("block"))
+        skew_join(placed, crowds, ["cell"], frequency="count")
+        .groupBy("cell", F.pmod(F.xxhash64("word"), F.ceil(F.col("count") / size)))
+        .agg(F.sort_array(F.collect_list(F.struct("word", "vector"))).alias("block"))
     )
-    return packed.select("cell", F.col("block.word").alias(name), F.col("block.vector").alias(f"{name}_vectors"))
+    return materialize(packed.select("cell", "block.word", "block.vector").toDF("cell", "words", "vectors"))

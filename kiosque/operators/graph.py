@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiosque.operators.joins import ROWS_PER_SHARD, skew_join
+from kiosque.operators.sizing import fits_broadcast
 from kiosque.sources.scratch import materialize
+from kiosque.tasks.chains import walk_on
 from kiosque.tasks.union_find import local_roots
 
 DAMPING = 0.85
@@ -18,6 +20,9 @@ PAGERANK_ITERATIONS = 20
 # PageRank writes its scores after this many iterations, to keep plans short.
 _ITERATIONS_PER_PLAN = 5
 
+# A search that goes deeper than this is following chains.
+_USUAL_DEPTH = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges with its ``component``, the least node it is connected to.
@@ -111,6 +116,9 @@ def hops_from(memberships: DataFrame, start: str) -> DataFrame:
     levels = [frontier.withColumn("hops", F.lit(0))]
     while not frontier.isEmpty():
         reached = frontier.select("node")
+        if len(levels) > _USUAL_DEPTH and fits_broadcast(remaining):
+            levels.append(_walk_chains(remaining, reached, hops=len(levels) - 1))
+            break
         entered = skew_join(remaining, reached, ["node"], "left_semi").groupBy("group").agg(F.min("node").alias("via"))
         remaining = materialize(skew_join(remaining, reached, ["node"], "left_anti"))
         frontier = materialize(skew_join(remaining, entered, ["group"]).groupBy("node").agg(F.min("via").alias("via")))
@@ -118,6 +126,13 @@ def hops_from(memberships: DataFrame, start: str) -> DataFrame:
     return reduce(DataFrame.unionByName, levels).select("node", "hops", "via")
 
 
+def _walk_chains(remaining: DataFrame, reached: DataFrame, hops: int) -> DataFrame:
+    """Finish a deep search in one step rather than a job per hop. ``remaining`` must be known to be small."""
+    rest = remaining.join(reached.withColumn("reached", F.lit(True)), "node", "left")
+    further = rest.groupBy().applyInPandas(walk_on, "node string, hops int, via string")
+    return further.withColumn("hops", F.col("hops") + hops)
+
+
 def _relabel(labels: DataFrame, rows: DataFrame) -> DataFrame:
     """Replace the ``component`` of ``rows`` by its own label, where ``labels`` has one."""
     merged = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))

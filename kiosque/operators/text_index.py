@@ -8,7 +8,7 @@ read only the postings of their own terms.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,7 @@ TERM_KEY = ["field_name", "term"]
 # Stored postings are filed by a hash of their term.
 TERM_BUCKETS = 32
 
-# Up to this many query terms are handed to the Parquet reader as a filter.
+# Up to this many query terms are also applied as a filter, ahead of the join.
 MAX_PUSHED_TERMS = 1000
 
 
@@ -44,14 +44,7 @@ def postings(
     ``is_first`` marks one posting of each field that has terms, so that fields can be counted
     without a distinct count.
     """
-    terms = F.col("terms")
-    counted = field_terms(documents, keep, fields).select(
-        *keep,
-        "field_name",
-        computed_once(field_length=F.size(terms), entries=(locate_terms if positions else count_terms)(terms)),
-    )
-    entries = counted.select(*keep, "field_name", "field_length", F.posexplode("entries").alias("no", "entry"))
-    return entries.select(*keep, "field_name", "entry.*", "field_length", (F.col("no") == 0).alias("is_first"))
+    return _postings_of(documents, keep, fields, locate_terms if positions else count_terms)
 
 
 def field_statistics(rows: DataFrame) -> DataFrame:
@@ -113,20 +106,23 @@ class ScanIndex(TextIndex):
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return term_statistics(self._postings)
+        return term_statistics(postings(self.documents, [], self.fields))
 
     def _look_up(self, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-        marked = skew_join(self._postings, terms.withColumn("wanted", F.lit(True)), TERM_KEY, "left")
+        few = _few_terms(terms)
+
+        def count_asked(held: Column) -> Column:
+            # A field's first term always stays, so that every field has a posting to tell its length.
+            asked = held if few is None else F.filter(held, lambda term, i: (i == 0) | term.isin(list(few)))
+            return count_terms(asked)
+
+        found = _postings_of(self.documents, [self.id_column], self.fields, count_asked)
+        marked = skew_join(found, terms.withColumn("wanted", F.lit(True)), TERM_KEY, "left")
         wanted = F.col("wanted").isNotNull()
-        # Of the other postings only the field lengths are kept, for the statistics.
         details = {name: F.when(wanted, F.col(name)) for name in (self.id_column, "term", "tf")}
         kept = materialize(marked.where(wanted | F.col("is_first")).withColumns(details))
         return kept.where(wanted), field_statistics(kept)
 
-    @cached_property
-    def _postings(self) -> DataFrame:
-        return postings(self.documents, [self.id_column], self.fields)
-
 
 class StemmedIndex(TextIndex):
     """A view of an index of words in which each term is the stem of its words.
@@ -181,10 +177,8 @@ class StoredIndex(TextIndex):
 
     def _look_up(self, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
         candidates = self._postings
-        few = terms.select("term", _term_bucket()).take(MAX_PUSHED_TERMS + 1)
-        if len(few) <= MAX_PUSHED_TERMS:
-            buckets, wanted = sorted({row.bucket for row in few}), sorted({row.term for row in few})
-            candidates = candidates.where(F.col("bucket").isin(buckets) & F.col("term").isin(wanted))
+        if (few := _few_terms(terms)) is not None:
+            candidates = candidates.where(F.col("bucket").isin(list(few.values())) & F.col("term").isin(list(few)))
         statistics = self.documents.sparkSession.read.parquet(f"{self.path}/fields")
         return skew_join(candidates, terms, TERM_KEY, "left_semi"), statistics
 
@@ -198,5 +192,21 @@ class StoredIndex(TextIndex):
         return reader.parquet(f"{self.path}/postings")
 
 
+def _postings_of(
+    documents: DataFrame, keep: Sequence[str], fields: Sequence[Field], count: Callable[[Column], Column]
+) -> DataFrame:
+    counted = field_terms(documents, keep, fields).select(
+        *keep, "field_name", computed_once(field_length=F.size("terms"), entries=count(F.col("terms")))
+    )
+    entries = counted.select(*keep, "field_name", "field_length", F.posexplode("entries").alias("no", "entry"))
+    return entries.select(*keep, "field_name", "entry.*", "field_length", (F.col("no") == 0).alias("is_first"))
+
+
+def _few_terms(terms: DataFrame) -> dict[str, int] | None:
+    """The bucket of each term, or None if there are too many terms to write into a filter."""
+    rows = terms.select("term", _term_bucket()).take(MAX_PUSHED_TERMS + 1)
+    return dict(sorted(rows)) if len(rows) <= MAX_PUSHED_TERMS else None
+
+
 def _term_bucket() -> Column:
     return F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS)).cast("int").alias("bucket")

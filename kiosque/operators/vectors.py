@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiosque.functions.columns import computed_once
-from kiosque.functions.text import count_terms
+from kiosque.functions.text import count_terms, join_fields, words
 from kiosque.operators.joins import skew_join
 from kiosque.operators.ranking import number_rows
+from kiosque.schemas import TEXT_FIELDS
 from kiosque.sources.scratch import materialize
 
 # Single characters are left out of count vectors and co-occurrences.
@@ -43,14 +44,16 @@ def count_matrix(documents: DataFrame, id_column: str, terms: Column) -> CountMa
     return CountMatrix(vocabulary, indexed.select(id_column, "word", "word_index", F.col("tf").cast("long")))
 
 
-def sparse_vectors(matrix: CountMatrix, ids: DataFrame) -> DataFrame:
-    """One sparse vector for each row of the one-column table ``ids``: size, ascending indices and counts."""
-    (id_column,) = ids.columns
+def vectorize(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each article as a sparse vector (size, ascending word indices, counts), and the vocabulary fitted on them."""
+    texts = materialize(articles.select("article_id", join_fields(*TEXT_FIELDS).alias("text")))
+    matrix = count_matrix(texts, "article_id", words("text", MIN_COUNTED_LENGTH))
     cell = F.struct(F.col("word_index").cast("int").alias("index"), F.col("tf").cast("int").alias("count"))
-    rows = matrix.counts.groupBy(id_column).agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-    return ids.join(rows, id_column, "left").select(
-        id_column,
+    rows = matrix.counts.groupBy("article_id").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    vectors = texts.join(rows, "article_id", "left").select(
+        "article_id",
         F.lit(matrix.vocabulary.count()).cast("int").alias("vocabulary_size"),
         F.coalesce("cells.index", F.array()).alias("word_indices"),
         F.coalesce("cells.count", F.array()).alias("word_counts"),
     )
+    return vectors, matrix.vocabulary

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from kiosque.functions.analysis import ALL_TEXT
 from kiosque.functions.identity import key_text
-from kiosque.functions.text import join_fields, words
+from kiosque.functions.text import words
 from kiosque.functions.times import day_of, week_of
 from kiosque.jobs.exports import export_texts
 from kiosque.operators import corpus, sketches
 from kiosque.operators.matching import holding_any
 from kiosque.operators.text_index import field_terms
-from kiosque.operators.vectors import MIN_COUNTED_LENGTH, count_matrix, sparse_vectors
-from kiosque.schemas import TEXT_FIELDS
+from kiosque.operators.vectors import MIN_COUNTED_LENGTH, count_matrix, vectorize
 from kiosque.sources.scratch import materialize, output_folder
 from kiosque.sources.warehouse import read_stop_words, read_table, read_text_table, write_table
 
@@ -60,11 +59,9 @@ def dataset_count_vectors(
 ) -> DataFrame:
     """Write the articles that a query finds as sparse word-count vectors, with their vocabulary."""
     output = output_folder(spark, output)
-    found = holding_any(read_text_table(spark, data_dir, "indexed_articles"), query)
-    dataset = materialize(found.select("article_id", join_fields(*TEXT_FIELDS).alias("text")))
-    matrix = count_matrix(dataset, "article_id", words("text", MIN_COUNTED_LENGTH))
-    write_table(matrix.vocabulary, f"{output}/vocabulary")
-    return write_table(sparse_vectors(matrix, dataset.select("article_id")), f"{output}/vectors")
+    vectors, vocabulary = vectorize(holding_any(read_text_table(spark, data_dir, "indexed_articles"), query))
+    write_table(vocabulary, f"{output}/vocabulary")
+    return write_table(vectors, f"{output}/vectors")
 
 
 def dataset_text_export(

@@ -190,6 +190,20 @@ JOIN (SELECT item_id, {words(FULL_TEXT)} AS held, {words("title")} AS title_word
   ON len(asked) > 0 AND list_has_all(held, asked)
 """
 
+
+def _spaced(text: str) -> str:
+    return f"' ' || array_to_string({words(text)}, ' ') || ' '"
+
+
+FEED_PHRASE_FILTER = f"""
+SELECT request_id, item_id, bool_or(field_name = 'title') AS in_title
+FROM (SELECT request_id, {_spaced("query_text")} AS phrase FROM search_requests)
+JOIN (SELECT item_id, field_name, {_spaced("text")} AS held
+      FROM (UNPIVOT feed_articles ON title, description, content INTO NAME field_name VALUE text))
+  ON trim(phrase) <> '' AND contains(held, phrase)
+GROUP BY ALL
+"""
+
 _CORPUS_WORDS = f"(SELECT record_id AS id, 'text' AS field_name, unnest({words('full_text')}) AS term FROM {CORPUS})"
 
 NEAREST_TEXTS = f"""

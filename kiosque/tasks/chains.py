@@ -1,0 +1,26 @@
+"""The task-side step of ``hops_from``: walk the long, thin remainder of a search."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+
+import pandas as pd
+
+
+def walk_on(rest: pd.DataFrame) -> pd.DataFrame:
+    """Give each ``node`` its ``hops`` beyond those marked ``reached``, and the least node it is reached ``via``."""
+    members, groups = defaultdict(list), defaultdict(list)
+    for group, node in zip(rest["group"], rest["node"]):
+        members[group].append(node)
+        groups[node].append(group)
+
+    frontier = set(rest["node"][rest["reached"].notna()])
+    seen, found, hops = set(frontier), [], 0
+    while frontier:
+        hops, nearer, frontier = hops + 1, sorted(frontier), set()
+        for via in nearer:
+            new = {node for group in groups[via] for node in members.pop(group, ())} - seen
+            found.extend((node, hops, via) for node in new)
+            seen |= new
+            frontier |= new
+    return pd.DataFrame(found, columns=["node", "hops", "via"])

@@ -1,4 +1,4 @@
-"""The task-side steps of ``nearest_words``: compare blocks of unit vectors."""
+"""The task-side steps of ``nearest_words``: place and compare blocks of unit vectors."""
 
 from __future__ import annotations
 
@@ -7,23 +7,45 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
+# Bars are lowered by this much, so that rounding never rules out a neighbour.
+_SLACK = 1e-9
 
-def nearest_centres(vectors: pd.Series, centres: np.ndarray, k: int) -> pd.Series:
-    """The numbers of the ``k`` centres nearest to each vector, nearest first."""
-    return pd.Series(list(np.argsort(-np.stack(vectors) @ centres.T, axis=1, kind="stable")[:, :k]))
-
-
-def nearest_residents(tiles: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Within each tile, the ``k`` or so residents nearest to each visitor, other than itself."""
-    for batch in tiles:
-        for tile in batch.itertuples():
-            similarity = np.stack(tile.visitors_vectors) @ np.stack(tile.residents_vectors).T
-            closest = np.argsort(-similarity, axis=1)[:, : k + 1]
-            found = pd.DataFrame(
-                {
-                    "word": np.repeat(tile.visitors, closest.shape[1]),
-                    "neighbour": tile.residents[closest].ravel(),
-                    "similarity": np.take_along_axis(similarity, closest, axis=1).ravel(),
-                }
-            )
-            yield found[found.word != found.neighbour]
+
+def nearest_centre(vectors: pd.Series, centres: np.ndarray) -> pd.Series:
+    """The number of the centre nearest to each vector, which is its cell."""
+    return pd.Series((np.stack(vectors) @ centres.T).argmax(axis=1))
+
+
+def plan_visits(batches: Iterator[pd.DataFrame], centres: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
+    """Give each block its words' ``bars``, the similarity of their ``k``-th nearest in the block itself.
+
+    The block ``visits`` the cells whose border is nearer to one of its words than that neighbour is.
+    """
+    for blocks in batches:
+        bars, visits = [], []
+        for block in blocks.itertuples():
+            vectors = np.stack(block.vectors)
+            bars.append(_kth_greatest(vectors @ vectors.T, k + 1) - _SLACK)
+            normals = centres[block.cell] - centres
+            reach = np.sqrt(2 - 2 * bars[-1])[:, None] * np.linalg.norm(normals, axis=1)
+            visits.append(np.flatnonzero((vectors @ normals.T <= reach).any(axis=0)))
+        yield blocks.assign(bars=bars, visits=visits)
+
+
+def nearest_residents(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """For each visiting block and block of residents: each word's ``k`` or so nearest that clear its bar."""
+    for tiles in batches:
+        for tile in tiles.itertuples():
+            similarity = np.stack(tile.vectors) @ np.stack(tile.resident_vectors).T
+            visitor, resident = np.nonzero(similarity >= tile.bars[:, None])
+            close = similarity[visitor, resident]
+            order = np.lexsort((-close, visitor))
+            best = order[np.arange(len(order)) - np.searchsorted(visitor, visitor) <= k]
+            found = {"word": tile.words[visitor[best]], "neighbour": tile.residents[resident[best]]}
+            yield pd.DataFrame({**found, "similarity": close[best]})[found["word"] != found["neighbour"]]
+
+
+def _kth_greatest(similarity: np.ndarray, k: int) -> np.ndarray:
+    if similarity.shape[1] < k:
+        return np.full(len(similarity), -1.0)
+    return np.partition(similarity, -k, axis=1)[:, -k]

@@ -49,6 +49,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr("kiosque.operators.graph.ROWS_PER_SHARD", 10)
     monkeypatch.setattr("kiosque.operators.neighbours.PROFILES_PER_BLOCK", 20)
     monkeypatch.setattr("kiosque.operators.cooccurrence.TILE_SIDE", 4)
+    monkeypatch.setattr("kiosque.operators.text_index.MAX_PUSHED_TERMS", 1)
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, large):
         yield

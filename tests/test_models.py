@@ -99,9 +99,9 @@ def test_a_words_neighbours_come_from_its_theme(spark, tmp_path):
     assert np.mean([word.split("w")[0] == other.split("w")[0] and word != other for word, other in found]) > 0.9
 
 
-def test_probing_some_cells_finds_most_of_the_nearest_words(spark):
+def test_skipping_far_cells_misses_none_of_the_nearest_words(spark):
     generator = np.random.default_rng(0)
-    points = generator.normal(size=(600, 5))
+    points = generator.normal(size=(600, 3))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     vectors = spark.createDataFrame(zip(map(str, range(600)), points.tolist()), "word string, vector array<double>")
     found = rows(nearest_words(vectors, k=5, words_per_block=20), "word", "neighbour", "similarity")
@@ -109,4 +109,4 @@ def test_probing_some_cells_finds_most_of_the_nearest_words(spark):
     cosines = points @ points.T
     nearest = np.argsort(-cosines, axis=1)[:, 1:6]
     assert [similarity for *_, similarity in found] == pytest.approx([cosines[int(a), int(b)] for a, b, _ in found])
-    assert sum(int(b) in nearest[int(a)] for a, b, _ in found) > 0.95 * nearest.size
+    assert {(int(a), int(b)) for a, b, _ in found} == {(a, b) for a, row in enumerate(nearest) for b in row}

@@ -50,6 +50,12 @@ def test_a_dataset_comes_newest_first_with_just_the_stored_fields(search):
     assert hits[2].all_text == ["Projet de loi"]
 
 
+def test_a_dataset_can_be_turned_into_count_vectors(search):
+    vectors, vocabulary = search.dataset("vaccin loi").count_vectors()
+    assert rows(vectors) == [("c", 5, [3, 4], [1, 1]), ("d", 5, [0, 1, 2], [1, 1, 1])]
+    assert [row.word for row in vocabulary.orderBy("word_index").collect()] == "de loi projet vaccin école".split()
+
+
 def test_boosts_decide_between_fields(search):
     assert ids(search.dataset("école", {"title": 4, "content": 1}))[0] == "a"
     assert ids(search.dataset("école", {"title": 1, "content": 4}))[0] == "c"
