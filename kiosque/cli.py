@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from kiosque.api import ArticleSearch
+from kiosque.errors import DataCheckError
 from kiosque.functions.times import HOURS_PER_DAY
 from kiosque.jobs.crawl import backfill, crawl
 from kiosque.jobs.exports import HostedIndex, export_tasks
@@ -41,7 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("kiosque").setLevel(logging.INFO)
-    options.run(options)
+    try:
+        options.run(options)
+    except (DataCheckError, FileNotFoundError) as error:
+        raise SystemExit(f"kiosque: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -109,8 +113,8 @@ def _crawl(options: argparse.Namespace) -> None:
 def _backfill(options: argparse.Namespace) -> None:
     """Land every day of a range."""
     spark = build_session()
-    directory, landing = OutletDirectory(spark, options.directory).read(), LandingZone(spark, options.landing)
-    report = backfill(spark.read.parquet(options.feed), directory, landing, options.first, options.last)
+    directory, landing = OutletDirectory(spark, options.directory).required(), LandingZone(spark, options.landing)
+    report = backfill(spark.read.parquet(options.feed), directory.read(), landing, options.first, options.last)
     _show(report.orderBy("landing_day"))
 
 
@@ -145,7 +149,7 @@ def _export_tasks(options: argparse.Namespace) -> None:
 
 def _search(options: argparse.Namespace) -> None:
     """Show the first hits of a query."""
-    search = ArticleSearch(Collection(build_session(), options.collection).articles())
+    search = ArticleSearch(Collection(build_session(), options.collection).required().articles())
     date_field = "published_at" if options.newest else None
     hits = search.dataset(options.query, date_field=date_field, stored_fields=["source_name", "title"])
     _show(hits.rows.orderBy("seq_no"))

@@ -94,7 +94,7 @@ def crawl(
         refresh_directory(feed, directory)
     start = _scheduled_window(utc_literal(trigger_time), window_hours)
     window = feed.sparkSession.range(1).select(start.alias("window_start"))
-    return crawl_windows(feed, directory.read(), landing, window, window_hours, strict)
+    return crawl_windows(feed, directory.required().read(), landing, window, window_hours, strict)
 
 
 def backfill(feed: DataFrame, directory: DataFrame, landing: LandingZone, first: dt.date, last: dt.date) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kiosque.operators.joins import skew_join
 from kiosque.operators.ranking import number_rows, top_k
-from kiosque.operators.sizing import task_count
+from kiosque.operators.sizing import MEGABYTE, task_count
 from kiosque.operators.vectors import word_counts
 from kiosque.sources.scratch import materialize
 from kiosque.tasks.cosine import nearest_centre, nearest_residents, plan_visits
@@ -40,7 +40,7 @@ def train_word_vectors(
         return vocabulary.select("word", F.array().cast("array<double>").alias("vector"))
 
     cells = skew_join(counts, vocabulary, ["word"], frequency="count").withColumn("confidence", F.log1p("tf"))
-    blocks = task_count(counts)
+    blocks = task_count(counts, 16 * MEGABYTE)
     factorisation = ALS(
         userCol="text_no",
         itemCol="word_no",

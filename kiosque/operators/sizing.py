@@ -4,26 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Costly work gets a task for each so many bytes of its input.
-_BYTES_PER_COSTLY_TASK = 4 * 1024 * 1024
+MEGABYTE = 1024 * 1024
 
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark plans with: that of the files for a scan, and a cautious guess after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+# Spark sizes exploded rows like the rows they came from. They are taken to be this many times larger.
+_EXPLOSION = 100
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    size = _planned_bytes(rows)
+    return size * _EXPLOSION <= limit or (size <= limit and "Generate " not in _plan(rows).toString())
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, bytes_per_task: int = MEGABYTE) -> int:
     """How many tasks to give work that costs far more than the size of its input ``rows`` suggests.
 
     That is at least one per core, and for large input ``spark.sql.shuffle.partitions``.
     """
     spark = rows.sparkSession
-    wanted = min(estimated_bytes(rows) // _BYTES_PER_COSTLY_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    wanted = min(_planned_bytes(rows) // bytes_per_task, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return max(wanted, spark.sparkContext.defaultParallelism)
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: that of the files for a scan, and a cautious guess after a join."""
+    return int(str(_plan(rows).stats().sizeInBytes()))
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()

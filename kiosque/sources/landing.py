@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kiosque.functions.columns import ColumnOrName
 from kiosque.functions.json_lines import LOSSLESS_JSON
-from kiosque.operators.sizing import task_count
+from kiosque.operators.sizing import MEGABYTE, task_count
 from kiosque.schemas import FOLDER_COLUMNS, RECORD_COLUMNS
 from kiosque.sources.paths import StoragePath, safe_name
 
@@ -86,8 +86,10 @@ class LandingZone:
 
         Columns: ``landing_day``, ``landing_hour``, ``origin`` and ``raw_line``.
         """
+        if not self.path.exists():
+            raise FileNotFoundError(f"there is no landing folder at {self.path}")
         if days is None and hour is None:
-            folders = [self.path] if self.path.exists() else []
+            folders = [self.path]
         else:
             hour_part = "" if hour is None else f"/{hour:02d}"
             day_parts = [_ANY_DAY] if days is None else sorted({day.isoformat() for day in days})
@@ -108,7 +110,7 @@ class LandingZone:
     ) -> None:
         """Write sorted ranges of lines, so that a busy folder is split over many tasks and files."""
         layout = [*FOLDER_COLUMNS, *order]
-        ranges = lines.repartitionByRange(min(task_count(lines), _MAX_FILE_NUMBER), *layout)
+        ranges = lines.repartitionByRange(min(task_count(lines, 32 * MEGABYTE), _MAX_FILE_NUMBER), *layout)
         writer = ranges.sortWithinPartitions(*layout).select(*FOLDER_COLUMNS, "raw_line").write
         writer.partitionBy(*FOLDER_COLUMNS).option("maxRecordsPerFile", lines_per_file).text(str(staging))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from itertools import takewhile
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,12 @@ class Table:
     def exists(self) -> bool:
         return self._markers.count(_ANY_COMMIT) > 0
 
+    def required(self) -> Self:
+        """This table, for a job to which one that was never written means a wrong path rather than no rows."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         snapshot, appended = self._current()

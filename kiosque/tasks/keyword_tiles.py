@@ -1,4 +1,4 @@
-"""The task-side step of ``SimilarDocuments``: score one block of seeds against one block of candidates."""
+"""The task-side step of ``SimilarDocuments``: run one block of searches against one block of candidates."""
 
 from __future__ import annotations
 
@@ -8,72 +8,85 @@ import pyarrow.compute as pc
 
 CANDIDATE_SCHEMA = "seed long, candidate long, score double"
 
-# Seeds are worked through in batches that read about this many postings.
+# Searches are worked through in batches that read about this many postings.
 POSTINGS_PER_BATCH = 200_000
 
 # Scoring one candidate costs about as much as reading this many postings.
-_LOOKUP_COST = 16
+LOOKUP_COST = 16
 
 
-def best_candidates(tile: pa.Table, k: int, max_df: int | None, min_hits: int) -> pa.Table:
-    """Each seed's ``k`` best candidates in the tile.
+def best_candidates(tile: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best candidates in the tile for each search.
 
-    The tile has two rows per ``term_no``: one with the ``seeds`` that have it as a keyword, and one with
-    its ``df`` and its list of ``postings``. Candidates come from a seed's shorter lists, in which they
-    must occur ``min_hits`` times, and are then looked up in all. Without ``max_df`` fewer lists stay
-    unread than a candidate must be in, so none is missed; with it, the lists of commoner terms do.
+    The tile has two rows per ``term_no``: one with its list of ``postings``, and one with the ``probes``
+    of the searches that have it as a keyword. A candidate must be in ``needed`` of the lists that a
+    search reads, and in ``required`` of all its lists.
     """
     is_list = pc.list_value_length(tile["postings"]).to_numpy() > 0
-    probes, lists = tile.filter(~is_list), tile.filter(is_list).sort_by("term_no")
-    postings = lists["postings"].combine_chunks().flatten()
-    # A last, empty list stands in for the keywords that a seed lacks in this tile.
-    sizes = np.append(pc.list_value_length(lists["postings"]).to_numpy(), 0)
-    starts = np.cumsum(sizes) - sizes
-    candidates, candidate_nos = np.unique(postings.field("profile").to_numpy(), return_inverse=True)
-    keys = np.repeat(np.arange(len(sizes)), sizes) * len(candidates) + candidate_nos
-    scores = postings.field("score").to_numpy()
-
-    seeds, required, keywords = _keyword_matrix(probes, lists["term_no"].to_numpy(), sizes)
-    if max_df is None:
-        lengths, spare = sizes[keywords], np.arange(keywords.shape[1])[::-1] < required[:, None] - 1
-        unread = spare & (lengths > _LOOKUP_COST * (lengths * ~spare).sum(axis=1, keepdims=True))
-    else:
-        unread = np.append(lists["df"].to_numpy(), 0)[keywords] > max_df
-    read_sizes = sizes[keywords] * ~unread
-    needed = np.maximum(required - unread.sum(axis=1), np.minimum(required, min_hits))
+    lists = _PostingLists(tile.filter(is_list))
+    seeds, required, needed, keywords, read_sizes = _searches(tile.filter(~is_list), lists)
 
     found = []
     batch_nos = np.cumsum(read_sizes.sum(axis=1)) // POSTINGS_PER_BATCH
     for batch in np.split(np.arange(len(seeds)), np.flatnonzero(np.diff(batch_nos)) + 1):
-        met = candidate_nos[_ranges(starts[keywords[batch]].ravel(), read_sizes[batch].ravel())]
-        meetings = np.repeat(batch, read_sizes[batch].sum(axis=1)) * len(candidates) + met
-        meetings, hits = np.unique(meetings, return_counts=True)
-        seed, candidate = np.divmod(meetings[hits >= needed[meetings // len(candidates)]], len(candidates))
-
-        wanted = keywords[seed].T * len(candidates) + candidate
-        at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-        held = keys[at] == wanted
-        score = (scores[at] * held).sum(axis=0)
-
-        order = np.flatnonzero(held.sum(axis=0) >= required[seed])
-        order = order[np.lexsort((-np.rint(score[order] * 1e6), seed[order]))]
-        best = order[np.arange(len(order)) - np.searchsorted(seed[order], seed[order]) < k]
-        found.append({"seed": seeds[seed[best]], "candidate": candidates[candidate[best]], "score": score[best]})
+        row, candidate = lists.meet(keywords[batch], read_sizes[batch], needed[batch])
+        search = batch[row]
+        n_held, score = lists.look_up(keywords[search], candidate)
+        order = np.flatnonzero(n_held >= required[search])
+        order = order[np.lexsort((-np.rint(score[order] * 1e6), search[order]))]
+        best = order[np.arange(len(order)) - np.searchsorted(search[order], search[order]) < k]
+        found.append({"seed": seeds[search[best]], "candidate": lists.profiles[candidate[best]], "score": score[best]})
     return pa.concat_tables(map(pa.table, found))
 
 
-def _keyword_matrix(probes: pa.Table, term_nos: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The seeds, how many keywords each requires, and a row of list numbers for each, shortest list first."""
-    asking = probes["seeds"].combine_chunks()
-    list_nos = np.searchsorted(term_nos, probes["term_no"].to_numpy())[pc.list_parent_indices(asking).to_numpy()]
-    profiles, required = (column.to_numpy() for column in asking.flatten().flatten())
-    order = np.lexsort((sizes[list_nos], profiles))
-    seeds, firsts, counts = np.unique(profiles[order], return_index=True, return_counts=True)
-    keywords = np.full((len(seeds), counts.max()), len(term_nos))
-    keywords[np.arange(counts.max())[::-1] < counts[:, None]] = list_nos[order]
-    return seeds, required[order[firsts]], keywords
-
-
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The integer ranges of the given starts and sizes, one after another."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+class _PostingLists:
+    """Posting lists laid end to end. A last, empty list stands in for keywords that have none."""
+
+    def __init__(self, lists: pa.Table):
+        lists = lists.sort_by("term_no")
+        profiles, self._scores = _fields(lists["postings"].combine_chunks())
+        self.term_nos = lists["term_no"].to_numpy()
+        self.sizes = np.append(pc.list_value_length(lists["postings"]).to_numpy(), 0)
+        self.profiles, self._candidates = np.unique(profiles, return_inverse=True)
+        self._starts = np.cumsum(self.sizes) - self.sizes
+        self._keys = np.repeat(np.arange(len(self.sizes)), self.sizes) * len(self.profiles) + self._candidates
+
+    def meet(self, keywords: np.ndarray, read_sizes: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row of list numbers with the candidates that occur in enough of those it reads, in order."""
+        starts, sizes = self._starts[keywords].ravel(), read_sizes.ravel()
+        met = self._candidates[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        rows = np.repeat(np.arange(len(keywords)), read_sizes.sum(axis=1))
+        pairs, hits = np.unique(rows * len(self.profiles) + met, return_counts=True)
+        return np.divmod(pairs[hits >= needed[pairs // len(self.profiles)]], len(self.profiles))
+
+    def look_up(self, keywords: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many of its row of lists each candidate is in, and its summed score there."""
+        wanted = keywords.T * len(self.profiles) + candidates
+        at = np.searchsorted(self._keys, wanted).clip(max=len(self._keys) - 1)
+        held = self._keys[at] == wanted
+        return held.sum(axis=0), (self._scores[at] * held).sum(axis=0)
+
+
+def _searches(asking: pa.Table, lists: _PostingLists) -> tuple[np.ndarray, ...]:
+    """Per search: its seed, required and needed counts, list numbers, and the postings to read of each list."""
+    probes = asking["probes"].combine_chunks()
+    seed, required, needed, is_read = _fields(probes)
+    list_nos = np.searchsorted(lists.term_nos, asking["term_no"].to_numpy())[pc.list_parent_indices(probes).to_numpy()]
+    sizes = lists.sizes[list_nos] * is_read
+    order = np.lexsort((sizes, seed))
+    seeds, firsts, counts = np.unique(seed[order], return_index=True, return_counts=True)
+    required, needed = required[order[firsts]], needed[order[firsts]]
+
+    n_longer = np.arange(counts.max())[::-1]
+    filled = n_longer < counts[:, None]
+    keywords, read_sizes = np.full(filled.shape, len(lists.term_nos)), np.zeros(filled.shape, int)
+    keywords[filled], read_sizes[filled] = list_nos[order], sizes[order]
+
+    # Whatever is in n lists is in one besides the n - 1 longest, so these are skipped where that pays.
+    spare = n_longer < needed[:, None] - 1
+    skipped = spare & (read_sizes > LOOKUP_COST * (read_sizes * ~spare).sum(axis=1, keepdims=True))
+    return seeds, required, needed - skipped.sum(axis=1), keywords, read_sizes * ~skipped
+
+
+def _fields(lists: pa.ListArray) -> list[np.ndarray]:
+    return [field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten()]

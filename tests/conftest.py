@@ -47,7 +47,7 @@ def as_if_large(spark, monkeypatch):
     """Make small data take the paths of large data: no broadcasts, many partitions, salted keys."""
     monkeypatch.setattr("kiosque.operators.joins.ROWS_PER_SHARD", 10)
     monkeypatch.setattr("kiosque.operators.graph.ROWS_PER_SHARD", 10)
-    monkeypatch.setattr("kiosque.operators.neighbours.PROFILES_PER_BLOCK", 20)
+    monkeypatch.setattr("kiosque.operators.neighbours.POSTINGS_PER_BLOCK", 200)
     monkeypatch.setattr("kiosque.operators.cooccurrence.TILE_SIDE", 4)
     monkeypatch.setattr("kiosque.operators.text_index.MAX_PUSHED_TERMS", 1)
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

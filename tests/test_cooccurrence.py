@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kiosque.operators.cooccurrence import Cooccurrence
 from kiosque.plans import words_sql
 from kiosque.plans.words import approx_word_associations
-from tests.support import database, rows
+from tests.support import database, rows, same_rows
 
 
 def graph_of(spark, texts):
@@ -40,6 +40,17 @@ def test_long_texts_and_copies_are_counted_whole(spark):
     assert {row[:2]: row[2:] for row in matrix} == expected
 
 
+def test_bars_rule_out_none_of_the_strongest_neighbours(spark):
+    pick = random.Random(0)
+    texts = [[f"w{int(pick.paretovariate(0.4))}" for _ in range(pick.choice([1, 4, 15, 80]))] for _ in range(80)]
+    texts += texts[:10]
+    weights = true_weights(texts)
+    ranked = sorted((a, -weight, b) for (a, b), weight in weights.items() if a != b)
+    by_term = itertools.groupby(ranked, key=lambda entry: entry[0])
+    expected = [(a, b, -weight) for _, entries in by_term for a, weight, b in itertools.islice(entries, 3)]
+    assert rows(graph_of(spark, texts).strongest(k=3), "term", "neighbour", "weight") == same_rows(expected)
+
+
 def test_strengths_of_sampled_common_terms_stay_close(spark):
     pick = random.Random(0)
     texts = [[f"text{n}", *(f"w{w}" for w in range(12) if pick.random() < (w + 1) / 13)] for n in range(6000)]

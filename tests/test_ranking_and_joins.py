@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from kiosque.operators.joins import skew_join
 from kiosque.operators.ranking import keep_last, number_rows, top_k
+from kiosque.operators.sizing import fits_broadcast
 from tests.support import plan_text, rows
 
 
@@ -52,5 +53,11 @@ def test_a_salted_join_spreads_a_hot_key_over_the_tasks(skewed, as_if_large):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_an_exploded_side_is_not_taken_to_be_as_small_as_its_input(spark):
+    numbers = spark.range(100_000)
+    assert fits_broadcast(numbers)
+    assert not fits_broadcast(numbers.select(F.explode(F.sequence(F.lit(0), "id"))))
+
+
 def test_a_small_side_is_broadcast(spark, skewed):
     assert "BroadcastHashJoin" in plan_text(skew_join(skewed, spark.range(3), ["id"]))
