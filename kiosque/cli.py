@@ -68,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("first", type=dt.date.fromisoformat)
     options.add_argument("last", type=dt.date.fromisoformat)
 
+    options = command("import-outlets", _import_outlets, "directory")
+    options.add_argument("file", help="JSON object that maps outlet names to domains")
+
     options = command("ingest", _ingest, "landing", "collection", "quarantine")
     options.add_argument("--day", type=dt.date.fromisoformat, action="append", help="load only these days")
     options.add_argument("--force", action="store_true", help="discard what the collection holds")
@@ -118,6 +121,11 @@ def _backfill(options: argparse.Namespace) -> None:
     _show(report.orderBy("landing_day"))
 
 
+def _import_outlets(options: argparse.Namespace) -> None:
+    """Add the outlets of a JSON file to the directory."""
+    OutletDirectory(build_session(), options.directory).import_json(options.file)
+
+
 def _ingest(options: argparse.Namespace) -> None:
     """Upsert landed files into the collection."""
     spark = build_session()

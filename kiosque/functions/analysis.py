@@ -31,9 +31,9 @@ def word_analyzer(
     return analyze
 
 
-def french_analyzer(stop_words: Iterable[str], stemmer: Stemmer = strip_inflection) -> Analyzer:
+def french_analyzer(stop_words: Iterable[str]) -> Analyzer:
     """French analysis. Apostrophes split off elided articles, which the stop words should list."""
-    return word_analyzer(stop_words, stemmer=stemmer)
+    return word_analyzer(stop_words, stemmer=strip_inflection)
 
 
 def whole_value(text: Column) -> Column:

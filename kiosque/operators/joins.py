@@ -33,11 +33,12 @@ def skew_join(
     if fits_broadcast(side):
         return large.join(F.broadcast(side), on, how)
 
-    key = F.xxhash64(*on).alias("_key")
+    key, columns = F.xxhash64(*on).alias("_key"), large.columns
     if frequency:
         sizes = side.where(F.col(frequency) > ROWS_PER_SHARD).groupBy(key).agg(F.max(frequency).alias("count"))
     else:
-        large = materialize(large)
+        # Numbering the rows sends even exact copies to different shards.
+        large = materialize(large.withColumn("_number", F.monotonically_increasing_id()))
         sizes = large.groupBy(key).count().where(F.col("count") > ROWS_PER_SHARD)
     shards = materialize(sizes.select("_key", F.ceil(F.col("count") / ROWS_PER_SHARD).alias("_shards")))
     # Two numbers for each of the most frequent keys. Any others still join, in one shard each.
@@ -48,6 +49,6 @@ def skew_join(
 
     shard_of_row = F.pmod(F.xxhash64(*large.columns), "_shards")
     every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_shards") - 1))
-    split = with_shard_count(large).select(*large.columns, shard_of_row.alias("_shard"))
+    split = with_shard_count(large).select(*columns, shard_of_row.alias("_shard"))
     repeated = with_shard_count(side).select(*side.columns, every_shard.alias("_shard"))
     return split.join(repeated, [*on, "_shard"], how).drop("_shard")

@@ -40,3 +40,9 @@ class OutletDirectory(KeyedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "source_name string, site_domain string", ["source_name"])
+
+    def import_json(self, file: str) -> None:
+        """Add or update the outlets of a hand-kept file: one JSON object that maps names to domains."""
+        outlets = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
+        entries = self.spark.read.text(file, wholetext=True).select(F.posexplode(outlets)).dropna()
+        self.upsert(entries.groupBy("key").agg(F.max_by("value", "pos")).toDF(*self.schema.names))

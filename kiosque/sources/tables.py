@@ -24,7 +24,8 @@ from kiosque.sources.paths import StoragePath, safe_name
 # A table is fragmented once this many batches were appended to its last snapshot.
 COMPACT_AFTER = 200
 
-_SNAPSHOT, _APPEND = "snapshot", "append"
+# A snapshot supersedes all earlier writes, and a merge those since the last snapshot.
+_SNAPSHOT, _MERGE, _APPEND = "snapshot", "merge", "append"
 _ANY_COMMIT = "[0-9]*"
 
 
@@ -62,7 +63,7 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         snapshot, appended = self._current()
-        return self._scan(snapshot + appended).drop("commit")
+        return self._combine(snapshot + appended)
 
     def replace(self, rows: DataFrame, batch: str = "") -> None:
         """Make ``rows`` the whole table. A named ``batch`` is applied only once."""
@@ -77,16 +78,21 @@ class Table:
         self.replace(self.read())
 
     def compact_if_fragmented(self) -> None:
-        _, appended = self._current()
-        if len(appended) >= COMPACT_AFTER:
+        """Merge many appended batches into one, and into the snapshot once they are a quarter of its size."""
+        snapshot, appended = self._current()
+        if len(appended) < COMPACT_AFTER:
+            return
+        if 4 * self._size(appended) >= self._size(snapshot):
             self.compact()
+        else:
+            self._write(self._combine(appended), _MERGE)
 
     def unused_folders(self) -> list[StoragePath]:
         """The folders of superseded and unfinished writes, which may be expired once no job is using them."""
         used = {self._folder(commit).name for commits in self._current() for commit in commits}
         return [folder for folder in self.path.glob("commit=*") if folder.name not in used]
 
-    def _write(self, rows: DataFrame, kind: str, batch: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, batch: str = "") -> None:
         declared = {field.name: field.dataType.simpleString() for field in self.schema}
         mismatched = sorted(set(rows.dtypes) ^ set(declared.items()))
         if mismatched:
@@ -105,12 +111,20 @@ class Table:
     def _commits(self, pattern: str, skip: int = 0) -> list[_Commit]:
         return [_Commit(*marker.name.split(".")) for marker in self._markers.glob(pattern, skip)]
 
+    def _size(self, commits: list[_Commit]) -> int:
+        return sum(self._folder(commit).size() for commit in commits)
+
     def _current(self) -> tuple[list[_Commit], list[_Commit]]:
-        """The latest snapshot, if any, and the batches appended since."""
-        snapshot = self._commits(f"{_ANY_COMMIT}.{_SNAPSHOT}.*")[-1:]
-        later = self._commits(_ANY_COMMIT, skip=int(snapshot[0].number) + 1 if snapshot else 0)
-        # A snapshot committed between the two listings belongs to the next read.
-        return snapshot, list(takewhile(lambda commit: commit.kind == _APPEND, later))
+        """The latest snapshot, if any, and the writes that add to it."""
+        rewrites = self._commits(f"{_ANY_COMMIT}.{{{_SNAPSHOT},{_MERGE}}}.*")
+        snapshot = [commit for commit in rewrites if commit.kind == _SNAPSHOT][-1:]
+        merged = [commit for commit in rewrites[-1:] if commit.kind == _MERGE]
+        later = self._commits(_ANY_COMMIT, skip=int(rewrites[-1].number) + 1 if rewrites else 0)
+        # A rewrite committed between the two listings belongs to the next read.
+        return snapshot, [*merged, *takewhile(lambda commit: commit.kind == _APPEND, later)]
+
+    def _combine(self, commits: list[_Commit]) -> DataFrame:
+        return self._scan(commits).drop("commit")
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         schema = StructType(list(self.schema)).add("commit", "string")
@@ -133,13 +147,10 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         snapshot, appended = self._current()
-        base = self._scan(snapshot).drop("commit")
         if not appended:
-            return base
-        changes = self._scan(appended)
-        latest = keep_last(changes, self.keys, ["commit"]) if len(appended) > 1 else changes
-        untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
-        return latest.drop("commit").unionByName(untouched)
+            return self._combine(snapshot)
+        untouched = self._combine(snapshot).join(self._scan(appended).select(*self.keys), self.keys, "left_anti")
+        return self._combine(appended).unionByName(untouched)
 
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
         """Insert or replace ``rows``, which must hold each key at most once."""
@@ -157,21 +168,24 @@ class KeyedTable(Table):
         is_newer = F.col("_stored").isNull() | (F.col("_stored") <= F.col(version))
         return rows.join(rivals, self.keys, "left").where(is_newer).drop("_stored")
 
+    def _combine(self, commits: list[_Commit]) -> DataFrame:
+        rows = self._scan(commits)
+        return (keep_last(rows, self.keys, ["commit"]) if len(commits) > 1 else rows).drop("commit")
+
 
 class TotalsTable(Table):
-    """Running totals by key. Each batch stores only its own changes, and reads add them up."""
+    """Running totals by key. Each batch stores only its own changes, and reads add them up. Zeros are left out."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, total: str):
         super().__init__(spark, path, schema)
         self.total = total
 
-    def read(self) -> DataFrame:
-        """The totals that are not zero."""
-        keys = [name for name in self.schema.fieldNames() if name != self.total]
-        totals = super().read().groupBy(*keys).agg(F.sum(self.total).alias(self.total))
-        return totals.where(F.col(self.total) != 0)
-
     def add(self, changes: DataFrame, batch: str = "") -> None:
         """Add ``changes``, which may be negative, to the totals."""
         self.append(changes, batch)
         self.compact_if_fragmented()
+
+    def _combine(self, commits: list[_Commit]) -> DataFrame:
+        keys = [name for name in self.schema.fieldNames() if name != self.total]
+        totals = self._scan(commits).groupBy(*keys).agg(F.sum(self.total).alias(self.total))
+        return totals.where(F.col(self.total) != 0)

@@ -43,10 +43,10 @@ def stream_table(
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     """The stop list. It is a setting of the analyzers and becomes part of their expressions."""
-    rows = read_table(spark, data_dir, "stop_words").select("word").distinct().take(MAX_STOP_WORDS + 1)
+    rows = read_table(spark, data_dir, "stop_words").select("word").take(MAX_STOP_WORDS + 1)
     if len(rows) > MAX_STOP_WORDS:
         raise ValueError(f"a stop list may hold at most {MAX_STOP_WORDS} words")
-    return sorted(row.word for row in rows)
+    return sorted({row.word for row in rows})
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

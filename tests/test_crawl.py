@@ -87,6 +87,12 @@ def test_refreshing_the_directory_drops_earlier_outlets(feed, directory):
     assert rows(directory.read()) == [("Le Phare", "phare.example"), ("Écho", "echo.example")]
 
 
+def test_outlets_can_be_added_from_a_hand_kept_file(directory, tmp_path):
+    (tmp_path / "outlets.json").write_text(json.dumps({"Ancien": "neuf.example", "Écho": "echo.example"}, indent=2))
+    directory.import_json(f"{tmp_path}/outlets.json")
+    assert rows(directory.read(), "site_domain") == [("echo.example",), ("neuf.example",), ("phare.example",)]
+
+
 def test_merging_twice_leaves_the_same_directory(feed, directory):
     assert rows(merge_directory(feed, directory), "outcome") == [("added",), ("kept",), ("kept",)]
     merged = rows(directory.read())

@@ -42,6 +42,13 @@ def test_one_day_or_hour_can_be_read_alone(spark, tmp_path):
     assert len(landing.read_lines(hour=7).inputFiles()) == 1
 
 
+def test_files_landed_by_other_tools_are_read_and_stray_ones_are_not(spark, tmp_path):
+    (tmp_path / "2024-03-30" / "09").mkdir(parents=True)
+    (tmp_path / "2024-03-30" / "09" / "news.json").write_text("first\nsecond")
+    (tmp_path / "notes.txt").write_text("not in a day and hour folder")
+    assert rows(LandingZone(spark, tmp_path).read_lines().drop("origin")) == [(DAY, 9, "first"), (DAY, 9, "second")]
+
+
 def test_a_record_is_written_with_all_eight_raw_fields(spark, tmp_path):
     LandingZone(spark, tmp_path).write_records(frame(spark, "landed_articles", [record(1, "é\n")]), ["record_id"])
     (file,) = tmp_path.glob("2024-03-30/00/part-*")

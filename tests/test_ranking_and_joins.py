@@ -47,8 +47,14 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     assert rows(salted) == rows(skewed.join(side, "key", how))
 
 
-def test_a_salted_join_spreads_a_hot_key_over_the_tasks(skewed, as_if_large):
-    joined = skew_join(skewed, skewed.groupBy("key").count(), ["key"])
+def test_a_salted_join_spreads_even_copies_of_a_hot_key_over_the_tasks(skewed, as_if_large):
+    joined = skew_join(skewed.select("key"), skewed.groupBy("key").count(), ["key"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
+def test_known_key_counts_spread_a_hot_key_too(skewed, as_if_large):
+    joined = skew_join(skewed, skewed.groupBy("key").count(), ["key"], frequency="count")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 4
 

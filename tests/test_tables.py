@@ -59,6 +59,18 @@ def test_the_last_upsert_of_a_key_wins_before_and_after_compaction(spark, tmp_pa
     assert len(table.unused_folders()) == 3
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_snapshot(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr("kiosque.sources.tables.COMPACT_AFTER", 3)
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "id AS n"))
+    snapshot = set(table.read().inputFiles())
+    for change in [("1", -1), ("2", -2), ("1", -3), ("new", -4), ("2", -5), ("new", -6)]:
+        table.upsert(pairs(change))
+    assert rows(table.read().where("n < 3")) == [("0", 0), ("1", -3), ("2", -5), ("new", -6)]
+    assert snapshot < set(table.read().inputFiles())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
 def test_rows_older_than_the_stored_ones_are_held_back(spark, tmp_path, pairs):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
     table.replace(pairs(("a", 5), ("b", 5), ("c", None)))
