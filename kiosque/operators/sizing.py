@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 MEGABYTE = 1024 * 1024
 
+# Parquet cannot be split below a row group, which usually has this size.
+_ROW_GROUP_BYTES = 128 * MEGABYTE
+
 # Spark sizes exploded rows like the rows they came from. They are taken to be this many times larger.
 _EXPLOSION = 100
 
@@ -27,6 +30,12 @@ def task_count(rows: DataFrame, bytes_per_task: int = MEGABYTE) -> int:
     return max(wanted, spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread a scan over all cores if it is too small to give each a row group. A larger one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _planned_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+
+
 def _planned_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: that of the files for a scan, and a cautious guess after a join."""
     return int(str(_plan(rows).stats().sizeInBytes()))

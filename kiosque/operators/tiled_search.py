@@ -1,0 +1,90 @@
+"""Running about as many keyword searches as there are documents.
+
+A join of keywords to postings would shuffle a row for every search and document that share a term.
+Here searches and documents are both cut into blocks of bounded size. A term's postings in one block
+travel once to each block of searches that asks for the term, however many of them do, and each such
+*tile* of two blocks passes on only the best candidates of each search.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kiosque.operators.joins import skew_join
+from kiosque.operators.ranking import top_k
+from kiosque.operators.search import by_relevance
+from kiosque.sources.scratch import materialize
+from kiosque.tasks.keyword_tiles import CANDIDATE_SCHEMA, best_candidates
+
+POSTINGS_PER_BLOCK = 4_000_000
+
+
+class TiledPostings:
+    """``n_postings`` rows of ``term_no``, ``candidate`` and ``score``, packed to be searched by ``tasks`` tasks."""
+
+    def __init__(self, postings: DataFrame, n_postings: int, tasks: int):
+        self._tasks = tasks
+        # Enough blocks to bound their size, and to give each task two tiles.
+        self._n_blocks = math.ceil(max(n_postings / POSTINGS_PER_BLOCK, math.sqrt(2 * tasks)))
+        in_order = F.sort_array(F.collect_list(F.struct("candidate", "score")))
+        by_block = postings.groupBy("term_no", self._block_of("candidate").alias("block"))
+        self._lists = materialize(by_block.agg(F.count("*").alias("size"), in_order.alias("postings")))
+
+    def best(self, searches: DataFrame, k: int) -> DataFrame:
+        """Each search's ``k`` best candidates by summed ``score``, ties by number.
+
+        A search has a unique number ``seed`` and ``keywords``, each with ``term_no`` and ``df``. A
+        candidate must hold ``required`` of them, and ``min_hits`` of those up to ``max_df``, which alone
+        are read in full. A null ``min_hits`` or ``max_df`` sets no limit.
+        """
+        task = ((F.col("seed_block") * self._n_blocks + F.col("block")) % self._tasks).cast("int")
+        found = (
+            self._route(searches)
+            .select(task.alias("task"), "seed_block", "block", "term_no", "probes", "postings")
+            .repartitionById(self._tasks, "task")
+            .groupBy("task", "seed_block", "block")
+            .applyInArrow(lambda tile: best_candidates(tile, k), CANDIDATE_SCHEMA)
+        )
+        return top_k(found, ["seed"], by_relevance("candidate"), k).drop("rank")
+
+    def matches(self, keywords: DataFrame) -> DataFrame:
+        """A few rows with a ``term_no``, each joined to all postings of its term."""
+        return skew_join(self._lists, keywords, ["term_no"]).select(*keywords.columns, F.inline("postings"))
+
+    def _route(self, searches: DataFrame) -> DataFrame:
+        """Copy each term's probes and postings to the tiles in which they meet."""
+        by_block = _probes(searches).groupBy("term_no", self._block_of("probe.seed").alias("seed_block"))
+        probes = materialize(by_block.agg(F.collect_list("probe").alias("probes")))
+        # Empty arrays reach Arrow many times faster than null ones.
+        both = probes.withColumn("postings", F.array()).unionByName(
+            self._lists.withColumn("probes", F.array()), allowMissingColumns=True
+        )
+        routes = both.groupBy("term_no").agg(
+            F.sum("size").alias("n_postings"),
+            F.collect_list("seed_block").alias("seed_blocks"),
+            F.collect_list("block").alias("blocks"),
+        )
+
+        def own_or_each(own: str, each: str) -> Column:
+            return F.explode(F.when(F.col(own).isNull(), F.col(each)).otherwise(F.array(own)))
+
+        return (
+            skew_join(both, routes, ["term_no"], frequency="n_postings")
+            .withColumn("seed_block", own_or_each("seed_block", "seed_blocks"))
+            .withColumn("block", own_or_each("block", "blocks"))
+        )
+
+    def _block_of(self, number: str) -> Column:
+        return F.pmod(number, F.lit(self._n_blocks))
+
+
+def _probes(searches: DataFrame) -> DataFrame:
+    """One row per search and keyword, telling how many of the lists that are read a candidate needs to be in."""
+    n_unread = F.size(F.filter("keywords", lambda keyword: keyword["df"] > F.col("max_df")))
+    asking = searches.withColumn("needed", F.greatest(F.col("required") - n_unread, "min_hits"))
+    is_read = F.coalesce(F.col("df") <= F.col("max_df"), F.lit(True))
+    probe = F.struct("seed", "required", "needed", is_read.alias("is_read"))
+    return asking.select("*", F.inline("keywords")).select("term_no", probe.alias("probe"))

@@ -4,10 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kiosque.sources.paths import StoragePath
-
-# Parquet cannot be split below a row group, which usually has this size.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+from kiosque.operators.sizing import spread
 
 MAX_STOP_WORDS = 100_000
 
@@ -18,16 +15,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for text analysis, which costs far more than the scan.
-
-    A table too small to give every core a row group is spread over the cores first. Larger tables
-    are not shuffled.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if StoragePath(spark, f"{data_dir}/{name}.parquet").size() < cores * _ROW_GROUP_BYTES:
-        return table.repartition(cores)
-    return table
+    """Read a table for text analysis, which costs far more than the scan and should use every core."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def stream_table(

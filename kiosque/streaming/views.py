@@ -19,6 +19,7 @@ from kiosque.operators.directory import last_domains
 from kiosque.operators.feed import select_items
 from kiosque.operators.joins import skew_join
 from kiosque.operators.matching import match_all
+from kiosque.operators.sizing import spread
 from kiosque.operators.vectors import MIN_COUNTED_LENGTH
 from kiosque.sources.scratch import materialize
 from kiosque.sources.tables import KeyedTable, Table, TotalsTable
@@ -100,7 +101,7 @@ class SearchAlerts(LiveView):
         self._alerts = Table(spark, path, "request_id bigint, article_id string")
 
     def update(self, rows: DataFrame, batch: str) -> None:
-        items = rows.withColumns({"article_id": article_key(), "source_name": F.col("source.name")})
+        items = spread(rows).withColumns({"article_id": article_key(), "source_name": F.col("source.name")})
         matches = match_all(items, ["item_id", "article_id", "source_name"], self._requests)
         chosen = skew_join(matches, self._requests.select("request_id", "sources"), ["request_id"])
         alert = ["request_id", "article_id"]
@@ -140,7 +141,7 @@ class WatchedWords(LiveView):
 
     def update(self, rows: DataFrame, batch: str) -> None:
         terms = self._analyzer(F.col("full_text"))
-        self._weights.add(seed_weights(corpus_texts(rows), "record_id", terms, self._seeds), batch)
+        self._weights.add(seed_weights(corpus_texts(spread(rows)), "record_id", terms, self._seeds), batch)
 
     def read(self) -> DataFrame:
         return strongest_of_seeds(self._weights.read())

@@ -1,4 +1,4 @@
-"""The task-side step of ``SimilarDocuments``: run one block of searches against one block of candidates."""
+"""The task-side step of ``TiledPostings``: run one block of searches against one block of candidates."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def best_candidates(tile: pa.Table, k: int) -> pa.Table:
         order = np.flatnonzero(n_held >= required[search])
         order = order[np.lexsort((-np.rint(score[order] * 1e6), search[order]))]
         best = order[np.arange(len(order)) - np.searchsorted(search[order], search[order]) < k]
-        found.append({"seed": seeds[search[best]], "candidate": lists.profiles[candidate[best]], "score": score[best]})
+        found.append({"seed": seeds[search[best]], "candidate": lists.numbers[candidate[best]], "score": score[best]})
     return pa.concat_tables(map(pa.table, found))
 
 
@@ -44,24 +44,24 @@ class _PostingLists:
 
     def __init__(self, lists: pa.Table):
         lists = lists.sort_by("term_no")
-        profiles, self._scores = _fields(lists["postings"].combine_chunks())
+        numbers, self._scores = _fields(lists["postings"].combine_chunks())
         self.term_nos = lists["term_no"].to_numpy()
         self.sizes = np.append(pc.list_value_length(lists["postings"]).to_numpy(), 0)
-        self.profiles, self._candidates = np.unique(profiles, return_inverse=True)
+        self.numbers, self._candidates = np.unique(numbers, return_inverse=True)
         self._starts = np.cumsum(self.sizes) - self.sizes
-        self._keys = np.repeat(np.arange(len(self.sizes)), self.sizes) * len(self.profiles) + self._candidates
+        self._keys = np.repeat(np.arange(len(self.sizes)), self.sizes) * len(self.numbers) + self._candidates
 
     def meet(self, keywords: np.ndarray, read_sizes: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row of list numbers with the candidates that occur in enough of those it reads, in order."""
         starts, sizes = self._starts[keywords].ravel(), read_sizes.ravel()
         met = self._candidates[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
         rows = np.repeat(np.arange(len(keywords)), read_sizes.sum(axis=1))
-        pairs, hits = np.unique(rows * len(self.profiles) + met, return_counts=True)
-        return np.divmod(pairs[hits >= needed[pairs // len(self.profiles)]], len(self.profiles))
+        pairs, hits = np.unique(rows * len(self.numbers) + met, return_counts=True)
+        return np.divmod(pairs[hits >= needed[pairs // len(self.numbers)]], len(self.numbers))
 
     def look_up(self, keywords: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many of its row of lists each candidate is in, and its summed score there."""
-        wanted = keywords.T * len(self.profiles) + candidates
+        wanted = keywords.T * len(self.numbers) + candidates
         at = np.searchsorted(self._keys, wanted).clip(max=len(self._keys) - 1)
         held = self._keys[at] == wanted
         return held.sum(axis=0), (self._scores[at] * held).sum(axis=0)
