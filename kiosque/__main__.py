@@ -1,3 +1,6 @@
+"""Lets ``python -m kiosque`` and ``spark-submit`` run the command line."""
+
 from kiosque.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

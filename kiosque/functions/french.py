@@ -88,7 +88,7 @@ def strip_inflection(word: Column) -> Column:
 def light_stem(word: Column) -> Column:
     """The light stem of a lower-case word: ``chanteuses`` gives ``chant``, ``chevaux`` gives ``cheval``.
 
-    This costs several pattern matches, so apply it to a vocabulary rather than to every occurrence.
+    This costs a few dozen comparisons, so apply it to a vocabulary rather than to every occurrence.
     """
     steps = [partial(_rewrite_suffix, rules) for rules in _SUFFIX_STEPS]
     steps += [F.rtrim, _fold_spelling, _drop_final_ie, _drop_verb_ending]
@@ -96,12 +96,18 @@ def light_stem(word: Column) -> Column:
 
 
 def _rewrite_suffix(rules: tuple[Suffix, ...], word: Column) -> Column:
-    # One alternative per rule skips ahead to its ending, so the first rule that fits decides.
-    fitting = "|".join(rf"(?=.{{{rule.longer_than + 1}}}).*(?={rule.ending}\z)" for rule in rules)
-    ending = F.regexp_extract(word, rf"\A(?:{fitting})(.*)", 1)
-    replacements = {"": "", **{rule.ending: rule.replacement + _FINISHED * rule.final for rule in rules}}
-    replacement = F.str_to_map(F.lit(",".join(map(":".join, replacements.items()))))[ending]
-    return F.concat(F.left(word, F.length(word) - F.length(ending)), replacement)
+    length = F.length(word)
+    rewrites = (
+        F.when(
+            word.endswith(rule.ending) & (length > rule.longer_than),
+            F.concat(
+                F.left(word, length - len(rule.ending)),
+                F.lit(rule.replacement + (_FINISHED if rule.final else "")),
+            ),
+        )
+        for rule in rules
+    )
+    return F.coalesce(*rewrites, word)
 
 
 def _if_long(word: Column, changed: Column) -> Column:

@@ -17,8 +17,7 @@ from kiosque.sources.landing import LandingZone
 from kiosque.sources.paths import safe_name
 from kiosque.sources.scratch import materialize
 from kiosque.sources.stores import Collection, Quarantine
-from kiosque.sources.tables import TotalsTable
-from kiosque.sources.warehouse import write_table
+from kiosque.sources.tables import TotalsTable, replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -95,8 +94,8 @@ def sort_out_lines(lines: DataFrame, output: str, strict: bool = False) -> DataF
     With ``strict`` any rejected line then fails the run.
     """
     checked = materialize(validation.check_lines(lines).drop("record"))
-    write_table(checked.where(F.col("outcome") == validation.ACCEPTED).select(*lines.columns), f"{output}/accepted")
-    rejected = write_table(validation.rejected_lines(checked), f"{output}/rejected")
+    replace_table(checked.where(F.col("outcome") == validation.ACCEPTED).select(*lines.columns), f"{output}/accepted")
+    rejected = replace_table(validation.rejected_lines(checked), f"{output}/rejected")
     if strict:
         fail_on_any(rejected.drop("raw_line"), "lines break the schema")
     return rejected

@@ -65,7 +65,8 @@ def nearest_words(vectors: DataFrame, k: int = 20, words_per_block: int = WORDS_
     """Each word's ``k`` nearest by cosine, exactly: ``neighbour``, ``word_rank`` and ``similarity``.
 
     The space is cut into cells around randomly chosen words. A block of words is compared only with
-    the cells that could hold a nearer word than it has found within itself.
+    the cells that could hold a nearer word than it has found within itself. In many dimensions that is
+    most cells, and the work then grows with the square of the vocabulary.
     """
     n_cells = min(math.ceil(vectors.count() / words_per_block), MAX_CELLS)
     centres = np.array([row.vector for row in vectors.orderBy(F.xxhash64("word")).take(n_cells)])
@@ -76,8 +77,12 @@ def nearest_words(vectors: DataFrame, k: int = 20, words_per_block: int = WORDS_
         partial(plan_visits, centres=centres, k=k), f"{blocks.schema.toDDL()}, bars array<double>, visits array<long>"
     )
     visitors = planned.select(F.explode("visits").alias("cell"), "words", "vectors", "bars")
-    residents = blocks.toDF("cell", "residents", "resident_vectors")
-    tiles = skew_join(visitors.repartition(task_count(blocks)), residents, ["cell"])
+    residents = blocks.select("block_no", F.col("words").alias("residents"), F.col("vectors").alias("resident_vectors"))
+    tiles = (
+        skew_join(visitors, blocks.select("cell", "block_no"), ["cell"])
+        .repartition(task_count(blocks), "block_no")
+        .join(residents, "block_no")
+    )
     compared = tiles.mapInPandas(partial(nearest_residents, k=k), "word string, neighbour string, similarity double")
     ranked = top_k(compared, ["word"], [F.desc("similarity"), "neighbour"], k, "word_rank")
     return ranked.select("word", "neighbour", "word_rank", "similarity")
@@ -91,4 +96,5 @@ def _pack(placed: DataFrame, size: int) -> DataFrame:
         .groupBy("cell", F.pmod(F.xxhash64("word"), F.ceil(F.col("count") / size)))
         .agg(F.sort_array(F.collect_list(F.struct("word", "vector"))).alias("block"))
     )
-    return materialize(packed.select("cell", "block.word", "block.vector").toDF("cell", "words", "vectors"))
+    blocks = packed.select(F.monotonically_increasing_id(), "cell", "block.word", "block.vector")
+    return materialize(blocks.toDF("block_no", "cell", "words", "vectors"))

@@ -14,7 +14,8 @@ from kiosque.schemas import FOLDER_COLUMNS
 from kiosque.sources.landing import LandingZone
 from kiosque.sources.scratch import output_folder
 from kiosque.sources.stores import OutletDirectory
-from kiosque.sources.warehouse import read_table, write_table
+from kiosque.sources.tables import replace_table
+from kiosque.sources.warehouse import read_table
 
 
 def daily_crawl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,7 +31,7 @@ def daily_crawl(spark: SparkSession, data_dir: str, output: str | None = None) -
         landing,
         scheduled_runs(read_table(spark, data_dir, "crawl_triggers")),
     )
-    write_table(report, f"{output}/report")
+    replace_table(report, f"{output}/report")
     records = validation.accepted_records(validation.check_lines(landing.read_lines()))
     return records.select(*FOLDER_COLUMNS, F.col("source.name").alias("source_name"), "title", "url", "published_at")
 

@@ -18,7 +18,8 @@ from kiosque.schemas import FOLDER_COLUMNS, RECORD_COLUMNS
 from kiosque.sources.landing import LandingZone
 from kiosque.sources.scratch import materialize, output_folder
 from kiosque.sources.stores import Quarantine
-from kiosque.sources.warehouse import read_table, read_text_table, write_table
+from kiosque.sources.tables import replace_table
+from kiosque.sources.warehouse import read_table, read_text_table
 
 
 def read_landed_files(
@@ -45,7 +46,7 @@ def load_articles(spark: SparkSession, data_dir: str, output: str | None = None)
     output = output_folder(spark, output)
     load = load_records(read_table(spark, data_dir, "landed_articles"))
     Quarantine(spark, f"{output}/quarantine").upsert(load.rejected)
-    return write_table(load.articles.select(*CURATED_COLUMNS), f"{output}/articles")
+    return replace_table(load.articles.select(*CURATED_COLUMNS), f"{output}/articles")
 
 
 def index_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

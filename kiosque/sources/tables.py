@@ -189,3 +189,10 @@ class TotalsTable(Table):
         keys = [name for name in self.schema.fieldNames() if name != self.total]
         totals = self._scan(commits).groupBy(*keys).agg(F.sum(self.total).alias(self.total))
         return totals.where(F.col(self.total) != 0)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the whole ``Table`` at ``path`` and return it as stored. For jobs that may be retried."""
+    table = Table(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()
