@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 ColumnOrName = Column | str
 
@@ -47,3 +48,19 @@ def within_bounds(value: ColumnOrName, lower: ColumnOrName, upper: ColumnOrName)
     value, lower, upper = as_column(value), as_column(lower), as_column(upper)
     inside = (lower.isNull() | (value >= lower)) & (upper.isNull() | (value <= upper))
     return F.coalesce(inside, F.lit(False))
+
+
+def row_digest(rows: DataFrame, seed: int = 0) -> Column:
+    """A hash of each whole row, but for maps and variants, which Spark does not hash."""
+    return F.xxhash64(F.lit(seed), *_hashable_parts(F.struct(*map(_quoted, rows.columns)), rows.schema))
+
+
+def _hashable_parts(value: Column, kind: DataType) -> list[Column]:
+    if "map<" not in kind.simpleString() and "variant" not in kind.simpleString():
+        return [value]
+    fields = kind.fields if isinstance(kind, StructType) else []
+    return [part for field in fields for part in _hashable_parts(value[field.name], field.dataType)]
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

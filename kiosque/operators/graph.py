@@ -36,9 +36,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     for level in count():
         owner = F.greatest(F.xxhash64(F.lit(level), "src"), F.xxhash64(F.lit(level), "dst"))
-        partitioned = edges.select("src", "dst", owner.alias("owner")).hint("rebalance", "owner").drop("owner")
-        forests = partitioned.mapInArrow(local_roots, f"node {node_type}, root {node_type}")
-        # A node has at most one root in each partition.
+        partitioned = edges.select("src", "dst", owner.alias("owner")).hint("rebalance", "owner")
+        by_owner = partitioned.sortWithinPartitions("owner").drop("owner")
+        forests = by_owner.mapInArrow(local_roots, f"node {node_type}, root {node_type}")
+        # A node has at most one root in each share of a partition.
         roots = materialize(forests.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
         least = F.col("roots")[0]
         levels.append(roots.select("node", least.alias("component")))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiosque.functions.columns import row_digest
 from kiosque.operators.sizing import fits_broadcast
 from kiosque.sources.scratch import materialize
 
@@ -47,7 +48,7 @@ def skew_join(
     def with_shard_count(rows: DataFrame) -> DataFrame:
         return rows.select("*", key).join(most_frequent, "_key", "left").fillna({"_shards": 1})
 
-    shard_of_row = F.pmod(F.xxhash64(*large.columns), "_shards")
+    shard_of_row = F.pmod(row_digest(large), "_shards")
     every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_shards") - 1))
     split = with_shard_count(large).select(*columns, shard_of_row.alias("_shard"))
     repeated = with_shard_count(side).select(*side.columns, every_shard.alias("_shard"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +16,10 @@ from kiosque.sources.paths import StoragePath, TemporaryFolder
 from kiosque.sources.warehouse import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> StoragePath:
@@ -39,12 +43,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a written copy, which lasts as long as the application or scope.
 
     Like a checkpoint this cuts lineage and survives lost executors. As Parquet it also gives later
-    steps column pruning and a true size to choose their joins by.
+    steps column pruning and a true size to choose their joins by. The shuffle files that led to the
+    copy are of no further use, and are freed at once.
     """
     folder = TemporaryFolder(shared_folder(rows.sparkSession))
     if scope := _scope.get():
         scope.callback(folder.remove)
-    return write_table(rows, str(folder / "rows"))
+    with _enabled(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING):
+        copy = write_table(rows, str(folder / "rows"))
+    _folders[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free copies that ``materialize`` returned and that nothing will read again."""
+    for copy in copies:
+        _folders.pop(copy).remove()
+
+
+def materialized[**P](build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function return a written copy of its result, and free the copies it made on the way."""
+
+    @wraps(build)
+    def build_and_write(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with ExitStack() as steps:
+            outer = _scope.set(steps)
+            try:
+                rows = build(*arguments, **options)
+            finally:
+                _scope.reset(outer)
+            return materialize(rows)
+
+    return build_and_write
 
 
 @contextmanager
@@ -53,3 +83,13 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
+
+
+@contextmanager
+def _enabled(spark: SparkSession, setting: str) -> Iterator[None]:
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)

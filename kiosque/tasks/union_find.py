@@ -1,28 +1,33 @@
-"""The task-side step of ``connected_components``: merge the edges of one partition."""
+"""The task-side step of ``connected_components``: merge a bounded share of the edges."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Arrow batches merged at a time: two million edges at Spark's usual batch size, however large the partition.
+BATCHES_PER_MERGE = 200
+
 
 def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each ``node`` of the (``src``, ``dst``) edges the least node they connect it to as ``root``."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    nodes = pc.unique(pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)).sort()
-    src, dst = (pc.index_in(edges[end], nodes).to_numpy() for end in ("src", "dst"))
-
-    parent = np.arange(len(nodes))
-    while len(src):
-        np.minimum.at(parent, np.maximum(src, dst), np.minimum(src, dst))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        apart = parent[src] != parent[dst]
-        src, dst = parent[src[apart]], parent[dst[apart]]
-    yield pa.record_batch({"node": nodes, "root": nodes.take(parent)})
+    """For each share of the (``src``, ``dst``) edges, give each ``node`` the least node they tie it to as ``root``."""
+    for share in batched(batches, BATCHES_PER_MERGE):
+        edges = pa.Table.from_batches(share)
+        nodes = pc.unique(pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)).sort()
+        src, dst = (pc.index_in(edges[end], nodes).to_numpy() for end in ("src", "dst"))
+        yield pa.record_batch({"node": nodes, "root": nodes.take(unite(np.arange(len(nodes)), src, dst))})
+
+
+def unite(roots: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Add edges to a forest in which ``roots`` names the least member of each node's tree."""
+    roots = roots.copy()
+    while (apart := roots[src] != roots[dst]).any():
+        src, dst = roots[src[apart]], roots[dst[apart]]
+        np.minimum.at(roots, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+    return roots
