@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -20,6 +21,7 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_settings_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> StoragePath:
@@ -49,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = TemporaryFolder(shared_folder(rows.sparkSession))
     if scope := _scope.get():
         scope.callback(folder.remove)
-    with _enabled(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING):
+    with _shuffle_cleanup(rows.sparkSession):
         copy = write_table(rows, str(folder / "rows"))
     _folders[copy] = folder
     return copy
@@ -86,10 +88,14 @@ def scratch_scope() -> Iterator[None]:
 
 
 @contextmanager
-def _enabled(spark: SparkSession, setting: str) -> Iterator[None]:
-    earlier = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of the queries in the block. Only the thread that turned this on turns it off."""
+    with _settings_lock:
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(setting, earlier)
+        if was_off:
+            with _settings_lock:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
