@@ -7,28 +7,31 @@ so a hub does not pull the whole graph together as it would in plain label propa
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiosque.operators.joins import skew_join
-from kiosque.sources.scratch import materialize
+from kiosque.sources.scratch import materialize, materialized, release
+
+# A smaller rise of modularity counts as none.
+MIN_GAIN = 1e-4
 
 
-def find_communities(nodes: DataFrame, edges: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame:
-    """Give each ``node`` a ``community``, named after its least member.
+@materialized
+def find_communities(nodes: DataFrame, edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+    """Give each ``node`` a ``community``, named after its least member. Runs until modularity stops rising.
 
     ``edges`` have ``src``, ``dst`` and ``weight`` and list every link both ways.
     """
     edges = materialize(edges.select("src", "dst", "weight"))
     total_weight = edges.agg(F.sum("weight")).first()[0]
-    members = nodes.select("node", F.col("node").alias("community"))
-    for level in range(levels if total_weight else 0):
-        labels = _move_nodes(edges, total_weight, sweeps)
-        members = _rename(members, "community", labels)
-        if level < levels - 1:
-            merged = _rename(_rename(edges, "src", labels), "dst", labels)
-            edges = materialize(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    members = materialize(members)
+    members = materialize(nodes.select("node", F.col("node").alias("community")))
+    while total_weight and (labels := _move_nodes(edges, total_weight, min_gain)) is not None:
+        spent = (labels, members, edges)
+        members, edges = materialized(_rename)(members, "community", labels), _contract(edges, labels)
+        release(*spent)
     names = members.groupBy(F.col("community").alias("label")).agg(F.min("node").alias("least"))
     return _rename(members, "community", names.toDF("node", "community"))
 
@@ -42,33 +45,59 @@ def modularity(edges: DataFrame, communities: DataFrame) -> float:
     return totals.agg(F.sum("inside") / total - F.sum(F.col("volume") ** 2) / total**2).first()[0] or 0.0
 
 
-def _move_nodes(edges: DataFrame, total_weight: float, sweeps: int) -> DataFrame:
-    """Let all nodes choose their best community at once, ``sweeps`` times."""
+def _move_nodes(edges: DataFrame, total_weight: float, min_gain: float) -> DataFrame | None:
+    """The ``community`` of each ``node`` once sweeps raise modularity no further, or None if none did."""
+    links = _links(edges)
+    alone = links.where(F.col("src") == F.col("dst")).select("src", "degree", "dst").toDF("node", "degree", "community")
+    first = labels = _with_best_choice(links, alone, total_weight)
+    quality, failures = labels.agg(F.sum("quality")).first()[0], 0
+    for sweep in count():
+        # Moves go one way through a fixed order of communities per sweep, so neighbours never swap places.
+        may_move = (F.xxhash64("best") > F.xxhash64("community")) == F.lit(sweep % 2 == 0)
+        moved = labels.withColumn("community", F.when(may_move, F.col("best")).otherwise(F.col("community")))
+        trial = _with_best_choice(links, moved, total_weight)
+        gain = trial.agg(F.sum("quality")).first()[0] - quality
+        if gain > min_gain:
+            release(labels)
+            labels, quality, failures = trial, quality + gain, 0
+        else:
+            release(trial)
+            failures += 1
+        if failures == 2:
+            release(links)
+            return None if labels is first else labels
+
+
+@materialized
+def _links(edges: DataFrame) -> DataFrame:
+    """The edges with the ``degree`` of their source. A weightless loop keeps a node's community among its choices."""
     degrees = edges.groupBy("src").agg(F.sum("weight").cast("double").alias("degree"))
-    # A weightless link to itself keeps a node's own community among its choices.
     stays = degrees.select("src", F.col("src").alias("dst"), F.lit(0).alias("weight"))
-    links = materialize(skew_join(edges.where(F.col("src") != F.col("dst")).unionByName(stays), degrees, ["src"]))
-    labels = links.where(F.col("src") == F.col("dst")).select(
-        F.col("src").alias("node"), "degree", F.col("src").alias("community")
-    )
+    return skew_join(edges.where(F.col("src") != F.col("dst")).unionByName(stays), degrees, ["src"])
 
+
+@materialized
+def _with_best_choice(links: DataFrame, labels: DataFrame, total_weight: float) -> DataFrame:
+    """Add the ``best`` community for each node, and its ``quality``, which sums to modularity plus a constant."""
+    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
+    sized = skew_join(labels.select(F.col("node").alias("dst"), "community"), volumes, ["community"], frequency="size")
+    neighbours = links.join(materialize(sized), "dst")
+    pulls = neighbours.groupBy("src", "degree", "community", "volume").agg(
+        F.sum("weight").alias("pull"), F.max(F.col("src") == F.col("dst")).alias("is_own")
+    )
     degree, is_own = F.col("degree"), F.col("is_own")
     gain = F.col("pull") - degree * (F.col("volume") - F.when(is_own, degree).otherwise(0)) / total_weight
-    best, own = F.col("best"), F.col("own")
-    for sweep in range(sweeps):
-        volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-        neighbours = skew_join(links, labels.select(F.col("node").alias("dst"), "community"), ["dst"])
-        pulls = neighbours.groupBy("src", "degree", "community").agg(
-            F.sum("weight").alias("pull"), F.max(F.col("src") == F.col("dst")).alias("is_own")
-        )
-        choices = skew_join(pulls, volumes, ["community"]).groupBy(F.col("src").alias("node"), "degree").agg(
-            F.max_by("community", F.struct(gain, is_own, F.xxhash64("community"))).alias("best"),
-            F.max(F.when(is_own, F.col("community"))).alias("own"),
-        )
-        # Moves go one way through a fixed order of communities per sweep, so neighbours never swap places.
-        may_move = (F.xxhash64(best) > F.xxhash64(own)) == F.lit(sweep % 2 == 0)
-        labels = materialize(choices.select("node", "degree", F.when(may_move, best).otherwise(own).alias("community")))
-    return labels
+    return pulls.groupBy(F.col("src").alias("node"), "degree").agg(
+        F.max(F.when(is_own, F.col("community"))).alias("community"),
+        F.max_by("community", F.struct(gain, is_own, F.xxhash64("community"))).alias("best"),
+        F.max(F.when(is_own, gain / total_weight)).alias("quality"),
+    )
+
+
+@materialized
+def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    merged = _rename(_rename(edges, "src", labels), "dst", labels)
+    return merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
 def _rename(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiosque.operators.joins import ROWS_PER_SHARD, skew_join
-from kiosque.operators.sizing import fits_broadcast
-from kiosque.sources.scratch import materialize
-from kiosque.tasks.chains import walk_on
+from kiosque.sources.scratch import materialize, materialized, release
 from kiosque.tasks.union_find import local_roots
 
 DAMPING = 0.85
@@ -20,9 +18,6 @@ PAGERANK_ITERATIONS = 20
 # PageRank writes its scores after this many iterations, to keep plans short.
 _ITERATIONS_PER_PLAN = 5
 
-# A search that goes deeper than this is following chains.
-_USUAL_DEPTH = 8
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges with its ``component``, the least node it is connected to.
@@ -61,6 +56,7 @@ def with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:
     return skew_join(rows, sizes, [group], frequency=name).select(*rows.columns, name)
 
 
+@materialized
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = PAGERANK_ITERATIONS) -> DataFrame:
     """The weighted PageRank ``score`` and ``n_neighbours`` of each ``node``.
 
@@ -91,6 +87,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = PAGERANK_ITER
     scores = degrees.select("node", shards.alias("shards"), F.lit(isolated_score).alias("score"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     received = F.sum(F.col("score") * F.col("share"))
+    written = []
     for iteration in range(1, iterations + 1):
         isolated_score = (1 - DAMPING + DAMPING * n_isolated * isolated_score) / n_nodes
         scores = (
@@ -101,37 +98,36 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = PAGERANK_ITER
         )
         if iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
+            release(*written)
+            written = [scores]
     linked = scores.join(degrees, "node").select("node", "score", "n_neighbours")
     return nodes.join(linked, "node", "left").fillna({"score": isolated_score, "n_neighbours": 0})
 
 
+@materialized
 def hops_from(memberships: DataFrame, start: str) -> DataFrame:
     """Breadth-first search among nodes that are linked when they share a group.
 
     ``memberships`` has ``group`` and ``node``. Returns each reachable ``node`` with its ``hops`` and
     ``via``, its least neighbour one hop nearer. Steps go through the groups, so no links are built.
+    The memberships are written once, and each hop writes only what it reaches.
     """
-    remaining = materialize(memberships)
-    origin = remaining.where(F.col("node") == start).select("node").distinct()
-    frontier = materialize(origin.withColumn("via", F.lit(None).cast("string")))
-    levels = [frontier.withColumn("hops", F.lit(0))]
-    while not frontier.isEmpty():
-        reached = frontier.select("node")
-        if len(levels) > _USUAL_DEPTH and fits_broadcast(remaining):
-            levels.append(_walk_chains(remaining, reached, hops=len(levels) - 1))
-            break
-        entered = skew_join(remaining, reached, ["node"], "left_semi").groupBy("group").agg(F.min("node").alias("via"))
-        remaining = materialize(skew_join(remaining, reached, ["node"], "left_anti"))
-        frontier = materialize(skew_join(remaining, entered, ["group"]).groupBy("node").agg(F.min("via").alias("via")))
-        levels.append(frontier.withColumn("hops", F.lit(len(levels))))
-    return reduce(DataFrame.unionByName, levels).select("node", "hops", "via")
-
-
-def _walk_chains(remaining: DataFrame, reached: DataFrame, hops: int) -> DataFrame:
-    """Finish a deep search in one step rather than a job per hop. ``remaining`` must be known to be small."""
-    rest = remaining.join(reached.withColumn("reached", F.lit(True)), "node", "left")
-    further = rest.groupBy().applyInPandas(walk_on, "node string, hops int, via string")
-    return further.withColumn("hops", F.col("hops") + hops)
+    memberships = materialize(with_group_size(memberships, "node", "degree"))
+    origin = memberships.where(F.col("node") == start).select("node", "degree").distinct()
+    levels = [materialize(origin.withColumn("via", F.lit(None).cast("string")))]
+    while not levels[-1].isEmpty():
+        levels.append(_next_level(memberships, levels[-2:]))
+    numbered = (level.select("node", F.lit(hops).alias("hops"), "via") for hops, level in enumerate(levels))
+    return reduce(DataFrame.union, numbered)
+
+
+@materialized
+def _next_level(memberships: DataFrame, last_two: list[DataFrame]) -> DataFrame:
+    """The nodes one hop beyond the last level. Links go both ways, so no neighbour of it lies further back than one."""
+    reached = skew_join(memberships.drop("degree"), last_two[-1], ["node"], "left_semi", frequency="degree")
+    entered = materialize(reached.groupBy("group").agg(F.min("node").alias("via")))
+    neighbours = memberships.join(entered, "group").join(reduce(DataFrame.union, last_two), "node", "left_anti")
+    return neighbours.groupBy("node", "degree").agg(F.min("via").alias("via"))
 
 
 def _relabel(labels: DataFrame, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from kiosque.operators.communities import find_communities, modularity
@@ -44,3 +45,12 @@ def test_planted_communities_are_recovered_despite_a_hub(spark):
     assert found.pop("lone") == "lone" and found.pop("hub")
     assert found == {member: f"{member[0]}00" for member in members}
     assert modularity(edges, communities) > 0.5
+
+
+def test_communities_keep_growing_for_as_long_as_modularity_rises(spark):
+    # On a long ring the best communities are arcs of about the square root of its length, far beyond a few merges.
+    n_nodes = 3600
+    links = spark.range(n_nodes).selectExpr("id AS a", f"(id + 1) % {n_nodes} AS b")
+    edges = links.select(both_ways("a", "b"), F.lit(1).alias("weight"))
+    communities = find_communities(spark.range(n_nodes).toDF("node"), edges)
+    assert modularity(edges, communities) == pytest.approx(1 - 2 / n_nodes**0.5, abs=0.003)
