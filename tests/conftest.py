@@ -27,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """A warehouse of a few thousand realistic articles."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("TEST_DATA_DIR does not name the sample warehouses")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -47,7 +49,6 @@ def as_if_large(spark, monkeypatch):
     """Make small data take the paths of large data: no broadcasts, many partitions, salted keys."""
     monkeypatch.setattr("kiosque.operators.joins.ROWS_PER_SHARD", 10)
     monkeypatch.setattr("kiosque.operators.graph.ROWS_PER_SHARD", 10)
-    monkeypatch.setattr("kiosque.operators.tiled_search.POSTINGS_PER_BLOCK", 200)
     monkeypatch.setattr("kiosque.operators.cooccurrence.TILE_SIDE", 4)
     monkeypatch.setattr("kiosque.operators.text_index.MAX_PUSHED_TERMS", 1)
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
