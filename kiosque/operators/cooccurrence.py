@@ -45,17 +45,16 @@ class Cooccurrence:
 
     def weights(self, min_df: int = 1) -> DataFrame:
         """``weight`` and ``n_texts`` of each ``term_a`` before ``term_b``, both in at least ``min_df`` texts."""
-        cells = product_cells(self._texts if min_df <= 1 else self._frequent(min_df), "vector")
-        return cells.groupBy(F.col("a.term").alias("term_a"), F.col("b.term").alias("term_b")).agg(
-            F.sum("copies").alias("n_texts"), F.sum("weight").alias("weight")
-        )
+        return _pair_totals(product_cells(self._texts if min_df <= 1 else self._frequent(min_df), "vector"))
 
     def matrix(self) -> DataFrame:
-        """The ``weights`` with the strengths ``a_to_b`` and ``b_to_a``."""
-        pairs = self.weights()
-        for term, strength in (("term_a", "a_to_b"), ("term_b", "b_to_a")):
-            pairs = _with_strength(pairs, self.terms, term, strength)
-        return pairs
+        """The ``weights`` with the strengths ``a_to_b`` and ``b_to_a``.
+
+        Own weights are attached to the texts' terms beforehand, so the pairs are shuffled once and never joined.
+        """
+        a_to_b, b_to_a = (F.sum("weight") / F.max(f"{term}.own_weight") for term in "ab")
+        cells = product_cells(self._annotated(self.terms), "vector")
+        return _pair_totals(cells, a_to_b.alias("a_to_b"), b_to_a.alias("b_to_a"))
 
     def strongest(self, k: int = ASSOCIATIONS_RETURNED) -> DataFrame:
         """The ``k`` heaviest ``neighbour`` terms of every ``term``, with ``rank`` and ``strength``.
@@ -75,7 +74,7 @@ class Cooccurrence:
         directed = pairs.select("*", both_ways("term_a", "term_b").alias("term", "neighbour"))
         bar = F.when(F.col("term") == F.col("term_a"), F.col("bar_a")).otherwise(F.col("bar_b"))
         contenders = directed.where(F.col("weight") >= bar).select("term", "neighbour", "weight")
-        return _with_strength(_heaviest(contenders, k), bars, "term", "strength")
+        return _with_strength(_heaviest(contenders, k), bars)
 
     def mutual_links(self, min_df: int, min_strength: float = 0.5) -> DataFrame:
         """The pairs (``term_a``, ``term_b``) whose strength is at least ``min_strength`` both ways."""
@@ -196,7 +195,7 @@ def strongest_of_seeds(weights: DataFrame, k: int = ASSOCIATIONS_RETURNED) -> Da
     weights = materialize(weights)
     is_own = F.col("term") == F.col("neighbour")
     own_weights = weights.where(is_own).select("term", F.col("weight").alias("own_weight"))
-    return _with_strength(_heaviest(weights.where(~is_own), k), own_weights, "term", "strength").select(
+    return _with_strength(_heaviest(weights.where(~is_own), k), own_weights).select(
         F.col("term").alias("seed"),
         F.col("neighbour").alias("word"),
         F.col("rank").alias("word_rank"),
@@ -205,6 +204,11 @@ def strongest_of_seeds(weights: DataFrame, k: int = ASSOCIATIONS_RETURNED) -> Da
     )
 
 
+def _pair_totals(cells: DataFrame, *more: Column) -> DataFrame:
+    pairs = cells.groupBy(F.col("a.term").alias("term_a"), F.col("b.term").alias("term_b"))
+    return pairs.agg(F.sum("copies").alias("n_texts"), F.sum("weight").alias("weight"), *more)
+
+
 def _totals() -> list[Column]:
     return [F.sum("copies").alias("df"), F.sum(F.col("copies") * F.col("tf") * F.col("tf")).alias("own_weight")]
 
@@ -226,7 +230,7 @@ def _heaviest(weights: DataFrame, k: int) -> DataFrame:
     return top_k(weights, ["term"], [F.desc("weight"), "neighbour"], k)
 
 
-def _with_strength(weights: DataFrame, terms: DataFrame, of: str, name: str) -> DataFrame:
-    own_weights = terms.select(F.col("term").alias(of), "own_weight")
+def _with_strength(weights: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add the ``strength`` of a few ``weights`` per term."""
     strength = F.col("weight") / F.col("own_weight")
-    return skew_join(weights, own_weights, [of]).select(*weights.columns, strength.alias(name))
+    return weights.join(terms.select("term", "own_weight"), "term").select(*weights.columns, strength.alias("strength"))
