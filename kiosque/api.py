@@ -8,16 +8,19 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 
-from kiosque.functions.analysis import ALL_TEXT, BROWSE, Field, whole_value
+from kiosque.functions.analysis import ALL_TEXT, WORD_FIELDS, ArticleAnalysis
+from kiosque.functions.french import light_stem
 from kiosque.operators import facets
-from kiosque.operators.matching import match_any, match_phrase, single_request
-from kiosque.operators.pages import SearchPages, page_fields
+from kiosque.operators.matching import match_phrase, match_stored_phrase, single_request
+from kiosque.operators.pages import SearchPages
 from kiosque.operators.search import HITS_RETURNED, as_datasets, score_hits
 from kiosque.operators.similarity import MAX_KEYWORDS, MIN_DOC_FREQ, more_like_this
-from kiosque.operators.text_index import ScanIndex, StoredIndex, TextIndex
+from kiosque.operators.stored_index import StoredIndex
+from kiosque.operators.text_index import ScanIndex, StemmedIndex, TextIndex
 from kiosque.operators.typos import TypoSearch
 from kiosque.operators.vectors import vectorize
-from kiosque.schemas import KEYWORD_FIELDS, SIMILAR_REQUEST, TEXT_FIELDS
+from kiosque.schemas import SIMILAR_REQUEST, TEXT_FIELDS
+from kiosque.sources.stores import Collection
 
 
 class Dataset:
@@ -46,24 +49,36 @@ class Dataset:
 
 
 class ArticleSearch:
-    """Searches over articles that have the collection's columns.
+    """Searches over a stored collection, or over any articles that have its columns.
 
     Title, description and content are analysed as French, ``all_text`` as plain words and the keyword
-    fields as whole values. Ranked searches use the index at ``index_path`` if one is given (see
-    ``build_index``) and otherwise scan the articles.
+    fields as whole values. With ``light_stems``, French words also match across accents and derived forms.
+
+    A collection is searched as it is at each request. If it has an index, all searches read that, under the
+    analysis it was built with. Other articles are scanned, unless ``index_path`` names their index.
     """
 
-    def __init__(self, articles: DataFrame, stop_words: Iterable[str] = (), index_path: str | None = None):
-        self._articles = articles
-        self._stop_words = list(stop_words)
+    def __init__(
+        self,
+        articles: DataFrame | Collection,
+        stop_words: Iterable[str] = (),
+        index_path: str | None = None,
+        light_stems: bool = False,
+    ):
+        self._source = articles
         self._index_path = index_path
-        fields = [ALL_TEXT, *page_fields(self._stop_words), *(Field(name, whole_value) for name in KEYWORD_FIELDS)]
-        self._fields = {field.name: field for field in fields}
+        self._follows_index = isinstance(articles, Collection) and articles.has_index()
+        self._analysis = articles.analysis() if self._follows_index else ArticleAnalysis(list(stop_words), light_stems)
+        self._fields = self._analysis.fields()
 
     def build_index(self, path: str) -> ArticleSearch:
-        """Write an index of all fields to the new folder ``path``, and return a search that uses it."""
-        StoredIndex(path, self._articles, fields=list(self._fields.values())).build()
-        return ArticleSearch(self._articles, self._stop_words, path)
+        """Write an index of the articles as they are now, and return a search of just those that uses it.
+
+        For an index that follows a collection, see ``Collection.build_index``.
+        """
+        articles = self._articles
+        StoredIndex(path, articles, fields=list(self._fields.values())).build()
+        return ArticleSearch(articles, self._analysis.stop_words, path, self._analysis.light_stems)
 
     def dataset(
         self,
@@ -130,7 +145,7 @@ class ArticleSearch:
         """One search page, sorted by ``relevance`` or ``published_at``. Without a query it browses all articles."""
         filters = {"sources": list(sources), "date_min": date_min, "date_max": date_max}
         request = self._request(query, sort_by=sort_by, page_from=page_from, page_size=page_size, **filters)
-        return SearchPages(self._index([*TEXT_FIELDS, BROWSE.name]), request)
+        return SearchPages(self._index(TEXT_FIELDS), request)
 
     def facets(
         self,
@@ -141,17 +156,23 @@ class ArticleSearch:
     ) -> DataFrame:
         """The matches in outlet name, title or description, counted by outlet and by week."""
         request = self._request(query, sources=list(sources), date_min=date_min, date_max=date_max)
-        fields = [*facets.faceted_fields(self._stop_words), BROWSE]
-        matches = match_any(self._articles, facets.FACETED_COLUMNS, request, fields)
-        return facets.source_and_week_facets(facets.flag_filters(matches, request), request).drop("request_id")
+        matches = facets.flagged_matches(self._index(facets.FACETED_FIELDS), request)
+        return facets.source_and_week_facets(matches, request).drop("request_id")
 
     def phrase(self, query: str) -> DataFrame:
         """The article fields that hold the query's words in a row."""
-        return match_phrase(self._articles, ["article_id"], self._request(query), TEXT_FIELDS).drop("request_id")
+        index, request = self._index([field.name for field in WORD_FIELDS]), self._request(query)
+        if isinstance(index, StoredIndex):
+            return match_stored_phrase(index, request).drop("request_id")
+        return match_phrase(index.documents, ["article_id"], request, TEXT_FIELDS).drop("request_id")
 
     def despite_typos(self, query: str) -> TypoSearch:
         """The articles that hold every query word, or a near miss of it."""
-        return TypoSearch(self._articles, self._request(query))
+        return TypoSearch(self._index([ALL_TEXT.name]), self._request(query))
+
+    @property
+    def _articles(self) -> DataFrame:
+        return self._source.articles() if isinstance(self._source, Collection) else self._source
 
     def _request(self, query: str | None, **settings: object) -> DataFrame:
         return single_request(self._articles.sparkSession, query_text=query, **settings)
@@ -161,6 +182,11 @@ class ArticleSearch:
         if unknown:
             raise ValueError(f"cannot search {unknown}; the fields are {sorted(self._fields)}")
         fields = [self._fields[name] for name in names]
-        if self._index_path:
-            return StoredIndex(self._index_path, self._articles, fields=fields)
-        return ScanIndex(self._articles, fields=fields)
+        if self._follows_index:
+            index = self._source.index(list(names))
+        elif self._index_path:
+            index = StoredIndex(self._index_path, self._articles, fields=fields)
+        else:
+            index = ScanIndex(self._articles, fields=fields)
+        french = set(names) & set(TEXT_FIELDS)
+        return StemmedIndex(index, light_stem, french) if self._analysis.light_stems and french else index

@@ -7,16 +7,21 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
 from kiosque.api import ArticleSearch
-from kiosque.errors import DataCheckError
+from kiosque.errors import DataCheckError, StaleIndexError
+from kiosque.functions.analysis import ArticleAnalysis
 from kiosque.functions.times import HOURS_PER_DAY
 from kiosque.jobs.crawl import backfill, crawl
 from kiosque.jobs.exports import HostedIndex, export_tasks
 from kiosque.jobs.ingest import ingest
+from kiosque.jobs.text_collections import CollectionSpec, TextCollection, read_json_lines
 from kiosque.operators.curation import load_lines
+from kiosque.operators.feed import CRAWL_LANGUAGE, FeedFilter
+from kiosque.operators.matching import single_request
 from kiosque.operators.validation import check_lines, readable_records
 from kiosque.plans import all_plans
 from kiosque.session import build_session
@@ -44,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("kiosque").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (DataCheckError, FileNotFoundError) as error:
+    except (DataCheckError, FileNotFoundError, StaleIndexError) as error:
         raise SystemExit(f"kiosque: {error}") from error
 
 
@@ -59,12 +64,14 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return added
 
-    options = command("crawl", _crawl, "feed", "directory", "landing")
+    options = command("crawl", _crawl, "feed", "landing")
+    _add_filters(options)
     options.add_argument("--time", type=dt.datetime.fromisoformat, help="trigger time in UTC (default: now)")
     options.add_argument("--window-hours", type=int, default=HOURS_PER_DAY)
     options.add_argument("--refresh-sources", action="store_true", help="rebuild the directory first")
 
-    options = command("backfill", _backfill, "feed", "directory", "landing")
+    options = command("backfill", _backfill, "feed", "landing")
+    _add_filters(options)
     options.add_argument("first", type=dt.date.fromisoformat)
     options.add_argument("last", type=dt.date.fromisoformat)
 
@@ -85,10 +92,25 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--day", type=dt.date.fromisoformat)
     options.add_argument("--hour", type=int)
 
+    options = command("index", _index, "collection")
+    options.add_argument("--stop-words", nargs="+", default=())
+    options.add_argument("--light-stems", action="store_true", help="match across accents and derived forms")
+
     options = command("search", _search, "collection")
     options.add_argument("query")
     options.add_argument("--newest", action="store_true", help="sort by publish time instead of relevance")
 
+    options = command("index-texts", _index_texts, "collection")
+    options.add_argument("source", help="JSON Lines file or folder")
+    options.add_argument("--schema", required=True, help="the fields of a line, like 'ref string, body string'")
+    options.add_argument("--id-field", required=True)
+    options.add_argument("--text-fields", nargs="+", required=True)
+    options.add_argument("--language", help="the language of all texts")
+    options.add_argument("--language-field", help="the field that names the language of each text")
+    options.add_argument("--stop-words", nargs="+", default=())
+
+    command("search-texts", _search_texts, "collection").add_argument("query")
+
     command("plans", _list_plans)
 
     options = command("run", _run_plan)
@@ -99,16 +121,36 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_filters(options: argparse.ArgumentParser) -> None:
+    outlets = options.add_mutually_exclusive_group(required=True)
+    outlets.add_argument("--directory", help=_FOLDERS["directory"])
+    outlets.add_argument("--any-outlet", action="store_true", help="do not keep to a directory")
+    options.add_argument("--language", default=CRAWL_LANGUAGE)
+    options.add_argument("--start", type=dt.datetime.fromisoformat, help="earliest publish time in UTC")
+    options.add_argument("--end", type=dt.datetime.fromisoformat, help="publish time in UTC to stop before")
+    options.add_argument("--source-ids", nargs="+")
+    options.add_argument("--domains", nargs="+")
+    options.add_argument("--exclude-domains", nargs="+")
+    options.add_argument("--keywords", help="words that must all occur")
+    options.add_argument("--phrase", help="words that must occur in a row")
+    options.add_argument("--title-only", action="store_true", help="look for keywords and phrase in the title alone")
+
+
+def _from_options[T](kind: type[T], options: argparse.Namespace) -> T:
+    return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
+
+
 def _crawl(options: argparse.Namespace) -> None:
     """Land the last window that ended before the trigger time."""
     spark = build_session()
     report = crawl(
         spark.read.parquet(options.feed),
-        OutletDirectory(spark, options.directory),
+        OutletDirectory(spark, options.directory) if options.directory else None,
         LandingZone(spark, options.landing),
         options.time or dt.datetime.now(dt.timezone.utc),
         options.window_hours,
         options.refresh_sources,
+        filters=_from_options(FeedFilter, options),
     )
     _show(report)
 
@@ -116,8 +158,9 @@ def _crawl(options: argparse.Namespace) -> None:
 def _backfill(options: argparse.Namespace) -> None:
     """Land every day of a range."""
     spark = build_session()
-    directory, landing = OutletDirectory(spark, options.directory).required(), LandingZone(spark, options.landing)
-    report = backfill(spark.read.parquet(options.feed), directory.read(), landing, options.first, options.last)
+    directory = OutletDirectory(spark, options.directory).required().read() if options.directory else None
+    feed, landing = spark.read.parquet(options.feed), LandingZone(spark, options.landing)
+    report = backfill(feed, directory, landing, options.first, options.last, _from_options(FeedFilter, options))
     _show(report.orderBy("landing_day"))
 
 
@@ -155,14 +198,34 @@ def _export_tasks(options: argparse.Namespace) -> None:
     export_tasks(readable_records(check_lines(lines)), options.landing, options.output, order="origin")
 
 
+def _index(options: argparse.Namespace) -> None:
+    """Give the collection a stored index, which every later ingest keeps current."""
+    analysis = ArticleAnalysis(options.stop_words, options.light_stems)
+    Collection(build_session(), options.collection).required().build_index(analysis)
+
+
 def _search(options: argparse.Namespace) -> None:
     """Show the first hits of a query."""
-    search = ArticleSearch(Collection(build_session(), options.collection).required().articles())
+    search = ArticleSearch(Collection(build_session(), options.collection).required())
     date_field = "published_at" if options.newest else None
     hits = search.dataset(options.query, date_field=date_field, stored_fields=["source_name", "title"])
     _show(hits.rows.orderBy("seq_no"))
 
 
+def _index_texts(options: argparse.Namespace) -> None:
+    """Store and index any JSON Lines collection of texts."""
+    spark = build_session()
+    documents = read_json_lines(spark, options.source, options.schema, options.id_field)
+    TextCollection(spark, options.collection).store(documents, _from_options(CollectionSpec, options))
+
+
+def _search_texts(options: argparse.Namespace) -> None:
+    """Show the best hits of a query in each language of an indexed collection of texts."""
+    spark = build_session()
+    hits = TextCollection(spark, options.collection).search(single_request(spark, query_text=options.query))
+    _show(hits.drop("request_id").orderBy("lang", "hit_rank"))
+
+
 def _list_plans(options: argparse.Namespace) -> None:
     """List the ready-made plans."""
     for name, plan in all_plans().items():

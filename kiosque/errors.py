@@ -11,6 +11,10 @@ class SchemaError(ValueError):
     """Rows have other columns than the table declares."""
 
 
+class StaleIndexError(RuntimeError):
+    """A stopped job left an index behind its collection."""
+
+
 class DataCheckError(RuntimeError):
     """A strict run met rows that it must not accept."""
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kiosque.functions.french import strip_inflection
 from kiosque.functions.text import join_fields, words
-from kiosque.schemas import TEXT_FIELDS
+from kiosque.schemas import KEYWORD_FIELDS, TEXT_FIELDS
 
 Analyzer = Callable[[Column], Column]
 Stemmer = Callable[[Column], Column]
@@ -45,13 +45,18 @@ def whole_value(text: Column) -> Column:
 class Field:
     """A searchable field: one column, or several read as one text.
 
-    Queries go through the same analyzer as documents unless ``query_analyzer`` is given.
+    With ``split_by``, each value of that column makes a field of its own, with its own statistics.
     """
 
     name: str
     analyzer: Analyzer = words
     columns: tuple[str, ...] | None = None
-    query_analyzer: Analyzer | None = None
+    split_by: str | None = None
+
+    def label(self) -> Column:
+        """The ``field_name`` that a row's terms are filed under."""
+        name = F.lit(self.name)
+        return (F.concat_ws("/", name, self.split_by) if self.split_by else name).alias("field_name")
 
     def document_terms(self) -> Column:
         """The field's terms in a document row, in order and with repeats."""
@@ -59,27 +64,49 @@ class Field:
 
     def query_terms(self, query_text: Column) -> Column:
         """The distinct terms that a query looks for in this field."""
-        return F.array_distinct((self.query_analyzer or self.analyzer)(query_text))
+        return F.array_distinct(self.analyzer(query_text))
 
     def stemmed(self, stemmer: Stemmer) -> Field:
         """The same field with every term reduced to its stem."""
-        return Field(self.name, lambda text: F.transform(self.analyzer(text), stemmer), self.columns)
+        return replace(self, analyzer=lambda text: F.transform(self.analyzer(text), stemmer))
 
 
 # The catch-all text of an article. It is neither stemmed nor cleared of stop words.
 ALL_TEXT = Field("all_text", columns=TEXT_FIELDS)
 
-# Every document holds this field's single term and only a null or empty query asks for it, so
-# browsing the whole collection is an ordinary term match.
-BROWSE = Field(
-    "browse",
-    analyzer=whole_value,
-    columns=(),
-    query_analyzer=lambda text: whole_value(F.when(F.coalesce(text, F.lit("")) == "", "")),
-)
+# The plain words of each text column, in which phrases are looked for.
+WORD_FIELDS = tuple(Field(f"{name}.words", columns=(name,)) for name in TEXT_FIELDS)
 
 
 def french_fields(names: Iterable[str], stop_words: Iterable[str]) -> list[Field]:
     """One French field for each named column."""
     analyzer = french_analyzer(stop_words)
     return [Field(name, analyzer) for name in names]
+
+
+def column_of_field() -> Column:
+    """The ``field_name`` of one of the ``WORD_FIELDS``, shortened to the name of its column."""
+    return F.substring_index("field_name", ".", 1).alias("field_name")
+
+
+@dataclass(frozen=True)
+class ArticleAnalysis:
+    """Which fields of an article are searched, all by default, and how title, description and content are read.
+
+    These three lose the ``stop_words`` and their plural and feminine endings. With ``light_stems`` they keep
+    their endings instead, and searches match them by their full light stems.
+    """
+
+    stop_words: Sequence[str] = ()
+    light_stems: bool = False
+    field_names: Sequence[str] = ()
+
+    def fields(self) -> dict[str, Field]:
+        french = word_analyzer(self.stop_words) if self.light_stems else french_analyzer(self.stop_words)
+        every = [
+            ALL_TEXT,
+            *WORD_FIELDS,
+            *(Field(name, french) for name in TEXT_FIELDS),
+            *(Field(name, whole_value) for name in KEYWORD_FIELDS),
+        ]
+        return {field.name: field for field in every if not self.field_names or field.name in self.field_names}

@@ -12,7 +12,7 @@ from kiosque.errors import EXAMPLES_REPORTED, fail_on_any
 from kiosque.functions.times import HOURS_PER_DAY, day_of, parse_utc, utc_literal, window_before, window_of
 from kiosque.operators import audits
 from kiosque.operators.directory import compare_directories, headline_directory
-from kiosque.operators.feed import CRAWL_LANGUAGE, first_deliveries, from_listed_domains, select_items
+from kiosque.operators.feed import FeedFilter, first_deliveries, from_listed_domains
 from kiosque.operators.joins import skew_join
 from kiosque.schemas import FOLDER_COLUMNS, RECORD_COLUMNS
 from kiosque.sources.landing import LandingZone
@@ -47,20 +47,24 @@ def scheduled_runs(triggers: DataFrame, window_hours: int = HOURS_PER_DAY) -> Da
 
 def crawl_windows(
     feed: DataFrame,
-    directory: DataFrame,
+    directory: DataFrame | None,
     landing: LandingZone,
     windows: DataFrame | None = None,
     window_hours: int = HOURS_PER_DAY,
     strict: bool = False,
+    filters: FeedFilter = FeedFilter(),
 ) -> DataFrame:
     """Crawl every ``window_start`` of ``windows``, or the whole feed, in one pass and report on each window.
 
+    Items must pass the ``filters``, and come from a domain of the ``directory`` unless that is None.
     A window that is empty or spans too much gets no folder and does not hold up the others; with
     ``strict`` the run then fails at the end. Only the folders of crawled windows are replaced, so a
     run can be repeated.
     """
     folder = list(FOLDER_COLUMNS)
-    items = filed_items(from_listed_domains(select_items(feed, CRAWL_LANGUAGE), directory), window_hours)
+    items = filed_items(filters.select(feed), window_hours)
+    if directory is not None:
+        items = from_listed_domains(items, directory)
     if windows is not None:
         wanted = windows.select(day_of("window_start"), F.hour("window_start")).toDF(*folder).distinct()
         items = skew_join(items.where(_on_days_of(wanted)), wanted, folder, "left_semi")
@@ -82,28 +86,37 @@ def crawl_windows(
 
 def crawl(
     feed: DataFrame,
-    directory: OutletDirectory,
+    directory: OutletDirectory | None,
     landing: LandingZone,
     trigger_time: dt.datetime,
     window_hours: int = HOURS_PER_DAY,
     refresh_sources: bool = False,
     strict: bool = True,
+    filters: FeedFilter = FeedFilter(),
 ) -> DataFrame:
     """The scheduled job: crawl the last window that ended before ``trigger_time``."""
-    if refresh_sources:
+    if directory and refresh_sources:
         refresh_directory(feed, directory)
     start = _scheduled_window(utc_literal(trigger_time), window_hours)
     window = feed.sparkSession.range(1).select(start.alias("window_start"))
-    return crawl_windows(feed, directory.required().read(), landing, window, window_hours, strict)
+    outlets = directory.required().read() if directory else None
+    return crawl_windows(feed, outlets, landing, window, window_hours, strict, filters)
 
 
-def backfill(feed: DataFrame, directory: DataFrame, landing: LandingZone, first: dt.date, last: dt.date) -> DataFrame:
+def backfill(
+    feed: DataFrame,
+    directory: DataFrame | None,
+    landing: LandingZone,
+    first: dt.date,
+    last: dt.date,
+    filters: FeedFilter = FeedFilter(),
+) -> DataFrame:
     """Crawl every day from ``first`` to ``last``, and report what each day's folder then holds."""
     if last < first:
         raise ValueError(f"the last day, {last}, lies before the first, {first}")
     days = feed.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
     windows = days.select(F.col("day").cast("timestamp_ntz").alias("window_start"))
-    report = crawl_windows(feed, directory, landing, windows)
+    report = crawl_windows(feed, directory, landing, windows, filters=filters)
 
     lines = landing.read_lines((first + dt.timedelta(days=n) for n in range((last - first).days + 1)), hour=0)
     landed = audits.folder_summary(lines).drop("landing_hour")

@@ -16,7 +16,7 @@ from kiosque.operators.typos import SEARCHED_FIELDS
 from kiosque.schemas import FOLDER_COLUMNS, TEXT_FIELDS
 from kiosque.sources.landing import LandingZone
 from kiosque.sources.paths import StoragePath
-from kiosque.sources.tables import Table
+from kiosque.sources.published import PublishedFolder
 
 # How the hosted index searches, ranks and facets.
 HOSTED_SETTINGS = {
@@ -38,8 +38,8 @@ class HostedIndex:
             "description string, content string, url string, urlToImage string, publishedAt bigint"
         )
         settings = ", ".join(f"{name} array<string>" for name in HOSTED_SETTINGS)
-        self.records = Table(spark, f"{path}/records", record, "json")
-        self.settings = Table(spark, f"{path}/settings", settings, "json")
+        self.records = PublishedFolder(StoragePath(spark, path) / "records", record)
+        self.settings = PublishedFolder(StoragePath(spark, path) / "settings", settings)
 
     def publish(self, articles: DataFrame) -> None:
         """Write one complete set of files in which curated ``articles`` replace the records with their ids."""

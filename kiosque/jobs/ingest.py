@@ -5,39 +5,45 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiosque.errors import fail_on_any
-from kiosque.functions.analysis import ALL_TEXT
-from kiosque.jobs.crawl import crawl_windows
+from kiosque.jobs.crawl import WRITTEN, crawl_windows
 from kiosque.operators import validation
-from kiosque.operators.curation import Load, load_lines
+from kiosque.operators.curation import Load, load_lines, quarantine_entries
 from kiosque.sources.landing import LandingZone
-from kiosque.sources.paths import safe_name
 from kiosque.sources.scratch import materialize
 from kiosque.sources.stores import Collection, Quarantine
-from kiosque.sources.tables import TotalsTable, replace_table
+from kiosque.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The articles an ingest wrote, and the collection ``before`` and ``after`` it."""
+    """The articles that an ingest ``loaded``, those of them it wrote, and the collection ``before`` and ``after``."""
 
     n_written: int
+    loaded: DataFrame
     written: DataFrame
     before: DataFrame
     after: DataFrame
 
     def outcomes(self) -> DataFrame:
         """The resulting collection, each article marked as inserted, replaced or kept."""
+        return self._marked(self.after, unwritten="kept")
+
+    def arrivals(self) -> DataFrame:
+        """The loaded articles, each marked as inserted, replaced or superseded by a version that landed later."""
+        return self._marked(self.loaded, unwritten="superseded")
+
+    def _marked(self, articles: DataFrame, unwritten: str) -> DataFrame:
         written = self.written.select("article_id", F.lit(True).alias("written"))
         existed = self.before.select("article_id", F.lit(True).alias("existed"))
-        outcome = F.when(F.col("written").isNull(), "kept").when(F.col("existed"), "replaced").otherwise("inserted")
+        outcome = F.when(F.col("written").isNull(), unwritten).when(F.col("existed"), "replaced").otherwise("inserted")
         changes = written.join(existed, "article_id", "left")
-        return self.after.join(changes, "article_id", "left").select(*self.after.columns, outcome.alias("outcome"))
+        return articles.join(changes, "article_id", "left").select(*articles.columns, outcome.alias("outcome"))
 
 
 def ingest(
@@ -45,46 +51,66 @@ def ingest(
 ) -> IngestReport:
     """Insert or replace the loaded articles by key, creating the collection if there is none.
 
-    With ``force`` they replace all that the collection held. With ``strict`` any rejected input
-    fails the run before the collection is touched. A repeated or stopped run does no harm.
+    An article never replaces a version from a later folder, so days may be ingested in any order. With
+    ``force`` the articles replace all that the collection held. With ``strict`` any rejected input fails
+    the run before the collection is touched. A repeated or stopped run does no harm.
     """
     quarantine.upsert(load.rejected)
     if strict:
         fail_on_any(load.rejected.drop("raw_line"), "records break the schema")
     before = collection.articles()
-    articles = materialize(load.articles.drop("source_id"))
+    written = articles = materialize(load.articles.drop("source_id"))
     if force or not collection.exists():
         collection.replace(articles)
     else:
-        collection.upsert(articles)
-    report = IngestReport(articles.count(), articles, before, collection.articles())
+        written = collection.merge(articles)
+    report = IngestReport(written.count(), articles, written, before, collection.articles())
     logger.info("wrote %d articles to %s", report.n_written, collection.path)
     return report
 
 
 def crawl_and_ingest(
+    feed: DataFrame, directory: DataFrame, landing: LandingZone, collection: Collection, quarantine: Quarantine
+) -> IngestReport:
+    """Crawl every day of the feed, then load the landed files and upsert them.
+
+    If the last run stopped after its crawl, this one goes on from there. Otherwise it crawls afresh.
+    """
+    runs = landing.path / "_runs"
+    run = runs / str(runs.count("*/ingested"))
+    if not (run / "crawled").exists():
+        crawl_windows(feed, directory, landing)
+        (run / "crawled").touch()
+    report = ingest(load_lines(landing.read_lines()), collection, quarantine)
+    (run / "ingested").touch()
+    return report
+
+
+def repair_gaps(
+    landed: DataFrame,
     feed: DataFrame,
     directory: DataFrame,
     landing: LandingZone,
     collection: Collection,
     quarantine: Quarantine,
-    run: str,
-) -> IngestReport:
-    """Crawl every day of the feed, then load the landed files and upsert them.
+) -> tuple[DataFrame, IngestReport]:
+    """Crawl and ingest the days missing between the first and last ``landing_day`` of ``landed``.
 
-    Started again under the same ``run`` name, the job skips a crawl that had finished.
+    Returns the crawl's report, which also names the days that stay empty, and that of the ingest.
     """
-    crawled = landing.path / "_runs" / safe_name(run)
-    if not crawled.exists():
-        crawl_windows(feed, directory, landing)
-        crawled.touch()
-    return ingest(load_lines(landing.read_lines()), collection, quarantine)
+    days = landed.select("landing_day").distinct()
+    calendar = days.agg(F.sequence(F.min("landing_day"), F.max("landing_day")).alias("days"))
+    gaps = calendar.select(F.explode("days").alias("landing_day")).subtract(days)
+    windows = materialize(gaps.select(F.col("landing_day").cast("timestamp_ntz").alias("window_start")))
+    crawled = crawl_windows(feed, directory, landing, windows)
+    filled = crawled.where(F.col("status") == WRITTEN).agg(F.collect_list("landing_day")).first()[0]
+    return crawled, ingest(load_lines(landing.read_lines(filled, hour=0)), collection, quarantine)
 
 
 def read_records(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Read landed lines leniently: every JSON object gives a record, and only other lines are quarantined."""
     checked = materialize(validation.check_lines(lines))
-    quarantine.upsert(validation.rejected_lines(checked).where(F.col("reason") == validation.MALFORMED))
+    quarantine.upsert(quarantine_entries(checked).where(F.col("reason") == validation.MALFORMED))
     return validation.readable_records(checked)
 
 
@@ -99,24 +125,3 @@ def sort_out_lines(lines: DataFrame, output: str, strict: bool = False) -> DataF
     if strict:
         fail_on_any(rejected.drop("raw_line"), "lines break the schema")
     return rejected
-
-
-class DocumentFrequencies(TotalsTable):
-    """How many articles of a collection hold each word, kept current without reading all texts again."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "word string, df bigint", "df")
-
-    def rebuild(self, articles: DataFrame) -> None:
-        self.replace(self._frequencies(articles.withColumn("sign", F.lit(1))))
-
-    def apply_upsert(self, before: DataFrame, written: DataFrame, batch: str) -> None:
-        """Count the ``written`` articles instead of their versions in ``before``, once per ``batch``."""
-        replaced = before.join(written.select("article_id"), "article_id", "left_semi")
-        added = written.select(*ALL_TEXT.columns, F.lit(1).alias("sign"))
-        self.add(self._frequencies(added.union(replaced.select(*ALL_TEXT.columns, F.lit(-1)))), batch)
-
-    @staticmethod
-    def _frequencies(signed: DataFrame) -> DataFrame:
-        held = signed.select("sign", F.explode(F.array_distinct(ALL_TEXT.document_terms())).alias("word"))
-        return held.groupBy("word").agg(F.sum("sign").alias("df"))

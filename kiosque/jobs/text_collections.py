@@ -1,48 +1,119 @@
-"""Indexing JSON Lines text collections other than the news articles."""
+"""Indexing and searching text collections other than the news articles."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kiosque.functions.analysis import Analyzer
+from kiosque.errors import StaleIndexError
+from kiosque.functions.analysis import Field, french_analyzer
 from kiosque.functions.text import join_fields, words
-from kiosque.operators.ranking import keep_last
-from kiosque.operators.vectors import word_counts
-from kiosque.sources.warehouse import write_table
+from kiosque.operators.joins import skew_join
+from kiosque.operators.matching import query_terms
+from kiosque.operators.ranking import keep_last, top_k
+from kiosque.operators.search import HITS_RETURNED, by_relevance
+from kiosque.operators.stored_index import StoredIndex
+from kiosque.operators.text_index import TERM_KEY
+from kiosque.sources.paths import StoragePath
+from kiosque.sources.scratch import materialize
+from kiosque.sources.settings import Settings
+from kiosque.sources.tables import Table
 
 
 @dataclass(frozen=True)
 class CollectionSpec:
-    """How to read a collection. Give its ``language``, or the ``language_field`` that names each document's."""
+    """How to read a collection. Give its ``language``, or the ``language_field`` that names each document's.
+
+    French texts lose the ``stop_words`` and are stemmed; those of other languages are split into plain words.
+    """
 
-    schema: StructType | str
     id_field: str
     text_fields: Sequence[str]
     language: str | None = None
     language_field: str | None = None
+    stop_words: Sequence[str] = ()
+
 
+@dataclass(frozen=True)
+class _Stored(CollectionSpec):
+    """The settings of a stored collection. It has no ``schema`` while it is being written."""
 
-def index_collection(
-    spark: SparkSession, source: str, spec: CollectionSpec, analyzers: Mapping[str, Analyzer], output: str
-) -> DataFrame:
-    """Write the keyed ``documents`` and their ``terms`` below ``output``, and return the term statistics.
+    schema: str | None = None
 
-    ``analyzers`` are chosen by language; other languages are split into plain words. Of documents
-    with the same id the last in file order stays. A line that does not fit the schema fails the run.
-    """
-    lines = spark.read.schema(spec.schema).json(source, mode="FAILFAST")
+
+class TextCollection:
+    """Documents with their settings and terms, in the folder ``path``. Each language is indexed on its own."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        self._settings = Settings(StoragePath(spark, path) / "settings", _Stored)
+
+    def store(self, documents: DataFrame, spec: CollectionSpec) -> None:
+        """Make ``documents``, whose ids are unique, the whole collection, and index them."""
+        stored = _Stored(**asdict(spec), schema=documents.schema.toDDL())
+        self._settings.save(_Stored(**asdict(spec)))
+        self._table(stored).replace(documents)
+        self._index(stored).build()
+        self._settings.save(stored)
+
+    def documents(self) -> DataFrame:
+        return self._table(self._stored()).read()
+
+    def term_statistics(self) -> DataFrame:
+        """The ``df`` and ``total_tf`` of each ``term`` in each ``lang``."""
+        return self._index(self._stored()).vocabulary.select(_language(), "term", "df", "total_tf")
+
+    def search(self, requests: DataFrame, k: int = HITS_RETURNED) -> DataFrame:
+        """The ``k`` best documents of each ``lang`` for each request, with the ``total`` number of hits there.
+
+        A request has a ``request_id`` and a ``query_text``, which is analysed like each language's documents.
+        """
+        stored = self._stored()
+        index = self._index(stored)
+        languages = index.field_statistics().agg(F.collect_list("field_name")).scalar()
+        asked = requests.select("request_id", "query_text", languages.alias("languages"))
+        by_language = asked.withColumn("field_name", F.explode("languages")).select("*", _language())
+        terms = materialize(query_terms(by_language, index.fields).select("request_id", *TERM_KEY))
+
+        search = ["request_id", "field_name"]
+        scores = skew_join(index.term_scores(terms), terms, TERM_KEY)
+        hits = materialize(scores.groupBy(*search, "id").agg(F.sum("score").alias("score")))
+        totals = hits.groupBy(*search).agg(F.count("*").alias("total"))
+        best = top_k(hits, search, by_relevance("id"), k, "hit_rank").join(totals, search)
+        return best.select("request_id", _language(), F.col("id").alias(stored.id_field), "hit_rank", "score", "total")
+
+    def _stored(self) -> _Stored:
+        stored = self._settings.load()
+        if stored.schema is None:
+            raise StaleIndexError(f"a job stopped while writing {self._path}; run it again")
+        return stored
+
+    def _table(self, stored: _Stored) -> Table:
+        return Table(self._spark, f"{self._path}/documents", stored.schema)
+
+    def _index(self, stored: _Stored) -> StoredIndex:
+        french = french_analyzer(stored.stop_words)
+
+        def analyze(text: Column) -> Column:
+            return F.when(F.col("lang") == "fr", french(text)).otherwise(words(text))
+
+        language = F.col(stored.language_field) if stored.language_field else F.lit(stored.language)
+        columns = [stored.id_field, language.cast("string"), join_fields(*stored.text_fields)]
+        texts = self._table(stored).read().select(*columns).toDF("id", "lang", "text")
+        return StoredIndex(f"{self._path}/index", texts, "id", [Field("text", analyze, split_by="lang")])
+
+
+def read_json_lines(spark: SparkSession, source: str, schema: StructType | str, id_field: str) -> DataFrame:
+    """The last document of each id in file order. A line that does not fit the schema fails the run."""
+    lines = spark.read.schema(schema).json(source, mode="FAILFAST")
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    latest = keep_last(lines.withColumn("_place", place), [spec.id_field], ["_place"]).drop("_place")
-    documents = write_table(latest, f"{output}/documents")
-
-    language = F.col(spec.language_field) if spec.language_field else F.lit(spec.language).cast("string")
-    texts = documents.select(spec.id_field, language.alias("lang"), join_fields(*spec.text_fields).alias("text"))
-    analysed = (F.when(F.col("lang") == code, analyze(F.col("text"))) for code, analyze in analyzers.items())
-    counts = word_counts(texts, [spec.id_field, "lang"], F.coalesce(*analysed, words("text")))
-    terms = write_table(counts.withColumnRenamed("word", "term"), f"{output}/terms")
-    return terms.groupBy("lang", "term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
+    return keep_last(lines.withColumn("_place", place), [id_field], ["_place"]).drop("_place")
+
+
+def _language() -> Column:
+    return F.get(F.split("field_name", "/", 2), 1).alias("lang")

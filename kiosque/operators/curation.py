@@ -31,6 +31,8 @@ CURATED_COLUMNS = (
     "published_at",
 )
 
+_COPIES_PER_STEP = 100_000
+
 
 class Load(NamedTuple):
     """Curated ``articles`` with their ``origin``, and the input that was ``rejected`` on the way."""
@@ -82,4 +84,21 @@ def load_lines(lines: DataFrame) -> Load:
     """Load the lines of landed files under the strict schema."""
     checked = materialize(validation.check_lines(lines))
     articles = curate(validation.accepted_records(checked), ["origin"])
-    return Load(articles.select(*CURATED_COLUMNS, "origin"), validation.rejected_lines(checked))
+    # A file is always loaded whole, so its name is all that a later load needs in order to rank it.
+    file = F.substring_index("origin", "/", 3).alias("origin")
+    return Load(articles.select(*CURATED_COLUMNS, file), quarantine_entries(checked))
+
+
+def quarantine_entries(checked: DataFrame) -> DataFrame:
+    """The rejected ones of the checked lines, each with an ``origin`` that holds however its folder is laid out.
+
+    That is its folder, the hash of its text and its number among equal lines.
+    """
+    columns = [*FOLDER_COLUMNS, "raw_line", "reason", "unknown_fields"]
+    counted = validation.rejected_lines(checked).groupBy(*columns).count()
+    # Numbering in two steps keeps the arrays short, even for a line that comes a billion times.
+    first = F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_STEP)))
+    number = F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_PER_STEP - 1, "count")))
+    day = F.col("landing_day").cast("string")
+    origin = F.format_string("%s/%02d/%s/%d", day, "landing_hour", F.sha2("raw_line", 256), "number")
+    return counted.withColumn("first", first).withColumn("number", number).select(*columns, origin.alias("origin"))

@@ -12,22 +12,25 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiosque.functions.analysis import Field, french_fields, whole_value
+from kiosque.functions.analysis import ArticleAnalysis, Field
 from kiosque.functions.columns import is_listed, passes_choice, within_bounds
 from kiosque.functions.times import week_of
 from kiosque.operators.joins import skew_join
+from kiosque.operators.matching import browse, has_query, match_any
 from kiosque.operators.ranking import top_k
+from kiosque.operators.text_index import TextIndex
 from kiosque.sources.scratch import materialize
 
 FACET_SIZE = 10
 
 # What a match must carry to be filtered and counted.
-FACETED_COLUMNS = ("article_id", "source_name", "published_at")
+FACETED_COLUMNS = ("source_name", "published_at")
+FACETED_FIELDS = ("source_name", "title", "description")
 
 
 def faceted_fields(stop_words: Iterable[str]) -> list[Field]:
     """The fields of the faceted search: the whole outlet name, and title and description as French."""
-    return [Field("source_name", whole_value), *french_fields(["title", "description"], stop_words)]
+    return list(ArticleAnalysis(list(stop_words), field_names=FACETED_FIELDS).fields().values())
 
 
 def keyword_facets(articles: DataFrame, columns: Sequence[str], size: int = FACET_SIZE) -> DataFrame:
@@ -47,6 +50,12 @@ def weekly_histogram(articles: DataFrame, groups: Sequence[str]) -> DataFrame:
     return _fill_weeks(counts.agg(F.count("*").alias("n_articles")), groups)
 
 
+def flagged_matches(index: TextIndex, requests: DataFrame) -> DataFrame:
+    """The articles that match each request, or all if it has no query, flagged by its filters."""
+    searched = match_any(index, requests.where(has_query()), FACETED_COLUMNS)
+    return flag_filters(searched.unionByName(browse(index, requests, FACETED_COLUMNS)), requests)
+
+
 def flag_filters(matches: DataFrame, requests: DataFrame) -> DataFrame:
     """Tell for each match whether it is ``in_sources`` and ``in_dates`` of its request."""
     filters = requests.select("request_id", "sources", "date_min", "date_max")
@@ -57,16 +66,21 @@ def flag_filters(matches: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def source_choices(flagged: DataFrame, requests: DataFrame, size: int = FACET_SIZE) -> DataFrame:
-    """The multi-select outlet facet of flagged matches: the leading outlets and every chosen one."""
+def source_counts(flagged: DataFrame) -> DataFrame:
+    """The number of flagged matches within each request's dates, by outlet."""
+    by_outlet = flagged.where("in_dates").groupBy("request_id", "source_name", "in_sources")
+    return by_outlet.agg(F.count("*").alias("n_articles"))
+
+
+def source_choices(counts: DataFrame, requests: DataFrame, size: int = FACET_SIZE) -> DataFrame:
+    """The multi-select outlet facet, from ``source_counts``: the leading outlets and every chosen one."""
     key = ["request_id", "source_name"]
-    counted = flagged.where("in_dates").select(*key, F.lit(False).alias("chosen"))
-    chosen = requests.select("request_id", F.explode("sources").alias("source_name"), F.lit(True).alias("chosen"))
+    counted = counts.select(*key, "n_articles", F.lit(False).alias("chosen"))
     outlets = materialize(
-        counted.unionByName(chosen)
+        counted.union(requests.select("request_id", F.explode("sources"), F.lit(0), F.lit(True)))
         .dropna()
         .groupBy(*key)
-        .agg(F.count_if(~F.col("chosen")).alias("n_articles"), F.max("chosen").alias("selected"))
+        .agg(F.sum("n_articles").alias("n_articles"), F.max("chosen").alias("selected"))
     )
     return _leading_sources(outlets, size).where(~F.col("selected")).unionByName(outlets.where("selected"))
 

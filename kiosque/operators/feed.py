@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from kiosque.functions.identity import site_domain
 from kiosque.functions.times import day_of, parse_utc, utc_text
 from kiosque.operators.joins import skew_join
+from kiosque.operators.matching import holds_all_words, holds_phrase
 from kiosque.operators.ranking import number_rows
+from kiosque.schemas import TEXT_FIELDS
 
 CRAWL_LANGUAGE = "fr"
 
@@ -20,6 +23,37 @@ PAGE_SIZE = 100
 CALL_QUOTA = 40
 
 
+@dataclass(frozen=True)
+class FeedFilter:
+    """What a crawl asks the provider for. An item must pass every filter that is not None.
+
+    ``keywords`` must all occur somewhere in title, description and content, and a ``phrase`` word for word
+    in one of them. With ``title_only``, both are looked for in the title alone. ``end`` is exclusive.
+    """
+
+    language: str | None = CRAWL_LANGUAGE
+    start: dt.datetime | None = None
+    end: dt.datetime | None = None
+    source_ids: Collection[str] | None = None
+    domains: Collection[str] | None = None
+    exclude_domains: Collection[str] | None = None
+    keywords: str | None = None
+    phrase: str | None = None
+    title_only: bool = False
+
+    def select(self, feed: DataFrame) -> DataFrame:
+        """The passing items, as ``select_items`` gives them."""
+        items = select_items(feed, self.language, self.start, self.end, self.source_ids, self.exclude_domains or ())
+        searched = ["title"] if self.title_only else TEXT_FIELDS
+        if self.domains is not None:
+            items = items.where(F.col("site_domain").isin(list(self.domains)))
+        if self.keywords is not None:
+            items = items.where(holds_all_words(searched, self.keywords))
+        if self.phrase is not None:
+            items = items.where(holds_phrase(searched, self.phrase))
+        return items
+
+
 def select_items(
     feed: DataFrame,
     language: str | None = None,

@@ -1,7 +1,8 @@
 """Unranked matching of words and phrases.
 
 ``requests`` always have a unique ``request_id`` and a ``query_text``. A query without terms matches
-nothing. ``keep`` names the document columns to return, which must identify a document.
+nothing. ``keep`` names the document columns to return. They come beside the id where an index is searched,
+and must identify a document elsewhere.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kiosque.functions.analysis import ALL_TEXT, Field
+from kiosque.functions.analysis import ALL_TEXT, Field, column_of_field
 from kiosque.functions.columns import ColumnOrName, computed_once
-from kiosque.functions.text import words
+from kiosque.functions.text import join_fields, words
 from kiosque.functions.times import utc_literal
 from kiosque.operators.joins import skew_join
-from kiosque.operators.text_index import TERM_KEY, field_terms
+from kiosque.operators.stored_index import StoredIndex
+from kiosque.operators.text_index import TERM_KEY, TextIndex, field_terms
 from kiosque.schemas import SEARCH_REQUEST
 
 
@@ -38,10 +40,7 @@ def single_request(spark: SparkSession, schema: StructType = SEARCH_REQUEST, **s
 
 def query_terms(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per request, field and distinct term, with ``n_terms``, the field's number of them."""
-    analysed = (
-        F.struct(F.lit(field.name).alias("field_name"), field.query_terms(F.col("query_text")).alias("terms"))
-        for field in fields
-    )
+    analysed = (F.struct(field.label(), field.query_terms(F.col("query_text")).alias("terms")) for field in fields)
     return requests.select("request_id", F.inline(F.array(*analysed))).select(
         "request_id", "field_name", F.size("terms").alias("n_terms"), F.explode("terms").alias("term")
     )
@@ -53,26 +52,52 @@ def holding_any(documents: DataFrame, query: str, field: Field = ALL_TEXT) -> Da
     return documents.select("*", computed_once(_holds=holds)).where("_holds").drop("_holds")
 
 
-def match_any(
-    documents: DataFrame, keep: Sequence[str], requests: DataFrame, fields: Sequence[Field] = (ALL_TEXT,)
-) -> DataFrame:
+def match_any(index: TextIndex, requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per request and document that share a term in some field."""
-    return _shared_terms(documents, keep, requests, fields).select("request_id", *keep).distinct()
+    shared = index.holders(query_terms(requests, index.fields), keep)
+    return shared.select("request_id", index.id_column, *keep).distinct()
 
 
-def match_all(
-    documents: DataFrame, keep: Sequence[str], requests: DataFrame, fields: Sequence[Field] = (ALL_TEXT,)
-) -> DataFrame:
+def match_all(index: TextIndex, requests: DataFrame) -> DataFrame:
     """One row per request, document and ``field_name`` that holds every term. Copies count once."""
     return (
-        _shared_terms(documents, keep, requests, fields)
-        .groupBy("request_id", *keep, "field_name", "n_terms")
+        index.holders(query_terms(requests, index.fields))
+        .groupBy("request_id", index.id_column, "field_name", "n_terms")
         .agg(F.size(F.collect_set("term")).alias("n_found"))
         .where(F.col("n_found") == F.col("n_terms"))
         .drop("n_found", "n_terms")
     )
 
 
+def browse(index: TextIndex, requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every document for each request whose query is null or empty. No text is read.
+
+    Count the rows or take their first few; then they are never shuffled or written.
+    """
+    browsing = requests.where(~has_query()).select("request_id", F.lit(True).alias("_all"))
+    documents = index.documents.select(index.id_column, *keep, F.lit(True).alias("_all"))
+    return skew_join(documents, browsing, ["_all"]).drop("_all")
+
+
+def has_query() -> Column:
+    return F.coalesce("query_text", F.lit("")) != ""
+
+
+def holds_all_words(columns: Sequence[str], query: str) -> Column:
+    """Whether the text ``columns`` together hold every word of a single query."""
+    wanted = words(F.lit(query))
+    return (F.size(wanted) > 0) & (F.size(F.array_except(wanted, words(join_fields(*columns)))) == 0)
+
+
+def holds_phrase(columns: Sequence[str], query: str) -> Column:
+    """Whether one of the text ``columns`` holds the words of a single query in a row."""
+
+    def padded(text: ColumnOrName) -> Column:
+        return F.concat(F.lit(" "), as_phrase(text), F.lit(" "))
+
+    return F.coalesce(F.concat_ws("|", *map(padded, columns)).contains(padded(F.lit(query))), F.lit(False))
+
+
 def count_hits(hits: DataFrame, requests: DataFrame) -> DataFrame:
     """The number of ``hits`` of every request, 0 where there are none."""
     counts = hits.groupBy("request_id").agg(F.count("*").alias("n_hits"))
@@ -125,10 +150,23 @@ def match_phrase(
     )
 
 
-def _shared_terms(
-    documents: DataFrame, keep: Sequence[str], requests: DataFrame, fields: Sequence[Field]
-) -> DataFrame:
-    terms = field_terms(documents, keep, fields).select(
-        *keep, "field_name", F.explode(F.array_distinct("terms")).alias("term")
+def match_stored_phrase(index: StoredIndex, requests: DataFrame) -> DataFrame:
+    """What ``match_phrase`` finds, from the stored positions of an index of ``WORD_FIELDS``."""
+    sequence, names = words("query_text"), F.lit([field.name for field in index.fields])
+    terms = requests.select(
+        "request_id", F.size(sequence).alias("n_words"), F.posexplode(sequence).alias("word_no", "term")
+    ).withColumn("field_name", F.explode(names))
+    found = skew_join(index.look_up(terms.select(*TERM_KEY).distinct()).postings, terms, TERM_KEY)
+
+    # Each word of a phrase tells where the phrase could start.
+    hit = ["request_id", index.id_column, "field_name"]
+    possible = F.collect_list(F.transform("positions", lambda position: position - F.col("word_no")))
+    complete = found.groupBy(*hit, "n_words").agg(possible.alias("possible")).where("size(possible) = n_words")
+    agreed = complete.withColumn("starts", F.aggregate("possible", F.col("possible")[0], F.array_intersect))
+    return agreed.where(F.size("starts") > 0).select(
+        "request_id",
+        index.id_column,
+        column_of_field(),
+        F.size("starts").alias("n_occurrences"),
+        F.array_min("starts").alias("first_position"),
     )
-    return skew_join(terms, query_terms(requests, fields), TERM_KEY)

@@ -8,44 +8,46 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiosque.functions.analysis import BROWSE, Field, french_fields
+from kiosque.functions.analysis import Field, french_fields
 from kiosque.functions.scoring import comparable
 from kiosque.functions.times import display_date
-from kiosque.operators.facets import flag_filters, source_choices
+from kiosque.operators.facets import FACETED_COLUMNS, flag_filters, source_choices, source_counts
 from kiosque.operators.joins import skew_join
+from kiosque.operators.matching import browse
 from kiosque.operators.ranking import TRIMMED_RANKS, number_rows, top_k
-from kiosque.operators.search import HITS_RETURNED, score_hits, with_stored_fields
+from kiosque.operators.search import HITS_RETURNED, best_field_scores, term_hits, with_stored_fields
 from kiosque.operators.text_index import TextIndex
 from kiosque.schemas import TEXT_FIELDS
 from kiosque.sources.scratch import materialize
 
-# A title match counts fourfold. Browsing without a query scores nothing.
-PAGE_BOOSTS = {"title": 4.0, BROWSE.name: 0.0}
+PAGE_BOOSTS = {"title": 4.0}
 
 
 def page_fields(stop_words: Iterable[str]) -> list[Field]:
     """The fields that an index needs in order to serve search pages."""
-    return [*french_fields(TEXT_FIELDS, stop_words), BROWSE]
+    return french_fields(TEXT_FIELDS, stop_words)
 
 
 class SearchPages:
     """The answers to a table of page requests. One search feeds ``hits``, ``totals`` and ``facets``.
 
     Besides query and filters a request has ``sort_by``, ``page_from`` and ``page_size``; nulls mean
-    by relevance, from the start and ten hits.
+    by relevance, from the start and ten hits. Without a query, every article is a hit and scores 0.
     """
 
     def __init__(self, index: TextIndex, requests: DataFrame):
         self._index = index
         self._requests = requests
-        scored = score_hits(index, requests, PAGE_BOOSTS)
-        flagged = flag_filters(with_stored_fields(scored, index, ["source_name", "published_at"]), requests)
-        self._matches = materialize(flagged.where("in_dates"))
+        in_dates = flag_filters(term_hits(index, requests, FACETED_COLUMNS), requests).where("in_dates")
+        searched = materialize(best_field_scores(in_dates, index, PAGE_BOOSTS))
+        browsed = flag_filters(browse(index, requests, FACETED_COLUMNS), requests).where("in_dates")
+        self._matches = searched.unionByName(browsed.withColumn("score", F.lit(0.0)))
+        self._counts = materialize(source_counts(self._matches))
 
     @cached_property
     def totals(self) -> DataFrame:
         """One row per request, also for an empty page, with ``total`` and ``total_pages``."""
-        counts = self._matches.where("in_sources").groupBy("request_id").agg(F.count("*").alias("total"))
+        counts = self._counts.where("in_sources").groupBy("request_id").agg(F.sum("n_articles").alias("total"))
         pages = (
             self._requests.select("request_id", "sort_by", "page_from", "page_size")
             .join(counts, "request_id", "left")
@@ -67,13 +69,13 @@ class SearchPages:
         shown = ranked.where(F.col("hit_rank").between(F.col("page_from") + 1, F.col("last_rank"))).select(
             "request_id", self._index.id_column, F.col("hit_rank").cast("long"), "score", "total", "total_pages"
         )
-        articles = with_stored_fields(shown, self._index, self._index.documents.columns)
+        articles = with_stored_fields(materialize(shown), self._index, self._index.documents.columns)
         return articles.withColumn("display_date", display_date("published_at"))
 
     @cached_property
     def facets(self) -> DataFrame:
         """The outlet facet of each request."""
-        return source_choices(self._matches, self._requests)
+        return source_choices(self._counts, self._requests)
 
     def _rank(self, candidates: DataFrame, deepest: int) -> DataFrame:
         """Rank as far as the pages reach. Only the requests that page deeply pay for a full sort."""

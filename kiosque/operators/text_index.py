@@ -1,17 +1,18 @@
-"""Postings and term statistics, computed on demand or read from stored tables.
+"""Postings and term statistics, and the kinds of index that searches accept.
 
-Searches accept any kind of index. ``ScanIndex`` suits a batch of queries that runs once: it reads
-the documents and keeps only the terms asked for. ``StoredIndex`` suits repeated searches, which then
-read only the postings of their own terms.
+``ScanIndex`` suits a batch of queries that runs once: it reads the documents and keeps only the terms
+asked for. ``ScratchIndex`` suits a job that searches several times over. ``StoredIndex``, in its own
+module, lasts and follows changes.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kiosque.functions.analysis import ALL_TEXT, Field, Stemmer
@@ -23,16 +24,13 @@ from kiosque.sources.scratch import materialize
 
 TERM_KEY = ["field_name", "term"]
 
-# Stored postings are filed by a hash of their term.
-TERM_BUCKETS = 32
-
 # Up to this many query terms are also applied as a filter, ahead of the join.
 MAX_PUSHED_TERMS = 1000
 
 
 def field_terms(documents: DataFrame, keep: Sequence[str], fields: Sequence[Field]) -> DataFrame:
     """One row per document and field: the ``keep`` columns, ``field_name`` and the array ``terms``."""
-    texts = (F.struct(F.lit(f.name).alias("field_name"), f.document_terms().alias("terms")) for f in fields)
+    texts = (F.struct(f.label(), f.document_terms().alias("terms")) for f in fields)
     return documents.select(*keep, F.inline(F.array(*texts)))
 
 
@@ -66,14 +64,39 @@ def term_totals(rows: DataFrame) -> DataFrame:
 def term_statistics(rows: DataFrame) -> DataFrame:
     """From postings, in one pass: each term's document frequency, total count and rarity."""
     terms = materialize(term_totals(rows))
-    one_per_field = terms.groupBy("field_name").agg(F.sum("n_first").alias("n_documents"))
-    return terms.join(F.broadcast(one_per_field), "field_name").select(
-        *TERM_KEY, "df", "total_tf", idf("df", "n_documents").alias("idf")
-    )
+    return with_rarity(terms, terms.groupBy("field_name").agg(F.sum("n_first").alias("n_documents")))
+
+
+def with_rarity(terms: DataFrame, one_per_field: DataFrame) -> DataFrame:
+    """The ``df``, ``total_tf`` and ``idf`` of terms, given the ``n_documents`` of each field."""
+    joined = terms.join(one_per_field, "field_name")
+    return joined.select(*TERM_KEY, "df", "total_tf", idf("df", "n_documents").alias("idf"))
+
+
+def few_terms(terms: DataFrame, *more: Column) -> list[Row] | None:
+    """Each ``term`` with further columns, or None if there are too many terms to write into a filter."""
+    rows = terms.select("term", *more).take(MAX_PUSHED_TERMS + 1)
+    return sorted(rows) if len(rows) <= MAX_PUSHED_TERMS else None
+
+
+class Found(NamedTuple):
+    """All postings of some terms, the ``df`` of those terms, and the ``field_statistics`` of all documents."""
+
+    postings: DataFrame
+    frequencies: DataFrame
+    fields: DataFrame
+
+    @classmethod
+    def counted(cls, found: DataFrame, fields: DataFrame) -> Found:
+        return cls(found, found.groupBy(*TERM_KEY).agg(F.count("*").alias("df")), fields)
 
 
 class TextIndex(ABC):
-    """Documents with a unique ``id_column``, searchable in some fields."""
+    """Documents with a unique ``id_column``, searchable in some fields.
+
+    ``terms`` are rows of ``field_name`` and ``term``. ``keep`` names columns of the documents to return
+    beside their id.
+    """
 
     def __init__(self, documents: DataFrame, id_column: str = "article_id", fields: Sequence[Field] = (ALL_TEXT,)):
         self.documents = documents
@@ -86,19 +109,32 @@ class TextIndex(ABC):
         """The ``term_statistics`` of all documents."""
 
     @abstractmethod
-    def _look_up(self, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """All postings of the distinct ``terms``, and the ``field_statistics`` of all documents."""
+    def look_up(self, terms: DataFrame, keep: Sequence[str] = ()) -> Found:
+        """What the index holds of the distinct ``terms``."""
+
+    def frequencies(self) -> DataFrame:
+        """Every term with its ``df``."""
+        return self.vocabulary.select(*TERM_KEY, "df")
 
-    def term_scores(self, terms: DataFrame) -> DataFrame:
-        """The BM25 ``score`` of each of ``terms`` (``field_name``, ``term``) in each document holding it."""
-        found, one_per_field = self._look_up(terms.select(*TERM_KEY).distinct())
-        frequencies = found.groupBy(*TERM_KEY).agg(F.count("*").alias("df"))
+    def holders(self, terms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Each row of ``terms`` with each document that holds its term."""
+        found = self.look_up(terms.select(*TERM_KEY).distinct(), keep).postings
+        return skew_join(found.select(self.id_column, *keep, *TERM_KEY), terms, TERM_KEY)
+
+    def term_scores(self, terms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The BM25 ``score`` of each of ``terms`` in each document holding it."""
+        found = self.look_up(terms.select(*TERM_KEY).distinct(), keep)
         score = term_score(idf("df", "n_documents"), "tf", "field_length", "mean_length")
-        return (
-            skew_join(found, frequencies, TERM_KEY, frequency="df")
-            .join(F.broadcast(one_per_field), "field_name")
-            .select(self.id_column, *TERM_KEY, score.alias("score"))
-        )
+        rows = skew_join(found.postings, found.frequencies.join(found.fields, "field_name"), TERM_KEY, frequency="df")
+        return rows.select(self.id_column, *keep, *TERM_KEY, score.alias("score"))
+
+    def document_terms(self, chosen: DataFrame) -> DataFrame:
+        """Each row of ``chosen``, which names a document, with each term of that document and its ``tf``."""
+        rows = postings(self.documents.join(chosen, self.id_column), chosen.columns, self.fields)
+        return rows.select(*chosen.columns, *TERM_KEY, "tf")
+
+    def _with_columns(self, found: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return found.join(self.documents.select(self.id_column, *keep), self.id_column) if keep else found
 
 
 class ScanIndex(TextIndex):
@@ -108,90 +144,97 @@ class ScanIndex(TextIndex):
     def vocabulary(self) -> DataFrame:
         return term_statistics(postings(self.documents, [], self.fields))
 
-    def _look_up(self, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-        few = _few_terms(terms)
+    def frequencies(self) -> DataFrame:
+        return self._held_terms([]).groupBy(*TERM_KEY).agg(F.count("*").alias("df"))
+
+    def holders(self, terms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        return skew_join(self._held_terms([self.id_column, *keep]), terms, TERM_KEY)
+
+    def look_up(self, terms: DataFrame, keep: Sequence[str] = ()) -> Found:
+        few = few_terms(terms)
 
         def count_asked(held: Column) -> Column:
-            # A field's first term always stays, so that every field has a posting to tell its length.
-            asked = held if few is None else F.filter(held, lambda term, i: (i == 0) | term.isin(list(few)))
-            return count_terms(asked)
+            if few is not None:
+                # A field's first term always stays, so that every field has a posting to tell its length.
+                held = F.filter(held, lambda term, i: (i == 0) | term.isin([row.term for row in few]))
+            return count_terms(held)
 
-        found = _postings_of(self.documents, [self.id_column], self.fields, count_asked)
+        found = _postings_of(self.documents, [self.id_column, *keep], self.fields, count_asked)
         marked = skew_join(found, terms.withColumn("wanted", F.lit(True)), TERM_KEY, "left")
         wanted = F.col("wanted").isNotNull()
-        details = {name: F.when(wanted, F.col(name)) for name in (self.id_column, "term", "tf")}
+        details = {name: F.when(wanted, F.col(name)) for name in (self.id_column, *keep, "term", "tf")}
         kept = materialize(marked.where(wanted | F.col("is_first")).withColumns(details))
-        return kept.where(wanted), field_statistics(kept)
+        return Found.counted(kept.where(wanted), field_statistics(kept))
+
+    def _held_terms(self, keep: Sequence[str]) -> DataFrame:
+        held = F.explode(F.array_distinct("terms")).alias("term")
+        return field_terms(self.documents, keep, self.fields).select(*keep, "field_name", held)
+
+
+class ScratchIndex(TextIndex):
+    """An index that analyses the documents once, and keeps their postings as an intermediate result."""
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        return with_rarity(self._totals, self._field_sizes)
+
+    def look_up(self, terms: DataFrame, keep: Sequence[str] = ()) -> Found:
+        frequencies = materialize(self._totals.join(terms, TERM_KEY, "left_semi").select(*TERM_KEY, "df"))
+        found = skew_join(self._postings, frequencies, TERM_KEY, "left_semi", frequency="df")
+        return Found(self._with_columns(found, keep), frequencies, self._field_sizes)
+
+    def document_terms(self, chosen: DataFrame) -> DataFrame:
+        return self._postings.join(chosen, self.id_column).select(*chosen.columns, *TERM_KEY, "tf")
+
+    @cached_property
+    def _postings(self) -> DataFrame:
+        return materialize(postings(self.documents, [self.id_column], self.fields))
+
+    @cached_property
+    def _totals(self) -> DataFrame:
+        return materialize(term_totals(self._postings))
+
+    @cached_property
+    def _field_sizes(self) -> DataFrame:
+        n_documents = F.sum("n_first")
+        sizes = [n_documents.alias("n_documents"), (F.sum("total_tf") / n_documents).alias("mean_length")]
+        return materialize(self._totals.groupBy("field_name").agg(*sizes))
 
 
 class StemmedIndex(TextIndex):
-    """A view of an index of words in which each term is the stem of its words.
+    """A view of an index of words in which the terms of the ``named`` fields, or of all, are stems.
 
     The ``stemmer`` runs once for each distinct word rather than for each occurrence, so it may be costly.
     """
 
-    def __init__(self, words: TextIndex, stemmer: Stemmer):
-        super().__init__(words.documents, words.id_column, [field.stemmed(stemmer) for field in words.fields])
+    def __init__(self, words: TextIndex, stemmer: Stemmer, named: Collection[str] = ()):
+        named = list(named) or [field.name for field in words.fields]
+        fields = [field.stemmed(stemmer) if field.name in named else field for field in words.fields]
+        super().__init__(words.documents, words.id_column, fields)
         self._words = words
-        held = field_terms(words.documents, [], words.fields).select(F.explode("terms").alias("term"))
-        self._stems = materialize(held.groupBy("term").count().withColumn("stem", stemmer(F.col("term"))))
+        uses = words.frequencies().groupBy("term").agg(F.collect_list(F.struct("field_name", "df")).alias("uses"))
+        stemmed = uses.select("*", computed_once(stem=stemmer(F.col("term")))).select("term", "stem", F.inline("uses"))
+        stem = F.when(F.col("field_name").isin(named), F.col("stem")).otherwise(F.col("term"))
+        self._stems = materialize(stemmed.withColumn("stem", stem))
 
     @cached_property
     def vocabulary(self) -> DataFrame:
         everything = postings(self.documents, [self.id_column], self._words.fields)
         return term_statistics(self._by_stem(everything, self._stems))
 
-    def _look_up(self, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-        forms = materialize(self._stems.join(terms.withColumnRenamed("term", "stem"), "stem"))
-        found, statistics = self._words._look_up(forms.select(*TERM_KEY))
-        return materialize(self._by_stem(found, forms.drop("field_name").distinct())), statistics
+    def look_up(self, terms: DataFrame, keep: Sequence[str] = ()) -> Found:
+        forms = materialize(self._stems.join(terms.withColumnRenamed("term", "stem"), ["field_name", "stem"]))
+        found = self._words.look_up(forms.select(*TERM_KEY), keep)
+        return Found.counted(materialize(self._by_stem(found.postings, forms, keep)), found.fields)
 
-    def _by_stem(self, rows: DataFrame, stems: DataFrame) -> DataFrame:
+    def _by_stem(self, rows: DataFrame, stems: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         return (
-            skew_join(rows, stems, ["term"], frequency="count")
-            .groupBy(self.id_column, "field_name", F.col("stem").alias("term"), "field_length")
+            skew_join(rows, stems, TERM_KEY, frequency="df")
+            .groupBy(self.id_column, *keep, "field_name", F.col("stem").alias("term"), "field_length")
             .agg(F.sum("tf").alias("tf"), F.max("is_first").alias("is_first"))
         )
 
 
-class StoredIndex(TextIndex):
-    """An index in the folder ``path``. Open it with the documents and fields it was built from."""
-
-    def __init__(
-        self, path: str, documents: DataFrame, id_column: str = "article_id", fields: Sequence[Field] = (ALL_TEXT,)
-    ):
-        super().__init__(documents, id_column, fields)
-        self.path = path
-
-    def build(self) -> StoredIndex:
-        """Write the postings, filed by term bucket and sorted by term, and the field statistics."""
-        # Rebalancing splits the bucket of a very common term over as many files as it needs.
-        ordered = self._bucketed_postings.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term")
-        ordered.write.partitionBy("bucket").parquet(f"{self.path}/postings")
-        field_statistics(self._postings).write.parquet(f"{self.path}/fields")
-        return self
-
-    @cached_property
-    def vocabulary(self) -> DataFrame:
-        return term_statistics(self._postings)
-
-    def _look_up(self, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-        candidates = self._postings
-        if (few := _few_terms(terms)) is not None:
-            candidates = candidates.where(F.col("bucket").isin(list(few.values())) & F.col("term").isin(list(few)))
-        statistics = self.documents.sparkSession.read.parquet(f"{self.path}/fields")
-        return skew_join(candidates, terms, TERM_KEY, "left_semi"), statistics
-
-    @cached_property
-    def _bucketed_postings(self) -> DataFrame:
-        return postings(self.documents, [self.id_column], self.fields).select("*", _term_bucket())
-
-    @cached_property
-    def _postings(self) -> DataFrame:
-        reader = self.documents.sparkSession.read.schema(self._bucketed_postings.schema)
-        return reader.parquet(f"{self.path}/postings")
-
-
 def _postings_of(
     documents: DataFrame, keep: Sequence[str], fields: Sequence[Field], count: Callable[[Column], Column]
 ) -> DataFrame:
@@ -200,13 +243,3 @@ def _postings_of(
     )
     entries = counted.select(*keep, "field_name", "field_length", F.posexplode("entries").alias("no", "entry"))
     return entries.select(*keep, "field_name", "entry.*", "field_length", (F.col("no") == 0).alias("is_first"))
-
-
-def _few_terms(terms: DataFrame) -> dict[str, int] | None:
-    """The bucket of each term, or None if there are too many terms to write into a filter."""
-    rows = terms.select("term", _term_bucket()).take(MAX_PUSHED_TERMS + 1)
-    return dict(sorted(rows)) if len(rows) <= MAX_PUSHED_TERMS else None
-
-
-def _term_bucket() -> Column:
-    return F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS)).cast("int").alias("bucket")

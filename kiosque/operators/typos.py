@@ -9,7 +9,7 @@ from kiosque.functions.analysis import ALL_TEXT, Field
 from kiosque.functions.text import words
 from kiosque.operators.joins import skew_join
 from kiosque.operators.ranking import top_k
-from kiosque.operators.text_index import field_terms
+from kiosque.operators.text_index import TextIndex, field_terms
 from kiosque.sources.scratch import materialize
 
 # The searched fields, most important first.
@@ -57,28 +57,28 @@ def spelling_variants(query_words: DataFrame, vocabulary: DataFrame) -> DataFram
 
 
 class TypoSearch:
-    """The articles that match every word of a request, typos allowed.
+    """The articles that match every word of a request, typos allowed, from an index of their ``ALL_TEXT``.
 
     Only a query word's closest matches in an article count.
     """
 
-    def __init__(self, articles: DataFrame, requests: DataFrame):
-        self._articles = articles
+    def __init__(self, index: TextIndex, requests: DataFrame):
+        self._index = index
         distinct_words = F.array_distinct(words("query_text"))
         query_words = requests.select(
             "request_id",
             F.size(distinct_words).alias("n_words"),
             F.posexplode(distinct_words).alias("word_no", "query_word"),
         )
-        vocabulary = articles.select(F.explode(ALL_TEXT.document_terms()).alias("word")).distinct()
+        vocabulary = index.frequencies().select(F.col("term").alias("word"))
         self._wanted = materialize(spelling_variants(query_words, vocabulary).join(query_words, "query_word"))
 
     def hits(self) -> DataFrame:
         """All hits. ``typos`` sums the distances and ``n_exact`` counts the words found without one."""
         described = ["article_id", "source_name", "published_at"]
-        held = self._articles.select(*described, F.explode(ALL_TEXT.document_terms()).alias("word"))
+        terms = self._wanted.select("*", ALL_TEXT.label()).withColumnRenamed("word", "term")
         return (
-            skew_join(held, self._wanted, ["word"])
+            self._index.holders(terms, described[1:])
             .groupBy("request_id", *described, "n_words", "word_no")
             .agg(F.min("distance").alias("distance"))
             .groupBy("request_id", *described, "n_words")
@@ -115,7 +115,7 @@ class TypoSearch:
 
     def _with_placement(self, hits: DataFrame) -> DataFrame:
         """Add the summed gaps between neighbouring query words, and the most important field with a match."""
-        texts = hits.join(self._articles.select("article_id", *SEARCHED_FIELDS), "article_id")
+        texts = hits.join(self._index.documents.select("article_id", *SEARCHED_FIELDS), "article_id")
         occurrences = field_terms(texts, hits.columns, [Field(name) for name in SEARCHED_FIELDS]).select(
             *hits.columns,
             (F.array_position(F.lit(list(SEARCHED_FIELDS)), F.col("field_name")) - 1).alias("field_no"),

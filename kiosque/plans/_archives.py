@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
+from kiosque.functions.analysis import ArticleAnalysis, Field
 from kiosque.sources.landing import LandingZone
 from kiosque.sources.stores import Collection
 from kiosque.sources.warehouse import read_table
 
 
-def open_collection(spark: SparkSession, data_dir: str, output: str) -> Collection:
-    """The collection kept below ``output``, which starts as a copy of the warehouse's indexed articles."""
+def open_collection(spark: SparkSession, data_dir: str, output: str, indexed: Sequence[Field] = ()) -> Collection:
+    """The collection kept below ``output``, which starts as a copy of the warehouse's indexed articles.
+
+    It is given a stored index of the ``indexed`` fields, if there are any.
+    """
     collection = Collection(spark, f"{output}/collection")
+    collection.catch_up()
     if not collection.exists():
         collection.restore(read_table(spark, data_dir, "indexed_articles"))
+    if indexed and not collection.has_index():
+        collection.build_index(ArticleAnalysis(field_names=[field.name for field in indexed]))
     return collection
 
 

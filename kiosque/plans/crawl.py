@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiosque.jobs.crawl import backfill, crawl_windows, merge_directory, refresh_directory, scheduled_runs
-from kiosque.operators import audits, directory, feed, validation
-from kiosque.schemas import FOLDER_COLUMNS
+from kiosque.operators import audits, directory, feed
+from kiosque.schemas import FOLDER_COLUMNS, RAW_ARTICLE
 from kiosque.sources.landing import LandingZone
+from kiosque.sources.paths import safe_name
 from kiosque.sources.scratch import output_folder
 from kiosque.sources.stores import OutletDirectory
 from kiosque.sources.tables import replace_table
 from kiosque.sources.warehouse import read_table
 
+SAVED_CRAWLS = {
+    "topic": feed.FeedFilter(keywords="machine ville"),
+    "headline": feed.FeedFilter(keywords="projet", title_only=True),
+    "outlets": feed.FeedFilter(
+        "en", source_ids=("fanal-orvelle", "quorlaine-matin"), exclude_domains=("societe.fanal-orvelle.example",)
+    ),
+}
+
 
 def daily_crawl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the day before each scheduler trigger and return the landed records.
@@ -32,8 +42,28 @@ def daily_crawl(spark: SparkSession, data_dir: str, output: str | None = None) -
         scheduled_runs(read_table(spark, data_dir, "crawl_triggers")),
     )
     replace_table(report, f"{output}/report")
-    records = validation.accepted_records(validation.check_lines(landing.read_lines()))
-    return records.select(*FOLDER_COLUMNS, F.col("source.name").alias("source_name"), "title", "url", "published_at")
+    return _landed_records(landing)
+
+
+def filtered_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    crawls: Mapping[str, feed.FeedFilter] = SAVED_CRAWLS,
+    listed_only: Collection[str] = ("topic",),
+) -> DataFrame:
+    """Run several named crawls, each with its own filters and landing folder, and return what they landed.
+
+    The crawls named in ``listed_only`` also keep to the domains of the outlet directory.
+    """
+    output = output_folder(spark, output)
+    items, outlets = read_table(spark, data_dir, "feed_articles"), read_table(spark, data_dir, "source_directory")
+    landed = []
+    for name, filters in crawls.items():
+        landing = LandingZone(spark, f"{output}/{safe_name(name)}")
+        crawl_windows(items, outlets if name in listed_only else None, landing, filters=filters)
+        landed.append(_landed_records(landing).select(F.lit(name).alias("crawl_name"), "*").drop("landing_hour"))
+    return reduce(DataFrame.union, landed)
 
 
 def backfill_days(
@@ -104,3 +134,10 @@ def crawl_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled runs against landed files, to find the days that need a backfill."""
     runs = scheduled_runs(read_table(spark, data_dir, "crawl_triggers"))
     return audits.audit_runs(runs, read_table(spark, data_dir, "landed_articles"))
+
+
+def _landed_records(landing: LandingZone) -> DataFrame:
+    """What the crawl wrote. Its own lines need no check."""
+    records = landing.read_lines().select(*FOLDER_COLUMNS, F.inline(F.array(F.from_json("raw_line", RAW_ARTICLE))))
+    outlet, published_at = F.col("source.name").alias("source_name"), F.col("publishedAt").alias("published_at")
+    return records.select(*FOLDER_COLUMNS, outlet, "title", "url", published_at)

@@ -1,6 +1,6 @@
 """The results of the crawl plans in DuckDB SQL."""
 
-from kiosque.plans.common_sql import CRAWLABLE_ITEMS, FEED_ITEMS, parse_utc
+from kiosque.plans.common_sql import CRAWLABLE_ITEMS, FEED_ITEMS, FULL_TEXT, parse_utc, words
 
 _RUNS = f"""(
     SELECT DISTINCT trigger_id, timezone('Europe/Berlin', timezone('UTC', {parse_utc("fired_at")}))::DATE - 1 AS run_day
@@ -11,6 +11,17 @@ SELECT published::DATE AS landing_day, 0 AS landing_hour, source.name AS source_
 FROM {CRAWLABLE_ITEMS} WHERE published::DATE IN (SELECT run_day FROM {_RUNS})
 """
 
+FILTERED_CRAWL = f"""
+SELECT crawl_name, published::DATE AS landing_day, source.name AS source_name, title, url, published_at
+FROM (
+    SELECT 'topic' AS crawl_name, * FROM {CRAWLABLE_ITEMS} WHERE list_has_all({words(FULL_TEXT)}, ['machine', 'ville'])
+    UNION ALL SELECT 'headline', * FROM {FEED_ITEMS} WHERE lang = 'fr' AND list_contains({words("title")}, 'projet')
+    UNION ALL SELECT 'outlets', * FROM {FEED_ITEMS}
+    WHERE lang = 'en' AND source.id IN ('fanal-orvelle', 'quorlaine-matin')
+      AND site_domain IS DISTINCT FROM 'societe.fanal-orvelle.example')
+WHERE published IS NOT NULL
+"""
+
 BACKFILL_DAYS = f"""
 SELECT day::DATE AS landing_day, count(item_id) AS n_articles, min(published) AS first_published,
        max(published) AS last_published, if(count(item_id) > 0, 'written', 'empty') AS status

@@ -11,6 +11,7 @@ from kiosque.operators.communities import find_communities
 from kiosque.operators.cooccurrence import Cooccurrence, both_ways
 from kiosque.operators.matching import match_any
 from kiosque.operators.sketches import frequent_values
+from kiosque.operators.text_index import ScanIndex
 from kiosque.schemas import TEXT_FIELDS
 from kiosque.sources.scratch import output_folder
 from kiosque.sources.warehouse import read_table, read_text_table, write_table
@@ -49,7 +50,7 @@ def entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five entities mentioned most in the documents that each saved search finds."""
     requests = read_table(spark, data_dir, "search_requests")
-    hits = match_any(read_text_table(spark, data_dir, "entity_docs"), ["doc_id"], requests, [Field("body")])
+    hits = match_any(ScanIndex(read_text_table(spark, data_dir, "entity_docs"), "doc_id", [Field("body")]), requests)
     return entities.leading_in_hits(_documents(spark, data_dir), hits)
 
 

@@ -5,24 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiosque.functions.analysis import Field, french_analyzer, french_fields
+from kiosque.functions.analysis import WORD_FIELDS, column_of_field, french_fields
 from kiosque.functions.french import light_stem
-from kiosque.jobs.text_collections import CollectionSpec, index_collection
+from kiosque.jobs.text_collections import CollectionSpec, TextCollection, read_json_lines
 from kiosque.operators.similarity import document_keywords
-from kiosque.operators.text_index import ScanIndex, field_statistics, postings
+from kiosque.operators.stored_index import StoredIndex
+from kiosque.operators.text_index import ScanIndex, postings
 from kiosque.schemas import TEXT_FIELDS
+from kiosque.sources.paths import StoragePath
+from kiosque.sources.published import PublishedFolder
 from kiosque.sources.scratch import output_folder
-from kiosque.sources.warehouse import read_stop_words, read_text_table, write_table
+from kiosque.sources.warehouse import read_stop_words, read_table, read_text_table, write_table
 
 
 def build_postings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write where each word occurs in each field of each article, and each field's size statistics."""
-    output = output_folder(spark, output)
-    articles = read_text_table(spark, data_dir, "indexed_articles")
-    located = postings(articles, ["article_id"], [Field(name) for name in TEXT_FIELDS], positions=True)
-    written = write_table(located.withColumnRenamed("term", "word"), f"{output}/postings")
-    write_table(field_statistics(written), f"{output}/fields")
-    return written.drop("is_first")
+    """Store an index of the words of each text field, for word and phrase searches, and list its postings."""
+    articles = read_table(spark, data_dir, "indexed_articles")
+    written = StoredIndex(output_folder(spark, output), articles, fields=WORD_FIELDS).build().all_postings()
+    word = F.col("term").alias("word")
+    return written.select("article_id", column_of_field(), word, "tf", "positions", "field_length")
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,20 @@ def index_text_collection(spark: SparkSession, data_dir: str, output: str | None
     """Export the multilingual documents as JSON Lines, index these by language and list the terms."""
     output = output_folder(spark, output)
     documents = read_text_table(spark, data_dir, "documents")
-    documents.write.json(f"{output}/lines")
-    spec = CollectionSpec(documents.schema, id_field="doc_id", text_fields=["text"], language_field="lang")
-    analyzers = {"fr": french_analyzer(read_stop_words(spark, data_dir))}
-    return index_collection(spark, f"{output}/lines", spec, analyzers, output)
+    lines = PublishedFolder(StoragePath(spark, output) / "lines", documents.schema)
+    lines.replace(documents)
+    collection = TextCollection(spark, output)
+    collection.store(read_json_lines(spark, str(lines.path), lines.schema, "doc_id"), _documents_spec(spark, data_dir))
+    return collection.term_statistics()
+
+
+def search_text_collection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index the multilingual documents, and find the ten best of each language for every benchmark passage."""
+    collection = TextCollection(spark, output_folder(spark, output))
+    collection.store(read_table(spark, data_dir, "documents"), _documents_spec(spark, data_dir))
+    passages = read_table(spark, data_dir, "benchmark").select("item_id", "text").toDF("request_id", "query_text")
+    return collection.search(passages).withColumnRenamed("request_id", "item_id")
+
+
+def _documents_spec(spark: SparkSession, data_dir: str) -> CollectionSpec:
+    return CollectionSpec("doc_id", ["text"], language_field="lang", stop_words=read_stop_words(spark, data_dir))

@@ -5,6 +5,7 @@ from kiosque.plans.common_sql import (
     ARTICLE_WORDS,
     FRENCH_OCCURRENCES,
     IS_STOP_WORD,
+    bm25,
     french_stem,
     words,
 )
@@ -25,9 +26,30 @@ SELECT id AS article_id, term AS word,
 FROM {ALL_TEXT_POSTINGS} WHERE df >= 5 QUALIFY word_rank <= 12
 """
 
+
+def _terms_by_language(texts: str) -> str:
+    """One row per occurrence of a term in rows of ``id``, ``lang`` and ``text``."""
+    return f"""(
+        SELECT id, lang AS field_name, if(lang = 'fr', {french_stem("word")}, word) AS term
+        FROM (SELECT id, lang, unnest({words("text")}) AS word FROM {texts})
+        WHERE lang IS DISTINCT FROM 'fr' OR word NOT {IS_STOP_WORD})"""
+
+
+_DOCUMENT_TERMS = _terms_by_language("(SELECT doc_id AS id, lang, text FROM documents)")
+_PASSAGE_TERMS = _terms_by_language("(SELECT item_id AS id, * FROM benchmark, (SELECT DISTINCT lang FROM documents))")
+
 INDEX_TEXT_COLLECTION = f"""
-SELECT lang, if(lang = 'fr', {french_stem("word")}, word) AS term, count(DISTINCT doc_id) AS df, count(*) AS total_tf
-FROM (SELECT doc_id, lang, unnest({words("text")}) AS word FROM documents)
-WHERE lang IS DISTINCT FROM 'fr' OR word NOT {IS_STOP_WORD}
-GROUP BY 1, 2
+SELECT field_name AS lang, term, count(DISTINCT id) AS df, count(*) AS total_tf FROM {_DOCUMENT_TERMS} GROUP BY ALL
+"""
+
+SEARCH_TEXT_COLLECTION = f"""
+WITH hits AS (
+    SELECT q.id AS item_id, d.field_name AS lang, d.id AS doc_id, sum(score) AS score
+    FROM {bm25(_DOCUMENT_TERMS)} d JOIN (SELECT DISTINCT * FROM {_PASSAGE_TERMS}) q
+      ON d.term = q.term AND d.field_name IS NOT DISTINCT FROM q.field_name
+    GROUP BY ALL)
+SELECT item_id, lang, doc_id,
+       (row_number() OVER (PARTITION BY item_id, lang ORDER BY round(score, 6) DESC, doc_id))::INT AS hit_rank,
+       score, count(*) OVER (PARTITION BY item_id, lang) AS total
+FROM hits QUALIFY hit_rank <= 10
 """

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiosque.functions.analysis import ALL_TEXT, WORD_FIELDS
 from kiosque.functions.times import epoch_millis
 from kiosque.jobs.exports import HostedIndex, export_tasks
-from kiosque.jobs.ingest import DocumentFrequencies, crawl_and_ingest, ingest, read_records, sort_out_lines
+from kiosque.jobs.ingest import IngestReport, crawl_and_ingest, ingest, read_records, repair_gaps, sort_out_lines
 from kiosque.operators.audits import compare_keys
 from kiosque.operators.curation import CURATED_COLUMNS, curate, load_lines, load_records
+from kiosque.operators.matching import match_stored_phrase
+from kiosque.operators.search import score_hits, with_stored_fields
 from kiosque.operators.stories import link_stories
 from kiosque.plans._archives import open_collection, restore_landing
 from kiosque.schemas import FOLDER_COLUMNS, RECORD_COLUMNS
 from kiosque.sources.landing import LandingZone
-from kiosque.sources.scratch import materialize, output_folder
-from kiosque.sources.stores import Quarantine
-from kiosque.sources.tables import replace_table
+from kiosque.sources.scratch import output_folder
+from kiosque.sources.stores import Collection, Quarantine
+from kiosque.sources.tables import Table, replace_table
 from kiosque.sources.warehouse import read_table, read_text_table
 
 
@@ -52,8 +56,8 @@ def load_articles(spark: SparkSession, data_dir: str, output: str | None = None)
 def index_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the landed records into the collection, and tell what happened to each article."""
     output = output_folder(spark, output)
-    load = load_records(read_table(spark, data_dir, "landed_articles"))
-    return ingest(load, open_collection(spark, data_dir, output), Quarantine(spark, f"{output}/quarantine")).outcomes()
+    report = _ingest_archive(spark, data_dir, output, open_collection(spark, data_dir, output))
+    return replace(report, before=read_table(spark, data_dir, "indexed_articles")).outcomes()
 
 
 def index_rebuild(spark: SparkSession, data_dir: str, output: str | None = None, force: bool = True) -> DataFrame:
@@ -64,8 +68,8 @@ def index_rebuild(spark: SparkSession, data_dir: str, output: str | None = None,
     return report.after.withColumn("published_ms", epoch_millis("published_at")).drop("published_at")
 
 
-def crawl_to_index(spark: SparkSession, data_dir: str, output: str | None = None, run: str = "first") -> DataFrame:
-    """Crawl the whole feed, land it, load it and upsert it. The same ``output`` and ``run`` resume a stopped job."""
+def crawl_to_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Crawl the whole feed, land it, load it and upsert it. The same ``output`` resumes a stopped job."""
     output = output_folder(spark, output)
     report = crawl_and_ingest(
         read_table(spark, data_dir, "feed_articles"),
@@ -73,23 +77,65 @@ def crawl_to_index(spark: SparkSession, data_dir: str, output: str | None = None
         LandingZone(spark, f"{output}/landing"),
         open_collection(spark, data_dir, output),
         Quarantine(spark, f"{output}/quarantine"),
-        run,
     )
-    return report.outcomes().select("article_id", "published_at", "outcome")
+    since_export = replace(report, before=read_table(spark, data_dir, "indexed_articles"))
+    return since_export.outcomes().select("article_id", "published_at", "outcome")
 
 
-def refresh_term_statistics(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch: str = "landed"
-) -> DataFrame:
-    """Update the stored document frequencies with the landed records, and list the words that changed."""
-    frequencies = DocumentFrequencies(spark, f"{output_folder(spark, output)}/frequencies")
-    articles = read_text_table(spark, data_dir, "indexed_articles")
-    if not frequencies.exists():
-        frequencies.rebuild(articles)
-    before = frequencies.read().withColumnRenamed("df", "df_before")
-    frequencies.apply_upsert(articles, materialize(curate(read_table(spark, data_dir, "landed_articles"))), batch)
-    after = frequencies.read().withColumnRenamed("df", "df_after")
-    return before.join(after, "word", "full").fillna(0).where(F.col("df_before") != F.col("df_after"))
+def repair_missing_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Crawl and ingest the days that never landed, and tell which of their articles a later day had superseded.
+
+    The table ``gaps`` lists the missing days, also those that stay empty.
+    """
+    output = output_folder(spark, output)
+    collection = open_collection(spark, data_dir, output)
+    archived = _ingest_archive(spark, data_dir, output, collection).loaded
+    gaps, report = repair_gaps(
+        read_table(spark, data_dir, "landed_articles"),
+        read_table(spark, data_dir, "feed_articles"),
+        read_table(spark, data_dir, "source_directory"),
+        LandingZone(spark, f"{output}/landing"),
+        collection,
+        Quarantine(spark, f"{output}/quarantine"),
+    )
+    replace_table(gaps, f"{output}/gaps")
+    known = read_table(spark, data_dir, "indexed_articles").select("article_id").union(archived.select("article_id"))
+    day = F.substring_index("origin", "/", 1).cast("date").alias("landing_day")
+    arrivals = replace(report, before=known.distinct()).arrivals()
+    return arrivals.select("article_id", day, "published_at", "url", "outcome")
+
+
+def ingest_then_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest the landed records into an indexed collection, and answer the saved searches from its postings.
+
+    Every hit has its score, and ``has_phrase`` if one of its fields holds the query word for word.
+    """
+    output = output_folder(spark, output)
+    collection = open_collection(spark, data_dir, output, indexed=[ALL_TEXT, *WORD_FIELDS])
+    _ingest_archive(spark, data_dir, output, collection)
+
+    requests, index = read_table(spark, data_dir, "search_requests"), collection.index([ALL_TEXT.name])
+    hit = ["request_id", "article_id"]
+    phrases = match_stored_phrase(collection.index([field.name for field in WORD_FIELDS]), requests)
+    hits = score_hits(index, requests).join(phrases.groupBy(*hit).agg(F.lit(True).alias("has_phrase")), hit, "left")
+    described = with_stored_fields(hits.fillna({"has_phrase": False}), index, ["source_name"])
+    return described.select(*hit, "source_name", "score", "has_phrase")
+
+
+def refresh_term_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest the landed records, and list the words whose stored document frequency is no longer the exported one."""
+    output = output_folder(spark, output)
+    collection = open_collection(spark, data_dir, output, indexed=[ALL_TEXT])
+
+    def frequencies(name: str) -> DataFrame:
+        return collection.index().frequencies().select(F.col("term").alias("word"), F.col("df").alias(name))
+
+    exported = Table(spark, f"{output}/exported_frequencies", "word string, df_before bigint")
+    if not exported.exists():
+        exported.replace(frequencies("df_before"))
+    _ingest_archive(spark, data_dir, output, collection)
+    both = exported.read().join(frequencies("df_after"), "word", "full").fillna(0)
+    return both.where(F.col("df_before") != F.col("df_after"))
 
 
 def hosted_index_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -119,3 +165,8 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def story_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the landed records into stories, across changes of both url and title."""
     return link_stories(read_table(spark, data_dir, "landed_articles"))
+
+
+def _ingest_archive(spark: SparkSession, data_dir: str, output: str, collection: Collection) -> IngestReport:
+    load = load_records(read_table(spark, data_dir, "landed_articles"))
+    return ingest(load, collection, Quarantine(spark, f"{output}/quarantine"))

@@ -5,6 +5,8 @@ from kiosque.plans.common_sql import (
     CRAWLABLE_ITEMS,
     CURATED_ARTICLES,
     FULL_TEXT,
+    QUERY_WORDS,
+    bm25,
     components,
     parse_utc,
     words,
@@ -71,6 +73,37 @@ SELECT article_id, coalesce(published, published_at) AS published_at,
 FROM indexed_articles FULL JOIN crawled USING (article_id)
 """
 
+REPAIR_MISSING_DAYS = f"""
+WITH repaired AS (
+    SELECT {ARTICLE_ID} AS article_id, published::DATE AS day, published, url FROM {CRAWLABLE_ITEMS}
+    WHERE published::DATE NOT IN (SELECT landing_day FROM landed_articles)
+      AND published::DATE BETWEEN (SELECT min(landing_day) FROM landed_articles)
+                              AND (SELECT max(landing_day) FROM landed_articles)
+    QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY day DESC, published, item_id) = 1),
+rivals AS (
+    SELECT {ARTICLE_ID} AS article_id, max(landing_day) AS last_day FROM landed_articles
+    WHERE published_at IS NULL OR {parse_utc("published_at")} IS NOT NULL GROUP BY 1)
+SELECT article_id, day AS landing_day, published AS published_at, url,
+       CASE WHEN last_day > day THEN 'superseded'
+            WHEN last_day IS NOT NULL OR article_id IN (SELECT article_id FROM indexed_articles) THEN 'replaced'
+            ELSE 'inserted' END AS outcome
+FROM repaired LEFT JOIN rivals USING (article_id)
+"""
+
+_INGESTED_WORDS = f"(SELECT article_id AS id, '' AS field_name, unnest({words(FULL_TEXT)}) AS term FROM ingested)"
+
+INGEST_THEN_SEARCH = f"""
+WITH ingested AS ({INDEX_UPSERT}),
+hits AS (
+    SELECT request_id, id AS article_id, sum(score) AS score
+    FROM {bm25(_INGESTED_WORDS)} JOIN {QUERY_WORDS} USING (term) GROUP BY ALL),
+fields AS (SELECT article_id, source_name, unnest([title, description, content]) AS text FROM ingested)
+SELECT request_id, article_id, source_name, score,
+       bool_or(contains(concat(' ', array_to_string({words("text")}, ' '), ' '),
+                        concat(' ', array_to_string({words("query_text")}, ' '), ' '))) AS has_phrase
+FROM hits JOIN fields USING (article_id) JOIN search_requests USING (request_id) GROUP BY ALL
+"""
+
 REFRESH_TERM_STATISTICS = f"""
 WITH versions AS (
     SELECT true AS is_before, {FULL_TEXT} AS text FROM indexed_articles

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from kiosque.functions.analysis import Analyzer, word_analyzer
 from kiosque.functions.text import join_fields
 from kiosque.functions.times import utc_literal
 from kiosque.models import categories, tagger, topics
-from kiosque.models.pretrained import tag_with_recogniser
 from kiosque.models.storage import save_and_reload
 from kiosque.models.word_vectors import nearest_words, train_word_vectors
 from kiosque.operators.corpus import corpus_texts
@@ -24,7 +22,6 @@ from kiosque.operators.vectors import MIN_COUNTED_LENGTH
 from kiosque.schemas import TEXT_FIELDS
 from kiosque.sources.scratch import materialize, output_folder
 from kiosque.sources.warehouse import read_stop_words, read_table, read_text_table, write_table
-from kiosque.tasks.recognisers import Recogniser
 
 logger = logging.getLogger(__name__)
 
@@ -43,22 +40,15 @@ def learn_entity_tagger(
     return found
 
 
-def language_model_entities(
-    spark: SparkSession, data_dir: str, output: str | None = None, load_model: Callable[[], Recogniser] | None = None
-) -> DataFrame:
-    """Write every article with the named entities of its whole text as nested facts, and list the mentions.
+def learnt_article_entities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn entities from the tagged documents, write every article with its own as nested facts, and list them.
 
-    ``load_model`` gives a pretrained recogniser, such as ``load_spacy``. Without one, a
-    tagger is first trained on the warehouse's tagged documents. Spans count code points in title,
-    description and content joined by newlines.
+    Spans count code points in title, description and content joined by newlines.
     """
     output = output_folder(spark, output)
     articles = read_table(spark, data_dir, "indexed_articles")
     texts = articles.select("article_id", join_fields(*TEXT_FIELDS).alias("text"))
-    if load_model:
-        found = tag_with_recogniser(load_model, texts, "article_id", "text")
-    else:
-        found = _learn_and_tag(read_table(spark, data_dir, "entity_docs"), texts, "article_id", "text", output)
+    found = _learn_and_tag(read_table(spark, data_dir, "entity_docs"), texts, "article_id", "text", output)
     tagged = write_table(nest_facts(articles, "article_id", found), f"{output}/articles")
     return tagged.select("article_id", F.inline("facts"))
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiosque.functions.analysis import ALL_TEXT, BROWSE, Field, word_analyzer
+from kiosque.functions.analysis import ALL_TEXT, Field, word_analyzer
 from kiosque.functions.french import light_stem
 from kiosque.operators import facets
 from kiosque.operators.corpus import corpus_texts
 from kiosque.operators.matching import count_hits, match_all, match_any, match_phrase, single_request
 from kiosque.operators.pages import PAGE_BOOSTS, SearchPages, page_fields
 from kiosque.operators.search import as_datasets, best_hits, nearest, score_hits, with_stored_fields
-from kiosque.operators.text_index import ScanIndex, StemmedIndex, StoredIndex
+from kiosque.operators.stored_index import StoredIndex
+from kiosque.operators.text_index import ScanIndex, StemmedIndex
 from kiosque.operators.typos import TypoSearch
 from kiosque.schemas import KEYWORD_FIELDS, TEXT_FIELDS
 from kiosque.sources.scratch import output_folder
@@ -31,7 +32,7 @@ def search_dataset(spark: SparkSession, data_dir: str, output: str | None = None
 def hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each saved query's dataset, without scoring or fetching it."""
     articles, requests = _articles_and_requests(spark, data_dir)
-    return count_hits(match_any(articles, ["article_id"], requests), requests)
+    return count_hits(match_any(ScanIndex(articles), requests), requests)
 
 
 def multi_field_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +66,15 @@ def search_page(spark: SparkSession, data_dir: str, output: str | None = None) -
 def search_page_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search page's outlet facet, in which choosing outlets does not hide the others."""
     articles, requests = _articles_and_requests(spark, data_dir)
-    matches = match_any(articles, facets.FACETED_COLUMNS, requests, page_fields(read_stop_words(spark, data_dir)))
-    return facets.source_choices(facets.flag_filters(matches, requests), requests)
+    index = ScanIndex(articles, fields=page_fields(read_stop_words(spark, data_dir)))
+    return facets.source_choices(facets.source_counts(facets.flagged_matches(index, requests)), requests)
 
 
 def faceted_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's matches by outlet and by week, with the selected values marked."""
     articles, requests = _articles_and_requests(spark, data_dir)
-    fields = [*facets.faceted_fields(read_stop_words(spark, data_dir)), BROWSE]
-    matches = match_any(articles, facets.FACETED_COLUMNS, requests, fields)
-    return facets.source_and_week_facets(facets.flag_filters(matches, requests), requests)
+    index = ScanIndex(articles, fields=facets.faceted_fields(read_stop_words(spark, data_dir)))
+    return facets.source_and_week_facets(facets.flagged_matches(index, requests), requests)
 
 
 def keyword_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,20 +96,20 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typo_tolerant_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty hits per search, typos forgiven, by recency and then by how closely they match."""
-    ranked = TypoSearch(*_articles_and_requests(spark, data_dir)).ranked()
+    ranked = _typo_search(spark, data_dir).ranked()
     criteria = ["published_at", "typos", "proximity", "best_field", "n_exact"]
     return ranked.select("request_id", "article_id", "hit_rank", *criteria)
 
 
 def typo_search_source_facet(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hits of the typo-tolerant search, counted by outlet."""
-    return TypoSearch(*_articles_and_requests(spark, data_dir)).by_source()
+    return _typo_search(spark, data_dir).by_source()
 
 
 def feed_keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed items that hold all words of each query, and whether the title alone does."""
     items, requests = _items_and_requests(spark, data_dir)
-    return _with_title_flag(match_all(items, ["item_id"], requests, [ALL_TEXT, Field("title")]))
+    return _with_title_flag(match_all(ScanIndex(items, "item_id", [ALL_TEXT, Field("title")]), requests))
 
 
 def feed_phrase_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +133,11 @@ def nearest_documents_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest(index, passages).withColumnRenamed("request_id", "item_id")
 
 
+def _typo_search(spark: SparkSession, data_dir: str) -> TypoSearch:
+    articles, requests = _articles_and_requests(spark, data_dir)
+    return TypoSearch(ScanIndex(articles), requests)
+
+
 def _with_title_flag(matches: DataFrame) -> DataFrame:
     return matches.groupBy("request_id", "item_id").agg(F.max(F.col("field_name") == "title").alias("in_title"))
 

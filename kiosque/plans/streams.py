@@ -9,6 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kiosque.functions.json_lines import LOSSLESS_JSON
 from kiosque.operators.audits import folder_summary
 from kiosque.plans._archives import open_collection
 from kiosque.schemas import FOLDER_COLUMNS
@@ -17,17 +18,20 @@ from kiosque.sources.scratch import output_folder
 from kiosque.sources.stores import Quarantine
 from kiosque.sources.warehouse import read_stop_words, read_table, stream_table
 from kiosque.streaming import views
-from kiosque.streaming.ingest import SchemaGate, StrayFilter, crawl_hourly, follow_landing
+from kiosque.streaming.ingest import SchemaGate, StrayFilter, crawl_hourly, follow_records
 from kiosque.streaming.runner import StreamRun
 
 
 def stream_index_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Restore the archived records as landed files, and keep the collection current from the landing folders."""
+    """Land newly archived records as JSON Lines, and keep the collection current from those files."""
     output, run = _open(spark, output)
-    landing = LandingZone(spark, f"{output}/landing")
-    landing.append_records(read_table(spark, data_dir, "landed_articles"), ["record_id"], batch="archive")
+    archive, landed = stream_table(spark, data_dir, "landed_articles"), f"{output}/landed"
+    lander = archive.writeStream.format("json").options(checkpointLocation=f"{landed}_checkpoint", **LOSSLESS_JSON)
+    lander.trigger(availableNow=True).start(landed).awaitTermination()
+
+    records = spark.readStream.schema(archive.schema).options(**LOSSLESS_JSON).json(landed)
     collection = open_collection(spark, data_dir, output)
-    follow_landing(landing, collection, Quarantine(spark, f"{output}/quarantine"), run).awaitTermination()
+    follow_records(records, collection, Quarantine(spark, f"{output}/quarantine"), run).awaitTermination()
     return collection.articles()
 
 

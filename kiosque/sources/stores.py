@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kiosque.errors import StaleIndexError
+from kiosque.functions.analysis import ArticleAnalysis
+from kiosque.operators.stored_index import StoredIndex
 from kiosque.schemas import ARTICLE
-from kiosque.sources.tables import KeyedTable
+from kiosque.sources.paths import StoragePath
+from kiosque.sources.scratch import materialize
+from kiosque.sources.settings import Settings
+from kiosque.sources.tables import KeyedTable, Table
 
 
 class Collection(KeyedTable):
-    """The search collection: one row per article, with the ``origin`` of the record it came from."""
+    """The search collection: one row per article, with the ``origin`` of the record it came from.
+
+    Once it has an index, every write keeps that current too. A change is first noted in a journal and then
+    applied to each table under the journal's number, so the next write can finish what a stopped one began.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, StructType(list(ARTICLE)).add("origin", "string"), ["article_id"])
+        self._index_path = self.path / "_index"
+        self._analysis = Settings(self._index_path / "analysis", ArticleAnalysis)
+        self._journal = Table(spark, self._index_path / "journal", f"{self.schema.toDDL()}, sign int")
 
     def articles(self) -> DataFrame:
         return self.read().drop("origin")
@@ -23,9 +38,79 @@ class Collection(KeyedTable):
         """Replace the collection by an export of one. Any landed record supersedes these articles."""
         self.replace(articles.withColumn("origin", F.lit(None).cast("string")), batch)
 
+    def merge(self, articles: DataFrame, batch: str = "") -> DataFrame:
+        """Upsert and return those ``articles`` that did not land before their stored version."""
+        self.catch_up()
+        current = materialize(self.newer_than_stored(articles, "origin"))
+        self.upsert(current, batch)
+        return current
+
+    def upsert(self, rows: DataFrame, batch: str = "") -> None:
+        if not self.has_index():
+            return super().upsert(rows, batch)
+        self.catch_up()
+        rows = self._declared(rows)
+        stored = materialize(self.read().join(rows, self.keys, "left_semi").select(*rows.columns))
+        # A version that comes again unchanged cancels out.
+        both = rows.withColumn("sign", F.lit(1)).union(stored.withColumn("sign", F.lit(-1)))
+        net = materialize(both.groupBy(*rows.columns).agg(F.sum("sign").cast("int").alias("sign")).where("sign <> 0"))
+        if not net.isEmpty():
+            self._journal.replace(net, batch)
+            self.catch_up()
+
+    def replace(self, rows: DataFrame, batch: str = "") -> None:
+        if self.has_index():
+            self._note_rebuild()
+        super().replace(rows, batch)
+        self.catch_up()
+
+    def has_index(self) -> bool:
+        return self._analysis.exists()
+
+    def build_index(self, analysis: ArticleAnalysis) -> None:
+        """Store the postings, positions and term statistics of all articles, replacing any earlier index."""
+        self._note_rebuild()
+        self._analysis.save(analysis)
+        self.catch_up()
+
+    def analysis(self) -> ArticleAnalysis:
+        """What the index was built with."""
+        return self._analysis.load()
+
+    def index(self, names: Sequence[str] = ()) -> StoredIndex:
+        """The stored index of the named fields, or of all, as it is now."""
+        if self.has_index() and not self._finish_marker().exists():
+            raise StaleIndexError(f"a job stopped while changing {self.path}; run it again")
+        return self._open_index(names)
+
+    def catch_up(self) -> None:
+        """Apply the journal's last entry, unless that has been done."""
+        if not self.has_index() or self._finish_marker().exists():
+            return
+        changes, generation = self._journal.read(), self._journal.n_writes()
+        if changes.isEmpty():
+            self._open_index().build()
+        else:
+            added, removed = (changes.where(F.col("sign") == sign).drop("sign") for sign in (1, -1))
+            super().upsert(added, f"generation-{generation}")
+            self._open_index().update(added, removed, generation)
+        self._finish_marker().touch()
+
+    def _open_index(self, names: Sequence[str] = ()) -> StoredIndex:
+        fields = self.analysis().fields()
+        return StoredIndex(str(self._index_path), self.articles(), fields=[fields[name] for name in names or fields])
+
+    def _note_rebuild(self) -> None:
+        """A journal entry without rows stands for indexing everything anew."""
+        self.catch_up()
+        self._journal.replace(self._journal.read().limit(0))
+
+    def _finish_marker(self) -> StoragePath:
+        return self._index_path / "finished" / str(self._journal.n_writes())
+
 
 class Quarantine(KeyedTable):
-    """Rejected input with the reason. Rows are keyed by origin, so loading a file again doubles nothing."""
+    """Rejected input with the reason. A row has the same ``origin`` in every load, so reloading doubles nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = (

@@ -12,12 +12,11 @@ from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kiosque.errors import SchemaError
-from kiosque.functions.json_lines import LOSSLESS_JSON
 from kiosque.operators.ranking import keep_last
 from kiosque.sources.paths import StoragePath, safe_name
 
@@ -43,16 +42,17 @@ class _Commit(NamedTuple):
 class Table:
     """A table with a declared schema that can be replaced or appended to."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = StoragePath(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._markers = self.path / "_commits"
-        self._format = file_format
-        self._options = LOSSLESS_JSON if file_format == "json" else {}
 
     def exists(self) -> bool:
-        return self._markers.count(_ANY_COMMIT) > 0
+        return self.n_writes() > 0
+
+    def n_writes(self) -> int:
+        return self._markers.count(_ANY_COMMIT)
 
     def required(self) -> Self:
         """This table, for a job to which one that was never written means a wrong path rather than no rows."""
@@ -75,7 +75,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot."""
-        self.replace(self.read())
+        self._write(self.read(), _SNAPSHOT)
 
     def compact_if_fragmented(self) -> None:
         """Merge many appended batches into one, and into the snapshot once they are a quarter of its size."""
@@ -92,19 +92,26 @@ class Table:
         used = {self._folder(commit).name for commits in self._current() for commit in commits}
         return [folder for folder in self.path.glob("commit=*") if folder.name not in used]
 
-    def _write(self, rows: DataFrame, kind: str, batch: str = "") -> None:
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns in the table's order. They must be the declared ones."""
         declared = {field.name: field.dataType.simpleString() for field in self.schema}
         mismatched = sorted(set(rows.dtypes) ^ set(declared.items()))
         if mismatched:
             raise SchemaError(f"columns differ from the schema of {self.path}: {mismatched}")
+        return rows.select(*declared)
+
+    def _write(self, rows: DataFrame, kind: str, batch: str = "") -> None:
+        rows = self._declared(rows)
         batch = safe_name(batch)
         if batch and self._markers.count(f"{_ANY_COMMIT}.{batch}"):
             return
-        commit = _Commit(f"{self._markers.count(_ANY_COMMIT):010d}", kind, uuid.uuid4().hex[:8], batch or "_")
-        writer = rows.select(*declared).write.format(self._format).options(**self._options)
-        writer.save(str(self._folder(commit)))
+        commit = _Commit(f"{self.n_writes():010d}", kind, uuid.uuid4().hex[:8], batch or "_")
+        self._writer(rows).parquet(str(self._folder(commit)))
         (self._markers / commit.name).touch()
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
     def _folder(self, commit: _Commit) -> StoragePath:
         return self.path / f"commit={commit.name}"
 
@@ -130,8 +137,8 @@ class Table:
         schema = StructType(list(self.schema)).add("commit", "string")
         if not commits:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = self.spark.read.format(self._format).schema(schema).options(basePath=str(self.path), **self._options)
-        return reader.load([str(self._folder(commit)) for commit in commits])
+        reader = self.spark.read.schema(schema).option("basePath", str(self.path))
+        return reader.parquet(*(str(self._folder(commit)) for commit in commits))
 
 
 class KeyedTable(Table):
@@ -174,11 +181,14 @@ class KeyedTable(Table):
 
 
 class TotalsTable(Table):
-    """Running totals by key. Each batch stores only its own changes, and reads add them up. Zeros are left out."""
+    """Running totals by key. Each batch stores only its own changes, and reads add them up.
+
+    Keys whose first total is zero are left out.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, total: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, *totals: str):
         super().__init__(spark, path, schema)
-        self.total = total
+        self.totals = totals
 
     def add(self, changes: DataFrame, batch: str = "") -> None:
         """Add ``changes``, which may be negative, to the totals."""
@@ -186,9 +196,9 @@ class TotalsTable(Table):
         self.compact_if_fragmented()
 
     def _combine(self, commits: list[_Commit]) -> DataFrame:
-        keys = [name for name in self.schema.fieldNames() if name != self.total]
-        totals = self._scan(commits).groupBy(*keys).agg(F.sum(self.total).alias(self.total))
-        return totals.where(F.col(self.total) != 0)
+        keys = [name for name in self.schema.fieldNames() if name not in self.totals]
+        sums = self._scan(commits).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in self.totals))
+        return sums.where(F.col(self.totals[0]) != 0)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kiosque.jobs.crawl import filed_items, newest_first
 from kiosque.operators import validation
 from kiosque.operators.audits import flag_strays
-from kiosque.operators.curation import load_lines
+from kiosque.operators.curation import Load, load_lines, load_records
 from kiosque.operators.feed import CRAWL_LANGUAGE, from_listed_domains, select_items
 from kiosque.schemas import FOLDER_COLUMNS
 from kiosque.sources.landing import LandingZone, with_origin
@@ -41,14 +41,23 @@ def follow_landing(
     """Upsert newly landed files into the collection. A backfilled file never overwrites a newer one."""
 
     def upsert(lines: DataFrame, batch: str) -> None:
-        load = load_lines(with_origin(lines))
-        quarantine.upsert(load.rejected, batch)
-        articles = materialize(load.articles.drop("source_id"))
-        collection.upsert(collection.newer_than_stored(articles, "origin"), batch)
+        _take_in(load_lines(with_origin(lines)), collection, quarantine, batch)
 
     return run.start(landing.stream_lines(files_per_batch), upsert)
 
 
+def follow_records(
+    records: DataFrame, collection: Collection, quarantine: Quarantine, run: StreamRun
+) -> StreamingQuery:
+    """Upsert a stream of archived records. Their folder and ``record_id`` tell which is last, not their arrival."""
+    return run.start(records, lambda rows, batch: _take_in(load_records(rows), collection, quarantine, batch))
+
+
+def _take_in(load: Load, collection: Collection, quarantine: Quarantine, batch: str) -> None:
+    quarantine.upsert(load.rejected, batch)
+    collection.merge(materialize(load.articles.drop("source_id")), batch)
+
+
 class SchemaGate:
     """Routes a stream of lines to ``accepted`` or ``rejected``, and keeps ``counts`` per folder and outcome."""
 
@@ -68,6 +77,8 @@ class SchemaGate:
         self.accepted.append(validation.accepted_records(checked), batch)
         self.rejected.append(validation.rejected_lines(checked), batch)
         self.counts.add(checked.groupBy(*FOLDER_COLUMNS, "outcome").agg(F.count("*").alias("n_lines")), batch)
+        self.accepted.compact_if_fragmented()
+        self.rejected.compact_if_fragmented()
 
 
 class StrayFilter:
@@ -85,3 +96,5 @@ class StrayFilter:
         is_stray = F.col("reason").isNotNull()
         self.in_window.append(flagged.where(~is_stray).drop("reason"), batch)
         self.strays.append(flagged.where(is_stray), batch)
+        self.in_window.compact_if_fragmented()
+        self.strays.compact_if_fragmented()

@@ -9,22 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kiosque.functions.analysis import word_analyzer
-from kiosque.functions.columns import passes_choice
-from kiosque.functions.times import day_of, week_of
+from kiosque.functions.analysis import ALL_TEXT, word_analyzer
+from kiosque.functions.columns import computed_once, passes_choice
+from kiosque.functions.times import day_of, parse_utc, week_of
 from kiosque.operators.cooccurrence import seed_weights, strongest_of_seeds
 from kiosque.operators.corpus import corpus_texts
-from kiosque.operators.curation import ARCHIVE_ORDER, article_key, curate
+from kiosque.operators.curation import ARCHIVE_ORDER, article_key
 from kiosque.operators.directory import last_domains
 from kiosque.operators.feed import select_items
-from kiosque.operators.joins import skew_join
-from kiosque.operators.matching import match_all
 from kiosque.operators.sizing import spread
+from kiosque.operators.validation import is_unreadable_date
 from kiosque.operators.vectors import MIN_COUNTED_LENGTH
 from kiosque.sources.scratch import materialize
 from kiosque.sources.tables import KeyedTable, Table, TotalsTable
 from kiosque.streaming.deliveries import DeliveryLedger
 from kiosque.streaming.runner import StreamRun
+from kiosque.tasks.article_moves import MOVE_SCHEMA, STATE_SCHEMA, last_records, move_article
 
 _ARRIVAL = "landing_day date, landing_hour int, record_id bigint"
 
@@ -37,7 +37,10 @@ class LiveView(ABC):
         return run.start(self.prepare(stream), self.update)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that need the stream's own state."""
+        """The steps that need the stream's own state.
+
+        That state advances only as the rows are read, so ``update`` must read them even in a repeated batch.
+        """
         return stream
 
     @abstractmethod
@@ -67,47 +70,63 @@ class DailyCounts(LiveView):
 
 
 class WeeklyCounts(LiveView):
-    """Articles per outlet and week. A republished article moves to the week of its last record."""
+    """Articles per outlet and week. A republished article moves to the week of its last record.
+
+    The stream's state remembers where each article is counted, so a batch touches only its own articles.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        cell = "source_name string, week_start date"
-        self._articles = KeyedTable(spark, f"{path}/articles", f"article_id string, {cell}, {_ARRIVAL}", ["article_id"])
-        self._counts = TotalsTable(spark, f"{path}/counts", f"{cell}, n_articles bigint", "n_articles")
+        schema = "source_name string, week_start date, n_articles bigint"
+        self._counts = TotalsTable(spark, f"{path}/counts", schema, "n_articles")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        week = F.unix_date(week_of(parse_utc("published_at")))
+        records = stream.where(~is_unreadable_date(F.col("published_at"))).select(
+            article_key().alias("article_id"),
+            F.unix_date("landing_day").alias("landing_day"),
+            "landing_hour",
+            "record_id",
+            F.concat(week.cast("string"), F.lit(" "), "source.name").alias("cell"),
+        )
+        by_article = records.mapInPandas(last_records, records.schema).groupBy("article_id")
+        return by_article.applyInPandasWithState(move_article, MOVE_SCHEMA, STATE_SCHEMA, "update", "NoTimeout")
 
     def update(self, rows: DataFrame, batch: str) -> None:
-        cell = ["source_name", "week_start"]
-        latest = curate(rows).withColumn("week_start", week_of("published_at"))
-        arriving = materialize(latest.select("article_id", *cell, *ARCHIVE_ORDER))
-        stored = skew_join(self._articles.read(), arriving.select("article_id"), ["article_id"], "left_semi")
-        arrival = F.struct(*ARCHIVE_ORDER)
-        earlier = stored.select("article_id", F.struct(*cell).alias("old_cell"), arrival.alias("old_arrival"))
-        is_later = F.col("old_arrival").isNull() | (F.col("old_arrival") < arrival)
-        winners = materialize(arriving.join(earlier, "article_id", "left").where(is_later))
-
-        # The moves are worked out from the articles as they were, so the counts must be committed first.
-        moves = winners.select(*cell, F.lit(1).alias("change")).union(winners.select("old_cell.*", F.lit(-1)))
-        self._counts.add(moves.dropna().groupBy(*cell).agg(F.sum("change").alias("n_articles")), batch)
-        self._articles.upsert(winners.select(*arriving.columns), batch)
+        changes = materialize(rows.dropna().groupBy("cell").agg(F.sum("change").alias("n_articles")))
+        week, outlet = (F.split("cell", " ", 2)[part] for part in range(2))
+        cell = [outlet.alias("source_name"), F.date_from_unix_date(week.cast("int")).alias("week_start")]
+        self._counts.add(changes.select(*cell, "n_articles"), batch)
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
 
 class SearchAlerts(LiveView):
-    """One alert per saved search and story, raised when a feed item holds all its words and fits its outlets."""
+    """One alert per saved search and story, raised when a feed item holds all its words and fits its outlets.
+
+    The stream's state remembers the alerts that were raised.
+    """
 
     def __init__(self, spark: SparkSession, path: str, requests: DataFrame):
         self._requests = requests
         self._alerts = Table(spark, path, "request_id bigint, article_id string")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        wanted = ALL_TEXT.query_terms(F.col("query_text"))
+        # A search is looked up by its longest word, which is likely to be its rarest.
+        longest = F.array_max(F.transform(wanted, lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
+        searches = self._requests.select("request_id", "sources", wanted.alias("wanted"), longest.alias("word"))
+        items = stream.select(
+            article_key().alias("article_id"),
+            F.col("source.name").alias("source_name"),
+            computed_once(held=F.array_distinct(ALL_TEXT.document_terms())),
+        )
+        candidates = items.withColumn("word", F.explode("held")).join(searches, "word")
+        is_due = (F.size(F.array_except("wanted", "held")) == 0) & passes_choice("source_name", "sources")
+        return candidates.where(is_due).select("request_id", "article_id").dropDuplicates()
+
     def update(self, rows: DataFrame, batch: str) -> None:
-        items = spread(rows).withColumns({"article_id": article_key(), "source_name": F.col("source.name")})
-        matches = match_all(items, ["item_id", "article_id", "source_name"], self._requests)
-        chosen = skew_join(matches, self._requests.select("request_id", "sources"), ["request_id"])
-        alert = ["request_id", "article_id"]
-        due = materialize(chosen.where(passes_choice("source_name", "sources")).select(*alert).distinct())
-        raised = skew_join(self.read(), due, alert, "left_semi")
-        self._alerts.append(due.join(raised, alert, "left_anti"), batch)
+        self._alerts.append(materialize(rows), batch)
         self._alerts.compact_if_fragmented()
 
     def read(self) -> DataFrame:
@@ -124,7 +143,6 @@ class OutletDomains(LiveView):
         return last_domains(stream, ARCHIVE_ORDER)
 
     def update(self, rows: DataFrame, batch: str) -> None:
-        # The stream's state advances only as the rows are read, so they are read even in a repeated batch.
         self._outlets.upsert(materialize(rows), batch)
 
     def read(self) -> DataFrame:

@@ -223,6 +223,8 @@ def odd_tables(seed=0):
 
     articles = list({row["article_id"]: row for row in (article() for _ in range(160))}.values())
     items = [feed_item(item_id) for item_id in range(150)]
+    unlanded_times = ["2024-03-27T09:00:00Z", "2024-03-28T09:00:00Z", "2024-03-28T23:59:59Z"]
+    items += [{**row, "item_id": 150 + n, "published_at": unlanded_times[n % 3]} for n, row in enumerate(items[:60])]
     queries = [None, "", "", " ", "?!", "de la", "de la de", "machine", "MACHINE robot machine", "projet de loi"]
     queries += ["machinne", "tribunnall écolle", "l’école", "Le Phare", "dose donnée", "coeur", "𝐀𝐁𝐂𝐃", "introuvable"]
     chosen_outlets = ["Le Phare", "Le Phare", "Journal 8", "Disparu", None]

@@ -6,7 +6,7 @@ import pytest
 from kiosque.errors import DataCheckError
 from kiosque.jobs.crawl import backfill, crawl, merge_directory, refresh_directory
 from kiosque.operators.audits import check_windows
-from kiosque.operators.feed import keyset_batches, select_items
+from kiosque.operators.feed import FeedFilter, keyset_batches, select_items
 from kiosque.sources.landing import LandingZone
 from kiosque.sources.stores import OutletDirectory
 from tests.made_up import DAY, frame, item, record
@@ -113,3 +113,28 @@ def test_a_strict_window_check_fails_on_a_folder_that_spans_too_much(spark):
     assert rows(check_windows(folder("2024-03-30T11:00:00Z"), strict=True), "status") == [("ok",)]
     with pytest.raises(DataCheckError, match="too_wide"):
         check_windows(folder("2024-03-30T11:00:01Z"), strict=True)
+
+
+@pytest.mark.parametrize(
+    ("filters", "expected"),
+    [
+        ({"keywords": "LOI, projet"}, [0, 1, 2]),
+        ({"keywords": "loi projet", "title_only": True}, [0]),
+        ({"keywords": "?!"}, []),
+        ({"phrase": "projet de loi"}, [0, 2]),
+        ({"phrase": "projet de lo"}, []),
+        ({"phrase": ""}, []),
+        ({"language": None, "domains": ["echo.example"]}, [3]),
+        ({"exclude_domains": ["phare.example"]}, [2]),
+        ({"start": dt.datetime(2024, 3, 30, 1), "end": dt.datetime(2024, 3, 30, 2)}, [1]),
+    ],
+)
+def test_each_filter_of_a_crawl_narrows_the_feed(spark, filters, expected):
+    items = [
+        item(0, "2024-03-30T00:00:00Z", title="Un projet-de-loi"),
+        item(1, "2024-03-30T01:00:00Z", title="Projet", description="de loi"),
+        item(2, "2024-03-30T02:00:00Z", title=None, content="le projet de loi", url=None),
+        item(3, "2024-03-30T03:00:00Z", title="Projet de loi", url="http://echo.example", lang=None),
+    ]
+    selected = FeedFilter(**filters).select(frame(spark, "feed_articles", items))
+    assert rows(selected, "item_id") == [(item_id,) for item_id in expected]

@@ -8,7 +8,7 @@ from kiosque.operators.corpus import length_histogram
 from kiosque.operators.curation import curate
 from kiosque.plans.corpus import build_text_corpus
 from tests.made_up import DAY, frame, record
-from tests.support import database, rows
+from tests.support import Crash, crash_after, database, rows
 
 
 def json_lines(files):
@@ -21,12 +21,24 @@ def test_hosted_records_are_replaced_by_id_and_keep_their_nulls(spark, tmp_path)
     index.publish(curate(frame(spark, "landed_articles", [record(3, "b", author="new")])))
     assert rows(index.records.read(), "title", "author") == [("a", None), ("b", "new")]
 
-    written = json_lines(tmp_path.glob("records/commit=*/part-*"))
+    written = json_lines(tmp_path.glob("records/**/part-*"))
+    assert sorted(entry["title"] for entry in written) == ["a", "b"]
     assert {tuple(entry) for entry in written} == {tuple(index.records.schema.names)}
     assert {entry["publishedAt"] for entry in written} == {1711792800000}
     assert index.settings.read().first().searchableAttributes == ["content", "description", "title"]
 
 
+def test_a_publish_that_stopped_between_two_sets_of_files_loses_no_record(spark, tmp_path, monkeypatch):
+    index = HostedIndex(spark, str(tmp_path))
+    first, second = (curate(frame(spark, "landed_articles", [record(1, title)])) for title in "ab")
+    index.publish(first)
+    crash_after(monkeypatch, "move_to")
+    with pytest.raises(Crash):
+        index.publish(second)
+    index.publish(second)
+    assert sorted(entry["title"] for entry in json_lines(tmp_path.glob("records/**/part-*"))) == ["a", "b"]
+
+
 def test_tasks_are_json_arrays_of_bounded_size_for_the_chosen_folder(spark, tmp_path):
     records = frame(spark, "landed_articles", [*(record(n, f"t{n}") for n in range(5)), record(9, "other", hour=7)])
     export_tasks(records, f"{tmp_path}/landing", f"{tmp_path}/landing-tasks", DAY, 0, tasks_per_file=2)

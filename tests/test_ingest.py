@@ -5,14 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from kiosque.errors import DataCheckError, SchemaError
-from kiosque.functions.analysis import french_analyzer
-from kiosque.jobs.ingest import DocumentFrequencies, ingest, read_records, sort_out_lines
-from kiosque.jobs.text_collections import CollectionSpec, index_collection
+from kiosque.jobs.ingest import ingest, read_records, sort_out_lines
+from kiosque.jobs.text_collections import CollectionSpec, TextCollection, read_json_lines
 from kiosque.operators.curation import load_records
-from kiosque.plans.ingest import crawl_to_index
+from kiosque.operators.matching import single_request
+from kiosque.plans.ingest import crawl_to_index, repair_missing_days
 from kiosque.sources.landing import LandingZone
 from kiosque.sources.stores import Collection, Quarantine
-from tests.made_up import DAY, frame, record
+from tests.made_up import DAY, frame, item, record, write_warehouse
 from tests.support import Crash, assert_matches_sql, crash_after, rows, sql_of
 
 # Made-up lines: a good one, a blank one, one cut off and one with an undeclared key.
@@ -109,21 +109,39 @@ def test_the_way_from_feed_to_collection_resumes_without_crawling_again(spark, o
     assert not (tmp_path / "landing" / "_replaced").exists()
 
 
-def test_document_frequencies_take_in_a_batch_once(spark, tmp_path, load):
-    before = load(record(1, "a", content="vieux commun"), record(2, "b", content="commun commun")).articles
-    written = load(record(3, "a", content="neuf commun")).articles
-    frequencies = DocumentFrequencies(spark, tmp_path)
-    frequencies.rebuild(before)
-    for _ in range(2):
-        frequencies.apply_upsert(before, written, "monday")
-        assert rows(frequencies.read()) == [("a", 1), ("b", 1), ("commun", 2), ("neuf", 1)]
+def test_a_day_that_is_ingested_late_never_overwrites_a_later_one(load, collection, quarantine):
+    ingest(load(record(1, "a", author="later")), collection, quarantine)
+    earlier = DAY - dt.timedelta(1)
+    report = ingest(load(record(2, "a", day=earlier), record(3, "b", day=earlier)), collection, quarantine)
+    assert rows(report.arrivals(), "title", "outcome") == [("a", "superseded"), ("b", "inserted")]
+    assert rows(collection.articles(), "title", "author") == [("a", "later"), ("b", None)]
+
+
+def test_only_the_missing_days_are_repaired_and_empty_ones_are_reported(spark, tmp_path, collection):
+    first, last = DAY - dt.timedelta(1), DAY + dt.timedelta(2)
+    items = [item(n, f"{DAY}T10:00:00Z", title=title, author="repair") for n, title in enumerate("abc")]
+    tables = {
+        "landed_articles": [record(1, "a", day=first, author="first"), record(2, "b", day=last, author="last")],
+        "feed_articles": [*items, item(9, f"{first}T10:00:00Z")],
+        "source_directory": [{"source_name": "Le Phare", "site_domain": "phare.example"}],
+        "indexed_articles": [],
+    }
+    repaired = repair_missing_days(spark, write_warehouse(tmp_path, tables), str(tmp_path))
+    assert rows(repaired, "outcome") == [("inserted",), ("replaced",), ("superseded",)]
+    assert rows(collection.articles(), "title", "author") == [("a", "repair"), ("b", "last"), ("c", "repair")]
+    assert [folder.name for folder in tmp_path.glob("landing/2024-*")] == [str(DAY)]
+    gaps = rows(spark.read.parquet(f"{tmp_path}/gaps"), "landing_day", "status")
+    assert gaps == [(DAY, "written"), (DAY + dt.timedelta(1), "empty")]
 
 
 def test_any_collection_can_be_indexed_by_its_own_fields(spark, tmp_path):
     notes = [{"ref": "n1", "head": "ancienne"}, {"ref": "n1", "head": "Les écoles", "body": "l'école"}, {"ref": "n2"}]
     (tmp_path / "notes.json").write_text("\n".join(map(json.dumps, notes)))
-    spec = CollectionSpec("ref string, head string, body string", "ref", ["head", "body"], language="fr")
-    analyzers = {"fr": french_analyzer(["l", "les"])}
-    terms = index_collection(spark, f"{tmp_path}/notes.json", spec, analyzers, str(tmp_path))
-    assert rows(terms) == [("fr", "écol", 1, 2)]
-    assert rows(spark.read.parquet(f"{tmp_path}/documents"), "ref") == [("n1",), ("n2",)]
+    documents = read_json_lines(spark, f"{tmp_path}/notes.json", "ref string, head string, body string", "ref")
+    spec = CollectionSpec("ref", ["head", "body"], language="fr", stop_words=["l", "les"])
+    TextCollection(spark, str(tmp_path)).store(documents, spec)
+
+    reopened = TextCollection(spark, str(tmp_path))
+    assert rows(reopened.term_statistics()) == [("fr", "écol", 1, 2)]
+    assert rows(reopened.documents(), "ref") == [("n1",), ("n2",)]
+    assert rows(reopened.search(single_request(spark, query_text="ÉCOLE")), "lang", "ref", "total") == [("fr", "n1", 1)]

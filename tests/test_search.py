@@ -8,10 +8,13 @@ from kiosque.functions.analysis import Field
 from kiosque.functions.french import light_stem
 from kiosque.operators.matching import single_request
 from kiosque.operators.search import score_hits
-from kiosque.operators.text_index import ScanIndex, StemmedIndex, StoredIndex
+from kiosque.operators.stored_index import StoredIndex
+from kiosque.operators.text_index import ScanIndex, StemmedIndex
 from kiosque.operators.typos import spelling_variants
+from kiosque.plans.indexing import french_light_stems
+from kiosque.plans.search import light_stem_search
 from tests import brute_force
-from tests.made_up import frame
+from tests.made_up import frame, write_warehouse
 from tests.support import plan_text, rows, same_rows
 
 STOP_WORDS = ["l", "la", "les", "de"]
@@ -160,3 +163,29 @@ def test_stemming_the_vocabulary_scores_like_stemming_every_word(spark):
     hits = score_hits(index, single_request(spark, query_text="Chanter écoles chantée"))
     assert dict(rows(hits, "id", "score")) == pytest.approx(expected.scores(["chant", "ecol"]))
     assert dict(rows(index.vocabulary, "term", "df")) == expected.df
+
+
+def test_light_stems_match_across_accents_in_the_french_fields_only(articles, search, tmp_path):
+    assert rows(search.page("ecole").hits) == []
+    scanned = ArticleSearch(articles, STOP_WORDS, light_stems=True)
+    for light in (scanned, scanned.build_index(str(tmp_path))):
+        assert rows(light.page("ecole").hits, "article_id") == [("a",), ("b",), ("c",)]
+    assert ids(scanned.dataset("ecole", ["title", "all_text"])) == ["a"]
+
+
+def test_the_light_stem_plans_give_each_word_its_stem_and_rank_by_stems(spark, tmp_path):
+    texts = {"a": ("Les chanteuses", "école"), "b": ("Loi", "le chanteur, les écoles, l'école"), "c": ("Loi", None)}
+    tables = {
+        "indexed_articles": [{"article_id": key, "title": text[0], "content": text[1]} for key, text in texts.items()],
+        "search_requests": [{"request_id": 1, "query_text": "chanter"}, {"request_id": 2, "query_text": "les"}],
+        "stop_words": [{"word": word} for word in ["l", "le", "les"]],
+    }
+    data_dir = write_warehouse(tmp_path, tables)
+    stems = [("chanteur", "chant", 1), ("chanteuses", "chant", 1), ("loi", "loi", 2)]
+    stems += [("école", "ecol", 2), ("écoles", "ecol", 1)]
+    assert rows(french_light_stems(spark, data_dir), "word", "stem", "df") == stems
+
+    in_title = brute_force.Bm25({"a": ["chant"], "b": ["loi"], "c": ["loi"]}).scores(["chant"])["a"]
+    in_content = brute_force.Bm25({"a": ["ecol"], "b": ["chant", "ecol", "ecol"]}).scores(["chant"])["b"]
+    expected = [(1, "a", 1, pytest.approx(4 * in_title)), (1, "b", 2, pytest.approx(in_content))]
+    assert rows(light_stem_search(spark, data_dir)) == expected

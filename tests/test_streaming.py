@@ -23,6 +23,7 @@ from tests.support import assert_matches_sql, crash_after, rows, sql_of
         (streams.stream_daily_counts, "feed_articles"),
         (streams.stream_search_alerts, "feed_articles"),
         (streams.stream_schema_gate, "landed_lines"),
+        (streams.stream_index_upsert, "landed_articles"),
         (streams.stream_stray_records, "landed_articles"),
         (streams.stream_weekly_facets, "landed_articles"),
         (streams.stream_source_directory, "landed_articles"),
