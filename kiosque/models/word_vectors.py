@@ -8,34 +8,39 @@ from __future__ import annotations
 
 import math
 import sys
-from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiosque.operators.joins import skew_join
-from kiosque.operators.ranking import number_rows, top_k
+from kiosque.operators.ranking import number_rows
 from kiosque.operators.sizing import MEGABYTE, task_count
 from kiosque.operators.vectors import word_counts
-from kiosque.sources.scratch import materialize
-from kiosque.tasks.cosine import nearest_centre, nearest_residents, plan_visits
+from kiosque.sources.scratch import materialize, materialized
+from kiosque.tasks.cosine import NEAREST_SCHEMA, hyperplane_codes, nearest_in_bucket
 
-# Words are compared in blocks of about this many, within at most this many cells of the vector space.
-WORDS_PER_BLOCK = 2048
-MAX_CELLS = 4096
+# Words are dealt this many times over into buckets of at most this size.
+HASH_TABLES = 16
+WORDS_PER_BUCKET = 1536
 
+_HYPERPLANES = 40
+# ALS takes 32-bit ids. Only a corpus with more distinct texts than this makes any of them share one.
+_MAX_CONTEXTS = 1 << 31
 
+
+@materialized
 def train_word_vectors(
-    texts: DataFrame, terms: Column, min_df: int = 5, dimensions: int = 32, iterations: int = 5, seed: int = 0
+    texts: DataFrame, terms: Column, dimensions: int = 32, iterations: int = 5, seed: int = 0
 ) -> DataFrame:
-    """A unit ``vector`` for each ``word`` found in at least ``min_df`` different texts."""
+    """A unit ``vector`` for every ``word`` of the texts, however rare."""
     distinct = texts.select(terms.alias("terms")).distinct()
-    # ALS takes 32-bit ids. Texts that share a hash merely form one context.
-    counts = materialize(word_counts(distinct.withColumn("text_no", F.hash("terms")), ["text_no"], F.col("terms")))
-    kept = counts.groupBy("word").count().where(F.col("count") >= min_df)
-    vocabulary = materialize(number_rows(kept, ["word"], name="word_no"))
+    numbered = number_rows(distinct, [F.xxhash64("terms"), "terms"], name="text_no")
+    contexts = numbered.withColumn("text_no", F.col("text_no") % _MAX_CONTEXTS)
+    counts = materialize(word_counts(contexts, ["text_no"], F.col("terms")))
+    vocabulary = materialize(number_rows(counts.groupBy("word").count(), ["word"], name="word_no"))
     if vocabulary.isEmpty():
         return vocabulary.select("word", F.array().cast("array<double>").alias("vector"))
 
@@ -61,40 +66,32 @@ def train_word_vectors(
     return factors.join(vocabulary, "word_no").select("word", unit.alias("vector"))
 
 
-def nearest_words(vectors: DataFrame, k: int = 20, words_per_block: int = WORDS_PER_BLOCK) -> DataFrame:
-    """Each word's ``k`` nearest by cosine, exactly: ``neighbour``, ``word_rank`` and ``similarity``.
+def nearest_words(
+    vectors: DataFrame, k: int = 20, tables: int = HASH_TABLES, words_per_bucket: int = WORDS_PER_BUCKET, seed: int = 0
+) -> DataFrame:
+    """Each word's ``k`` nearest by cosine: ``neighbour``, ``word_rank`` and the true ``similarity``.
 
-    The space is cut into cells around randomly chosen words. A block of words is compared only with
-    the cells that could hold a nearer word than it has found within itself. In many dimensions that is
-    most cells, and the work then grows with the square of the vocabulary.
+    Words are sorted by the sides of random hyperplanes they lie on, cut into buckets of equal size and compared
+    within those, once for each of the ``tables``. The work is in proportion to the vocabulary. A neighbour that
+    never shares a bucket with its word is missed; more tables make that rarer.
     """
-    n_cells = min(math.ceil(vectors.count() / words_per_block), MAX_CELLS)
-    centres = np.array([row.vector for row in vectors.orderBy(F.xxhash64("word")).take(n_cells)])
-    cell_of = F.pandas_udf(lambda batch: nearest_centre(batch, centres), "long")
-    blocks = _pack(materialize(vectors.withColumn("cell", cell_of("vector"))), words_per_block)
-
-    planned = blocks.mapInPandas(
-        partial(plan_visits, centres=centres, k=k), f"{blocks.schema.toDDL()}, bars array<double>, visits array<long>"
-    )
-    visitors = planned.select(F.explode("visits").alias("cell"), "words", "vectors", "bars")
-    residents = blocks.select("block_no", F.col("words").alias("residents"), F.col("vectors").alias("resident_vectors"))
-    tiles = (
-        skew_join(visitors, blocks.select("cell", "block_no"), ["cell"])
-        .repartition(task_count(blocks), "block_no")
-        .join(residents, "block_no")
-    )
-    compared = tiles.mapInPandas(partial(nearest_residents, k=k), "word string, neighbour string, similarity double")
-    ranked = top_k(compared, ["word"], [F.desc("similarity"), "neighbour"], k, "word_rank")
-    return ranked.select("word", "neighbour", "word_rank", "similarity")
-
-
-def _pack(placed: DataFrame, size: int) -> DataFrame:
-    """Pack the words of each cell into sorted blocks of about ``size`` at most, however crowded the cell is."""
-    crowds = placed.groupBy("cell").count()
-    packed = (
-        skew_join(placed, crowds, ["cell"], frequency="count")
-        .groupBy("cell", F.pmod(F.xxhash64("word"), F.ceil(F.col("count") / size)))
-        .agg(F.sort_array(F.collect_list(F.struct("word", "vector"))).alias("block"))
+    coordinates = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col").alias("mean"))
+    centre = coordinates.toArrow().sort_by("pos")["mean"].to_numpy()
+    normals = np.random.default_rng(seed).normal(size=(tables, _HYPERPLANES, len(centre)))
+
+    @F.arrow_udf("array<long>")
+    def codes(column: pa.Array) -> pa.Array:
+        return hyperplane_codes(column, centre, normals)
+
+    coded = vectors.select("word", F.posexplode(codes("vector")).alias("table", "code"))
+    n_words = vectors.count()
+    bucket = F.floor(F.col("seq_no") * math.ceil(n_words / words_per_bucket) / max(n_words, 1)).alias("bucket")
+    placed = number_rows(coded, ["code", "word"], ["table"]).select("word", "table", bucket).join(vectors, "word")
+    buckets = placed.repartition(task_count(vectors), "table", "bucket").groupBy("table", "bucket")
+    found = buckets.applyInArrow(lambda words: nearest_in_bucket(words, k), NEAREST_SCHEMA)
+
+    merged = found.groupBy("word").agg(F.sort_array(F.flatten(F.collect_list("nearest"))).alias("found"))
+    distinct = F.filter("found", lambda entry, i: ~entry.neighbour.eqNullSafe(F.get("found", i - 1).neighbour))
+    return merged.select("word", F.posexplode(F.slice(distinct, 1, k))).select(
+        "word", "col.neighbour", (F.col("pos") + 1).alias("word_rank"), (1 - F.col("col.distance")).alias("similarity")
     )
-    blocks = packed.select(F.monotonically_increasing_id(), "cell", "block.word", "block.vector")
-    return materialize(blocks.toDF("block_no", "cell", "words", "vectors"))

@@ -1,51 +1,39 @@
-"""The task-side steps of ``nearest_words``: place and compare blocks of unit vectors."""
+"""The task-side steps of ``nearest_words``: place unit vectors in buckets, and compare those of one bucket."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-
-# Bars are lowered by this much, so that rounding never rules out a neighbour.
-_SLACK = 1e-9
+import pyarrow as pa
 
+NEAREST_SCHEMA = "word string, nearest array<struct<distance: double, neighbour: string>>"
 
-def nearest_centre(vectors: pd.Series, centres: np.ndarray) -> pd.Series:
-    """The number of the centre nearest to each vector, which is its cell."""
-    return pd.Series((np.stack(vectors) @ centres.T).argmax(axis=1))
+# On this grid products and sums are exact, so a pair gets the same distance in every bucket that it shares.
+_GRID = 1 << 26
 
 
-def plan_visits(batches: Iterator[pd.DataFrame], centres: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
-    """Give each block its words' ``bars``, the similarity of their ``k``-th nearest in the block itself.
+def hyperplane_codes(vectors: pa.Array, centre: np.ndarray, normals: np.ndarray) -> pa.Array:
+    """For each vector and set of hyperplanes through ``centre``, the sides it lies on, as one number.
 
-    The block ``visits`` the cells whose border is nearer to one of its words than that neighbour is.
+    The sides are read as a Gray code, so consecutive numbers stand for regions that touch.
     """
-    for blocks in batches:
-        bars, visits = [], []
-        for block in blocks.itertuples():
-            vectors = np.stack(block.vectors)
-            bars.append(_kth_greatest(vectors @ vectors.T, k + 1) - _SLACK)
-            normals = centres[block.cell] - centres
-            reach = np.sqrt(2 - 2 * bars[-1])[:, None] * np.linalg.norm(normals, axis=1)
-            visits.append(np.flatnonzero((vectors @ normals.T <= reach).any(axis=0)))
-        yield blocks.assign(bars=bars, visits=visits)
-
-
-def nearest_residents(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """For each visiting block and block of residents: each word's ``k`` or so nearest that clear its bar."""
-    for tiles in batches:
-        for tile in tiles.itertuples():
-            similarity = np.stack(tile.vectors) @ np.stack(tile.resident_vectors).T
-            visitor, resident = np.nonzero(similarity >= tile.bars[:, None])
-            close = similarity[visitor, resident]
-            order = np.lexsort((-close, visitor))
-            best = order[np.arange(len(order)) - np.searchsorted(visitor, visitor) <= k]
-            found = {"word": tile.words[visitor[best]], "neighbour": tile.residents[resident[best]]}
-            yield pd.DataFrame({**found, "similarity": close[best]})[found["word"] != found["neighbour"]]
-
-
-def _kth_greatest(similarity: np.ndarray, k: int) -> np.ndarray:
-    if similarity.shape[1] < k:
-        return np.full(len(similarity), -1.0)
-    return np.partition(similarity, -k, axis=1)[:, -k]
+    sides = np.einsum("vd,tpd->vtp", _matrix(vectors) - centre, normals, optimize=True) > 0
+    codes = np.logical_xor.accumulate(sides, axis=2) @ (1 << np.arange(normals.shape[1]))[::-1]
+    return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * len(normals), codes.ravel())
+
+
+def nearest_in_bucket(bucket: pa.Table, k: int) -> pa.Table:
+    """Each ``word`` with its ``k`` nearest in the bucket, by cosine distance."""
+    bucket = bucket.sort_by("word")
+    words = bucket["word"].combine_chunks()
+    vectors = np.rint(_matrix(bucket["vector"].combine_chunks()) * _GRID) / _GRID
+    distances = 1 - vectors @ vectors.T
+    np.fill_diagonal(distances, np.inf)
+    k = min(k, len(words) - 1)
+    nearest = np.argpartition(distances, k, axis=1)[:, :k]
+    found = [np.take_along_axis(distances, nearest, axis=1).ravel(), words.take(nearest.ravel())]
+    entries = pa.StructArray.from_arrays(found, ["distance", "neighbour"])
+    return pa.table({"word": words, "nearest": pa.ListArray.from_arrays(np.arange(len(words) + 1) * k, entries)})
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

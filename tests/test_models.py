@@ -1,15 +1,13 @@
 import datetime as dt
 import itertools
 import random
-import re
 from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from kiosque.models.word_vectors import nearest_words
-from kiosque.plans import learning
+from kiosque.plans import common_sql, learning
 from tests import made_up
 from tests.support import database, rows
 
@@ -49,21 +47,10 @@ def test_articles_are_tagged_to_their_end_with_offsets_in_code_points(spark, tmp
         "entity_docs": [tagged(number, f"Anne{number} Plume{number}") for number in range(30)],
         "indexed_articles": [{"article_id": "a", "content": content}, {"article_id": "b"}],
     }
-    found = learning.language_model_entities(spark, made_up.write_warehouse(tmp_path, tables))
+    found = learning.learnt_article_entities(spark, made_up.write_warehouse(tmp_path, tables))
     assert rows(found) == [("a", 10008, 10018, "PER", "Zoé Quartz")]
 
 
-def test_a_pretrained_recogniser_can_be_plugged_in(spark, tmp_path):
-    def load_capitals():
-        return lambda texts: ([(*match.span(), "MISC") for match in re.finditer(r"[A-Z]\w+", text)] for text in texts)
-
-    articles = [{"article_id": "a", "title": "à Orvelle", "content": "Brume"}, {"article_id": "b", "title": "rien"}]
-    data_dir = made_up.write_warehouse(tmp_path, {"indexed_articles": articles})
-    found = learning.language_model_entities(spark, data_dir, f"{tmp_path}/out", load_capitals)
-    assert sorted(rows(found)) == [("a", 2, 9, "MISC", "Orvelle"), ("a", 11, 16, "MISC", "Brume")]
-    assert rows(spark.read.parquet(f"{tmp_path}/out/articles"), "article_id", F.size("facts")) == [("a", 2), ("b", 0)]
-
-
 def test_categories_of_held_out_headlines_are_mostly_right(spark, sample_dir, tmp_path):
     predicted = dict(rows(learning.learn_article_category(spark, sample_dir, str(tmp_path))))
     items = database(sample_dir).sql("SELECT DISTINCT item_id, category, seen_at FROM feed_articles").fetchall()
@@ -90,23 +77,43 @@ def test_topics_follow_the_themes_and_copies_share_one(spark, tmp_path):
     assert np.mean([theme_of[topic_of[str(n)]] == texts[n][:2] for n in range(600)]) > 0.8
 
 
+def test_topics_of_real_articles_are_many_balanced_and_coherent(spark, sample_dir):
+    topic_of = dict(rows(learning.learn_topics(spark, sample_dir)))
+    kept_counts = f"""
+        SELECT article_id, word, count(*), count(*) OVER (PARTITION BY word) AS df FROM {common_sql.ARTICLE_WORDS}
+        WHERE length(word) > 1 AND word NOT {common_sql.IS_STOP_WORD} GROUP BY article_id, word QUALIFY df >= 5"""
+    ids, words, tfs, dfs = map(np.array, zip(*database(sample_dir).sql(kept_counts).fetchall()))
+    (articles, row), (_, column) = np.unique(ids, return_inverse=True), np.unique(words, return_inverse=True)
+    vectors = np.zeros((len(articles), column.max() + 1))
+    vectors[row, column] = tfs * np.log(len(articles) / dfs)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    topics = np.array([topic_of.pop(article) for article in articles])
+    assert not topic_of and len(set(topics)) >= 5 and np.bincount(topics).max() <= len(topics) / 2
+    cosines, different = vectors @ vectors.T, ~np.eye(len(articles), dtype=bool)
+    assert cosines[different & (topics[:, None] == topics)].mean() >= 1.25 * cosines[different].mean()
+
+
 def test_a_words_neighbours_come_from_its_theme(spark, tmp_path):
     records = [made_up.record(number, text) for number, text in enumerate([*themed_texts(900, 30), None, "rare"])]
     data_dir = made_up.write_warehouse(tmp_path, {"landed_articles": records, "stop_words": [{"word": "t0w0"}]})
     found = rows(learning.learn_word_neighbours(spark, data_dir), "word", "neighbour")
     per_word = Counter(word for word, _ in found)
-    assert set(per_word.values()) == {20} and not per_word.keys() & {"rare", "t0w0"}
+    assert set(per_word.values()) == {20}
+    assert len(per_word) == 900 and "rare" in per_word and "t0w0" not in per_word
     assert np.mean([word.split("w")[0] == other.split("w")[0] and word != other for word, other in found]) > 0.9
 
 
-def test_skipping_far_cells_misses_none_of_the_nearest_words(spark):
-    generator = np.random.default_rng(0)
-    points = generator.normal(size=(600, 3))
+@pytest.mark.parametrize(("dimensions", "n_words", "per_bucket", "recall"), [(3, 600, 20, 0.99), (12, 6000, 150, 0.9)])
+def test_small_buckets_bring_together_the_nearest_words(spark, dimensions, n_words, per_bucket, recall):
+    points = np.random.default_rng(0).normal(size=(n_words, dimensions))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    vectors = spark.createDataFrame(zip(map(str, range(600)), points.tolist()), "word string, vector array<double>")
-    found = rows(nearest_words(vectors, k=5, words_per_block=20), "word", "neighbour", "similarity")
+    vectors = spark.createDataFrame(zip(map(str, range(n_words)), points.tolist()), "word string, vector array<double>")
+    found = rows(nearest_words(vectors, k=5, words_per_bucket=per_bucket), "word", "neighbour", "similarity")
 
     cosines = points @ points.T
-    nearest = np.argsort(-cosines, axis=1)[:, 1:6]
-    assert [similarity for *_, similarity in found] == pytest.approx([cosines[int(a), int(b)] for a, b, _ in found])
-    assert {(int(a), int(b)) for a, b, _ in found} == {(a, b) for a, row in enumerate(nearest) for b in row}
+    nearest = np.argpartition(-cosines, 6, axis=1)[:, :6]
+    pairs = {(int(a), int(b)) for a, b, _ in found if a != b}
+    assert len(pairs) == len(found) == 5 * n_words
+    assert all(abs(similarity - cosines[int(a), int(b)]) < 1e-7 for a, b, similarity in found)
+    assert np.mean([b in nearest[a] for a, b in pairs]) >= recall
