@@ -33,7 +33,7 @@ SINGLE_PAGES = {
 
 
 def extracted(spark, pages):
-    table = spark.createDataFrame([(number, *page) for number, page in enumerate(pages)], "n long, url string, html string")
+    table = spark.createDataFrame([(n, *page) for n, page in enumerate(pages)], "n long, url string, html string")
     return [text for _, text in sorted(rows(extract_main_text(table), "n", "text"))]
 
 

@@ -117,7 +117,8 @@ def test_the_rules_agree_with_the_quality_labels(with_documents):
 
 def test_shards_have_equal_row_counts_and_true_checksums(with_documents):
     found = with_documents(queries.ring_shards)
-    assert list(zip(found["size"] - 8, found.text_crc32)) == [(len(b), zlib.crc32(b)) for b in map(str.encode, found.text)]
+    encoded = found.text.map(str.encode)
+    assert found["size"].equals(encoded.map(len) + 8) and found.text_crc32.equals(encoded.map(zlib.crc32))
     loads = found.shard.value_counts()
     assert sorted(loads.index) == list(range(24)) and loads.max() - loads.min() <= 1
 
