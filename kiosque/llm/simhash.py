@@ -17,7 +17,6 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -163,7 +162,8 @@ def _spanning_links(tile: np.ndarray, other: np.ndarray, radius: int) -> np.ndar
 
 
 def _fingerprints(shingle_words: int, column: pa.Array) -> pa.Array:
-    words = words_of(texts_of(pc.ascii_lower(column.cast(pa.large_binary()).view(pa.large_string())))).single_spaced()
+    texts = texts_of(column)
+    words = words_of(texts._replace(data=np.frombuffer(texts.data.tobytes().lower(), np.uint8))).single_spaced()
     n_words = np.diff(words.bounds)
     n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
     first = members(words.bounds[:-1], words.bounds[:-1] + n_shingles)

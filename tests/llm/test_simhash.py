@@ -2,8 +2,9 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from kiosque.llm.simhash import drop_near_copies, link_fingerprints, lot_masks, near_copy_groups
+from kiosque.llm.simhash import drop_near_copies, fingerprint, link_fingerprints, lot_masks, near_copy_groups
 from kiosque.operators.graph import label_components
 from tests.llm import brute_force
 from tests.llm.made_up import documents, odd_rows, prose
@@ -27,6 +28,13 @@ def test_fingerprints_and_groups_equal_those_of_comparing_all_pairs(spark):
         assert row.component_id == min(doc_id for doc_id in ids if doc_id is not None)
 
 
+def test_a_fingerprint_does_not_depend_on_where_in_a_batch_its_text_lies(spark, monkeypatch):
+    monkeypatch.setattr("kiosque.llm.texts.PORTION_BYTES", 1)
+    table = documents(spark, [f"Texte numéro {number}" for number in range(70)]).coalesce(1)
+    for text, value in rows(table, "text", fingerprint(F.col("text"))):
+        assert value % 2**64 == brute_force.simhash(text)
+
+
 @pytest.mark.parametrize("lot_size", [10_000, 20])
 def test_small_tiles_and_lots_lose_no_link(spark, as_if_large, lot_size):
     pick = random.Random(0)
