@@ -19,6 +19,7 @@ PAGERANK_ITERATIONS = 20
 _ITERATIONS_PER_PLAN = 5
 
 
+@materialized
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges with its ``component``, the least node it is connected to.
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # Spark numbers its files with five digits, and names must sort in line order.
 _MAX_FILE_NUMBER = 99_999
 
+# On an object store a move is a slow copy, so several folders are moved at once.
+_PARALLEL_MOVES = 16
+
 
 def record_line() -> Column:
     """The JSON line of a record: the eight raw fields, nulls included."""
@@ -58,7 +62,8 @@ class LandingZone:
         run = uuid.uuid4().hex
         staging = self.path / "_staging" / run
         self._stage(lines, order, staging, lines_per_file)
-        for staged, folder in self._staged_folders(staging):
+
+        def replace(staged: StoragePath, folder: str) -> None:
             target, replaced = self.path / folder, self.path / "_replaced" / folder
             if target.exists() or replaced.exists():
                 _move_as_latest(staged, staged)
@@ -66,6 +71,8 @@ class LandingZone:
                 target.move_to(replaced / run)
             staged.move_to(target)
 
+        _for_each_staged_folder(staging, replace)
+
     def append_records(self, records: DataFrame, order: Sequence[ColumnOrName], batch: str) -> None:
         """Add files to the folders. A retried ``batch`` only finishes moving what it had staged."""
         attempts = self.path / "_staging" / safe_name(batch)
@@ -74,13 +81,16 @@ class LandingZone:
         if not complete:
             self._stage(records.withColumn("raw_line", record_line()), order, staging)
             (staging / "_STAGED").touch()
-        for staged, folder in self._staged_folders(staging):
+
+        def add(staged: StoragePath, folder: str) -> None:
             target = self.path / folder
             if target.exists():
                 _move_as_latest(staged, target)
             else:
                 staged.move_to(target)
 
+        _for_each_staged_folder(staging, add)
+
     def read_lines(self, days: Iterable[dt.date] | None = None, hour: int | None = None) -> DataFrame:
         """The lines of all folders, or only of some days or one hour; other folders are not listed.
 
@@ -114,11 +124,16 @@ class LandingZone:
         writer = ranges.sortWithinPartitions(*layout).select(*FOLDER_COLUMNS, "raw_line").write
         writer.partitionBy(*FOLDER_COLUMNS).option("maxRecordsPerFile", lines_per_file).text(str(staging))
 
-    @staticmethod
-    def _staged_folders(staging: StoragePath) -> Iterable[tuple[StoragePath, str]]:
-        for staged in staging.glob("landing_day=*/landing_hour=*"):
-            day, hour = (folder.name.partition("=")[2] for folder in (staged.parent, staged))
-            yield staged, f"{day}/{int(hour):02d}"
+
+def _for_each_staged_folder(staging: StoragePath, publish: Callable[[StoragePath, str], None]) -> None:
+    """Call ``publish`` with each staged folder and its ``yyyy-MM-dd/HH`` name."""
+
+    def publish_day(day: StoragePath) -> None:
+        for staged in day.glob("landing_hour=*"):
+            publish(staged, f"{day.name.partition('=')[2]}/{int(staged.name.partition('=')[2]):02d}")
+
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(publish_day, staging.glob("landing_day=*")))
 
 
 def _move_as_latest(source: StoragePath, target: StoragePath) -> None:
