@@ -26,10 +26,11 @@ def test_hops_take_the_shortest_way_through_the_least_neighbour(spark):
     assert rows(hops_from(memberships, "absent")) == []
 
 
-def test_hops_follow_a_chain_to_its_end(spark):
-    rungs = [(n, f"{n + step:03d}{side}") for n in range(300) for step in (0, 1) for side in "ba"]
+@pytest.mark.parametrize("length", [20, pytest.param(300, marks=pytest.mark.slow)])
+def test_hops_follow_a_chain_to_its_end(spark, length):
+    rungs = [(n, f"{n + step:03d}{side}") for n in range(length) for step in (0, 1) for side in "ba"]
     found = hops_from(spark.createDataFrame([*rungs, (-1, "apart")], ["group", "node"]), "000a")
-    expected = [(f"{n:03d}{side}", n, f"{n - 1:03d}a") for n in range(1, 301) for side in "ab"]
+    expected = [(f"{n:03d}{side}", n, f"{n - 1:03d}a") for n in range(1, length + 1) for side in "ab"]
     assert rows(found) == [("000a", 0, None), ("000b", 1, "000a"), *expected]
 
 
