@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiosque.functions.columns import computed_once
 from kiosque.llm.arrays import scramble
 from kiosque.llm.frames import document_key, key_field, pack, unpack, with_findings
 from kiosque.llm.texts import LETTERS_AND_DIGITS, folded_words, in_portions
@@ -55,8 +56,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     tests = materialize(passages.agg(F.min("key").alias("item_id")))
 
     texts = documents.select(document_key().alias("key"), F.make_valid_utf8("text").alias("text"))
-    hits = skew_join(_seeds(texts, _bit_filter(tests)), tests, ["seed"]).withColumn("agreeing", _agreeing_tokens())
-    confirmed = hits.withColumn("confirmed", _confirmed_tokens()).where(F.col("confirmed") != 0)
+    hits = skew_join(_seeds(texts, _bit_filter(tests)), tests, ["seed"])
+    compared = hits.select("key", "item_id", "position", "needed", computed_once(agreeing=_agreeing_tokens()))
+    confirmed = compared.select("*", computed_once(confirmed=_confirmed_tokens())).where(F.col("confirmed") != 0)
 
     # The confirmed tokens of all hits are gathered as bits, in cells of 32 positions.
     position = F.col("position") - _MARGIN
