@@ -20,6 +20,7 @@ from kiosque.llm.sharding import assign_shards
 from kiosque.llm.simhash import near_copy_groups
 from kiosque.llm.substring_dedup import remove_repeated_passages
 from kiosque.llm.suffix_dedup import remove_repeated_bytes
+from kiosque.operators.sizing import spread
 from kiosque.sources.warehouse import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -28,7 +29,7 @@ N_SHARDS = 24
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document. A third of the ids is held out from training, to test the model on."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_corpus(spark, data_dir)
     scored = score_quality(documents, warehouse_quality_model(documents, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "score", predicted.alias("predicted"))
@@ -36,13 +37,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of every document."""
-    sizes = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size"))
+    sizes = read_corpus(spark, data_dir).select("doc_id", "source", word_count().alias("size"))
     return mix_sources(sizes, rotating_weights, size=F.col("size")).report().drop("source")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when all repeated strings of 200 bytes are removed."""
-    cut = remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"), 200)
+    cut = remove_repeated_bytes(read_corpus(spark, data_dir).select("doc_id", "text"), 200)
     n_removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return cut.select(
         "doc_id",
@@ -55,33 +56,33 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when passages of 50 words that an earlier document has are removed."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"), 50)
+    cut = remove_repeated_passages(read_corpus(spark, data_dir).select("doc_id", "text"), 50)
     single_spaced = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
-    pages = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    pages = extract_main_text(read_corpus(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document, and its group of near copies."""
-    groups = near_copy_groups(read_table(spark, data_dir, "documents").select("doc_id", "text"), 4, radius=4)
+    groups = near_copy_groups(read_corpus(spark, data_dir).select("doc_id", "text"), 4, radius=4)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every document overlaps the benchmark, with how many items, and how far."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_corpus(spark, data_dir).select("doc_id", "text")
     return flag_contaminated(documents, read_table(spark, data_dir, "benchmark")).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of every document, and whether it passes the rules of its language and source."""
-    judged = judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source"))
+    judged = judge_quality(read_corpus(spark, data_dir).select("doc_id", "text", "lang", "source"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
     return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
@@ -94,7 +95,7 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     alone names no ``grown_shard`` for a ring with one more shard.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
-    records = read_table(spark, data_dir, "documents").select(
+    records = read_corpus(spark, data_dir).select(
         "doc_id", (F.length(content).cast("long") + 8).alias("size"), F.crc32(content).alias("text_crc32")
     )
     return assign_shards(records, N_SHARDS).select(
@@ -104,11 +105,17 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document. A quarter of the ids is held out from training, to test the model on."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    documents = read_corpus(spark, data_dir).select("doc_id", "text", "lang")
     identified = identify_language(documents, fit_language_model(documents.where(~_held_out(4, 2))))
     return identified.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of texts. A small one in a single file, which would keep one core busy, is spread over all."""
+    table = read_table(spark, data_dir, name)
+    return spread(table) if len(table.inputFiles()) == 1 else table
+
+
 def warehouse_quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
     """A model of the warehouse's ``labels``, less those that are held out."""
     labels = read_table(documents.sparkSession, data_dir, "labels")
