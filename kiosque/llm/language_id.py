@@ -27,7 +27,7 @@ BUCKET_BITS = 16
 
 _EMBEDDING_SIZE = 16
 _LEARNING_RATE = 2.0
-_CALIBRATION_SHARE = 0.1
+_CALIBRATION_SHARE, _CALIBRATION_EXCERPTS = 0.1, 4000
 _SHORTEST_EXCERPT, _LONGEST_EXCERPT = 16, 1024
 _SUBWORDS_PER_STEP = 4096
 # Two to the 32nd over the golden ratio, for multiplicative hashing.
@@ -57,8 +57,11 @@ def fit_language_model(
     that has seen no row answers ``und``. The threshold is set so that a share ``rejection_rate`` of texts
     in the learnt languages is rejected, and is at least 0.5. The same input gives the same model.
     """
-    labelled = documents.where(_has_letter("text")).select("doc_id", "text", F.col("lang").alias("label"))
-    examples = training_texts(balanced_sample(labelled, max_examples, seed), max_examples, max_chars)
+    # Hashed, even a null id can be chosen and joined back to its text.
+    labelled = documents.select(F.xxhash64("doc_id").alias("doc_id"), "text", F.col("lang").alias("label"))
+    chosen = F.broadcast(balanced_sample(labelled.drop("text"), max_examples, seed))
+    sample = labelled.join(chosen, chosen.columns, "left_semi").where(_has_letter("text"))
+    examples = training_texts(sample, max_examples, max_chars)
     languages, labels = np.unique(examples["label"].to_numpy(), return_inverse=True)
     texts = [text for batch in in_portions(examples.to_batches()) for text in _subwords(batch["text"])]
 
@@ -68,12 +71,12 @@ def fit_language_model(
     output = random.normal(0, 1, (_EMBEDDING_SIZE, max(len(languages), 1))).astype(np.float32)
     training, calibration = _split(labels)
     if len(training):
-        chosen = random.choice(training, steps)
-        _descend(embeddings, output, _excerpts(texts, chosen, random), labels[chosen])
+        drawn = random.choice(training, steps)
+        _descend(embeddings, output, _excerpts(texts, drawn, random), labels[drawn])
     threshold = 0.5
     if len(calibration):
-        chosen = random.choice(calibration, 4000)
-        output /= _temperature(_mean_embeddings(embeddings, _excerpts(texts, chosen, random)) @ output, labels[chosen])
+        drawn = random.choice(calibration, _CALIBRATION_EXCERPTS)
+        output /= _temperature(_mean_embeddings(embeddings, _excerpts(texts, drawn, random)) @ output, labels[drawn])
         scores = _softmax(_mean_embeddings(embeddings, [texts[i] for i in calibration]) @ output).max(axis=1)
         # A new text is equally likely to fall into any gap between the calibration scores.
         threshold = max([threshold, *np.sort(scores)[: int(rejection_rate * (len(scores) + 1))].tolist()])
