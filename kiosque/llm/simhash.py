@@ -81,15 +81,18 @@ def link_fingerprints(
     masks = lot_masks(n_fingerprints, lot_size, radius)
     tiles = _tiles(fingerprints, masks, tile_size)
 
-    reachable = F.explode(F.sequence("ones", F.col("ones") + radius))
-    left = tiles.select("lot", F.struct("ones", "part").alias("place"), "tile", reachable.alias("ones"))
-    pairs = left.join(tiles.withColumnRenamed("tile", "other"), ["lot", "ones"])
-    pairs = pairs.where(F.col("place") <= F.struct("ones", "part"))
+    # A tile visits the tiles of its lot that have as many ones as it has, or up to the radius more.
+    reachable = F.explode(F.sequence("ones", F.col("ones") + radius)).alias("ones")
+    place = F.struct("lot", "ones", "part")
+    visits = tiles.select(place.alias("visitor"), "lot", reachable).join(tiles.drop("tile"), ["lot", "ones"])
+    hosts = visits.where(F.col("visitor") <= place).groupBy("visitor").agg(F.collect_list(place).alias("hosts"))
     # Comparing tiles costs far more than their bytes suggest, so the number of tasks is set here.
     cores = fingerprints.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(cores, n_fingerprints * len(masks) // (8 * LOT_SIZE))
-    spread = pairs.repartition(n_tasks, "lot", "place", "ones", "part").select("tile", "other")
-    return spread.mapInArrow(partial(_compare_tiles, radius), "src long, dst long")
+    visitors = tiles.join(hosts, place == F.col("visitor")).select("tile", F.explode("hosts").alias("host"))
+    residents = tiles.select(F.col("tile").alias("other"), place.alias("host"))
+    pairs = visitors.repartition(n_tasks, "host").join(residents.repartition(n_tasks, "host").hint("merge"), "host")
+    return pairs.drop("host").mapInArrow(partial(_compare_tiles, radius), "src long, dst long")
 
 
 def lot_masks(n_fingerprints: int, lot_size: int, radius: int) -> list[int]:
