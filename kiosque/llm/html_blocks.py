@@ -14,7 +14,9 @@ from xxhash import xxh3_64_intdigest
 # Elements by their role in HTML. All others are inline, and only their text counts.
 _RAW_TEXT = frozenset("script style title textarea iframe noembed noframes".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_UNTRACKED = frozenset("html head body b i u em strong font".split())
 _NEVER_CONTENT = frozenset("aside button dialog footer form menu nav noscript object select svg template".split())
+_PAGE_FRAME = frozenset("aside footer header nav".split())
 _BLOCKS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table td th tr ul""".split()
@@ -31,9 +33,11 @@ _CLOSED_BY = {
 # Words of a class, id or role that announce something other than the article.
 _CLUTTER_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup promo
-    related share sidebar sponsor sponsored subscribe""".split()
+    contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup
+    promo related share sidebar sponsor sponsored subscribe""".split()
 )
+# Names that hold such a word and yet announce no clutter.
+_QUALIFIED_NAME = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S+|\b(?:article|entry|post|section)[-_]+header")
 
 _MARKUP = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: =\s*+"[^"]*+" | =\s*+'[^']*+' | [^>] )*+) >?
@@ -60,12 +64,13 @@ class Element:
 
     tag: str
     start: int
+    attributes: str = ""
     end: int = 0
     digest: int = 0
     is_clutter: bool = False
     in_article: bool = False
     in_main: bool = False
-    has_article: bool = False
+    has_heading: bool = False
     parts: list[str] = field(default_factory=list)
 
 
@@ -99,8 +104,8 @@ def _announces_clutter(attributes: str) -> bool:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         return True
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    return not _CLUTTER_WORDS.isdisjoint(re.findall("[a-z0-9]+", re.sub(r"\b(?:has|no|with)[-_]\S+", "", names)))
+    names = _QUALIFIED_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    return not _CLUTTER_WORDS.isdisjoint(re.findall("[a-z0-9]+", names))
 
 
 class _Page:
@@ -129,10 +134,10 @@ class _Page:
                 self.close(current)
         if tag == "br":
             self.add_text(" ")
-        if tag in _VOID or tag in ("html", "head", "body") or attributes.endswith((" /", '"/')) or attributes == "/":
+        if tag in _VOID or tag in _UNTRACKED or attributes.endswith((" /", '"/')) or attributes == "/":
             return
         parent = self._open_blocks[-1]
-        element = Element(tag, len(self.blocks))
+        element = Element(tag, len(self.blocks), attributes)
         element.in_article, element.in_main = parent.in_article or tag == "article", parent.in_main or tag == "main"
         element.is_clutter = (
             tag in _NEVER_CONTENT
@@ -165,12 +170,12 @@ class _Page:
         element.end = len(self.blocks)
         element.digest = xxh3_64_intdigest("\n".join([element.tag, *element.parts]).encode()) >> 1
         self.subtrees.append(element)
-        # A form or a misleading class may wrap the whole page. What holds the main heading is not clutter.
-        element.has_article |= element.tag == "main" or (element.tag == "h1" and element.in_article)
-        element.is_clutter &= not element.has_article
+        # A form or a misleading class may wrap the whole page, and so hold its main heading.
+        element.has_heading |= element.tag in ("main", "h1")
+        element.is_clutter &= not element.has_heading or element.tag in _PAGE_FRAME
         for parent in self._open_blocks[-1:]:
             parent.parts.append(f"\t{element.digest}")
-            parent.has_article |= element.has_article
+            parent.has_heading |= element.has_heading and not element.is_clutter
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):

@@ -9,7 +9,9 @@ host with one or two pages. That is left to what the markup says about itself.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Container, Iterable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ MIN_SHARE = 0.4
 _ARTICLE_CAUTION = 2
 # Outside an article, a block with a greater share of link text is navigation.
 _MAX_LINK_SHARE = 0.7
+# The share of a page's own text that makes an unmarked element its article.
+_MAIN_SHARE, _MAIN_SHARE_WITH_HEADING = 2 / 3, 1 / 2
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -91,16 +95,35 @@ def _main_texts(column: pa.Array, templates: pa.Array) -> pa.Array:
 
 
 def _main_text(blocks: list[Block], elements: list[Element], template: Container[int]) -> str:
-    """What is left without the template and the clutter; only the article or main element, if there is one."""
+    """The article among the blocks that are neither template nor clutter."""
     deleted = {element.start: element.end for element in elements if element.digest in template or element.is_clutter}
-    left, resume = [], 0
+    left, resume = {}, 0
     for index, block in enumerate(blocks):
         resume = max(resume, deleted.get(index, 0))
-        if index >= resume:
-            left.append(block)
-    main = (
-        [block for block in left if block.element.in_article]
-        or [block for block in left if block.element.in_main and block.link_share <= _MAX_LINK_SHARE]
-        or [block for block in left if block.link_share <= _MAX_LINK_SHARE]
-    )
-    return "\n\n".join(block.text for block in main)
+        if index >= resume and (block.element.in_article or block.link_share <= _MAX_LINK_SHARE):
+            left[index] = block
+    article = _article_range(left, elements, len(blocks)) if left else ()
+    return "\n\n".join(block.text for index, block in left.items() if index in article)
+
+
+def _article_range(left: dict[int, Block], elements: list[Element], n_blocks: int) -> range:
+    """The blocks of the element that holds the article, which is looked for outwards from the main heading.
+
+    An ``article`` element decides. Otherwise it is the first that is ``main`` or has most of the text. An element
+    with the same start tag as another may be just one part of the article, and does not end the search.
+    """
+    sizes = [0, *accumulate(len(left[index].text) if index in left else 0 for index in range(n_blocks))]
+    marked = [index for index, block in left.items() if block.element.in_article or block.element.in_main]
+    longest = max(marked or left, key=lambda index: len(left[index].text))
+    headings = [index for index, block in left.items() if block.element.tag == "h1" and index <= longest]
+    core = max(headings, default=longest)
+    needed = sizes[-1] * (_MAIN_SHARE_WITH_HEADING if headings else _MAIN_SHARE)
+
+    start_tags = Counter((element.tag, element.attributes) for element in elements)
+    for element in elements:
+        if element.start <= core < element.end:
+            is_whole = element.tag in ("div", "section", "td") and start_tags[element.tag, element.attributes] == 1
+            has_most = element.end - element.start > 2 and sizes[element.end] - sizes[element.start] >= needed
+            if element.tag in ("article", "main") or (is_whole and has_most and not element.in_article):
+                return range(element.start, element.end)
+    return range(core, marked[-1] + 1) if marked else range(n_blocks)

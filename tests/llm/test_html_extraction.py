@@ -18,6 +18,7 @@ SINGLE_PAGES = {
     "scripts": ('<title>t</title><style>p>a{}</style><script>w("</p>")</SCRIPT ><!-- <p>c -->un', "un"),
     "left-out end tags": ("<p><b>un<p>deux<ul><li>a<li>b</ul><table><tr><td>c<td>d", "un\n\ndeux\n\na\n\nb\n\nc\n\nd"),
     "stray and cut-off tags": ("</div></>un</b> deux<a href='x", "un deux"),
+    "misnested tags": ("<b><p>un</b> deux</p>", "un deux"),
     "text around blocks": ("<div>un<p>deux</p>trois<hr>quatre</div>", "un\n\ndeux\n\ntrois\n\nquatre"),
     "repeated paragraphs": ("<article><p>un<p>un<p><a href=/>lien</a></article>", "un\n\nun\n\nlien"),
     "announced clutter": (
@@ -27,6 +28,16 @@ SINGLE_PAGES = {
         "Titre\n\nun\n\ndeux",
     ),
     "misleading wrappers": ("<form><div class='sidebar-left'><main><p>un</p></main><p>à côté</div></form>", "un"),
+    "unannounced comments": (
+        "<div id=a><h1>Site</h1></div><div id=b><h1>Titre</h1><p>un deux trois<p>quatre</div><div id=c><p>Bravo</div>",
+        "Titre\n\nun deux trois\n\nquatre",
+    ),
+    "comments as articles": ("<article><h1>Titre</h1>un</article><article>Un long avis</article>", "Titre\n\nun"),
+    "heading before the article": ("<p>Météo<h1>Titre</h1><article>un deux</article><p>Bravo", "Titre\n\nun deux"),
+    "article in equal parts": (
+        "<div class=a><h1>Titre</h1><p>un deux trois<p>quatre</div><div class=a>cinq</div>",
+        "Titre\n\nun deux trois\n\nquatre\n\ncinq",
+    ),
     "deep nesting": ("<div><span>" * 20_000 + "fond", "fond"),
     "very long": ("<article>" + "<p>un deux</p>" * 50_000, "\n\n".join(["un deux"] * 50_000)),
 }
