@@ -86,9 +86,9 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
     repeats = _repeated_windows(keyed_bytes(documents.where(F.col("doc_id").isNotNull())), shape)
 
     cut = text_function(partial(_cut_words, min_words), f"words long, removed long, kept binary, spans {SPANS_TYPE}")
-    rows = with_findings(documents, repeats).withColumn("cut", cut(F.col("row.text").cast("binary"), "repeats"))
+    rows = with_findings(documents, _shuffled(repeats))
     return unpack(
-        rows,
+        rows.withColumn("cut", cut(F.col("row.text").cast("binary"), "repeats")),
         n_words=F.col("cut.words"),
         n_removed=F.col("cut.removed"),
         kept_text=F.col("cut.kept").cast("string"),
@@ -102,22 +102,19 @@ def _repeated_windows(texts: DataFrame, shape: _Shape) -> DataFrame:
     distinct = texts.dropDuplicates(["key"])
     stretches = _with_origin_words(_stretches(_shared_anchors(texts, shape)), distinct, shape)
     schema = f"{key_field(texts)}, start long, windows long, left_over long"
-    extended = materialize(distinct.join(stretches, "key").mapInArrow(partial(_extend, shape), schema))
+    extended = materialize(distinct.join(_shuffled(stretches), "key").mapInArrow(partial(_extend, shape), schema))
 
     left_over = extended.where(F.col("left_over").isNotNull())
-    later = skew_join(left_over, _shared(left_over, "left_over"), ["left_over"], frequency="holders")
+    holders = left_over.groupBy("left_over").agg(F.min("key.doc_id").alias("first_holder"), F.count("*").alias("n"))
+    later = skew_join(left_over, holders.where(F.col("n") > 1), ["left_over"], frequency="n")
     later = later.where(F.col("key.doc_id") > F.col("first_holder")).select(*extended.columns)
     repeats = extended.where(F.col("left_over").isNull()).unionByName(later)
     return repeats.groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
 
 
-def _shared(rows: DataFrame, column: str) -> DataFrame:
-    """The values of ``column`` that occur under several ids, with the least id and the number of rows."""
-    ids = F.col("key.doc_id")
-    holders = rows.groupBy(column).agg(
-        F.min(ids).alias("first_holder"), F.max(ids).alias("last_holder"), F.count("*").alias("holders")
-    )
-    return holders.where(F.col("first_holder") < F.col("last_holder")).drop("last_holder")
+def _shuffled(by_document: DataFrame) -> DataFrame:
+    """Never broadcast these rows. Lists of positions compress so well that their stored size says little."""
+    return by_document.hint("merge")
 
 
 @materialized
@@ -125,7 +122,8 @@ def _shared_anchors(texts: DataFrame, shape: _Shape) -> DataFrame:
     """The ``first`` and ``last`` position, in each text, of each ``anchor`` that several documents hold."""
     schema = f"{key_field(texts)}, anchor long, first long, last long"
     anchors = materialize(texts.mapInArrow(partial(_hash_anchors, shape), schema))
-    return skew_join(anchors, _shared(anchors, "anchor"), ["anchor"], "left_semi", frequency="holders")
+    shared = anchors.groupBy("anchor").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    return skew_join(anchors, shared, ["anchor"], "left_semi", frequency="holders")
 
 
 @materialized
@@ -155,7 +153,7 @@ def _with_origin_words(stretches: DataFrame, texts: DataFrame, shape: _Shape) ->
     """The ``stretches`` of each text, each with the ``words`` that an earlier document has from its ``start``."""
     wanted = stretches.groupBy(F.col("origin").alias("key")).agg(F.collect_set(F.struct("page")).alias("pages"))
     schema = f"{key_field(texts)}, page long, words binary"
-    pages = texts.join(materialize(wanted), "key").mapInArrow(partial(_fetch_pages, shape), schema)
+    pages = texts.join(_shuffled(wanted), "key").mapInArrow(partial(_fetch_pages, shape), schema)
     paged = skew_join(stretches, pages.withColumnRenamed("key", "origin"), ["origin", "page"])
 
     skipped = F.col("lowest") + F.col("shift") - F.col("page") * PAGE_WORDS
