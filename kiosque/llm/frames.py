@@ -21,7 +21,9 @@ def unpack(packed: DataFrame, *names: str, **computed: Column) -> DataFrame:
 
 def document_key() -> Column:
     """Tells documents apart even if ``doc_id`` is null or repeated. Rows that share a key have the same text."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("digest"))
+    # Being nullable, the key has the same type when read back, so a join adds no cast and no second shuffle.
+    digest = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct(F.col("doc_id").alias("doc_id"), digest.alias("digest"))
 
 
 def keyed_bytes(documents: DataFrame) -> DataFrame:
