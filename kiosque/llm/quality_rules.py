@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiosque.llm.arrays import bounds_of, merge_ranges, owners, range_flags, range_hashes, scramble, window_hashes
+from kiosque.llm.arrays import bounds_of, merge_ranges, owners, range_flags, scramble, window_hashes
 from kiosque.llm.frames import pack, unpack
 from kiosque.llm.texts import Texts, Words, struct_column, text_function, texts_of, words_of
 from kiosque.operators.joins import skew_join
