@@ -6,6 +6,9 @@ a change in the documents or in the number of shards moves few of them.
 
 The documents between two nodes form an *arc* and meet the same nodes. Spark therefore only counts the arcs
 and ranks the documents around the ring; the overflow is worked out on the counts.
+
+The copies that a mix takes of one document share a point. So that a reader of the shard does not meet them in
+a row, a shard's slots are cut into *lanes*, which take the arriving rows in turn.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from kiosque.llm.texts import struct_column
 from kiosque.operators.ranking import number_rows
 
 VIRTUAL_NODES = 512
+LANES = 8
 
 
 class Ring(NamedTuple):
@@ -35,6 +39,15 @@ class Ring(NamedTuple):
     shards: np.ndarray
 
 
+class _Runs(NamedTuple):
+    """Runs of consecutive ranks that settle together, with the rows their shard had before, and the final loads."""
+
+    first_ranks: np.ndarray
+    shards: np.ndarray
+    first_arrivals: np.ndarray
+    shard_loads: np.ndarray
+
+
 def build_ring(n_shards: int, virtual_nodes: int = VIRTUAL_NODES) -> Ring:
     """A node's point depends only on its shard and its number, so more shards only add nodes."""
     shards, replicas = np.divmod(np.arange(n_shards * virtual_nodes), virtual_nodes)
@@ -50,7 +63,8 @@ def assign_shards(
 
     Without ``slack`` the row counts of shards differ by one at most. With it, a shard may exceed the mean
     by that fraction, and fewer rows overflow. Rows with a null or repeated ``doc_id`` start from one point
-    and overflow like any others. The result does not depend on the order or partitioning of the rows.
+    and overflow like any others; up to ``LANES`` of them get slots far apart. An empty table stays empty.
+    The result does not depend on the order or partitioning of the rows.
     """
     if n_shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("n_shards and virtual_nodes must be positive, and slack must not be negative")
@@ -60,13 +74,14 @@ def assign_shards(
     ranked = number_rows(pack(documents, **order), list(order), name="rank")
 
     loads = _arc_loads(documents, ring)
-    first_ranks, shards, first_slots = _overflow(ring, loads, _capacities(int(loads.sum()), n_shards, slack))
+    runs = _overflow(ring, loads, _capacities(int(loads.sum()), n_shards, slack))
 
     @F.arrow_udf("shard int, slot long")
     def place(rank: pa.Array) -> pa.Array:
         ranks = rank.to_numpy()
-        runs = np.searchsorted(first_ranks, ranks, "right") - 1
-        return struct_column(shard=shards[runs].astype(np.int32), slot=first_slots[runs] + ranks - first_ranks[runs])
+        run = np.searchsorted(runs.first_ranks, ranks, "right") - 1
+        shards, arrivals = runs.shards[run], runs.first_arrivals[run] + ranks - runs.first_ranks[run]
+        return struct_column(shard=shards.astype(np.int32), slot=_slots(arrivals, runs.shard_loads[shards]))
 
     return unpack(ranked.withColumn("place", place("rank")), shard=F.col("place.shard"), slot=F.col("place.slot"))
 
@@ -96,8 +111,8 @@ def _capacities(n_rows: int, n_shards: int, slack: float) -> list[int]:
     return [n_rows // n_shards + (shard < n_rows % n_shards) for shard in range(n_shards)]
 
 
-def _overflow(ring: Ring, loads: np.ndarray, capacities: list[int]) -> np.ndarray:
-    """Runs of consecutive ranks that settle together, as their first rank, their shard and their first slot.
+def _overflow(ring: Ring, loads: np.ndarray, capacities: list[int]) -> _Runs:
+    """Settle the rows of each arc, passing on clockwise what a shard has no room for.
 
     All arcs are offered to their own node before any overflow, so rows are not displaced by strangers.
     """
@@ -112,4 +127,11 @@ def _overflow(ring: Ring, loads: np.ndarray, capacities: list[int]) -> np.ndarra
             filled[shard] += admitted
         if start + admitted < end:
             waiting.append((node + 1, start + admitted, end))
-    return np.array(sorted(runs), np.int64).reshape(-1, 3).T
+    return _Runs(*np.array(sorted(runs), np.int64).reshape(-1, 3).T, np.array(filled, np.int64))
+
+
+def _slots(arrivals: np.ndarray, shard_loads: np.ndarray) -> np.ndarray:
+    """The slot of the row that arrives after so many others in its shard. The first lanes may be one row longer."""
+    turns, lanes = np.divmod(arrivals, LANES)
+    lane_sizes, longer_lanes = np.divmod(shard_loads, LANES)
+    return lanes * lane_sizes + np.minimum(lanes, longer_lanes) + turns

@@ -1,11 +1,12 @@
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from kiosque.llm.sharding import assign_shards, build_ring, write_shards
+from kiosque.llm.sharding import LANES, assign_shards, build_ring, write_shards
 from tests.llm.made_up import documents, odd_rows
 from tests.support import rows
 
@@ -48,6 +49,15 @@ def test_few_rows_move_when_a_shard_or_some_rows_are_added(spark):
     assert np.mean(before != shard_of(20_200, 24)) < 0.02
 
 
+@pytest.mark.parametrize("slack", [0.0, 0.1])
+def test_the_copies_of_a_document_get_slots_far_apart(spark, slack):
+    thrice = ids(spark, 3000).select((F.col("doc_id") % 1000).alias("doc_id"))
+    placed = sorted(rows(assign_shards(thrice, 4, slack)))
+    loads = assert_gapless([place[1:] for place in placed])
+    gaps = [later[2] - earlier[2] for earlier, later in pairwise(placed) if earlier[:2] == later[:2]]
+    assert len(gaps) > 1900 and min(gaps) >= min(loads.values()) // LANES - 1
+
+
 def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path):
     sharded = assign_shards(documents(spark, odd_rows()), 3)
     write_shards(sharded, f"{tmp_path}/shards", rows_per_file=2)
