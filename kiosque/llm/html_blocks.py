@@ -17,6 +17,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNTRACKED = frozenset("html head body b i u em strong font".split())
 _NEVER_CONTENT = frozenset("aside button dialog footer form menu nav noscript object select svg template".split())
 _PAGE_FRAME = frozenset("aside footer header nav".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table td th tr ul""".split()
@@ -32,10 +33,12 @@ _CLOSED_BY = {
 }
 # Words of a class, id or role that announce something other than the article.
 _CLUTTER_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup
-    promo related share sidebar sponsor sponsored subscribe""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alertdialog banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead
+    menu menubar nav navbar navigation newsletter notice pager pagination popup promo related replies respond share
+    sharing sidebar signup sponsor sponsored subscribe toolbar topbar""".split()
 )
+_CAMEL_CASE_JOINT = re.compile(r"(?<=[a-z])(?=[A-Z][a-z])")
 # Names that hold such a word and yet announce no clutter.
 _QUALIFIED_NAME = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S+|\b(?:article|entry|post|section)[-_]+header")
 
@@ -100,12 +103,13 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[position:], False, "", ""
 
 
-def _announces_clutter(attributes: str) -> bool:
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+def _announces_clutter(attributes: str, naming: tuple[str, ...]) -> bool:
+    """Whether an element is hidden, or is called clutter by one of its ``naming`` attributes."""
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or _INVISIBLE.search(values.get("style", "").lower()):
         return True
-    names = _QUALIFIED_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    return not _CLUTTER_WORDS.isdisjoint(re.findall("[a-z0-9]+", names))
+    names = _CAMEL_CASE_JOINT.sub("-", " ".join(values.get(name, "") for name in naming)).lower()
+    return not _CLUTTER_WORDS.isdisjoint(re.findall("[a-z0-9]+", _QUALIFIED_NAME.sub("", names)))
 
 
 class _Page:
@@ -142,7 +146,7 @@ class _Page:
         element.is_clutter = (
             tag in _NEVER_CONTENT
             or (tag == "header" and not (parent.in_article or parent.in_main))
-            or (tag != "main" and bool(attributes) and _announces_clutter(attributes))
+            or (tag != "main" and bool(attributes) and _announces_clutter(attributes, self._naming_attributes(tag)))
         )
         self._open.append(element)
         self._depths[tag] += 1
@@ -162,6 +166,12 @@ class _Page:
             else:
                 self._muted -= element.is_clutter
 
+    def _naming_attributes(self, tag: str) -> tuple[str, ...]:
+        """The attributes that say what an element is for. In code they name syntax, and a heading's id its words."""
+        if self._depths["pre"] or self._depths["code"]:
+            return ()
+        return ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+
     def _close_block(self) -> None:
         self._end_block()
         element = self._open_blocks.pop()

@@ -27,6 +27,12 @@ SINGLE_PAGES = {
         "<section class=comments><article>Bravo</article></section></article><aside>Voir</aside></main>",
         "Titre\n\nun\n\ndeux",
     ),
+    "names in camel case": (
+        "<div CLASS=cookieBanner>Oui ?</div><div class=articleHeader>Titre</div><p>un<div id=commentList>Bravo</div>",
+        "Titre\n\nun",
+    ),
+    "headings named after their words": ("<p>un<h2 id=related-work>Travaux</h2><p>deux", "un\n\nTravaux\n\ndeux"),
+    "comments in code": ("<pre>x = 1 <span class='token comment'># un</span></pre>", "x = 1 # un"),
     "misleading wrappers": ("<form><div class='sidebar-left'><main><p>un</p></main><p>à côté</div></form>", "un"),
     "unannounced comments": (
         "<div id=a><h1>Site</h1></div><div id=b><h1>Titre</h1><p>un deux trois<p>quatre</div><div id=c><p>Bravo</div>",
