@@ -75,6 +75,16 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     return apply_thresholds(measured, thresholds(sketch(measured)))
 
 
+def keep_passing(documents: DataFrame, limits: DataFrame | None = None) -> DataFrame:
+    """The documents that pass all rules, unchanged. Null and empty texts go, and the copies of a row share its fate.
+
+    ``limits`` default to the ``thresholds`` of these documents. Texts are then measured twice rather than stored.
+    """
+    measured = measure(pack(documents, text=F.col("text"), lang=F.col("lang"), source=F.col("source"))).drop("text")
+    limits = thresholds(sketch(measured)) if limits is None else limits
+    return unpack(apply_thresholds(measured, limits).where("kept"))
+
+
 def measure(documents: DataFrame) -> DataFrame:
     """Add the ``COUNTS`` of each ``text``, and ``base_failed`` for one that is too short or repeats itself too much.
 

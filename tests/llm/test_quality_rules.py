@@ -4,10 +4,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kiosque.llm.quality_rules import COUNTS, apply_thresholds, judge_quality, measure, quartiles, sketch, thresholds
+from kiosque.llm.quality_rules import (
+    COUNTS,
+    apply_thresholds,
+    judge_quality,
+    keep_passing,
+    measure,
+    quartiles,
+    sketch,
+    thresholds,
+)
 from kiosque.sources.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.made_up import documents, junk, odd_rows, prose
+from tests.llm.made_up import documents, junk, odd_rows, prose, with_clashing_columns
 from tests.support import rows
 
 
@@ -59,3 +68,10 @@ def test_a_group_without_thresholds_is_held_to_the_base_rules(spark, corpus):
     later = documents(spark, [(0, with_symbols(prose(random.Random(2), 50)), "new", "new"), (1, "court", "new", "new")])
     judged = apply_thresholds(measure(later), thresholds(sketch(measure(corpus))))
     assert rows(judged, "doc_id", "kept") == [(0, True), (1, False)]
+
+
+def test_filtering_returns_the_passing_rows_unchanged(spark, corpus):
+    bad = documents(spark, [(-1, with_symbols(prose(random.Random(3), 80)), "north", "web"), (-2, ""), (None, None)])
+    table, expected = with_clashing_columns(corpus.union(bad)), with_clashing_columns(corpus)
+    kept = keep_passing(table)
+    assert kept.dtypes == table.dtypes and rows(kept.drop("tags")) == rows(expected.drop("tags"))
