@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter by quality, drop near copies and leaks, mix, and shard.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the warehouse with ``labels`` and ``benchmark``.
-All but the last return the columns that they were given. An empty input gives an empty output.
+All but the last return the columns that they were given, whatever their names; the last adds ``shard`` and
+``slot``, in place of any columns so named. Texts are read whole, and an empty input gives an empty output.
 """
 
 from __future__ import annotations
@@ -19,27 +20,43 @@ from kiosque.sources.warehouse import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier fitted on the warehouse's labels rejects."""
+    """Drop the documents that a classifier fitted on the warehouse's labels rejects.
+
+    Only the text counts, so repeated rows share one verdict, and so do null and empty texts. If no document has
+    a label, all stay.
+    """
     return keep_good(docs, warehouse_quality_model(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints of four-word shingles are linked within four bits."""
+    """Keep one document of each group whose fingerprints of four-word shingles are linked within four bits.
+
+    The least ``doc_id`` stays, null last, and once even if its row is repeated. Wordless texts form one group.
+    """
     return drop_near_copies(docs, shingle_words=4, radius=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap the warehouse's benchmark."""
+    """Drop the documents that overlap the warehouse's benchmark.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources have their weights. The number of words stays the same."""
+    """Repeat and leave out documents until the sources have their weights. The number of words stays the same.
+
+    A null source is a source of its own, a repeated row counts each time, and wordless texts are left out.
+    """
     return mix_sources(docs, rotating_weights).documents()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row a ``shard`` and a ``slot``, with equally many rows in all shards."""
+    """Give each row a ``shard`` and a ``slot``, with equally many rows in all shards.
+
+    Rows with a null or repeated id are placed like any others, each in a slot of its own.
+    """
     return assign_shards(docs, N_SHARDS)
 
 
