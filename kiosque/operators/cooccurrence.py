@@ -4,15 +4,18 @@ With ``X`` the matrix of term counts per text, the weights are the sparse produc
 of two terms is the sum over texts of one's count times the other's, and a term's own weight is its
 weight with itself. The strength of ``a`` towards ``b`` is their weight over ``a``'s own weight.
 
-Copies of a text are multiplied once. The product of a long text is cut into tiles of bounded size
-that spread over the cluster, and each task sums its cells before they are shuffled, so neither a
-long text nor a common term lands on one task.
+Copies of a text are multiplied once, and the product of a long text is cut into strips that spread
+over the cluster. The rows of the matrix are dealt to blocks of bounded size. Each task sums its cells
+and sends them to their blocks as compressed packets of a few bytes per cell, so neither a long text
+nor a common term lands on one task, and no pair of terms is ever shuffled as a row of its own.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +26,17 @@ from kiosque.operators.ranking import top_k
 from kiosque.operators.sizing import fits_broadcast, task_count
 from kiosque.operators.vectors import word_counts
 from kiosque.sources.scratch import materialize
+from kiosque.tasks.products import PACKET_SCHEMA, add_packets, sum_cells
 
 ASSOCIATIONS_RETURNED = 20
 
-# A tile multiplies at most this many terms by as many others.
+# A tile multiplies at most this many terms by as many others, and a strip by a whole text.
 TILE_SIDE = 128
 
+# How many cells the texts add to a block of rows on average, and how many blocks' worth one task multiplies.
+BLOCK_CELLS = 1 << 22
+_BLOCKS_PER_TASK = 8
+
 
 class Cooccurrence:
     """The co-occurrence of ``terms``, an array column of ``documents``."""
@@ -45,16 +53,16 @@ class Cooccurrence:
 
     def weights(self, min_df: int = 1) -> DataFrame:
         """``weight`` and ``n_texts`` of each ``term_a`` before ``term_b``, both in at least ``min_df`` texts."""
-        return _pair_totals(product_cells(self._texts if min_df <= 1 else self._frequent(min_df), "vector"))
+        pairs = _pairs(self._texts if min_df <= 1 else self._frequent(min_df), upper=True)
+        return pairs.drop("own_a", "own_b")
 
     def matrix(self) -> DataFrame:
         """The ``weights`` with the strengths ``a_to_b`` and ``b_to_a``.
 
-        Own weights are attached to the texts' terms beforehand, so the pairs are shuffled once and never joined.
+        Own weights are attached to the texts' terms beforehand, so the pairs are never joined.
         """
-        a_to_b, b_to_a = (F.sum("weight") / F.max(f"{term}.own_weight") for term in "ab")
-        cells = product_cells(self._annotated(self.terms), "vector")
-        return _pair_totals(cells, a_to_b.alias("a_to_b"), b_to_a.alias("b_to_a"))
+        strengths = {"a_to_b": F.col("weight") / F.col("own_a"), "b_to_a": F.col("weight") / F.col("own_b")}
+        return _pairs(self._annotated(self.terms), upper=True).withColumns(strengths).drop("own_a", "own_b")
 
     def strongest(self, k: int = ASSOCIATIONS_RETURNED) -> DataFrame:
         """The ``k`` heaviest ``neighbour`` terms of every ``term``, with ``rank`` and ``strength``.
@@ -204,9 +212,38 @@ def strongest_of_seeds(weights: DataFrame, k: int = ASSOCIATIONS_RETURNED) -> Da
     )
 
 
-def _pair_totals(cells: DataFrame, *more: Column) -> DataFrame:
-    pairs = cells.groupBy(F.col("a.term").alias("term_a"), F.col("b.term").alias("term_b"))
-    return pairs.agg(F.sum("copies").alias("n_texts"), F.sum("weight").alias("weight"), *more)
+def _pairs(
+    texts: DataFrame,
+    upper: bool = False,
+    factor: Callable[[Column], Column] = lambda entry: entry["tf"],
+    k: int | None = None,
+    min_strength: float = 0.0,
+) -> DataFrame:
+    """``n_texts`` and ``weight`` of different terms ``term_a`` and ``term_b``; if ``upper``, in that order only.
+
+    As ``term_a``, an entry of a text's ``vector`` counts ``factor`` times. Each ``term_a`` keeps its pairs of
+    ``min_strength``, and of these the ``k`` heaviest. That strength, ``own_a`` and ``own_b`` need annotated texts.
+    """
+    n_terms, cores = F.size("vector").cast("long"), texts.sparkSession.sparkContext.defaultParallelism
+    n_cells = texts.agg(F.sum(n_terms * n_terms)).first()[0] or 0
+    n_blocks = max(n_cells // (2 if upper else 1) // BLOCK_CELLS + 1, cores)
+    is_annotated = "own_weight" in texts.schema["vector"].dataType.elementType.names
+
+    def in_strip(entry: Column, place: Column) -> Column:
+        counted = F.when((place - F.col("strip")).between(0, TILE_SIDE - 1), factor(entry)).otherwise(0)
+        own_weight = entry["own_weight"] if is_annotated else F.lit(0)
+        return entry.withField("factor", counted).withField("own_weight", own_weight)
+
+    strips = (
+        texts.withColumn("strip", F.explode(F.sequence(F.lit(0), F.size("vector") - 1, F.lit(TILE_SIDE))))
+        .repartition(max(n_blocks // _BLOCKS_PER_TASK, cores))
+        .select("copies", F.transform("vector", in_strip).alias("vector"))
+    )
+    is_whole = strips.schema["vector"].dataType.elementType["factor"].dataType.simpleString() != "double"
+    kind, name = (np.int64, "long") if is_whole else (np.float64, "double")
+    schema = f"term_a string, term_b string, n_texts long, weight {name}, own_a long, own_b long"
+    packets = strips.mapInArrow(partial(sum_cells, n_blocks, upper), PACKET_SCHEMA)
+    return packets.repartitionById(n_blocks, "block").mapInArrow(partial(add_packets, kind, k, min_strength), schema)
 
 
 def _totals() -> list[Column]:

@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kiosque.session import build_session
 from tests import made_up
-from tests.support import settings
+from tests.support import plan_metrics, settings
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +55,19 @@ def as_if_large(spark, monkeypatch):
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, large):
         yield
+
+
+@pytest.fixture
+def most_rows(monkeypatch):
+    """The most rows of one shuffle, or of another kind of node, in a result and in all that was written before."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        seen.extend(plan_metrics(writer._df))
+        write(writer, path)
+
+    def most(result, node="Exchange", metric="shuffleRecordsWritten"):
+        return max(value for kind, name, value in seen + plan_metrics(result) if kind.endswith(node) and name == metric)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return most

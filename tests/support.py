@@ -24,6 +24,25 @@ def plan_text(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metrics(frame):
+    """Run a DataFrame, and give the node, name and value of each metric of its plan."""
+    plan = frame.select("*")._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    nodes, found = [plan], []
+    while nodes:
+        node = nodes.pop()
+        kind, metrics, children = node.nodeName(), node.metrics(), node.children()
+        for name in filter(metrics.contains, ("shuffleRecordsWritten", "numOutputRows")):
+            found.append((kind, name, metrics.apply(name).value()))
+        if kind == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += map(children.apply, range(children.size()))
+    return found
+
+
 def database(data_dir):
     """A DuckDB connection with a view of each table of a warehouse."""
     connection = duckdb.connect()
