@@ -4,6 +4,7 @@ import random
 
 from tests.support import rows
 from tests.test_cooccurrence import graph_of, true_weights
+from tests.test_neighbours import finder
 
 
 def made_up_texts(count, length, vocabulary):
@@ -23,3 +24,8 @@ def test_small_blocks_and_portions_add_up_to_the_same_weights(spark, monkeypatch
     n_texts = true_weights(map(set, texts))
     expected = {(a, b, n_texts[a, b], weight) for (a, b), weight in true_weights(texts).items() if a < b}
     assert sorted(rows(graph_of(spark, texts).weights())) == sorted(expected)
+
+
+def test_approximate_neighbours_shuffle_no_row_per_candidate(spark, most_rows):
+    texts = {f"{number:03d}": text for number, text in enumerate(made_up_texts(200, 20, 40))}
+    assert most_rows(finder(spark, texts).approximate()) <= 200 * 20
