@@ -4,7 +4,7 @@ import random
 
 from tests.support import rows
 from tests.test_cooccurrence import graph_of, true_weights
-from tests.test_neighbours import finder
+from tests.test_neighbours import assert_exact, finder
 
 
 def made_up_texts(count, length, vocabulary):
@@ -29,3 +29,12 @@ def test_small_blocks_and_portions_add_up_to_the_same_weights(spark, monkeypatch
 def test_approximate_neighbours_shuffle_no_row_per_candidate(spark, most_rows):
     texts = {f"{number:03d}": text for number, text in enumerate(made_up_texts(200, 20, 40))}
     assert most_rows(finder(spark, texts).approximate()) <= 200 * 20
+
+
+def test_exact_neighbours_over_several_waves_shuffle_no_row_per_candidate(spark, most_rows, monkeypatch):
+    monkeypatch.setattr("kiosque.operators.best_matches.BLOCK_POSTINGS", 600)
+    monkeypatch.setattr("kiosque.tasks.matches.PORTION", 500)
+    texts = {f"{number:03d}": text for number, text in enumerate(made_up_texts(200, 20, 40))}
+    found = finder(spark, texts).exact()
+    assert most_rows(found) <= 200 * 20
+    assert_exact(found, texts)
