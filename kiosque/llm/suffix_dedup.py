@@ -23,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiosque.llm.arrays import owners, portions, range_hashes, run_bounds, split_ranges, window_hashes, window_minima
@@ -87,7 +87,7 @@ def _repeated_windows(texts: DataFrame, length: int, anchor_lengths: Sequence[in
     if not crowded.isEmpty():
         excess = skew_join(distinct, crowded, ["anchor"], "left_semi", frequency="n")
         split = _repeated_windows(excess.select("key", "text", "weight"), length, longer, block_bytes)
-        found = found.unionByName(split.select("key", F.inline("repeats")))
+        found = found.unionByName(split.select("key", F.inline(_joined(F.col("repeats")))))
 
     places = segments.select(F.col("key").alias("owner"), F.col("start").alias("offset"), F.col("segment").alias("key"))
     run = F.struct((F.col("offset") + F.col("start")).alias("start"), "windows")
@@ -95,6 +95,16 @@ def _repeated_windows(texts: DataFrame, length: int, anchor_lengths: Sequence[in
     return runs.groupBy("key").agg(F.collect_set("run").alias("repeats"))
 
 
+def _joined(runs: Column) -> Column:
+    """Disjoint ``runs`` of windows, with those that touch made one.
+
+    A split segment comes back in pieces as short as one window, which each of its copies would otherwise receive.
+    """
+    starts, ends = runs["start"], F.transform(runs, lambda run: run["start"] + run["windows"])
+    firsts, lasts = F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts))
+    return F.zip_with(firsts, lasts, lambda start, end: F.struct(start.alias("start"), (end - start).alias("windows")))
+
+
 @materialized
 def _suspect_segments(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """Where the segments lie whose anchor occurs more than once. Copies have the same ``segment``."""

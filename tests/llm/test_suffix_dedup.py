@@ -38,3 +38,10 @@ def test_a_passage_in_ever_new_surroundings_is_split_over_blocks_without_loss(sp
 
     texts = [noise() + pick.choice([passage, line]) + noise() for _ in range(300)]
     assert_exact(documents(spark, texts), 40, block_bytes=500)
+
+
+def test_the_copies_of_a_split_segment_get_whole_runs_and_not_single_windows(spark, most_rows):
+    text = prose(random.Random(3), 200)
+    cut = remove_repeated_bytes(documents(spark, [text] * 100), block_bytes=199)
+    assert most_rows(cut, "Join", "numOutputRows") < 100 * len(text) / 20
+    assert [row.kept_bytes for row in cut.collect()] == [b""] * 100
