@@ -1,15 +1,21 @@
-"""An index kept as Parquet tables: postings with positions, and the statistics of terms and fields."""
+"""An index kept as Parquet tables: postings with positions, and the statistics of terms and fields.
+
+New postings are not shuffled. Each task analyses a *segment*, a bounded share of the documents, and files the
+postings itself. Its files name few documents, so Parquet spells each id once per file and not once per posting.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from kiosque.functions.analysis import ALL_TEXT, Field
+from kiosque.functions.text import join_fields
 from kiosque.operators.joins import skew_join
-from kiosque.operators.sizing import spread
+from kiosque.operators.sizing import MEGABYTE, spread
 from kiosque.operators.text_index import TERM_KEY, Found, TextIndex, few_terms, postings, term_totals, with_rarity
 from kiosque.sources.scratch import materialize, scratch_scope
 from kiosque.sources.tables import KeyedTable, Table, TotalsTable
@@ -17,6 +23,12 @@ from kiosque.sources.tables import KeyedTable, Table, TotalsTable
 # Postings are filed by a hash of their term.
 TERM_BUCKETS = 32
 
+# The text of one segment. Its postings are sorted in memory, where they take about 25 times as much.
+SEGMENT_BYTES = 8 * MEGABYTE
+
+# Segments are made smaller to give every core one, but not smaller than this.
+_LEAST_SEGMENT_BYTES = MEGABYTE
+
 
 class StoredIndex(TextIndex):
     """An index in the folder ``path``. Open it with its documents, and with any of the fields it was built with.
@@ -41,7 +53,7 @@ class StoredIndex(TextIndex):
         self._postings.replace(self._analysed(self.documents, generation=0))
         self._postings.retired.replace(self._postings.retired.read().limit(0))
         with scratch_scope():
-            by_term, by_field = _statistics(term_totals(self._postings.read()))
+            by_term, by_field = _statistics(term_totals(self._postings.all_versions()))
             self._terms.replace(by_term)
             self._sizes.replace(by_field)
         return self
@@ -80,17 +92,23 @@ class StoredIndex(TextIndex):
         return self._postings.read().where(self._in_fields).withColumnRenamed("document", self.id_column)
 
     def look_up(self, terms: DataFrame, keep: Sequence[str] = ()) -> Found:
-        candidates, known = self.all_postings(), self.frequencies()
+        candidates, known = self._postings.all_versions().where(self._in_fields), self.frequencies()
         if (few := few_terms(terms, _term_bucket())) is not None:
             is_asked = F.col("term").isin([row.term for row in few])
             candidates = candidates.where(F.col("bucket").isin([row.bucket for row in few]) & is_asked)
             known = known.where(is_asked)
         frequencies = materialize(known.join(terms, TERM_KEY, "left_semi"))
-        found = skew_join(candidates, frequencies, TERM_KEY, "left_semi", frequency="df")
+        # Hiding replaced versions may take a shuffle, so the postings of other terms are dropped first.
+        asked = skew_join(candidates, frequencies, TERM_KEY, "left_semi", frequency="df")
+        found = self._postings.live(asked).withColumnRenamed("document", self.id_column)
         return Found(self._with_columns(found, keep), frequencies, self.field_statistics())
 
     def _analysed(self, documents: DataFrame, generation: int) -> DataFrame:
-        rows = postings(spread(documents), [self.id_column], self.fields, positions=True)
+        columns = [name for field in self.fields for name in field.columns or [field.name]]
+        size = documents.agg(F.sum(F.octet_length(join_fields(*columns)))).first()[0] or 1
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        n_segments = max(math.ceil(size / SEGMENT_BYTES), min(size // _LEAST_SEGMENT_BYTES, cores))
+        rows = postings(documents.repartition(n_segments), [self.id_column], self.fields, positions=True)
         named = rows.withColumnRenamed(self.id_column, "document")
         return named.select("*", F.lit(generation).alias("generation"), _term_bucket())
 
@@ -106,14 +124,27 @@ class _Postings(Table):
         super().__init__(spark, f"{path}/postings", schema)
         self.retired = KeyedTable(spark, f"{path}/retired", f"document {id_type}, live_from int", ["document"])
 
+    def all_versions(self) -> DataFrame:
+        """The stored postings, with those that ``retired`` hides."""
+        snapshot, appended = self._current()
+        return super()._combine(snapshot + appended)
+
+    def live(self, rows: DataFrame) -> DataFrame:
+        """Those of some stored postings that belong to the current version of their document."""
+        retired = self.retired.read().withColumnRenamed("document", "replaced")
+        is_outdated = (F.col("document") == F.col("replaced")) & (F.col("generation") < F.col("live_from"))
+        return rows.join(retired, is_outdated, "left_anti")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        ordered = rows.sortWithinPartitions("bucket", "term", "field_name")
+        return ordered.write.option("compression", "zstd").partitionBy("bucket")
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         # Rebalancing splits the bucket of a very common term over as many files as it needs.
-        return rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term").write.partitionBy("bucket")
+        return rows.hint("rebalance", "bucket")
 
     def _combine(self, commits: list) -> DataFrame:
-        retired = self.retired.read().withColumnRenamed("document", "replaced")
-        is_outdated = (F.col("document") == F.col("replaced")) & (F.col("generation") < F.col("live_from"))
-        return super()._combine(commits).join(retired, is_outdated, "left_anti")
+        return self.live(super()._combine(commits))
 
 
 def _statistics(totals: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -75,7 +75,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot."""
-        self._write(self.read(), _SNAPSHOT)
+        self._write(self._gathered(self.read()), _SNAPSHOT)
 
     def compact_if_fragmented(self) -> None:
         """Merge many appended batches into one, and into the snapshot once they are a quarter of its size."""
@@ -85,7 +85,7 @@ class Table:
         if 4 * self._size(appended) >= self._size(snapshot):
             self.compact()
         else:
-            self._write(self._combine(appended), _MERGE)
+            self._write(self._gathered(self._combine(appended)), _MERGE)
 
     def unused_folders(self) -> list[StoragePath]:
         """The folders of superseded and unfinished writes, which may be expired once no job is using them."""
@@ -112,6 +112,10 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as a compaction deals them to its files."""
+        return rows
+
     def _folder(self, commit: _Commit) -> StoragePath:
         return self.path / f"commit={commit.name}"
 

@@ -2,6 +2,8 @@
 
 import random
 
+from kiosque.functions.analysis import Field
+from kiosque.operators.stored_index import StoredIndex
 from tests.support import rows
 from tests.test_cooccurrence import graph_of, true_weights
 from tests.test_neighbours import assert_exact, finder
@@ -38,3 +40,20 @@ def test_exact_neighbours_over_several_waves_shuffle_no_row_per_candidate(spark,
     found = finder(spark, texts).exact()
     assert most_rows(found) <= 200 * 20
     assert_exact(found, texts)
+
+
+def documents_of(spark, texts):
+    return spark.createDataFrame(enumerate(map(" ".join, texts)), "id long, text string")
+
+
+def test_an_updated_index_is_searched_without_shuffling_its_postings(spark, tmp_path, most_rows, monkeypatch):
+    monkeypatch.setattr("kiosque.operators.text_index.MAX_PUSHED_TERMS", 1)
+    texts = made_up_texts(200, 20, 40)
+    old, new = documents_of(spark, texts), documents_of(spark, texts[::-1])
+    index = StoredIndex(str(tmp_path), old, "id", [Field("text")]).build()
+    index.update(new, old, generation=1)
+    terms = spark.createDataFrame([("text", "w1"), ("text", "w2")], "field_name string, term string")
+    found = index.look_up(terms).postings
+    assert most_rows(found) <= 200 * 5
+    expected = [(key, term) for key, text in enumerate(texts[::-1]) for term in ("w1", "w2") if term in text]
+    assert sorted(rows(found, "id", "term")) == expected
