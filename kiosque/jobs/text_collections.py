@@ -12,10 +12,12 @@ from pyspark.sql.types import StructType
 from kiosque.errors import StaleIndexError
 from kiosque.functions.analysis import Field, french_analyzer
 from kiosque.functions.text import join_fields, words
+from kiosque.operators.best_matches import BLOCK_POSTINGS, best_matches
 from kiosque.operators.joins import skew_join
 from kiosque.operators.matching import query_terms
-from kiosque.operators.ranking import keep_last, top_k
-from kiosque.operators.search import HITS_RETURNED, by_relevance
+from kiosque.operators.ranking import keep_last, number_rows
+from kiosque.operators.search import HITS_RETURNED
+from kiosque.operators.sizing import task_count
 from kiosque.operators.stored_index import StoredIndex
 from kiosque.operators.text_index import TERM_KEY
 from kiosque.sources.paths import StoragePath
@@ -80,12 +82,10 @@ class TextCollection:
         by_language = asked.withColumn("field_name", F.explode("languages")).select("*", _language())
         terms = materialize(query_terms(by_language, index.fields).select("request_id", *TERM_KEY))
 
-        search = ["request_id", "field_name"]
-        scores = skew_join(index.term_scores(terms), terms, TERM_KEY)
-        hits = materialize(scores.groupBy(*search, "id").agg(F.sum("score").alias("score")))
-        totals = hits.groupBy(*search).agg(F.count("*").alias("total"))
-        best = top_k(hits, search, by_relevance("id"), k, "hit_rank").join(totals, search)
-        return best.select("request_id", _language(), F.col("id").alias(stored.id_field), "hit_rank", "score", "total")
+        best = best_matches(*_term_lists(index, terms), k, counted=True)
+        ranked = best.select("query.*", "total", F.posexplode("hits")).where(F.col("request_id").isNotNull())
+        hit = [F.col("col.document").alias(stored.id_field), (F.col("pos") + 1).alias("hit_rank"), "col.score"]
+        return ranked.select("request_id", _language(), *hit, "total")
 
     def _stored(self) -> _Stored:
         stored = self._settings.load()
@@ -115,5 +115,20 @@ def read_json_lines(spark: SparkSession, source: str, schema: StructType | str,
     return keep_last(lines.withColumn("_place", place), [id_field], ["_place"]).drop("_place")
 
 
+def _term_lists(index: StoredIndex, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The queries and documents for ``best_matches``, from the stored postings of the requests' ``terms``."""
+    known = index.frequencies().join(terms, TERM_KEY, "left_semi")
+    numbered = materialize(number_rows(known, TERM_KEY, name="term_no"))
+    asked = skew_join(terms, numbered, TERM_KEY).groupBy(F.struct("request_id", "field_name").alias("query"))
+    queries = asked.agg(F.collect_list("term_no").alias("terms"), F.count("*").alias("probed"))
+
+    n_postings = numbered.agg(F.sum("df")).first()[0] or 0
+    scores = skew_join(index.term_scores(terms), numbered, TERM_KEY, frequency="df")
+    by_document = scores.repartition(max(n_postings // BLOCK_POSTINGS, task_count(numbered)), "id").groupBy("id")
+    held = by_document.agg(F.collect_list(F.struct("term_no", "score")).alias("held"))
+    documents = held.select("id", "held.term_no", "held.score").toDF("document", "terms", "scores")
+    return materialize(queries.withColumn("required", F.lit(1))), materialize(documents)
+
+
 def _language() -> Column:
     return F.get(F.split("field_name", "/", 2), 1).alias("lang")

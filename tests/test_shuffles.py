@@ -3,6 +3,7 @@
 import random
 
 from kiosque.functions.analysis import Field
+from kiosque.jobs.text_collections import CollectionSpec, TextCollection
 from kiosque.operators.stored_index import StoredIndex
 from tests.support import rows
 from tests.test_cooccurrence import graph_of, true_weights
@@ -57,3 +58,15 @@ def test_an_updated_index_is_searched_without_shuffling_its_postings(spark, tmp_
     assert most_rows(found) <= 200 * 5
     expected = [(key, term) for key, text in enumerate(texts[::-1]) for term in ("w1", "w2") if term in text]
     assert sorted(rows(found, "id", "term")) == expected
+
+
+def test_a_collection_counts_all_hits_without_shuffling_them(spark, tmp_path, most_rows, monkeypatch):
+    monkeypatch.setattr("kiosque.operators.best_matches.BLOCK_POSTINGS", 300)
+    texts = made_up_texts(300, 5, 20)
+    collection = TextCollection(spark, str(tmp_path))
+    collection.store(documents_of(spark, texts), CollectionSpec("id", ["text"], language="en"))
+    found = collection.search(documents_of(spark, texts[:50]).toDF("request_id", "query_text"))
+    assert most_rows(found) <= 300 * 5
+    totals = [sum(not set(query).isdisjoint(text) for text in texts) for query in texts[:50]]
+    expected = [(request, rank, total) for request, total in enumerate(totals) for rank in range(1, 11)]
+    assert sorted(rows(found, "request_id", "hit_rank", "total")) == expected
