@@ -67,22 +67,10 @@ class Cooccurrence:
     def strongest(self, k: int = ASSOCIATIONS_RETURNED) -> DataFrame:
         """The ``k`` heaviest ``neighbour`` terms of every ``term``, with ``rank`` and ``strength``.
 
-        Any one of a term's texts already gives it neighbours of some weight, and so sets a bar. Cells
-        that cannot reach a bar are not shuffled, and pairs that do not are not sorted.
+        A term's row is summed and cut down to these in one task, so its other pairs go no further.
         """
-        bars = self._bars(k)
-        cells = product_cells(self._annotated(bars), "vector").withColumns(
-            {"bar_a": _weight_needed("a", "b"), "bar_b": _weight_needed("b", "a")}
-        )
-        pairs = (
-            cells.where(_greatest_total() >= F.least("bar_a", "bar_b"))
-            .groupBy(F.col("a.term").alias("term_a"), F.col("b.term").alias("term_b"))
-            .agg(F.sum("weight").alias("weight"), F.max("bar_a").alias("bar_a"), F.max("bar_b").alias("bar_b"))
-        )
-        directed = pairs.select("*", both_ways("term_a", "term_b").alias("term", "neighbour"))
-        bar = F.when(F.col("term") == F.col("term_a"), F.col("bar_a")).otherwise(F.col("bar_b"))
-        contenders = directed.where(F.col("weight") >= bar).select("term", "neighbour", "weight")
-        return _with_strength(_heaviest(contenders, k), bars)
+        heaviest = _pairs(self._texts, k=k).select("term_a", "term_b", "weight").toDF("term", "neighbour", "weight")
+        return _with_strength(_heaviest(heaviest, k), self.terms)
 
     def mutual_links(self, min_df: int, min_strength: float = 0.5) -> DataFrame:
         """The pairs (``term_a``, ``term_b``) whose strength is at least ``min_strength`` both ways."""
@@ -137,14 +125,6 @@ class Cooccurrence:
         # Texts that differed only in other terms are now copies too.
         return materialize(reduced.groupBy("vector").agg(F.sum("copies").alias("copies")))
 
-    def _bars(self, k: int) -> DataFrame:
-        """The ``terms``, each sure to have ``k`` neighbours that rank as high as ``bar_term`` at ``bar_weight``."""
-        by_count = F.sort_array(F.transform("vector", lambda entry: F.struct(-entry.tf, entry.alias("entry"))))
-        marked = self._texts.select("*", computed_once(last=F.get(by_count, k)["entry"]))
-        weight = F.coalesce(F.col("copies") * F.col("tf") * F.col("last.tf"), F.lit(0))
-        bar = [F.max(weight).alias("bar_weight"), F.min(F.struct(-weight, "last.term"))["term"].alias("bar_term")]
-        return materialize(marked.select("copies", "last", F.inline("vector")).groupBy("term").agg(*_totals(), *bar))
-
 
 def product_cells(texts: DataFrame, left: str, right: str | None = None) -> DataFrame:
     """What each text adds to a sparse product: entries ``a`` and ``b``, ``copies`` and ``weight``.
@@ -250,19 +230,6 @@ def _totals() -> list[Column]:
     return [F.sum("copies").alias("df"), F.sum(F.col("copies") * F.col("tf") * F.col("tf")).alias("own_weight")]
 
 
-def _weight_needed(term: str, neighbour: str) -> Column:
-    loses_ties = F.col(f"{neighbour}.term") > F.col(f"{term}.bar_term")
-    return F.col(f"{term}.bar_weight") + F.when(loses_ties, 1).otherwise(0)
-
-
-def _greatest_total() -> Column:
-    """The most that a cell's pair can weigh in all texts, by Cauchy-Schwarz over the other texts."""
-    rest_a, rest_b = (
-        (entry.own_weight - F.col("copies") * entry.tf * entry.tf).cast("double") for entry in (F.col("a"), F.col("b"))
-    )
-    return F.col("weight") + F.ceil(F.sqrt(rest_a * rest_b))
-
-
 def _heaviest(weights: DataFrame, k: int) -> DataFrame:
     return top_k(weights, ["term"], [F.desc("weight"), "neighbour"], k)
 

@@ -70,3 +70,7 @@ def test_a_collection_counts_all_hits_without_shuffling_them(spark, tmp_path, mo
     totals = [sum(not set(query).isdisjoint(text) for text in texts) for query in texts[:50]]
     expected = [(request, rank, total) for request, total in enumerate(totals) for rank in range(1, 11)]
     assert sorted(rows(found, "request_id", "hit_rank", "total")) == expected
+
+
+def test_the_strongest_neighbours_shuffle_no_row_per_pair(spark, most_rows):
+    assert most_rows(graph_of(spark, made_up_texts(40, 60, 200)).strongest(k=3)) <= 40 * 60
