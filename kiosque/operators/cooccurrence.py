@@ -74,15 +74,8 @@ class Cooccurrence:
 
     def mutual_links(self, min_df: int, min_strength: float = 0.5) -> DataFrame:
         """The pairs (``term_a``, ``term_b``) whose strength is at least ``min_strength`` both ways."""
-        heavier, lighter = F.greatest("a.own_weight", "b.own_weight"), F.least("a.own_weight", "b.own_weight")
-        # By Cauchy-Schwarz, terms of very unequal own weight cannot qualify.
-        cells = product_cells(self._frequent(min_df), "vector").where(lighter >= heavier * min_strength**2)
-        return (
-            cells.groupBy(F.col("a.term").alias("term_a"), F.col("b.term").alias("term_b"))
-            .agg((F.sum("weight") >= F.max(heavier) * min_strength).alias("linked"))
-            .where("linked")
-            .drop("linked")
-        )
+        is_mutual = F.col("weight") >= F.greatest("own_a", "own_b") * min_strength
+        return _pairs(self._frequent(min_df), upper=True).where(is_mutual).select("term_a", "term_b")
 
     def estimate_strong(self, min_df: int, min_strength: float = 0.5, samples: int = 300) -> DataFrame:
         """Estimate the ``strength`` of each ``term`` towards the ``neighbour`` terms it strongly implies.
@@ -98,16 +91,13 @@ class Cooccurrence:
         def drawn(entry: Column) -> Column:
             chance = F.least(F.lit(1.0), entry["tf"] / entry["own_weight"] * F.col("reach") * samples)
             draw = F.pmod(F.xxhash64("digest", entry["term"]), F.lit(1 << 52)) / (1 << 52)
-            return F.when(draw < chance, entry.withField("tf", entry["tf"] / chance))
+            return F.when(draw < chance, entry["tf"] / chance).otherwise(0.0)
 
-        sampled = texts.select("*", computed_once(sample=F.array_compact(F.transform("vector", drawn))))
         return (
-            product_cells(sampled, "sample", "vector")
-            .where(F.col("a.term") != F.col("b.term"))
-            .where(F.col("b.own_weight") >= F.col("a.own_weight") * min_strength**2)
-            .groupBy(F.col("a.term").alias("term"), F.col("b.term").alias("neighbour"))
-            .agg((F.sum("weight") / F.max("a.own_weight")).alias("strength"))
-            .where(F.col("strength") >= min_strength)
+            _pairs(texts, factor=drawn, min_strength=min_strength)
+            .where(F.col("own_b") >= F.col("own_a") * min_strength**2)
+            .select("term_a", "term_b", F.col("weight") / F.col("own_a"))
+            .toDF("term", "neighbour", "strength")
         )
 
     @cached_property

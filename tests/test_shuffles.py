@@ -74,3 +74,9 @@ def test_a_collection_counts_all_hits_without_shuffling_them(spark, tmp_path, mo
 
 def test_the_strongest_neighbours_shuffle_no_row_per_pair(spark, most_rows):
     assert most_rows(graph_of(spark, made_up_texts(40, 60, 200)).strongest(k=3)) <= 40 * 60
+
+
+def test_strong_and_mutual_links_shuffle_no_row_per_pair(spark, most_rows):
+    graph = graph_of(spark, made_up_texts(40, 60, 200))
+    assert most_rows(graph.estimate_strong(min_df=5)) <= 40 * 60
+    assert most_rows(graph.mutual_links(min_df=5)) <= 40 * 60
