@@ -64,14 +64,14 @@ class StoredIndex(TextIndex):
         Each update has a greater ``generation`` than the last, from 1. Repeating one does only what it left undone.
         """
         batch = f"generation-{generation}"
+        retired = removed.select(F.col(self.id_column).alias("document"), F.lit(generation).alias("live_from"))
+        self._postings.retired.upsert(retired, batch)
+        self._postings.append(self._analysed(added, generation), batch)
         with scratch_scope():
-            new = materialize(self._analysed(added, generation))
+            new = self._postings.all_versions().where(F.col("generation") == generation)
             lost = term_totals(postings(spread(removed), [], self.fields))
             negated = lost.select(*TERM_KEY, -F.col("df"), -F.col("total_tf"), -F.col("n_first"))
             by_term, by_field = _statistics(term_totals(new).union(negated))
-            retired = removed.select(F.col(self.id_column).alias("document"), F.lit(generation).alias("live_from"))
-            self._postings.retired.upsert(retired, batch)
-            self._postings.append(new, batch)
             self._terms.add(by_term, batch)
             self._sizes.add(by_field, batch)
         self._postings.compact_if_fragmented()

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from kiosque.functions.analysis import Field
+from kiosque.operators.stored_index import StoredIndex
 from kiosque.plans import search, similarity, words
 from kiosque.sources.scratch import materialize, materialized, release
 from tests.support import plan_text, rows
@@ -47,6 +49,16 @@ def test_the_pairs_of_the_matrix_are_written_once_when_nothing_can_be_broadcast(
     assert [columns[:2] for _, columns in writes if "weight" in columns] == [["word_a", "word_b"]]
 
 
+def test_an_update_writes_its_postings_once(spark, tmp_path, writes):
+    old, new = (spark.createDataFrame([(1, text)], "id long, text string") for text in ("un deux", "deux trois"))
+    index = StoredIndex(str(tmp_path), old, "id", [Field("text")]).build()
+    writes.clear()
+    for _ in range(2):
+        index.update(new, old, generation=1)
+    assert sum("positions" in columns for _, columns in writes) == 1
+    assert rows(index.frequencies(), "term", "df") == [("deux", 1), ("trois", 1)]
+
+
 def test_a_step_leaves_only_its_result_and_that_can_be_freed(spark):
     files = {}
 
