@@ -80,3 +80,12 @@ def test_strong_and_mutual_links_shuffle_no_row_per_pair(spark, most_rows):
     graph = graph_of(spark, made_up_texts(40, 60, 200))
     assert most_rows(graph.estimate_strong(min_df=5)) <= 40 * 60
     assert most_rows(graph.mutual_links(min_df=5)) <= 40 * 60
+
+
+def test_postings_are_written_in_segments_of_bounded_size(spark, tmp_path, most_rows, monkeypatch):
+    monkeypatch.setattr("kiosque.operators.stored_index.SEGMENT_BYTES", 8000)
+    texts = made_up_texts(200, 20, 40)
+    written = StoredIndex(str(tmp_path), documents_of(spark, texts), "id", [Field("text")]).build().all_postings()
+    assert most_rows(written) <= 200
+    assert sorted(rows(written, "id", "term")) == sorted({(key, term) for key in range(200) for term in texts[key]})
+    assert len({file.rpartition("/")[2][: len("part-00000")] for file in written.inputFiles()}) == 2
