@@ -89,3 +89,9 @@ def test_postings_are_written_in_segments_of_bounded_size(spark, tmp_path, most_
     assert most_rows(written) <= 200
     assert sorted(rows(written, "id", "term")) == sorted({(key, term) for key in range(200) for term in texts[key]})
     assert len({file.rpartition("/")[2][: len("part-00000")] for file in written.inputFiles()}) == 2
+
+
+def test_a_collection_is_indexed_without_shuffling_its_postings(spark, tmp_path, most_rows):
+    collection = TextCollection(spark, str(tmp_path))
+    collection.store(documents_of(spark, made_up_texts(200, 20, 40)), CollectionSpec("id", ["text"], language="en"))
+    assert most_rows(collection.term_statistics()) <= 200
