@@ -4,7 +4,9 @@ import random
 
 from kiosque.functions.analysis import Field
 from kiosque.jobs.text_collections import CollectionSpec, TextCollection
+from kiosque.operators.neighbours import SimilarDocuments
 from kiosque.operators.stored_index import StoredIndex
+from tests.made_up import frame
 from tests.support import rows
 from tests.test_cooccurrence import graph_of, true_weights
 from tests.test_neighbours import assert_exact, finder
@@ -43,6 +45,14 @@ def test_exact_neighbours_over_several_waves_shuffle_no_row_per_candidate(spark,
     assert_exact(found, texts)
 
 
+def test_exact_neighbours_shuffle_no_row_per_posting(spark, most_rows):
+    texts = {f"{number:03d}": text for number, text in enumerate(made_up_texts(200, 80, 60))}
+    articles = frame(spark, "indexed_articles", [{"article_id": k, "content": " ".join(v)} for k, v in texts.items()])
+    found = SimilarDocuments(articles.coalesce(2)).exact()
+    assert most_rows(found) <= 200 * 11
+    assert_exact(found, texts)
+
+
 def documents_of(spark, texts):
     return spark.createDataFrame(enumerate(map(" ".join, texts)), "id long, text string")
 
