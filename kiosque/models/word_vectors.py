@@ -20,12 +20,16 @@ from kiosque.operators.ranking import number_rows
 from kiosque.operators.sizing import MEGABYTE, task_count
 from kiosque.operators.vectors import word_counts
 from kiosque.sources.scratch import materialize, materialized
-from kiosque.tasks.cosine import NEAREST_SCHEMA, hyperplane_codes, nearest_in_bucket
+from kiosque.tasks.cosine import GRID, NEAREST_SCHEMA, hyperplane_codes, nearest_in_bucket
 
 # Words are dealt this many times over into buckets of at most this size.
 HASH_TABLES = 16
 WORDS_PER_BUCKET = 1536
 
+# A block of words holds up to this many cells of the matrix, which ALS keeps in eight bytes each.
+CELLS_PER_WORD_BLOCK = 1 << 25
+
+_LEAST_WORD_BLOCKS = 4
 _HYPERPLANES = 40
 # ALS takes 32-bit ids. Only a corpus with more distinct texts than this makes any of them share one.
 _MAX_CONTEXTS = 1 << 31
@@ -45,7 +49,9 @@ def train_word_vectors(
         return vocabulary.select("word", F.array().cast("array<double>").alias("vector"))
 
     cells = skew_join(counts, vocabulary, ["word"], frequency="count").withColumn("confidence", F.log1p("tf"))
-    blocks = task_count(counts, 16 * MEGABYTE)
+    # Every iteration sends a text's factors to nearly every block of words, so these are as few as their size allows.
+    # Apart from rounding, the vectors do not depend on their number: they start from the texts' factors.
+    word_blocks = max(math.ceil(counts.count() / CELLS_PER_WORD_BLOCK), _LEAST_WORD_BLOCKS)
     factorisation = ALS(
         userCol="text_no",
         itemCol="word_no",
@@ -55,8 +61,8 @@ def train_word_vectors(
         maxIter=iterations,
         alpha=20.0,
         regParam=0.1,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=task_count(counts, 16 * MEGABYTE),
+        numItemBlocks=word_blocks,
         seed=seed,
     ).fit(cells)
 
@@ -83,15 +89,26 @@ def nearest_words(
     def codes(column: pa.Array) -> pa.Array:
         return hyperplane_codes(column, centre, normals)
 
-    coded = vectors.select("word", F.posexplode(codes("vector")).alias("table", "code"))
+    # A word travels once for each table, so it goes as a number, and its vector as whole steps of the grid.
+    point = F.transform("vector", lambda x: F.rint(x * GRID).cast("int"))
+    words = vectors.select("word", point.alias("point"), codes("vector").alias("codes"))
     n_words = vectors.count()
+    words = number_rows(words, ["word"], name="word_no").withColumn("word_no", F.col("word_no").cast("int"))
+
+    coded = words.select("word_no", F.posexplode("codes").alias("table", "code"))
     bucket = F.floor(F.col("seq_no") * math.ceil(n_words / words_per_bucket) / max(n_words, 1)).alias("bucket")
-    placed = number_rows(coded, ["code", "word"], ["table"]).select("word", "table", bucket).join(vectors, "word")
+    placed = number_rows(coded, ["code", "word_no"], ["table"]).select("word_no", "table", bucket)
+    placed = placed.join(words.select("word_no", "point"), "word_no")
     buckets = placed.repartition(task_count(vectors), "table", "bucket").groupBy("table", "bucket")
-    found = buckets.applyInArrow(lambda words: nearest_in_bucket(words, k), NEAREST_SCHEMA)
-
-    merged = found.groupBy("word").agg(F.sort_array(F.flatten(F.collect_list("nearest"))).alias("found"))
-    distinct = F.filter("found", lambda entry, i: ~entry.neighbour.eqNullSafe(F.get("found", i - 1).neighbour))
-    return merged.select("word", F.posexplode(F.slice(distinct, 1, k))).select(
-        "word", "col.neighbour", (F.col("pos") + 1).alias("word_rank"), (1 - F.col("col.distance")).alias("similarity")
+    found = buckets.applyInArrow(lambda members: nearest_in_bucket(members, k), NEAREST_SCHEMA)
+
+    by_word = found.repartition(task_count(vectors), "word_no").groupBy("word_no")
+    merged = by_word.agg(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distance", "other")))).alias("found"))
+    distinct = F.filter("found", lambda entry, i: ~entry.other.eqNullSafe(F.get("found", i - 1).other))
+    names = words.select("word_no", "word")
+    nearest = merged.select("word_no", F.slice(distinct, 1, k).alias("nearest")).join(names, "word_no")
+    # An inner explode would have the lists merged twice, once only to see whether they are empty.
+    pairs = nearest.select("word", F.posexplode_outer("nearest")).select("word", "pos", "col.*")
+    return pairs.join(names.toDF("other", "neighbour"), "other").select(
+        "word", "neighbour", (F.col("pos") + 1).alias("word_rank"), (1 - F.col("distance")).alias("similarity")
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-NEAREST_SCHEMA = "word string, nearest array<struct<distance: double, neighbour: string>>"
+from kiosque.tasks.sparse import as_lists
+
+NEAREST_SCHEMA = "word_no int, distance array<double>, other array<int>"
 
 # On this grid products and sums are exact, so a pair gets the same distance in every bucket that it shares.
-_GRID = 1 << 26
+GRID = 1 << 26
 
 
 def hyperplane_codes(vectors: pa.Array, centre: np.ndarray, normals: np.ndarray) -> pa.Array:
@@ -22,17 +24,17 @@ def hyperplane_codes(vectors: pa.Array, centre: np.ndarray, normals: np.ndarray)
 
 
 def nearest_in_bucket(bucket: pa.Table, k: int) -> pa.Table:
-    """Each ``word`` with its ``k`` nearest in the bucket, by cosine distance."""
-    bucket = bucket.sort_by("word")
-    words = bucket["word"].combine_chunks()
-    vectors = np.rint(_matrix(bucket["vector"].combine_chunks()) * _GRID) / _GRID
+    """Each ``word_no`` with the numbers of the ``k`` nearest ``other`` words in the bucket, by cosine ``distance``."""
+    bucket = bucket.sort_by("word_no")
+    words = bucket["word_no"].combine_chunks()
+    vectors = _matrix(bucket["point"].combine_chunks()) / GRID
     distances = 1 - vectors @ vectors.T
     np.fill_diagonal(distances, np.inf)
     k = min(k, len(words) - 1)
     nearest = np.argpartition(distances, k, axis=1)[:, :k]
     found = [np.take_along_axis(distances, nearest, axis=1).ravel(), words.take(nearest.ravel())]
-    entries = pa.StructArray.from_arrays(found, ["distance", "neighbour"])
-    return pa.table({"word": words, "nearest": pa.ListArray.from_arrays(np.arange(len(words) + 1) * k, entries)})
+    lists = [as_lists(values, np.full(len(words), k)) for values in found]
+    return pa.table([words, *lists], ["word_no", "distance", "other"])
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

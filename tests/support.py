@@ -32,7 +32,7 @@ def plan_metrics(frame):
     while nodes:
         node = nodes.pop()
         kind, metrics, children = node.nodeName(), node.metrics(), node.children()
-        for name in filter(metrics.contains, ("shuffleRecordsWritten", "numOutputRows")):
+        for name in filter(metrics.contains, ("shuffleRecordsWritten", "shuffleBytesWritten", "numOutputRows")):
             found.append((kind, name, metrics.apply(name).value()))
         if kind == "AdaptiveSparkPlan":
             nodes.append(node.executedPlan())

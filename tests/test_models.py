@@ -5,8 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
-from kiosque.models.word_vectors import nearest_words
+from kiosque.models.word_vectors import HASH_TABLES, nearest_words, train_word_vectors
 from kiosque.plans import common_sql, learning
 from tests import made_up
 from tests.support import database, rows
@@ -117,3 +119,34 @@ def test_small_buckets_bring_together_the_nearest_words(spark, dimensions, n_wor
     assert len(pairs) == len(found) == 5 * n_words
     assert all(abs(similarity - cosines[int(a), int(b)]) < 1e-7 for a, b, similarity in found)
     assert np.mean([b in nearest[a] for a, b in pairs]) >= recall
+
+
+def test_more_tasks_do_not_send_a_texts_factors_to_more_blocks_of_words(spark, monkeypatch):
+    blocks, fit = [], ALS.fit
+
+    def recording(factorisation, cells):
+        blocks.append(factorisation.getNumItemBlocks())
+        return fit(factorisation, cells)
+
+    def learn():
+        return dict(rows(train_word_vectors(texts, F.split("text", " "), iterations=2)))
+
+    monkeypatch.setattr(ALS, "fit", recording)
+    monkeypatch.setattr("kiosque.models.word_vectors.task_count", lambda *_: 12)
+    texts = spark.createDataFrame(zip(themed_texts(100, 5)), "text string")
+    in_few_blocks = learn()
+    assert blocks == [4]
+
+    monkeypatch.setattr("kiosque.models.word_vectors.CELLS_PER_WORD_BLOCK", 150)
+    in_small_blocks = learn()
+    assert blocks == [4, 7] and list(in_few_blocks) == list(in_small_blocks)
+    np.testing.assert_allclose(list(in_few_blocks.values()), list(in_small_blocks.values()), atol=1e-6)
+
+
+def test_a_word_and_its_neighbours_take_few_bytes_in_each_table(spark, most_rows):
+    points = np.random.default_rng(0).normal(size=(2000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    words = [random.Random(number).randbytes(8).hex() for number in range(2000)]
+    vectors = spark.createDataFrame(zip(words, points.tolist()), "word string, vector array<double>")
+    found = nearest_words(vectors, words_per_bucket=100)
+    assert most_rows(found, metric="shuffleBytesWritten") <= 2000 * HASH_TABLES * 300
