@@ -2,6 +2,8 @@
 
 New postings are not shuffled. Each task analyses a *segment*, a bounded share of the documents, and files the
 postings itself. Its files name few documents, so Parquet spells each id once per file and not once per posting.
+These small files keep a document's postings together, so that its id also compresses wherever they are copied to.
+The large files of a compaction are sorted by term, which lets a search skip most of their pages.
 """
 
 from __future__ import annotations
@@ -110,7 +112,8 @@ class StoredIndex(TextIndex):
         n_segments = max(math.ceil(size / SEGMENT_BYTES), min(size // _LEAST_SEGMENT_BYTES, cores))
         rows = postings(documents.repartition(n_segments), [self.id_column], self.fields, positions=True)
         named = rows.withColumnRenamed(self.id_column, "document")
-        return named.select("*", F.lit(generation).alias("generation"), _term_bucket())
+        filed = named.select("*", F.lit(generation).alias("generation"), _term_bucket())
+        return filed.sortWithinPartitions("bucket", "document", "field_name")
 
 
 class _Postings(Table):
@@ -136,12 +139,11 @@ class _Postings(Table):
         return rows.join(retired, is_outdated, "left_anti")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        ordered = rows.sortWithinPartitions("bucket", "term", "field_name")
-        return ordered.write.option("compression", "zstd").partitionBy("bucket")
+        return rows.write.option("compression", "zstd").partitionBy("bucket")
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         # Rebalancing splits the bucket of a very common term over as many files as it needs.
-        return rows.hint("rebalance", "bucket")
+        return rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term", "field_name")
 
     def _combine(self, commits: list) -> DataFrame:
         return self.live(super()._combine(commits))

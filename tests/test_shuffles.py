@@ -1,6 +1,9 @@
 """Pairs of terms, hits and postings are far more than the texts they come from, and must stay out of shuffles."""
 
 import random
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from kiosque.functions.analysis import Field
 from kiosque.jobs.text_collections import CollectionSpec, TextCollection
@@ -101,6 +104,21 @@ def test_postings_are_written_in_segments_of_bounded_size(spark, tmp_path, most_
     assert len({file.rpartition("/")[2][: len("part-00000")] for file in written.inputFiles()}) == 2
 
 
+def test_new_postings_lie_by_document_and_compacted_ones_by_term(spark, tmp_path, monkeypatch):
+    def is_sorted_by(column):
+        files = [Path(file.removeprefix("file:")) for file in index.all_postings().inputFiles() if "/postings/" in file]
+        columns = [pq.ParquetFile(file).read()[column].to_pylist() for file in files]
+        return bool(columns) and all(values == sorted(values) for values in columns)
+
+    documents = documents_of(spark, made_up_texts(50, 40, 200))
+    index = StoredIndex(str(tmp_path), documents, "id", [Field("text")]).build()
+    assert is_sorted_by("document")
+
+    monkeypatch.setattr("kiosque.sources.tables.COMPACT_AFTER", 1)
+    index.update(documents, documents, generation=1)
+    assert is_sorted_by("term")
+
+
 def test_a_collection_is_indexed_without_shuffling_its_postings(spark, tmp_path, most_rows):
     collection = TextCollection(spark, str(tmp_path))
     collection.store(documents_of(spark, made_up_texts(200, 20, 40)), CollectionSpec("id", ["text"], language="en"))
